@@ -22,7 +22,7 @@ def score_with_models(calls: DataFrame, requests: Mapping[str, LoadedModel]) ->
             F.lit(request).alias("request"),
             F.lit(model.version).cast("bigint").alias("model_version"),
             F.lit(model.artifact).alias("artifact"),
-            F.col(column).alias("predictions"),
+            F.col(column).alias("_predictions"),
         )
         for column, (request, model) in zip(columns, requests.items())
     ]

@@ -31,20 +31,20 @@ def average_score_of(predictions: str) -> str:
     return f"coalesce({mean_of(f'{predictions}.score')}, 0D)"
 
 
-_POLARITIES = f"transform(predictions, chunk -> {polarity('chunk.label', 'chunk.score')})"
+_POLARITIES = f"transform(_predictions, chunk -> {polarity('chunk.label', 'chunk.score')})"
 
 # Confidence ignores the label: a surely negative chunk scores as high as a surely positive one.
 _CONFIDENCE_SUMMARY = {
-    "average_score": average_score_of("predictions"),
-    "first_chunk_score": "try_element_at(predictions, 1).score",
-    "last_chunk_score": "try_element_at(predictions, -1).score",
-    "num_chunks": "CAST(size(predictions) AS BIGINT)",
+    "average_score": average_score_of("_predictions"),
+    "first_chunk_score": "try_element_at(_predictions, 1).score",
+    "last_chunk_score": "try_element_at(_predictions, -1).score",
+    "num_chunks": "CAST(size(_predictions) AS BIGINT)",
 }
 # Rounded, so that chunks which cancel out give 0 and not a speck on either side of it.
 _POLARITY_SUMMARY = {
-    "average_polarity": f"round({mean_of('polarities')}, 9)",
-    "first_polarity": "round(try_element_at(polarities, 1), 9)",
-    "last_polarity": "round(try_element_at(polarities, -1), 9)",
+    "average_polarity": f"round({mean_of('_polarities')}, 9)",
+    "first_polarity": "round(try_element_at(_polarities, 1), 9)",
+    "last_polarity": "round(try_element_at(_polarities, -1), 9)",
 }
 
 
@@ -68,10 +68,10 @@ class Scorer:
     def with_sentiment(self, rows: DataFrame) -> DataFrame:
         """Add the scores, the mean, first and last polarity, and ``trajectory``: last minus first."""
         return (
-            derive(self._predict(rows), **_CONFIDENCE_SUMMARY, polarities=_POLARITIES)
+            derive(self._predict(rows), **_CONFIDENCE_SUMMARY, _polarities=_POLARITIES)
             .transform(derive, **_POLARITY_SUMMARY)
             .transform(derive, trajectory="last_polarity - first_polarity")
-            .drop("predictions", "polarities")
+            .drop("_predictions", "_polarities")
         )
 
     def with_failures(self, rows: DataFrame) -> DataFrame:
@@ -79,39 +79,39 @@ class Scorer:
         return derive(
             self._predict(rows),
             **_CONFIDENCE_SUMMARY,
-            n_failed="CAST(size(filter(predictions, chunk -> chunk.failed)) AS BIGINT)",
-            first_failed_index="CAST(nullif(array_position(predictions.failed, true), 0) - 1 AS INT)",
-            clean_score=mean_of("filter(predictions, chunk -> NOT chunk.failed).score"),
-        ).drop("predictions")
+            n_failed="CAST(size(filter(_predictions, chunk -> chunk.failed)) AS BIGINT)",
+            first_failed_index="CAST(nullif(array_position(_predictions.failed, true), 0) - 1 AS INT)",
+            clean_score=mean_of("filter(_predictions, chunk -> NOT chunk.failed).score"),
+        ).drop("_predictions")
 
     def with_worst_chunk(self, rows: DataFrame) -> DataFrame:
         """Add the index, text and polarity of the most negative chunk, the earliest on ties."""
         return (
-            derive(self._predict(rows, keep_chunks=True), polarities=f"transform({_POLARITIES}, p -> round(p, 9))")
-            .transform(derive, worst_index="CAST(array_position(polarities, array_min(polarities)) - 1 AS INT)")
-            .transform(derive, worst_chunk="get(chunks, worst_index)", worst_polarity="get(polarities, worst_index)")
-            .drop("predictions", "chunks", "polarities")
+            derive(self._predict(rows, keep_chunks=True), _polarities=f"transform({_POLARITIES}, p -> round(p, 9))")
+            .transform(derive, worst_index="CAST(array_position(_polarities, array_min(_polarities)) - 1 AS INT)")
+            .transform(derive, worst_chunk="get(_chunks, worst_index)", worst_polarity="get(_polarities, worst_index)")
+            .drop("_predictions", "_chunks", "_polarities")
         )
 
     def with_whole_prediction(self, rows: DataFrame) -> DataFrame:
         """Add ``label`` and ``score`` for the uncut text; where that fails, the chunks' mean score."""
-        whole = classify_chunks(rows, {"whole": self.classifier}, self.text_column, None, self.batch_size)
-        attempted = derive(whole, used_fallback="coalesce(get(whole, 0).failed, true)").transform(
-            derive, failed_text=f"CASE WHEN used_fallback THEN {quoted(self.text_column)} END"
+        whole = classify_chunks(rows, {"_whole": self.classifier}, self.text_column, None, self.batch_size)
+        attempted = derive(whole, used_fallback="coalesce(get(_whole, 0).failed, true)").transform(
+            derive, _failed_text=f"CASE WHEN used_fallback THEN {quoted(self.text_column)} END"
         )
         return derive(
-            replace(self, text_column="failed_text")._predict(attempted),
-            label="CASE WHEN NOT used_fallback THEN get(whole, 0).label END",
-            score=f"IF(used_fallback, {average_score_of('predictions')}, get(whole, 0).score)",
-        ).drop("whole", "failed_text", "predictions")
+            replace(self, text_column="_failed_text")._predict(attempted),
+            label="CASE WHEN NOT used_fallback THEN get(_whole, 0).label END",
+            score=f"IF(used_fallback, {average_score_of('_predictions')}, get(_whole, 0).score)",
+        ).drop("_whole", "_failed_text", "_predictions")
 
     def chunk_predictions(self, rows: DataFrame, keys: Sequence[str] = ("call_id",)) -> DataFrame:
         """One row per chunk: ``keys``, ``chunk_index``, ``label`` and ``score``."""
-        chunks = self._predict(rows).selectExpr(*keys, "posexplode(predictions) AS (chunk_index, chunk)")
+        chunks = self._predict(rows).selectExpr(*keys, "posexplode(_predictions) AS (chunk_index, chunk)")
         return chunks.select(*keys, "chunk_index", "chunk.label", "chunk.score")
 
     def _predict(self, rows: DataFrame, keep_chunks: bool = False) -> DataFrame:
-        classifiers = {"predictions": self.classifier}
+        classifiers = {"_predictions": self.classifier}
         return classify_chunks(rows, classifiers, self.text_column, self.width, self.batch_size, keep_chunks)
 
 
@@ -125,7 +125,7 @@ def classify_chunks(
 ) -> DataFrame:
     """Cut each text once and add one array of predictions per classifier, under the name it is given.
 
-    With ``keep_chunks`` the chunks themselves are added too, as the array ``chunks``.
+    With ``keep_chunks`` the chunks themselves are added too, as the array ``_chunks``.
     """
     require_columns(rows, [text_column])
     if batch_size < 1:
@@ -133,7 +133,7 @@ def classify_chunks(
     split = _uncut if width is None else text_splitter(width)
     fields = {name: f"array<{PREDICTION_DDL}>" for name in classifiers}
     if keep_chunks:
-        fields["chunks"] = "array<string>"
+        fields["_chunks"] = "array<string>"
 
     @F.arrow_udf(", ".join(f"{quoted(name)} {kind}" for name, kind in fields.items()))
     def classify(text_batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -162,12 +162,12 @@ def chunk_rows(
 ) -> DataFrame:
     """One row per chunk: ``key``, ``chunk_index`` from 0, and the text ``chunk``."""
     cut = classify_chunks(rows, {}, text_column, width, keep_chunks=True)
-    return cut.selectExpr(key, "posexplode(chunks) AS (chunk_index, chunk)")
+    return cut.selectExpr(key, "posexplode(_chunks) AS (chunk_index, chunk)")
 
 
 def summarize_predictions(rows: DataFrame) -> DataFrame:
-    """Reduce each row's array ``predictions`` to the four score columns."""
-    return derive(rows, **_CONFIDENCE_SUMMARY).drop("predictions")
+    """Reduce each row's array ``_predictions`` to the four score columns."""
+    return derive(rows, **_CONFIDENCE_SUMMARY).drop("_predictions")
 
 
 def summarize_chunks(chunks: DataFrame, key: str = "call_id") -> DataFrame:

@@ -23,7 +23,7 @@ _JSON_KIND = {"bigint": "BIGINT", "int": "BIGINT", "string": "STRING", "timestam
 def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The raw lines of a folder's files, from ``spark.read`` or ``spark.readStream``, for ``number_lines``."""
     return reader.text(folder, lineSep="\n").selectExpr(
-        "_metadata.file_name AS file_name",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS split_start",
         "value AS payload",
         "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS landed_at",
@@ -55,37 +55,33 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     # exposes whatever trails it; no line can forge the second element, which holds its own hash.
     seal = "CAST(xxhash64(payload) AS STRING)"
     sealed = f"""concat('[', payload, ',{{"', {seal}, '":0}}]')"""
-    # Read as variants, values keep their JSON kind instead of being coerced to the column's type.
+    is_one_object = f"size(objects) = 2 AND map_contains_key(get(objects, 1), {seal})"
+    # That reading gives every value as text. Variants tell whether it was a number or a string.
     declared = ", ".join(f"{field} variant" for field, _, _ in CALL_FIELDS)
-    wrong_type = " OR ".join(
-        f"({column} IS NULL AND array_contains(field_names, '{field}') AND NOT is_variant_null(fields.{field}))"
-        for field, column, _ in CALL_FIELDS
+    # As a generator's output, a line is not parsed again for each later use of its fields.
+    parsed = lines.selectExpr(
+        *LINE_COLUMNS,
+        f"""inline(array(struct(
+            from_json({sealed}, 'array<map<string, string>>', {_STANDARD_JSON}) AS objects,
+            from_json(payload, '{declared}', {_STANDARD_JSON}) AS variants
+        )))""",
     )
+    # Fields are searched from the end, so that the last of a repeated name counts.
+    texts = {
+        f"{column}_text": f"get(field_texts, CAST(array_position(field_names, '{field}') AS INT) - 1)"
+        for field, column, _ in CALL_FIELDS
+    }
+    values = {column: _typed(f"{column}_text", f"variants.{field}", kind) for field, column, kind in CALL_FIELDS}
+    wrong_type = " OR ".join(f"({column}_text IS NOT NULL AND {column} IS NULL)" for column in CALL_COLUMNS)
+    reason = f"""CASE WHEN field_names IS NULL THEN 'malformed'
+                      WHEN {wrong_type} THEN 'bad_type'
+                      WHEN call_id IS NULL THEN 'no_id' END"""
     return (
-        lines.selectExpr(
-            *LINE_COLUMNS,
-            # As a generator's output the parsed line is not parsed again for a later filter.
-            f"""inline(array(struct(
-                from_json({sealed}, 'array<map<string, string>>', {_STANDARD_JSON}) AS objects,
-                from_json(payload, '{declared}', {_STANDARD_JSON}) AS fields
-            )))""",
-        )
-        .transform(
-            derive,
-            field_names=(
-                f"CASE WHEN size(objects) = 2 AND map_contains_key(get(objects, 1), {seal})"
-                " THEN map_keys(get(objects, 0)) END"
-            ),
-            **{column: _typed(f"fields.{field}", kind) for field, column, kind in CALL_FIELDS},
-        )
-        .selectExpr(
-            *LINE_COLUMNS,
-            *CALL_COLUMNS,
-            "field_names",
-            f"""CASE WHEN field_names IS NULL THEN 'malformed'
-                     WHEN {wrong_type} THEN 'bad_type'
-                     WHEN call_id IS NULL THEN 'no_id' END AS reason""",
-        )
+        derive(parsed, fields=f"CASE WHEN {is_one_object} THEN get(objects, 0) END")
+        .transform(derive, field_names="reverse(map_keys(fields))", field_texts="reverse(map_values(fields))")
+        .transform(derive, **texts)
+        .transform(derive, **values)
+        .select(*LINE_COLUMNS, *CALL_COLUMNS, "field_names", *named(reason=reason))
     )
 
 
@@ -99,9 +95,9 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason")
 
 
-def _typed(variant: str, kind: str) -> str:
-    """The variant as a value of type ``kind``; null if it has any other form."""
-    fits = f"schema_of_variant({variant}) = '{_JSON_KIND[kind]}'"
+def _typed(text: str, variant: str, kind: str) -> str:
+    """A field as a value of type ``kind``; null if it has any other form or its two readings differ."""
+    fits = f"schema_of_variant({variant}) = '{_JSON_KIND[kind]}' AND CAST({variant} AS STRING) = {text}"
     if kind == "timestamp_ntz":
-        fits += f" AND CAST({variant} AS STRING) RLIKE {_TIME_FORM}"
-    return f"CASE WHEN {fits} THEN try_cast({variant} AS {kind}) END"
+        fits += f" AND {text} RLIKE {_TIME_FORM}"
+    return f"CASE WHEN {fits} THEN try_cast({text} AS {kind}) END"

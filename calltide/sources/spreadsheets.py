@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from calltide.functions.expressions import quoted
+from calltide.functions.expressions import derive, quoted
 from calltide.sources.schemas import CALL_COLUMNS, CALL_FIELDS, EXPORT_NAMES
 from calltide.sources.validation import require_columns
 
@@ -14,6 +14,8 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -33,10 +35,15 @@ def read_calls_csv(spark: SparkSession, folder: str) -> DataFrame:
     read by one task: deliver a large export as many files.
     """
 
-    def reader():
+    def reader() -> DataFrameReader:
         return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
-    header = require_columns(reader().csv(folder), EXPORT_NAMES).columns
+    *leading, last = reader().csv(folder).columns
     declared = {field: kind for field, _, kind in CALL_FIELDS}
-    schema = ", ".join(f"{quoted(name)} {declared.get(name, 'string')}" for name in header)
-    return reader().schema(schema).csv(folder).select(*EXPORT_NAMES).toDF(*CALL_COLUMNS)
+    schema = [f"{quoted(name)} {declared.get(name, 'string')}" for name in (*leading, last)]
+    cells = reader().schema(", ".join(schema)).csv(folder)
+    if last.endswith("\r"):
+        # The rows end in CRLF. If Spark were told so, it would also change each CRLF inside a cell to LF.
+        name, text = last.removesuffix("\r"), rf"nullif(regexp_replace({quoted(last)}, r'\r\z', ''), '')"
+        cells = derive(cells, **{name: f"CAST({text} AS {declared.get(name, 'string')})"})
+    return require_columns(cells, EXPORT_NAMES).select(*EXPORT_NAMES).toDF(*CALL_COLUMNS)

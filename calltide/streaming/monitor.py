@@ -19,7 +19,7 @@ from calltide.session import run_together
 from calltide.sources.catalog import qualified, read_table, replace_partitions, write_table
 from calltide.sources.deliveries import LINE_ORDER, accepted_calls, judge_lines, number_lines, rejected_lines, scan_files
 from calltide.sources.sharded import ShardedTable
-from calltide.streaming.runtime import Schedule, read_feed
+from calltide.streaming.runtime import Schedule, arriving_files, read_feed
 
 QUARANTINE_TABLE = "monitor_quarantine"
 CALLS_TABLE = "monitor_calls"
@@ -73,7 +73,7 @@ def monitor_calls(
         )
         write_table(_dashboard(read_table(session, SUBTOTALS_TABLE, schema)), DASHBOARD_TABLE, schema, stage=False)
 
-    lines = read_feed(spark, "landing_lines", folder) if numbered else scan_files(spark.readStream, folder)
+    lines = read_feed(spark, "landing_lines", folder) if numbered else scan_files(arriving_files(spark), folder)
     return [schedule.for_each_batch(lines, table(DASHBOARD_TABLE), write)]
 
 

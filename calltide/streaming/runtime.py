@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from calltide.functions.clock import from_micros, micros
 from calltide.session import run_together, settings
@@ -50,6 +50,11 @@ class Schedule:
         return writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
 
 
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every new file. By default Spark skips those dated a week before the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def read_feed(spark: SparkSession, feed: str, folder: str, required: Sequence[str] = ()) -> DataFrame:
     """Stream the Parquet files that arrive in ``folder``, with the feed's declared schema.
 
@@ -58,7 +63,7 @@ def read_feed(spark: SparkSession, feed: str, folder: str, required: Sequence[st
     """
     if required and spark.read.schema(SCHEMAS[feed]).parquet(folder).inputFiles():
         require_columns(spark.read.parquet(folder), required)
-    return spark.readStream.schema(SCHEMAS[feed]).parquet(folder)
+    return arriving_files(spark).schema(SCHEMAS[feed]).parquet(folder)
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:

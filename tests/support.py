@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 from typing import Any
 
 import duckdb
@@ -15,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from calltide.models.classifier import Classifier
 from calltide.models.lexicon import Lexicon
 from calltide.plans import sql
 from calltide.session import local_frame
@@ -33,6 +37,15 @@ def lexicon(weights: Mapping[str, int] = WEIGHTS) -> Lexicon:
     return Lexicon(pa.array(list(weights)), np.array(list(weights.values())))
 
 
+def unloadable() -> Classifier:
+    """A model that fails every task that needs it."""
+
+    def load() -> None:
+        raise OSError("no weights")
+
+    return SimpleNamespace(load=load)
+
+
 def confidence(total_weight: int) -> float:
     """The score of a text whose word weights add up to ``total_weight``."""
     return 1 / (1 + math.exp(-abs(total_weight) / 1000))
@@ -55,6 +68,13 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(map(tuple, (df.select(*columns) if columns else df).collect()))
 
 
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def assert_close(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows in any order, with floating-point numbers equal to about nine places."""
     actual, expected = _sorted(actual), _sorted(expected)
@@ -77,11 +97,11 @@ class PlainSql:
         for table in SCHEMAS:
             self.connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
 
-    def result(self, plan: Callable) -> pa.Table:
-        """What the plan should return."""
-        for step, text in sql.steps(plan.__name__).items():
+    def result(self, name: str) -> pa.Table:
+        """The result of the statement of that name."""
+        for step, text in sql.steps(name).items():
             self.connection.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {text}")
-        return self.connection.table(plan.__name__).to_arrow_table()
+        return self.connection.table(name).to_arrow_table()
 
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
