@@ -7,7 +7,8 @@ inner hyphen. A chunk takes whole pieces while they fit, and loses a blank piece
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+
+TAB_SIZE = 8
 
 _DASH = re.compile(r"""--(?<=[\w!"'&.,?]--)-*(?=\w)""")
 _BLANK_PIECE = re.compile(r" +|[^\S ]+(?= |\Z)|")
@@ -20,44 +21,70 @@ _PIECE_END = (
 )
 
 
-def text_splitter(width: int) -> Callable[[str | None], list[str]]:
-    """Return a function that gives the same chunks as ``textwrap.wrap(text, width)``.
+class TextSplitter:
+    """Gives the same chunks as ``textwrap.wrap(text, width)``.
 
     It is about thirty times faster, because it jumps ``width`` ahead and backs up to the end of a
     piece instead of looking at every word.
     """
-    if width < 1:
-        raise ValueError(f"The chunk width must be positive, not {width}")
-    over_wide = rf"(?=[^ ]{{{width}}}| {{{width}}})(?:.(?!{_PIECE_END})){{{width}}}"
-    fit_pieces = re.compile(rf"(?>.{{1,{width}}}{_PIECE_END}|)(?P<over_wide>(?={over_wide}))?", re.DOTALL).match
-
-    def split(text: str | None) -> list[str]:
-        text = _with_plain_spaces(text or "")
-        marked = _DASH.sub(lambda dash: "\n" * len(dash[0]), text)
+
+    def __init__(self, width: int) -> None:
+        if width < 1:
+            raise ValueError(f"The chunk width must be positive, not {width}")
+        self.width = width
+        over_wide = rf"(?=[^ ]{{{width}}}| {{{width}}})(?:.(?!{_PIECE_END})){{{width}}}"
+        self._fitting = re.compile(rf"(?>.{{1,{width}}}{_PIECE_END}|)(?P<over_wide>(?={over_wide}))?", re.DOTALL)
+
+    def __call__(self, text: str | None) -> list[str]:
+        text = with_plain_spaces(text or "")
+        marked = _with_dashes_marked(text)
         chunks, start = [], 0
         while start < len(text):
-            fitting = fit_pieces(marked, start)
-            chunk, start = text[start : fitting.end()], fitting.end()
-            if fitting.lastgroup == "over_wide":
-                filler = _up_to_last_hyphen(text[start : start + width - len(chunk)])
-                chunk, start = chunk + filler if filler.strip() else chunk, start + len(filler)
-            else:
-                chunk = _without_blank_end(chunk)
+            chunk, start = self._cut(text, marked, start, is_first=not chunks)
             if chunk:
                 chunks.append(chunk)
-            if chunks:
-                start = _BLANK_PIECE.match(text, start).end()
         return chunks
 
-    return split
-
-
-def _with_plain_spaces(text: str) -> str:
+    def last_chunk_lengths(self, text: str) -> list[int]:
+        """How long the last chunk gets if ``text`` continues one of 1, 2, ... ``width`` characters.
+
+        The text must have plain spaces, begin with one and end with a word, or be empty.
+        """
+        text = "x" * self.width + text
+        marked = _with_dashes_marked(text)
+        # Cuts from different starting points soon coincide, and from there on are made only once.
+        outcome: dict[int, int] = {}
+        for start in range(self.width):
+            passed = []
+            while start < len(text) and start not in outcome:
+                passed.append(start)
+                chunk, start = self._cut(text, marked, start, is_first=False)
+            outcome.update(dict.fromkeys(passed, outcome.get(start, len(chunk))))
+        return [outcome[self.width - length] for length in range(1, self.width + 1)]
+
+    def _cut(self, text: str, marked: str, start: int, is_first: bool) -> tuple[str, int]:
+        """The chunk that begins at ``start``, which may be empty, and where the next begins."""
+        if not is_first and text[start].isspace():
+            start = _BLANK_PIECE.match(text, start).end()
+        fitting = self._fitting.match(marked, start)
+        chunk, end = text[start : fitting.end()], fitting.end()
+        if fitting.lastgroup != "over_wide":
+            return _without_blank_end(chunk), end
+        filler = _up_to_last_hyphen(text[end : start + self.width])
+        return chunk + filler if filler.strip() else chunk, end + len(filler)
+
+
+def with_plain_spaces(text: str, column: int = 0) -> str:
+    """Expand the tabs of a text that begins in ``column``, and turn line breaks into spaces."""
     if "\t" in text:
-        text = text.expandtabs()
+        text = (" " * column + text).expandtabs(TAB_SIZE)[column:]
     return text.replace("\n", " ").replace("\r", " ").replace("\v", " ").replace("\f", " ")
 
 
+def _with_dashes_marked(text: str) -> str:
+    return _DASH.sub(lambda dash: "\n" * len(dash[0]), text)
+
+
 def _up_to_last_hyphen(fragment: str) -> str:
     head = fragment.rpartition("-")[0]
     return head + "-" if head.strip("-") else fragment

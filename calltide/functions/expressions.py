@@ -26,3 +26,12 @@ def named(**expressions: str) -> list[Column]:
 def derive(df: DataFrame, **expressions: str) -> DataFrame:
     """Add one column per keyword, replacing any of the same name. Chain it with ``df.transform``."""
     return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def compute_once(df: DataFrame, costly: Column) -> DataFrame:
+    """Add the fields of a struct as columns, such that no later filter evaluates it again.
+
+    Spark moves a filter below a projection by copying the projected expressions, a model included,
+    into the filter. It cannot do that to the output of a generator.
+    """
+    return df.select("*", F.inline(F.array(costly)))

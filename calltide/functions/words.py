@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _CASE_BIT = 0x20
 
@@ -60,6 +63,20 @@ def unpack(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def words_of(text: str) -> str:
-    """The same words as ``find_words`` finds, as a SQL expression for one text."""
-    return f"transform(regexp_extract_all({text}, '[A-Za-z]+', 0), word -> lower(word))"
+def words_of(text_column: str) -> Column:
+    """The array of a text's words."""
+    return _as_array_column(find_words, text_column)
+
+
+def phrases_of(text_column: str) -> Column:
+    """The array of a text's distinct phrases."""
+    return _as_array_column(find_phrases, text_column)
+
+
+def _as_array_column(find: Callable[[pa.Array], Words], text_column: str) -> Column:
+    @F.arrow_udf("array<string>")
+    def spell_out(texts: pa.Array) -> pa.Array:
+        found = find(texts)
+        return pa.ListArray.from_arrays(found.offsets, found.vocabulary.take(found.codes))
+
+    return spell_out(text_column)

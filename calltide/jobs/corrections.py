@@ -12,14 +12,13 @@ from calltide.functions.expressions import derive
 from calltide.operators.corrections import (
     apply_responses,
     apply_updates,
-    replace_calls,
     superseding,
     winning_updates,
     with_survey_problem,
 )
 from calltide.operators.dashboards import HOURLY_KEYS, hourly_figures
 from calltide.operators.distributions import with_call_hour
-from calltide.operators.joins import as_lookup, join_null_safe
+from calltide.operators.joins import as_lookup, join_null_safe, replace_rows
 from calltide.operators.scoring import Scorer
 from calltide.session import materialize, run_together
 from calltide.sources.sharded import ShardedTable
@@ -47,7 +46,7 @@ def rescore_changes(scored: ShardedTable, updates: DataFrame, scorer: Scorer) ->
             outcome="IF(stored.outcome != 'new', IF(same_text, stored.outcome, 'rescored'), 'new')",
         )
         reused = derive(accepted.where("same_text"), **{score: f"stored.{score}" for score in SCORE_COLUMNS})
-        return replace_calls(stored, reused.unionByName(scorer.with_scores(accepted.where("NOT same_text"))), accepted)
+        return replace_rows(stored, reused.unionByName(scorer.with_scores(accepted.where("NOT same_text"))))
 
     scored.merge(winning_updates(updates), combine)
 

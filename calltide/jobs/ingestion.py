@@ -8,15 +8,14 @@ from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from calltide.config import SOURCE_TABLE
 from calltide.functions.clock import floor_hours
 from calltide.functions.expressions import derive, named
 from calltide.operators.audits import text_audit
-from calltide.session import local_frame, materialize_measuring, run_together
-from calltide.sources.catalog import WriteReport, qualified, read_table, replace_partitions, write_table
+from calltide.session import materialize_measuring, run_together
+from calltide.sources.catalog import WriteReport, qualified, read_or_empty, read_table, replace_partitions, write_table
 from calltide.sources.deliveries import accepted_calls, judge_lines, rejected_lines
 from calltide.sources.schemas import SCHEMAS
 from calltide.sources.spreadsheets import read_calls_csv
@@ -65,22 +64,24 @@ def audit_texts(calls: DataFrame) -> DataFrame:
     return audit
 
 
-def load_cycles(feeds: Mapping[str, DataFrame], schema: str | None = None, until: datetime.datetime | None = None) -> None:
+def load_cycles(feeds: Mapping[str, DataFrame], until: datetime.datetime | None, schema: str | None = None) -> None:
     """Append to each feed's table the four-hour cycles that have ended by ``until`` and are not yet in it.
 
-    Without ``until`` everything that has arrived counts as complete. A run writes one partition
-    ``run_no`` per feed and then adds its cycles to the ledger. If it stops before that, the next
-    run gets the same number and replaces those partitions, so no row is stored twice.
+    Give None only for feeds that have closed: their last cycle then counts as complete too. A run
+    writes one partition ``run_no`` per feed and then adds its cycles to the ledger. If it stops
+    before that, the next run gets the same number and replaces those partitions, so no row is
+    stored twice.
     """
     for feed, rows in feeds.items():
         require_columns(rows, StructType.fromDDL(SCHEMAS[feed]).names)
     spark, ledger = next(iter(feeds.values())).sparkSession, qualified(CYCLE_LEDGER, schema)
-    entries = read_table(spark, ledger) if spark.catalog.tableExists(ledger) else local_frame(spark, [], _LEDGER_DDL)
+    entries = read_or_empty(spark, ledger, _LEDGER_DDL)
     latest = named(run_no="max(run_no)", cycle_start="max(cycle_start)", total_loaded="max(total_loaded)")
     progress = {entry.feed: entry for entry in entries.groupBy("feed").agg(*latest).take(len(SCHEMAS))}
     run_no = max((entry.run_no for entry in progress.values()), default=0) + 1
 
     def load(feed: str) -> DataFrame:
+        """Store the feed's due rows, and return a trace of each row received and each row stored."""
         due, table, before = feeds[feed], qualified(feed, schema), progress.get(feed)
         if before:
             due = due.where(f"received_at >= TIMESTAMP_NTZ '{before.cycle_start}' + INTERVAL {CYCLE_HOURS} HOURS")
@@ -88,19 +89,24 @@ def load_cycles(feeds: Mapping[str, DataFrame], schema: str | None = None, until
             due = due.where("received_at < " + floor_hours(f"TIMESTAMP_NTZ '{until}'", CYCLE_HOURS))
         replace_partitions(derive(due.distinct(), run_no=str(run_no)), table, "run_no", [run_no])
         stored = read_table(spark, table).where(f"run_no = {run_no}")
-        cycles = _count_cycles(due, stored, before.total_loaded if before else 0)
-        return cycles.withColumns({"feed": F.lit(feed), "run_no": F.lit(run_no)}).select(*entries.columns)
+        return due.unionByName(stored, allowMissingColumns=True).selectExpr(
+            f"'{feed}' AS feed",
+            f"{before.total_loaded if before else 0}L AS loaded_before",
+            f"{floor_hours('received_at', CYCLE_HOURS)} AS cycle_start",
+            "call_id",
+            "run_no IS NOT NULL AS is_stored",
+        )
 
-    loaded = run_together(spark, *(partial(load, feed) for feed in feeds))
-    write_table(reduce(DataFrame.union, loaded), ledger, mode="append")
+    traces = reduce(DataFrame.union, run_together(spark, *(partial(load, feed) for feed in feeds)))
+    write_table(derive(_count_cycles(traces), run_no=str(run_no)).select(*entries.columns), ledger, mode="append")
 
 
-def _count_cycles(received: DataFrame, stored: DataFrame, loaded_before: int) -> DataFrame:
-    cycle_start = f"{floor_hours('received_at', CYCLE_HOURS)} AS cycle_start"
+def _count_cycles(traces: DataFrame) -> DataFrame:
+    counts = named(
+        n_received="count_if(NOT is_stored)", n_loaded="count_if(is_stored)", n_calls="count(DISTINCT call_id)"
+    )
     return (
-        received.selectExpr(cycle_start, "call_id", "false AS is_stored")
-        .union(stored.selectExpr(cycle_start, "call_id", "true"))
-        .groupBy("cycle_start")
-        .agg(*named(n_received="count_if(NOT is_stored)", n_loaded="count_if(is_stored)", n_calls="count(DISTINCT call_id)"))
-        .transform(derive, total_loaded=f"{loaded_before} + sum(n_loaded) OVER (ORDER BY cycle_start)")
+        traces.groupBy("feed", "loaded_before", "cycle_start")
+        .agg(*counts)
+        .transform(derive, total_loaded="loaded_before + sum(n_loaded) OVER (PARTITION BY feed ORDER BY cycle_start)")
     )

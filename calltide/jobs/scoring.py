@@ -16,7 +16,7 @@ from calltide.jobs.models import register_version
 from calltide.models.registry import BASE_ARTIFACT, Registry
 from calltide.operators.scoring import Scorer
 from calltide.session import collect_bounded, local_frame, materialize_measuring
-from calltide.sources.catalog import WriteReport, read_table, replace_partitions, write_table
+from calltide.sources.catalog import WriteReport, read_or_empty, read_table, replace_partitions, write_table
 from calltide.sources.validation import require_columns
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,9 @@ def score_table(
     return write_scores(spark, Scorer(model.classifier, batch_size=batch_size), source, target, schema)
 
 
-def write_scores(spark: SparkSession, scorer: Scorer, source: str, target: str, schema: str | None = None) -> WriteReport:
+def write_scores(
+    spark: SparkSession, scorer: Scorer, source: str, target: str, schema: str | None = None
+) -> WriteReport:
     """Overwrite ``target`` with all columns of ``source`` and the four scores, by any classifier."""
     scored = scorer.with_scores(read_table(spark, source, schema))
     report = write_table(scored, target, schema, required=[scorer.text_column, *SCORES])
@@ -68,8 +70,9 @@ def register_and_score(
 
     register_version(spark, versions_table, BASE_ARTIFACT, description)
     model = Registry(read_table(spark, versions_table), weights).current()
-    scored = Scorer(model.classifier).with_scores(calls).withColumn("model_version", F.lit(model.version).cast("bigint"))
-    return write_table(scored, target, required=[TEXT_COLUMN, *SCORES])
+    scored = Scorer(model.classifier).with_scores(calls)
+    stamped = scored.withColumn("model_version", F.lit(model.version).cast("bigint"))
+    return write_table(stamped, target, required=[TEXT_COLUMN, *SCORES])
 
 
 def report_failures(calls: DataFrame, scorer: Scorer) -> DataFrame:
@@ -91,8 +94,7 @@ def backfill(
     them in the ledger, so after a stop at any point the next run redoes at most one step.
     """
     spark = calls.sparkSession
-    done = read_table(spark, ledger) if spark.catalog.tableExists(ledger) else local_frame(spark, [], _LEDGER_DDL)
-    finished = collect_bounded(done, MAX_LOAD_DATES, "finished dates").to_pydict()
+    finished = collect_bounded(read_or_empty(spark, ledger, _LEDGER_DDL), MAX_LOAD_DATES, "finished dates").to_pydict()
     run_no = max(finished["run_no"], default=0) + 1
 
     dated = derive(calls, load_date="CAST(loaded_at AS DATE)")
@@ -104,5 +106,5 @@ def backfill(
         in_range = f"loaded_at >= TIMESTAMP_NTZ '{step[0]}' AND loaded_at < TIMESTAMP_NTZ '{step[-1]}' + INTERVAL 1 DAY"
         scored = scorer.with_scores(dated.where(in_range).where(F.col("load_date").isin(*step)))
         replace_partitions(derive(scored, run_no=str(run_no)), target, "load_date", step)
-        write_table(local_frame(spark, [(date, run_no) for date in step], _LEDGER_DDL).coalesce(1), ledger, mode="append")
+        write_table(local_frame(spark, [(date, run_no) for date in step], _LEDGER_DDL), ledger, mode="append")
     return pending

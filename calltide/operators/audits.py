@@ -55,7 +55,7 @@ def text_audit(calls: DataFrame, text_column: str = TEXT_COLUMN) -> DataFrame:
             n_rows="count(*)",
             n_columns=str(len(calls.columns)),
             n_null=f"count_if({text_column} IS NULL)",
-            n_blank=rf"count_if({text_column} RLIKE r'\A\s*+\z')",
+            n_blank=rf"count_if(ascii({text_column}) <= ascii(' ') AND {text_column} RLIKE r'\A\s*+\z')",
             max_chars=f"max(length({text_column}))",
             warned=f"any({text_column} IS NULL)",
         )

@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from calltide.config import SCORE_COLUMNS
 from calltide.functions.expressions import derive, named
 from calltide.functions.rules import polarity
 from calltide.models.classifier import Classifier
-from calltide.operators.scoring import Scorer, classify_chunks
+from calltide.operators.joins import as_lookup, lookup_join
+from calltide.operators.long_texts import predict_passages
+from calltide.operators.scoring import Scorer, classify_chunks, summarize_chunks
 from calltide.operators.sequences import with_running_total
+from calltide.session import materialize
 
-TURNS_PER_BLOCK = 4096
+TURNS_PER_BLOCK = 16384
 
+_SIDE = ["call_id", "speaker_scope"]
+_SIDE_SCORES = ("n_turns", *SCORE_COLUMNS, "average_polarity", "trajectory")
 
-def conversation_sentiment(turns: DataFrame, classifier: Classifier) -> DataFrame:
-    """Score each call's joined utterances three times: all of them, the member's and the agent's."""
-    texts = (
-        turns.groupBy("call_id")
-        .agg(*named(turns="sort_array(collect_set(struct(turn_no, speaker, utterance)) FILTER (WHERE utterance != ''))"))
-        .selectExpr("*", "explode(array('all', 'member', 'agent')) AS speaker_scope")
-        .transform(derive, said="filter(turns, turn -> speaker_scope IN ('all', turn.speaker)).utterance")
-        .selectExpr("call_id", "speaker_scope", "CAST(size(said) AS BIGINT) AS n_turns", "array_join(said, ' ') AS text")
-    )
-    scored = Scorer(classifier, "text").with_sentiment(texts)
-    return scored.select("call_id", "speaker_scope", "n_turns", *SCORE_COLUMNS, "average_polarity", "trajectory")
+
+def conversation_sentiment(turns: DataFrame, scorer: Scorer) -> DataFrame:
+    """Score each call's joined utterances three times: all of them, the member's and the agent's.
+
+    A call whose turn numbers fit one block, as nearly all do, is gathered into a row. A longer one
+    never is: its blocks stay apart as passages.
+    """
+    long_calls = turns.where(f"turn_no NOT BETWEEN 0 AND {TURNS_PER_BLOCK - 1}").select("call_id")
+    if long_calls.isEmpty():
+        return _score_gathered(turns, scorer)
+    long_calls = as_lookup(long_calls.distinct())
+    short, long = (turns.join(long_calls, "call_id", how) for how in ("left_anti", "left_semi"))
+    return _score_gathered(short, scorer).union(_score_in_passages(long, scorer))
 
 
 def sentiment_arc(turns: DataFrame, calls: DataFrame, classifier: Classifier, n_phases: int = 5) -> DataFrame:
@@ -39,11 +48,12 @@ def sentiment_arc(turns: DataFrame, calls: DataFrame, classifier: Classifier, n_
         classify_chunks(spoken, {"predictions": classifier}, "utterance", width=None)
         .selectExpr("call_id", "speaker", "phase", "inline(predictions)")
         .where("NOT failed")
+        .transform(derive, polarity=polarity("label", "score"))
         .groupBy("call_id", "speaker", "phase")
-        .agg(*named(turns="count(*)", negative="count_if(label = 'NEGATIVE')", sum=f"sum({polarity('label', 'score')})"))
+        .agg(*named(n="count(*)", negative="count_if(label = 'NEGATIVE')", polarity="sum(polarity)"))
         .join(calls.select("call_id", "theme"), "call_id")
         .groupBy("theme", "speaker", "phase")
-        .agg(*named(n_turns="sum(turns)", n_negative="sum(negative)", mean_polarity="round(sum(sum) / sum(turns), 9)"))
+        .agg(*named(n_turns="sum(n)", n_negative="sum(negative)", mean_polarity="round(sum(polarity) / sum(n), 9)"))
     )
 
 
@@ -83,3 +93,31 @@ def assemble_transcripts(turns: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _passages(turns: DataFrame) -> DataFrame:
+    """Per call, scope and block of turns: the utterances joined as ``text``, and their number."""
+    in_order = "sort_array(collect_set(struct(turn_no, speaker, utterance)) FILTER (WHERE utterance != ''))"
+    return (
+        turns.groupBy("call_id", *named(passage_no=f"turn_no div {TURNS_PER_BLOCK}"))
+        .agg(*named(turns=in_order))
+        .selectExpr("*", "explode(array('all', 'member', 'agent')) AS speaker_scope")
+        .transform(derive, said="filter(turns, turn -> speaker_scope IN ('all', turn.speaker)).utterance")
+        .selectExpr(*_SIDE, "passage_no", "CAST(size(said) AS BIGINT) AS n_turns", "array_join(said, ' ') AS text")
+    )
+
+
+def _score_gathered(turns: DataFrame, scorer: Scorer) -> DataFrame:
+    return replace(scorer, text_column="text").with_sentiment(_passages(turns)).select(*_SIDE, *_SIDE_SCORES)
+
+
+def _score_in_passages(turns: DataFrame, scorer: Scorer) -> DataFrame:
+    passages = materialize(_passages(turns))
+    sides = passages.groupBy(*_SIDE).agg(
+        *named(n_turns="sum(n_turns)", first_no="min(passage_no) FILTER (WHERE n_turns > 0)")
+    )
+    spoken = lookup_join(passages.where("n_turns > 0"), sides.drop("n_turns"), _SIDE).selectExpr(
+        *_SIDE, "passage_no", "IF(passage_no = first_no, text, concat(' ', text)) AS text"
+    )
+    scores = summarize_chunks(predict_passages(spoken, _SIDE, scorer), _SIDE)
+    return sides.join(scores, _SIDE, "left").fillna(0, ["average_score", "num_chunks"]).select(*_SIDE, *_SIDE_SCORES)

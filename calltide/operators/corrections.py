@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from calltide.functions.expressions import derive, named, struct_of
+from calltide.operators.joins import as_lookup, replace_rows
 from calltide.operators.sequences import newest
 from calltide.sources.schemas import CALL_ATTRIBUTES
 from calltide.sources.validation import require_columns
@@ -41,12 +42,6 @@ def superseding(
     return changes.join(known, "call_id", "left").where(f"{struct_of(version)} > struct({stored_version})")
 
 
-def replace_calls(stored: DataFrame, rows: DataFrame, call_ids: DataFrame) -> DataFrame:
-    """``stored`` without the rows of the calls in ``call_ids``, and with ``rows`` instead."""
-    kept = stored.join(call_ids.select("call_id"), "call_id", "left_anti")
-    return kept.unionByName(rows.select(*stored.columns))
-
-
 def apply_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The call table after its winning updates; ``outcome`` says how each call got there."""
     accepted = derive(
@@ -54,7 +49,7 @@ def apply_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
         loaded_at="stored.loaded_at",
         outcome="IF(stored.outcome != 'inserted', 'updated', 'inserted')",
     )
-    return replace_calls(stored, accepted, accepted)
+    return replace_rows(stored, accepted)
 
 
 def with_survey_problem(surveys: DataFrame) -> DataFrame:
@@ -77,7 +72,7 @@ def apply_responses(calls: DataFrame, responses: DataFrame) -> DataFrame:
         *named(latest=f"max({struct_of(['submitted_at', 'response_id', *SURVEY_ANSWERS])})", n_valid="count(*)")
     )
     return derive(
-        calls.join(latest, "call_id", "left"),
+        calls.join(as_lookup(latest), "call_id", "left"),
         **{answer: f"coalesce(latest.{answer}, {answer})" for answer in SURVEY_ANSWERS},
         response_id="latest.response_id",
         n_responses="coalesce(n_valid, 0)",

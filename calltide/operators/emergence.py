@@ -32,17 +32,12 @@ class SurgeRule:
         A topic-hour may be split over several rows. The window sees hours, never single calls.
         """
         frame = f"PARTITION BY app_tag ORDER BY {micros('call_hour')} div {HOUR} RANGE BETWEEN"
+        before = f"sum(n_negative) OVER ({frame} {self.hours} PRECEDING AND 1 PRECEDING)"
+        during = f"sum(n_negative) OVER ({frame} CURRENT ROW AND CURRENT ROW)"
+        needed = f"greatest({self.min_calls}, {self.factor} * baseline)"
         return (
-            derive(
-                counts,
-                baseline=f"sum(n_negative) OVER ({frame} {self.hours} PRECEDING AND 1 PRECEDING) / {self.hours}",
-                in_hour=f"sum(n_negative) OVER ({frame} CURRENT ROW AND CURRENT ROW)",
-            )
-            .fillna(0.0, ["baseline"])
-            .transform(
-                derive,
-                is_emerging=f"call_hour IS NOT NULL AND in_hour >= greatest({self.min_calls}, {self.factor} * baseline)",
-            )
+            derive(counts, baseline=f"coalesce({before}, 0) / {self.hours}", in_hour=during)
+            .transform(derive, is_emerging=f"call_hour IS NOT NULL AND in_hour >= {needed}")
             .drop("in_hour")
         )
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltide.config import FEATURES, SEED
-from calltide.functions.expressions import derive, named
+from calltide.functions.expressions import compute_once, derive, named
 from calltide.models.trees import LEAF, TreeWalker, grow_trees
 from calltide.session import collect_bounded
 from calltide.sources.schemas import SCHEMAS
@@ -129,8 +129,7 @@ class Forest:
         def mean_path(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return (pa.array(walker.mean_path(pa.Table.from_struct_array(batch))) for batch in batches)
 
-        # The generator keeps Spark from walking the trees again for a later filter on the score.
-        walked = calls.withColumn("mean_path", F.explode(F.array(mean_path(self._inputs(calls)))))
+        walked = compute_once(calls.drop("mean_path"), F.struct(mean_path(self._inputs(calls)).alias("mean_path")))
         return derive(walked, isolation_score=isolation_score("mean_path", f"{walker.typical_path}D"))
 
     def explain(self, calls: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from calltide.config import TEXT_COLUMN
 from calltide.functions.clock import HOUR, floor_hours, micros_between
-from calltide.functions.expressions import derive, named
+from calltide.functions.expressions import compute_once, derive, named
 from calltide.functions.rules import GOOD_RATING, valid_rating
 from calltide.operators.distributions import with_call_hour
 from calltide.operators.joins import as_lookup
@@ -40,11 +40,8 @@ def with_incident_ids(calls: DataFrame, incidents: DataFrame) -> DataFrame:
         F.when(reduce(and_, map(text.contains, incident["keywords"])), incident["incident_id"])
         for incident in watch_list
     ]
-    return (
-        lowered.withColumn("incident_ids", F.explode(F.array(F.array(*matches).cast("array<bigint>"))))
-        .transform(derive, incident_ids="array_compact(incident_ids)")
-        .drop("_text")
-    )
+    matched = compute_once(lowered, F.struct(F.array(*matches).cast("array<bigint>").alias("incident_ids")))
+    return derive(matched, incident_ids="array_compact(incident_ids)").drop("_text")
 
 
 def match_incidents(calls: DataFrame, incidents: DataFrame) -> DataFrame:

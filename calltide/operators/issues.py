@@ -8,17 +8,15 @@ best phrase, so they meet without being compared, and the number of issues need
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltide.config import TEXT_COLUMN
 from calltide.functions.clock import CALL_DATE
 from calltide.functions.expressions import derive, named
 from calltide.functions.rules import IS_NEGATIVE
-from calltide.functions.words import find_phrases
+from calltide.functions.words import phrases_of
 from calltide.operators.joins import as_lookup, join_null_safe
 from calltide.operators.phrases import phrase_counts
 from calltide.operators.scoring import Scorer
@@ -26,6 +24,8 @@ from calltide.session import materialize, materialize_counting
 
 # The issue of the calls that have no telling phrase, or share theirs with too few others.
 OTHER = "(other)"
+# Like stop words, the labels in a transcript say nothing about its subject.
+SPEAKER_LABELS = ("agent", "member")
 
 
 def discover_issues(
@@ -33,7 +33,7 @@ def discover_issues(
 ) -> DataFrame:
     """One row per issue: its ``kind``, size and time, its typical phrases and its most negative calls.
 
-    Every distressed call counts in exactly one row.
+    Every distressed call counts in exactly one row. Surging issues come first, larger before smaller.
     """
     distressed, n_distressed = materialize_counting(
         scorer.with_sentiment(calls)
@@ -41,24 +41,27 @@ def discover_issues(
         .select("call_id", "app_tag", "average_polarity", TEXT_COLUMN, *named(call_date=CALL_DATE))
     )
     telling = as_lookup(_telling_phrases(calls, distressed, n_distressed, min_lift))
-    mentions = distressed.select("call_id", F.explode(_phrases_of(TEXT_COLUMN)).alias("phrase")).join(telling, "phrase")
-    mentions = materialize(
-        derive(mentions, best="max(struct(is_surge, lift, phrase)) OVER (PARTITION BY call_id)")
+    best = materialize(
+        distressed.select("call_id", F.explode(phrases_of(TEXT_COLUMN)).alias("phrase"))
+        .join(telling, "phrase")
+        .groupBy("call_id")
+        .agg(*named(strength="max(strength)"))
     )
-    best = mentions.where("phrase = best.phrase")
-    sizes = as_lookup(best.groupBy("best").agg(*named(size="count(*)")).where(f"size >= {min_calls}"))
-
-    typical = (
-        mentions.groupBy("best", "phrase", "n_anywhere")
-        .agg(*named(n_inside="count(*)"))
-        .join(sizes, "best")
-        .selectExpr("best.phrase AS issue", "phrase", "n_inside / size * n_inside / n_anywhere AS fit")
+    issues = as_lookup(
+        best.groupBy("strength")
+        .agg(*named(size="count(*)"))
+        .where(f"size >= {min_calls}")
+        .join(telling.selectExpr("strength", "phrase AS issue", "kind"), "strength")
     )
-    membership = best.join(sizes, "best").selectExpr(
-        "call_id", "phrase AS issue", "IF(is_surge, 'surging', 'recurring') AS kind"
+    membership = as_lookup(best.join(issues, "strength").select("call_id", "issue", "kind"))
+    grouped = distressed.join(membership, "call_id", "left").fillna({"issue": OTHER, "kind": "other"})
+
+    # A typical phrase occurs in most of the issue's calls and in few others.
+    typical = derive(
+        phrase_counts(grouped, "issue").join(telling.select("phrase", "n_anywhere"), "phrase").join(issues, "issue"),
+        fit="n_calls / size * n_calls / n_anywhere",
     )
-    members = distressed.drop(TEXT_COLUMN).join(membership, "call_id", "left").fillna({"issue": OTHER, "kind": "other"})
-    profile = members.groupBy("issue", "kind").agg(
+    profile = grouped.groupBy("issue", "kind").agg(
         *named(
             n_calls="count(*)",
             peak_date="mode(call_date, true)",
@@ -67,9 +70,10 @@ def discover_issues(
         )
     )
     return (
-        profile.join(_best_of(typical, "phrase", "fit DESC, length(phrase) DESC", n_phrases, "phrases"), "issue", "left")
-        .join(_best_of(members, "call_id", "average_polarity", n_samples, "sample_call_ids"), "issue")
+        profile.join(_best_of(typical, "phrase", "-fit, -length(phrase)", n_phrases, "phrases"), "issue", "left")
+        .join(_best_of(grouped, "call_id", "average_polarity", n_samples, "sample_call_ids"), "issue")
         .transform(derive, phrases="coalesce(phrases, array())")
+        .orderBy(F.desc("kind"), F.desc("n_calls"), "issue")
     )
 
 
@@ -80,19 +84,25 @@ def _telling_phrases(calls: DataFrame, distressed: DataFrame, n_distressed: int,
         return f"{low} / {trials} / {high} * ({other_trials})"
 
     volumes = distressed.groupBy("call_date").agg(*named(volume="count(*)"))
+    filler = "|".join([*StopWordsRemover.loadDefaultStopWords("english"), *SPEAKER_LABELS])
     in_distress = (
         join_null_safe(phrase_counts(distressed, "call_date"), volumes, ["call_date"])
+        .where(~F.col("phrase").rlike(rf"^(?:{filler}) | (?:{filler})$"))
         .transform(derive, total="sum(n_calls) OVER (PARTITION BY phrase)")
         .groupBy("phrase", "total")
         .agg(*named(surge=f"max({lift('n_calls', 'volume', 'total - n_calls', f'{n_distressed} - volume')})"))
     )
     anywhere = phrase_counts(derive(calls, everything="0"), "everything").selectExpr("phrase", "n_calls AS n_anywhere")
     recurrence = lift("total", str(n_distressed), "n_anywhere - total", str(calls.count() - n_distressed))
+    # Among surges the sharpest wins, which keeps faults apart. Among recurring phrases the most
+    # widespread does, which keeps the many wordings of one complaint together. A hash breaks ties.
+    merit = "IF(is_surge, 4096 + floor(100 * ln(surge)), floor(100 * ln(total)))"
+    strength = f"shiftleft({merit}, 50) + shiftrightunsigned(xxhash64(phrase), 14)"
     return (
         in_distress.join(anywhere, "phrase")
         .transform(derive, is_surge=f"surge >= {min_lift}")
-        .selectExpr("phrase", "n_anywhere", "is_surge", f"IF(is_surge, surge, {recurrence}) AS lift")
-        .where(f"lift >= {min_lift}")
+        .where(f"is_surge OR {recurrence} >= {min_lift}")
+        .select("phrase", "n_anywhere", *named(kind="IF(is_surge, 'surging', 'recurring')", strength=strength))
     )
 
 
@@ -101,12 +111,3 @@ def _best_of(rows: DataFrame, column: str, order: str, count: int, name: str) ->
     placed = derive(rows, place=f"row_number() OVER (PARTITION BY issue ORDER BY {order}, {column})")
     in_order = f"sort_array(collect_list(struct(place, {column}))).{column}"
     return placed.where(f"place <= {count}").groupBy("issue").agg(*named(**{name: in_order}))
-
-
-def _phrases_of(text_column: str) -> Column:
-    @F.arrow_udf("array<string>")
-    def phrases(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for found in map(find_phrases, batches):
-            yield pa.ListArray.from_arrays(found.offsets, found.vocabulary.take(found.codes))
-
-    return phrases(text_column)

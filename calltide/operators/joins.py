@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from calltide.functions.expressions import quoted
-from calltide.session import materialize_measuring
+from calltide.session import materialize_counting, materialize_measuring
 
 MAX_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 48
@@ -37,6 +37,17 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if measured["n_bytes"] <= MAX_BROADCAST_BYTES else table
 
 
+def replace_rows(stored: DataFrame, rows: DataFrame, id_column: str = "call_id") -> DataFrame:
+    """``stored`` with ``rows`` in place of those that have the same integer id.
+
+    If the new ids are few enough to broadcast, the rows that stay pass through without a shuffle.
+    """
+    rows, n_rows = materialize_counting(rows.select(*stored.columns))
+    ids = rows.select(id_column)
+    is_small = n_rows * _ROW_OVERHEAD_BYTES <= MAX_BROADCAST_BYTES
+    return stored.join(F.broadcast(ids) if is_small else ids, id_column, "left_anti").unionByName(rows)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a table with one row per key, without moving them if that table is small."""
     return join_null_safe(rows, as_lookup(lookup), keys, how)

@@ -45,12 +45,9 @@ def approximate_affected_members(scored: DataFrame) -> DataFrame:
         .where(IS_NEGATIVE)
         .groupBy("app_tag", *named(call_date=CALL_DATE))
         .agg(*named(n_calls="count(*)", members=f"hll_sketch_agg(xxhash64(member_number), {SKETCH_BITS})"))
-        .transform(
-            derive,
-            n_members="hll_sketch_estimate(members)",
-            members_to_date="hll_sketch_estimate(hll_union_agg(members) OVER (PARTITION BY app_tag ORDER BY call_date))",
-        )
-        .drop("members")
+        .transform(derive, so_far="hll_union_agg(members) OVER (PARTITION BY app_tag ORDER BY call_date)")
+        .transform(derive, n_members="hll_sketch_estimate(members)", members_to_date="hll_sketch_estimate(so_far)")
+        .drop("members", "so_far")
     )
 
 

@@ -33,7 +33,7 @@ def exact_quantiles(
     bound on the group sizes saves a pass by giving it as ``max_group_size``.
     """
     aggregates = aggregates or {}
-    if max_group_size is None or max_group_size > MAX_VALUES_PER_TASK and keys:
+    if max_group_size is None or (keys and max_group_size > MAX_VALUES_PER_TASK):
         max_group_size = values.groupBy(*keys).count().groupBy().max("count").first()[0] or 0
 
     if max_group_size <= MAX_VALUES_PER_TASK:

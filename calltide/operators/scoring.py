@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltide.config import BATCH_SIZE, CHUNK_WIDTH, TEXT_COLUMN
-from calltide.functions.chunking import text_splitter
-from calltide.functions.expressions import derive, named, quoted
+from calltide.functions.chunking import TextSplitter
+from calltide.functions.expressions import compute_once, derive, named, quoted
 from calltide.functions.rules import polarity
 from calltide.models.classifier import PREDICTION, PREDICTION_DDL, Classifier, predict_or_fall_back
+from calltide.operators.joins import as_lookup
 from calltide.sources.validation import require_columns
 
 
@@ -130,7 +131,7 @@ def classify_chunks(
     require_columns(rows, [text_column])
     if batch_size < 1:
         raise ValueError(f"The batch size must be positive, not {batch_size}")
-    split = _uncut if width is None else text_splitter(width)
+    split = _uncut if width is None else TextSplitter(width)
     fields = {name: f"array<{PREDICTION_DDL}>" for name in classifiers}
     if keep_chunks:
         fields["_chunks"] = "array<string>"
@@ -152,9 +153,7 @@ def classify_chunks(
                 columns.append(chunks)
             yield pa.StructArray.from_arrays(columns, list(fields)).take(distinct.indices)
 
-    # As the output of a generator the result is computed once. As a plain column, Spark would copy
-    # the UDF into every later filter on a score and run the model again.
-    return rows.select("*", F.inline(F.array(classify(rows[text_column]))))
+    return compute_once(rows, classify(rows[text_column]))
 
 
 def chunk_rows(
@@ -170,11 +169,11 @@ def summarize_predictions(rows: DataFrame) -> DataFrame:
     return derive(rows, **_CONFIDENCE_SUMMARY).drop("_predictions")
 
 
-def summarize_chunks(chunks: DataFrame, key: str = "call_id") -> DataFrame:
+def summarize_chunks(chunks: DataFrame, keys: Sequence[str] = ("call_id",)) -> DataFrame:
     """The columns of ``Scorer.with_sentiment`` from predictions that are kept as one row per chunk."""
     return (
         derive(chunks, polarity=polarity("label", "score"))
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(
             *named(
                 average_score="avg(score)",
@@ -193,7 +192,7 @@ def summarize_chunks(chunks: DataFrame, key: str = "call_id") -> DataFrame:
 def attach(calls: DataFrame, summaries: DataFrame, defaults: Mapping[str, float], key: str = "call_id") -> DataFrame:
     """Put per-call summaries beside all calls, in place of any columns of the same name."""
     stale = [column for column in summaries.columns if column != key]
-    return calls.drop(*stale).join(summaries, key, "left").fillna(dict(defaults))
+    return calls.drop(*stale).join(as_lookup(summaries), key, "left").fillna(dict(defaults))
 
 
 def _uncut(text: str) -> list[str]:

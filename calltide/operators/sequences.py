@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from calltide.functions.expressions import derive, named, struct_of
+from calltide.operators.joins import lookup_join
 
 
 def newest(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -51,7 +52,7 @@ def with_running_total(rows: DataFrame, key: str, order: str, block: str, amount
         )
     )
     return (
-        rows.join(blocks, [key, "_block"])
+        lookup_join(rows, blocks, [key, "_block"])
         .transform(derive, running_total=f"_before + sum({amount}) OVER (PARTITION BY {key}, _block ORDER BY {order})")
         .drop("_block", "_before")
     )

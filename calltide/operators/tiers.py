@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from calltide.functions.expressions import derive, named
+from calltide.functions.expressions import named
 from calltide.session import materialize
 
 Point = tuple[float, float, float]
@@ -30,23 +30,23 @@ def handling_tiers(scored: DataFrame, max_iterations: int = 20) -> DataFrame:
         assigning, centres = centres, _move(points, centres)
         if centres == assigning:
             break
-    distance = f"sqrt({_squared_distances(centres)}[tier])"
-    return _assign(points, assigning).select("call_id", "tier", *named(distance=distance))
+    by_tier = " ".join(f"WHEN {tier} THEN {squared}" for tier, squared in enumerate(_squared_distances(centres)))
+    return _assign(points, assigning).select("call_id", "tier", *named(distance=f"sqrt(CASE tier {by_tier} END)"))
 
 
-def _squared_distances(centres: tuple[Point, ...]) -> str:
-    to_centre = (" + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(_AXES, centre)) for centre in centres)
-    return f"array({', '.join(to_centre)})"
+def _squared_distances(centres: tuple[Point, ...]) -> list[str]:
+    return [" + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(_AXES, centre)) for centre in centres]
 
 
 def _assign(points: DataFrame, centres: tuple[Point, ...]) -> DataFrame:
     distances = _squared_distances(centres)
-    return derive(points, tier=f"CAST(array_position({distances}, array_min({distances})) - 1 AS INT)")
+    first_match = " ".join(f"WHEN {squared} THEN {tier}" for tier, squared in enumerate(distances))
+    return points.selectExpr("*", f"CASE least({', '.join(distances)}) {first_match} END AS tier")
 
 
 def _move(points: DataFrame, centres: tuple[Point, ...]) -> tuple[Point, ...]:
     # The sums are exact, so unchanged assignments give the very same centres in any order of adding.
     polarity = "CAST(sum(CAST(last_polarity AS DECIMAL(18, 9))) AS DOUBLE) / count(*)"
     means = _assign(points, centres).groupBy("tier").agg(*named(nps="avg(nps)", ncr="avg(ncr)", last_polarity=polarity))
-    moved = {tier: tuple(centre) for tier, *centre in means.selectExpr("tier", *_AXES).take(len(centres))}
+    moved = {tier: tuple(centre) for tier, *centre in means.selectExpr("tier", *_AXES).collect()}
     return tuple(moved.get(tier, centre) for tier, centre in enumerate(centres))

@@ -15,7 +15,7 @@ from calltide.operators.quantiles import exact_quantiles
 from calltide.session import materialize, materialize_counting
 
 MIN_TOPIC_CALLS = 30
-CALLS_PER_SLICE = 100_000
+CALLS_PER_SLICE = 30_000
 
 
 def flag_by_topic(

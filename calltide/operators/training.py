@@ -30,7 +30,7 @@ def train_lexicon(labelled: DataFrame, smoothing: float = 1.0, vocabulary_size:
     Both labels get the same prior, so that the rarer one is recognised as well as the other.
     """
     counts = (
-        labelled.selectExpr("truth", f"explode(array_distinct({words_of('remark')})) AS token")
+        labelled.select("truth", F.explode(F.array_distinct(words_of("remark"))).alias("token"))
         .groupBy("token")
         .agg(
             *named(
@@ -40,8 +40,6 @@ def train_lexicon(labelled: DataFrame, smoothing: float = 1.0, vocabulary_size:
         )
     )
     counts, total = materialize_measuring(counts, odds="coalesce(sum(positive) / sum(negative), 1D)")
-    return (
-        counts.orderBy(F.expr("-(positive + negative)"), "token")
-        .limit(vocabulary_size)
-        .select("token", *named(weight=f"CAST(round({WEIGHT_SCALE} * ln(positive / negative / {total['odds']}D)) AS INT)"))
-    )
+    weight = f"CAST(round({WEIGHT_SCALE} * ln(positive / negative / {total['odds']}D)) AS INT)"
+    most_frequent = counts.orderBy(F.expr("positive + negative").desc(), "token").limit(vocabulary_size)
+    return most_frequent.select("token", *named(weight=weight))

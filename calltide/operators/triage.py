@@ -36,13 +36,13 @@ def alerts(flagged: DataFrame) -> DataFrame:
 
 def recent_anomalies(flagged: DataFrame, calls: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` newest anomalies, each with a preview of its text in ``calls``."""
-    newest_first = "datetime_stamp DESC, call_id"
+    recency = "row_number() OVER (PARTITION BY anomaly_flag ORDER BY datetime_stamp DESC, call_id)"
     details = ["datetime_stamp", "member_number", "agent_id", "app_tag", "anomaly_score"]
     newest = (
         flagged.where("anomaly_flag = 1 AND datetime_stamp IS NOT NULL")
         .orderBy(F.desc("datetime_stamp"), "call_id")
         .limit(count)
-        .selectExpr("call_id", f"row_number() OVER (ORDER BY {newest_first}) AS recency", *details)
+        .selectExpr("call_id", f"{recency} AS recency", *details)
     )
     with_text = lookup_join(calls.select("call_id", TEXT_COLUMN), newest, ["call_id"])
     return with_text.selectExpr("call_id", "recency", *details, f"{preview(TEXT_COLUMN)} AS preview")

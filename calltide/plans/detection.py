@@ -105,7 +105,8 @@ def detect_new_calls(spark: SparkSession, folder: str) -> DataFrame:
     history, _ = centre.scored_once("call_id", *FEATURES)
     detector = Detector.from_frame(centre.publish(Detector.fit(history).to_frame(spark), "detector"))
     unseen = winning_updates(centre["call_updates"]).join(history, "call_id", "left_anti")
-    return detector.flag(centre.scorer.with_scores(unseen)).select("call_id", "isolation_score", "threshold", "anomaly_flag")
+    judged = detector.flag(centre.scorer.with_scores(unseen))
+    return judged.select("call_id", "isolation_score", "threshold", "anomaly_flag")
 
 
 def detect_anomalies_by_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,4 +131,5 @@ def incident_recall(spark: SparkSession, folder: str) -> DataFrame:
 def incident_drill(spark: SparkSession, folder: str) -> DataFrame:
     """Plant the incident, run scoring and detection afresh, and see whether it is noticed."""
     centre = Centre(spark, folder)
-    return jobs.run_drill(centre["calls"], centre["incident_calls"], centre.scorer, centre.table("drill")).drop("n_masked")
+    outcome = jobs.run_drill(centre["calls"], centre["incident_calls"], centre.scorer, centre.table("drill"))
+    return outcome.drop("n_masked")

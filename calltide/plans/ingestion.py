@@ -51,7 +51,7 @@ def ingest_cycle(spark: SparkSession, folder: str, first_run_ends: datetime.date
     centre = Centre(spark, folder)
     feeds = {feed: centre.as_stored(feed) for feed in ("call_updates", "sentiment_signals", "surveys")}
     for until in (first_run_ends, None):
-        jobs.load_cycles(feeds, centre.schema, until)
+        jobs.load_cycles(feeds, until, centre.schema)
     return centre.read_back(jobs.CYCLE_LEDGER)
 
 
@@ -94,7 +94,7 @@ def attach_signal_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Write the calls with a summary of their separately delivered tone signals."""
     centre = Centre(spark, folder)
     stored = centre.publish(attach_signal_summary(centre["calls"], centre["sentiment_signals"]), "calls_with_signals")
-    return stored.select("call_id", "n_signals", "n_negative", "average_confidence", "first_confidence", "last_confidence")
+    return stored.drop(*CALL_ATTRIBUTES, "loaded_at")
 
 
 def append_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +116,8 @@ def write_local_table(spark: SparkSession, folder: str) -> DataFrame:
 def require_columns(spark: SparkSession, folder: str, required: tuple[str, ...] = COLUMNS_TO_CHECK) -> DataFrame:
     """Which of the ``required`` columns the call and survey tables lack. Case matters."""
     centre = Centre(spark, folder)
-    return audits.column_gaps({name: centre.as_stored(name) for name in ("calls", "incident_calls", "surveys")}, required)
+    tables = {name: centre.as_stored(name) for name in ("calls", "incident_calls", "surveys")}
+    return audits.column_gaps(tables, required)
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:

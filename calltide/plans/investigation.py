@@ -63,7 +63,8 @@ def incident_handling(spark: SparkSession, folder: str) -> DataFrame:
     """Which agents handled each incident's calls well, adequately or badly. Only those calls are scored."""
     centre = Centre(spark, folder)
     calls = emergence.inject_incident(centre["calls"], centre["incident_calls"])
-    return incidents.incident_handling(centre.scorer.with_sentiment(incidents.match_incidents(calls, centre["incidents"])))
+    matches = incidents.match_incidents(calls, centre["incidents"])
+    return incidents.incident_handling(centre.scorer.with_sentiment(matches))
 
 
 def member_outreach(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,8 @@ def distribution_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distribution_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate hourly quartiles, from a single pass."""
-    return distributions.approximate_quartiles(distributions.with_call_hour(Centre(spark, folder).scored()), "call_hour")
+    scored = Centre(spark, folder).scored()
+    return distributions.approximate_quartiles(distributions.with_call_hour(scored), "call_hour")
 
 
 def anomaly_overlay(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,8 +48,9 @@ def anomaly_share_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def scatter_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The points of the topic scatter plots: every anomaly and a fair sample of normal calls."""
-    flagged = Centre(spark, folder).flagged("call_id", "app_tag", "nps", "ncr", "average_score")
-    return distributions.scatter_sample(flagged.select("call_id", "app_tag", "anomaly_flag", "nps", "ncr", "average_score"))
+    plotted = ["nps", "ncr", "average_score"]
+    flagged = Centre(spark, folder).flagged("call_id", "app_tag", *plotted)
+    return distributions.scatter_sample(flagged.select("call_id", "app_tag", "anomaly_flag", *plotted))
 
 
 def anomaly_dashboard(spark: SparkSession, folder: str) -> DataFrame:

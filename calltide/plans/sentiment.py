@@ -43,7 +43,8 @@ def register_and_score(spark: SparkSession, folder: str) -> DataFrame:
     """Register the base model in a copy of the registry and score with it, so that scores trace to a version."""
     centre = Centre(spark, folder)
     versions = write_table(centre["model_versions"], "model_versions", centre.schema).table
-    jobs.register_and_score(spark, versions, centre["model_weights"], centre.register("calls"), centre.table(SCORED_TABLE))
+    source, target = centre.register("calls"), centre.table(SCORED_TABLE)
+    jobs.register_and_score(spark, versions, centre["model_weights"], source, target)
     return centre.read_back(SCORED_TABLE).select("call_id", "model_version", *SCORE_COLUMNS)
 
 
@@ -114,7 +115,7 @@ def sentiment_trajectory(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of each captioned conversation as a whole, of the member's side and of the agent's."""
     centre = Centre(spark, folder)
-    return conversations.conversation_sentiment(centre["call_turns"], centre.scorer.classifier)
+    return conversations.conversation_sentiment(centre["call_turns"], centre.scorer)
 
 
 def sentiment_arc(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- needs: judged_lines
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY reason, doc ->> 'CallId' ORDER BY landed_at, file_name, line_no) AS sending
+    SELECT *,
+        row_number() OVER (PARTITION BY reason, doc ->> 'CallId' ORDER BY landed_at, file_name, line_no) AS sending
     FROM judged_lines
 )
 SELECT file_name,

@@ -1,6 +1,7 @@
 WITH mentions AS (
-    SELECT DISTINCT call_id, call_date, unnest([lower(words[i] || ' ' || words[i + 1]) FOR i IN range(1, len(words))]) AS phrase
-    FROM (SELECT call_id, datetime_stamp::DATE AS call_date, regexp_extract_all(summary, '[A-Za-z]+') AS words FROM calls)
+    SELECT DISTINCT call_id, call_date,
+        unnest([lower(words[i] || ' ' || words[i + 1]) FOR i IN range(1, len(words))]) AS phrase
+    FROM (SELECT *, datetime_stamp::DATE AS call_date, regexp_extract_all(summary, '[A-Za-z]+') AS words FROM calls)
     WHERE call_date IS NOT NULL
 ),
 counts AS (
@@ -10,8 +11,9 @@ counts AS (
     GROUP BY call_date, phrase
 )
 SELECT call_date, phrase,
-    (row_number() OVER (PARTITION BY call_date ORDER BY n_calls / (n_earlier + 1) DESC, n_calls DESC, phrase))::INT AS place,
+    (row_number() OVER by_surge)::INT AS place,
     n_calls, n_earlier, n_calls / (n_earlier + 1) AS surge
 FROM counts
 WHERE n_calls >= 3 AND call_date > (SELECT min(datetime_stamp)::DATE FROM calls)
+WINDOW by_surge AS (PARTITION BY call_date ORDER BY n_calls / (n_earlier + 1) DESC, n_calls DESC, phrase)
 QUALIFY place <= 20

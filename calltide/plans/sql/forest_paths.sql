@@ -5,8 +5,8 @@ WITH RECURSIVE walk AS (
         0 AS depth, NULL::VARCHAR AS moved_by, 0::DOUBLE AS credit
     FROM (SELECT source, call_id, 1 AS node_no FROM scored_versions) JOIN detector_nodes USING (node_no)
     UNION ALL
-    SELECT source, call_id, child.tree_no, child.node_no, child.feature, child.split_at, child.fill_value, child.node_rows,
-        depth + 1, split_part(parent.feature, '=', 1), ln(parent.node_rows / child.node_rows)
+    SELECT source, call_id, child.tree_no, child.node_no, child.feature, child.split_at, child.fill_value,
+        child.node_rows, depth + 1, split_part(parent.feature, '=', 1), ln(parent.node_rows / child.node_rows)
     FROM (
         SELECT walk.*, 2 * node_no + (coalesce(CASE feature
             WHEN 'nps' THEN nps

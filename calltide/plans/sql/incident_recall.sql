@@ -1,14 +1,16 @@
 -- needs: flagged_versions
-WITH combined AS (SELECT *, source = 'incident' AS is_incident FROM flagged_versions WHERE source IN ('calls', 'incident')),
-verdicts AS (
-    SELECT is_incident,
+WITH verdicts AS (
+    SELECT source = 'incident' AS is_incident,
         isolation_score > quantile_cont(isolation_score, 0.99) OVER () + 1e-15 AS forest,
         is_masked AS masked,
         is_negative AND call_hour IS NOT NULL
-            AND count(*) FILTER (is_negative) OVER (PARTITION BY app_tag, call_hour) >= greatest(2, count(*) FILTER (is_negative) OVER (
-                PARTITION BY app_tag ORDER BY call_hour RANGE BETWEEN INTERVAL 4 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING
-            ) / 2) AS emerging
-    FROM combined
+            AND count(*) FILTER (is_negative) OVER own_hour
+                >= greatest(2, 2 * count(*) FILTER (is_negative) OVER hours_before / 4) AS emerging
+    FROM flagged_versions
+    WHERE source IN ('calls', 'incident')
+    WINDOW own_hour AS (PARTITION BY app_tag, call_hour), hours_before AS (
+        PARTITION BY app_tag ORDER BY call_hour RANGE BETWEEN INTERVAL 4 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING
+    )
 )
 SELECT detector,
     count(*) FILTER (raised AND is_incident) AS true_pos,

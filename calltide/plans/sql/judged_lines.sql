@@ -1,6 +1,7 @@
 -- Each delivered line with its parsed object and the reason, if any, to reject it.
 WITH parsed AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS doc
+    SELECT *,
+        CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS doc
     FROM landing_lines
 )
 SELECT *,

@@ -5,7 +5,8 @@ WITH present AS (
 )
 SELECT table_name, unnest(missing) AS missing_column, generate_subscripts(missing, 1)::INT AS missing_no
 FROM (
-    SELECT table_name,
-        [name FOR name IN ['summary', 'nps', 'NCR', 'channel', 'average_score'] IF NOT list_contains(names, name)] AS missing
+    SELECT table_name, [
+        name FOR name IN ['summary', 'nps', 'NCR', 'channel', 'average_score'] IF NOT list_contains(names, name)
+    ] AS missing
     FROM present
 )

@@ -2,7 +2,9 @@
 -- needs: texts
 WITH RECURSIVE flattened AS (
     SELECT digest, width, regexp_replace(array_to_string(list_transform(parts, lambda part, number:
-        part || CASE WHEN number < len(parts) THEN repeat(' ', 8 - length(regexp_extract(part, '[^\r\n]*$')) % 8) ELSE '' END
+        part || CASE WHEN number < len(parts)
+            THEN repeat(' ', 8 - length(regexp_extract(part, '[^\r\n]*$')) % 8) ELSE ''
+        END
     ), ''), '[\n\v\f\r]', ' ', 'g') AS flat
     FROM (SELECT *, string_split(text, chr(9)) AS parts FROM texts WHERE text != '')
 ),
@@ -25,7 +27,9 @@ run_cuts AS (
 ),
 marked AS (
     FROM flattened JOIN (
-        SELECT digest, width, string_agg(cuts, '' ORDER BY run_no) AS cuts FROM runs JOIN run_cuts USING (run) GROUP BY ALL
+        SELECT digest, width, string_agg(cuts, '' ORDER BY run_no) AS cuts
+        FROM runs JOIN run_cuts USING (run)
+        GROUP BY ALL
     ) USING (digest, width)
 ),
 wrapped AS (
@@ -38,19 +42,17 @@ wrapped AS (
         END) AS line
         FROM (
             SELECT *,
-                CASE WHEN over_wide
-                    THEN coalesce(fitting + nullif(length(regexp_extract(rest[fitting + 1:width], '^-*[^-].*-')), 0), width)
-                    ELSE fitting
-                END AS taken,
+                nullif(length(regexp_extract(rest[fitting + 1:width], '^-*[^-].*-')), 0) AS to_hyphen,
+                CASE WHEN over_wide THEN coalesce(fitting + to_hyphen, width) ELSE fitting END AS taken,
                 CASE WHEN over_wide THEN fitting ELSE length(rtrim(left(rest_cuts, fitting - 1), '.')) END AS last_piece
             FROM (
                 SELECT *,
                     length(rtrim(left(rest_cuts, width), '.')) AS fitting,
                     instr(substr(rest_cuts, fitting + 1), '|') > width AS over_wide
                 FROM (
-                    SELECT digest, width, n_chunks,
-                        CASE WHEN n_chunks > 0 AND regexp_full_match(left(flat, instr(cuts, '|')), '[\pZ\x1c-\x1f\x85]*')
-                            THEN instr(cuts, '|') ELSE 0
+                    SELECT digest, width, n_chunks, instr(cuts, '|') AS first_piece,
+                        CASE WHEN n_chunks > 0 AND regexp_full_match(left(flat, first_piece), '[\pZ\x1c-\x1f\x85]*')
+                            THEN first_piece ELSE 0
                         END AS skipped,
                         substr(flat, skipped + 1) AS rest,
                         substr(cuts, skipped + 1) AS rest_cuts

@@ -48,15 +48,16 @@ def stream_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_masked_distress(spark: SparkSession, folder: str) -> DataFrame:
     """Alert when an arriving survey response rates a distressed call well."""
     centre = Centre(spark, folder)
-    _replay(centre, ["calls", "surveys"], alerts.survey_alerts, centre.table("alerts"), centre.scorer)
+    job = partial(alerts.survey_alerts, state_partitions=spark.sparkContext.defaultParallelism)
+    _replay(centre, ["calls", "surveys"], job, centre.table("alerts"), centre.scorer)
     return centre.read_back("alerts")
 
 
 def stream_hourly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Keep hourly counts of calls and anomalies current, allowing four hours of lateness."""
     centre = Centre(spark, folder)
-    hours = ShardedTable(centre.table("hourly_anomalies"), BY_CALL_WEEK)
-    _replay(centre, ["calls"], trends.hourly_anomalies, hours, centre.table("set_aside"), centre.scorer, centre.detector)
+    hours, set_aside = ShardedTable(centre.table("hourly_anomalies"), BY_CALL_WEEK), centre.table("set_aside")
+    _replay(centre, ["calls"], trends.hourly_anomalies, hours, set_aside, centre.scorer, centre.detector)
     return hours.read(spark)
 
 

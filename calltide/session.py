@@ -32,7 +32,8 @@ class TooLargeError(ValueError):
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a tuned session; ``spark-submit`` decides whatever is not given here."""
-    builder = SparkSession.builder.appName("calltide").config(map={"spark.ui.enabled": "false", **(conf or {})})
+    defaults = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    builder = SparkSession.builder.appName("calltide").config(map={**defaults, **(conf or {})})
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 

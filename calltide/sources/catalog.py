@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField
 
 from calltide.config import TEXT_COLUMN
 from calltide.functions.expressions import named, quoted
+from calltide.session import local_frame
 from calltide.sources.validation import require_columns
 
 log = logging.getLogger(__name__)
@@ -49,6 +50,11 @@ def read_table(spark: SparkSession, name: str, schema: str | None = None, limit:
     return rows if limit is None else rows.limit(limit)
 
 
+def read_or_empty(spark: SparkSession, table: str, columns: str) -> DataFrame:
+    """Read a table such as a ledger, which does not exist before the first run."""
+    return read_table(spark, table) if spark.catalog.tableExists(table) else local_frame(spark, [], columns)
+
+
 def write_table(
     data: DataFrame | pd.DataFrame,
     name: str,
@@ -137,7 +143,7 @@ def replace_partitions(rows: DataFrame, table: str, column: str, values: Sequenc
     )
     # Spark leaves a partition alone if it has no rows for it, so those are emptied one by one.
     if unfilled := {str(value) for value in values} - {str(value) for value in filled.get["values"]}:
-        nothing = spark.createDataFrame([], rows.drop(column).schema).limit(0)
+        nothing = local_frame(spark, [], _declarations(rows.drop(column).schema.fields))
         for value in unfilled.intersection(partition_values(spark, table)):
             partition = f"{_identifier(table)} PARTITION ({quoted(column)} = '{value}')"
             spark.sql(f"INSERT OVERWRITE {partition} BY NAME SELECT * FROM {{nothing}}", nothing=nothing)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from functools import cached_property
 
@@ -21,7 +22,7 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = tune(spark)
-        self.folder = folder
+        self.folder = os.path.abspath(folder) if os.path.isdir(folder) else folder
 
     def __getitem__(self, name: str) -> DataFrame:
         """An input table, read with its declared schema."""

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from calltide.functions.expressions import derive, named
+from calltide.functions.expressions import compute_once, derive, named
 from calltide.operators.joins import lookup_join
 from calltide.session import materialize
-from calltide.sources.schemas import CALL_COLUMNS, CALL_FIELDS
+from calltide.sources.call_json import judge_line
+from calltide.sources.schemas import CALL_COLUMNS, CALL_DDL
 
 LINE_COLUMNS = ("file_name", "line_no", "payload", "landed_at")
 # The order in which lines arrived.
 LINE_ORDER = ("landed_at", "file_name", "line_no")
 
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_TIME_FORM = r"r'\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z'"
-# The kind of JSON value from which each column type is read.
-_JSON_KIND = {"bigint": "BIGINT", "int": "BIGINT", "string": "STRING", "timestamp_ntz": "STRING"}
+_VERDICT_DDL = f"{CALL_DDL}, field_names array<string>, reason string"
 
 
 def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -46,43 +48,15 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add to each line its typed call columns, its ``field_names``, and the ``reason`` to reject it.
-
-    The reason is null for a usable line, else the first that applies of 'malformed' (not exactly
-    one standard JSON object), 'bad_type' (a declared field has another form) and 'no_id'.
-    """
-    # Spark's parser stops after one value. Reading the line as the first of two array elements
-    # exposes whatever trails it; no line can forge the second element, which holds its own hash.
-    seal = "CAST(xxhash64(payload) AS STRING)"
-    sealed = f"""concat('[', payload, ',{{"', {seal}, '":0}}]')"""
-    is_one_object = f"size(objects) = 2 AND map_contains_key(get(objects, 1), {seal})"
-    # That reading gives every value as text. Variants tell whether it was a number or a string.
-    declared = ", ".join(f"{field} variant" for field, _, _ in CALL_FIELDS)
-    # As a generator's output, a line is not parsed again for each later use of its fields.
-    parsed = lines.selectExpr(
-        *LINE_COLUMNS,
-        f"""inline(array(struct(
-            from_json({sealed}, 'array<map<string, string>>', {_STANDARD_JSON}) AS objects,
-            from_json(payload, '{declared}', {_STANDARD_JSON}) AS variants
-        )))""",
-    )
-    # Fields are searched from the end, so that the last of a repeated name counts.
-    texts = {
-        f"{column}_text": f"get(field_texts, CAST(array_position(field_names, '{field}') AS INT) - 1)"
-        for field, column, _ in CALL_FIELDS
-    }
-    values = {column: _typed(f"{column}_text", f"variants.{field}", kind) for field, column, kind in CALL_FIELDS}
-    wrong_type = " OR ".join(f"({column}_text IS NOT NULL AND {column} IS NULL)" for column in CALL_COLUMNS)
-    reason = f"""CASE WHEN field_names IS NULL THEN 'malformed'
-                      WHEN {wrong_type} THEN 'bad_type'
-                      WHEN call_id IS NULL THEN 'no_id' END"""
-    return (
-        derive(parsed, fields=f"CASE WHEN {is_one_object} THEN get(objects, 0) END")
-        .transform(derive, field_names="reverse(map_keys(fields))", field_texts="reverse(map_values(fields))")
-        .transform(derive, **texts)
-        .transform(derive, **values)
-        .select(*LINE_COLUMNS, *CALL_COLUMNS, "field_names", *named(reason=reason))
-    )
+    """Add to each line its typed call columns and ``field_names``, or else the ``reason`` to reject it."""
+    verdict = StructType.fromDDL(_VERDICT_DDL)
+    arrow_verdict = to_arrow_type(verdict)
+
+    @F.arrow_udf(verdict)
+    def judge(payloads: pa.Array) -> pa.Array:
+        return pa.array(map(judge_line, payloads.to_pylist()), arrow_verdict)
+
+    return compute_once(lines.select(*LINE_COLUMNS), judge("payload"))
 
 
 def accepted_calls(judged: DataFrame) -> DataFrame:
@@ -93,11 +67,3 @@ def accepted_calls(judged: DataFrame) -> DataFrame:
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The other lines as they came, with the reason."""
     return judged.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason")
-
-
-def _typed(text: str, variant: str, kind: str) -> str:
-    """A field as a value of type ``kind``; null if it has any other form or its two readings differ."""
-    fits = f"schema_of_variant({variant}) = '{_JSON_KIND[kind]}' AND CAST({variant} AS STRING) = {text}"
-    if kind == "timestamp_ntz":
-        fits += f" AND {text} RLIKE {_TIME_FORM}"
-    return f"CASE WHEN {fits} THEN try_cast({text} AS {kind}) END"

@@ -42,6 +42,7 @@ HANDLING_TIERS = (
     Handling(6, 5, 8, 0, "Agent: It should be covered; I will ask.\nMember: Okay, but I am still worried."),
     Handling(3, 1, 4, 0, "Agent: There is nothing I can do.\nMember: This is awful, I am angry and upset."),
 )
+_MAX_ID = 2**63 - 1
 _OPENING = "Member: I am scared and upset. I was refused and nobody warned me. It is about "
 
 
@@ -113,7 +114,7 @@ def _with_new_identities(calls: DataFrame, copies: int, seed: int) -> DataFrame:
     """Made-up calls get negative ids, which keeps them apart from real ones."""
     return (
         calls.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy_no")
-        .transform(derive, call_id=f"-1 - (call_id * {copies} + copy_no)")
+        .transform(derive, call_id=f"-1 - (pmod(call_id, {_MAX_ID // copies}) * {copies} + copy_no)")
         .transform(derive, member_number=f"format_string('%08d', {_draw(seed, 'member', 10**8)})")
     )
 

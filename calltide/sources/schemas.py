@@ -18,13 +18,14 @@ CALL_COLUMNS = tuple(column for _, column, _ in CALL_FIELDS)
 # What a correction replaces.
 CALL_ATTRIBUTES = (*CALL_COLUMNS[1:], "channel", "lang")
 
-_CALL = ", ".join(f"{column} {kind}" for _, column, kind in CALL_FIELDS)
+CALL_DDL = ", ".join(f"{column} {kind}" for _, column, kind in CALL_FIELDS)
 
 SCHEMAS = {
-    "calls": f"{_CALL}, channel string, lang string, loaded_at timestamp_ntz",
-    "incident_calls": _CALL,
+    "calls": f"{CALL_DDL}, channel string, lang string, loaded_at timestamp_ntz",
+    "incident_calls": CALL_DDL,
     "call_updates": (
-        f"update_id bigint, {_CALL}, channel string, lang string, updated_at timestamp_ntz, received_at timestamp_ntz"
+        f"update_id bigint, {CALL_DDL}, channel string, lang string,"
+        " updated_at timestamp_ntz, received_at timestamp_ntz"
     ),
     "landing_lines": "file_name string, line_no int, payload string, landed_at timestamp_ntz",
     "surveys": (

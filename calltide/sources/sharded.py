@@ -42,7 +42,7 @@ class ShardedTable:
         create_table(derive(like, shard=self.shard), self.name, "shard")
 
     def load(self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Make ``enrich(rows)`` the whole table. The keys of ``rows`` are read twice, so put costly steps in ``enrich``."""
+        """Make ``enrich(rows)`` the whole table. ``rows`` is read twice, so costly steps go in ``enrich``."""
         shards = rows.selectExpr(f"collect_set({self.shard})").first()[0]
         write_table(self._arranged(enrich(rows), shards), self.name, partition_by=["shard"])
 

@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from calltide.functions.expressions import derive
 from calltide.functions.rules import is_distressed, rated_well
 from calltide.operators.detector import Detector
 from calltide.operators.scoring import Scorer
 from calltide.operators.triage import alerts
 from calltide.streaming.runtime import Schedule, read_feed
 
-# For state that grows with the data: keep it on disk, not on the executors' heap.
+# For state that grows with the data: keep it on disk, not on the heap, in one store per partition.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -40,12 +42,14 @@ def survey_alerts(
     schedule: Schedule,
     within_hours: int = 24,
     n_salts: int = 4,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Append an alert when a good rating is given within ``within_hours`` after a distressed call.
 
     Either side may come first by any delay, so no watermark can retire the join's state. It is
     kept small by holding only distressed calls and good ratings, without their texts. The responses
-    to one call are spread over ``n_salts`` partitions.
+    to one call are spread over ``n_salts`` partitions. The first start fixes ``state_partitions``
+    for good; the default is the session's number of shuffle partitions.
     """
     distressed = (
         scorer.with_sentiment(read_feed(spark, "calls", calls_folder).where("datetime_stamp IS NOT NULL"))
@@ -57,12 +61,14 @@ def survey_alerts(
     good_ratings = (
         read_feed(spark, "surveys", surveys_folder)
         .where(f"call_id IS NOT NULL AND {rated_well()}")
-        .selectExpr("response_id", "call_id", "nps", "ncr", "submitted_at", f"pmod(hash(response_id), {n_salts}) AS salt")
+        .select("response_id", "call_id", "nps", "ncr", "submitted_at")
         .dropDuplicates(["response_id"])
+        .transform(derive, salt=f"pmod(hash(response_id), {n_salts})")
     )
     masked = (
         good_ratings.join(distressed, ["call_id", "salt"])
         .where(f"submitted_at BETWEEN datetime_stamp AND datetime_stamp + INTERVAL {within_hours} HOURS")
         .select("response_id", "call_id", "agent_id", "nps", "ncr", "submitted_at", "average_polarity")
     )
-    return [schedule.append_to(masked, target, STATE_ON_DISK)]
+    partitioning = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    return [schedule.append_to(masked, target, STATE_ON_DISK | partitioning)]

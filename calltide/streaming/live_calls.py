@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from calltide.operators.conversations import assemble_transcripts
-from calltide.operators.corrections import replace_calls
 from calltide.operators.joins import as_lookup
 from calltide.operators.signals import distress_episodes, distressed_signals
 from calltide.session import run_together
@@ -27,7 +26,9 @@ def live_distress(spark: SparkSession, folder: str, target: ShardedTable, schedu
     return [_rebuild_touched_calls(distressed, distress_episodes, target, schedule)]
 
 
-def live_transcripts(spark: SparkSession, folder: str, target: ShardedTable, schedule: Schedule) -> list[StreamingQuery]:
+def live_transcripts(
+    spark: SparkSession, folder: str, target: ShardedTable, schedule: Schedule
+) -> list[StreamingQuery]:
     """Keep each call's transcript current. A late turn takes its proper place."""
     return [_rebuild_touched_calls(read_feed(spark, "call_turns", folder), assemble_transcripts, target, schedule)]
 
@@ -47,6 +48,7 @@ def _rebuild_touched_calls(
                 spark, lambda: log.append(batch, shards), lambda: as_lookup(batch.select("call_id").distinct())
             )
             rebuilt = build(log.read(spark, shards).join(call_ids, "call_id", "left_semi"))
-            target.replace(replace_calls(target.read(spark, shards), rebuilt, call_ids), shards)
+            untouched = target.read(spark, shards).join(call_ids, "call_id", "left_anti")
+            target.replace(untouched.unionByName(rebuilt), shards)
 
     return schedule.for_each_batch(pieces, target.name, write)

@@ -10,14 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from calltide.functions.clock import CALL_DATE
 from calltide.functions.expressions import derive, named
 from calltide.functions.rules import is_masked
-from calltide.operators.corrections import replace_calls, superseding
+from calltide.operators.corrections import superseding
 from calltide.operators.detector import Detector
+from calltide.operators.joins import replace_rows
 from calltide.operators.scoring import Scorer
 from calltide.operators.sequences import newest
 from calltide.operators.triage import alerts
 from calltide.session import run_together
+from calltide.sources import deliveries
 from calltide.sources.catalog import qualified, read_table, replace_partitions, write_table
-from calltide.sources.deliveries import LINE_ORDER, accepted_calls, judge_lines, number_lines, rejected_lines, scan_files
 from calltide.sources.sharded import ShardedTable
 from calltide.streaming.runtime import Schedule, arriving_files, read_feed
 
@@ -51,14 +52,13 @@ def monitor_calls(
         return detector.flag(scorer.with_sentiment(delivered))
 
     def combine(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        accepted = superseding(delivered, stored, LINE_ORDER)
-        return replace_calls(stored, assess(accepted), accepted)
+        return replace_rows(stored, assess(superseding(delivered, stored, deliveries.LINE_ORDER)))
 
     def write(batch: DataFrame, batch_no: int) -> None:
         session = batch.sparkSession
-        judged = judge_lines(batch if numbered else number_lines(batch))
-        rejected = derive(rejected_lines(judged), batch_no=f"{batch_no}L")
-        delivered = newest(accepted_calls(judged), "call_id", LINE_ORDER)
+        judged = deliveries.judge_lines(batch if numbered else deliveries.number_lines(batch))
+        rejected = derive(deliveries.rejected_lines(judged), batch_no=f"{batch_no}L")
+        delivered = newest(deliveries.accepted_calls(judged), "call_id", deliveries.LINE_ORDER)
         calls.create(assess(delivered))
         _, shards = run_together(
             session,
@@ -73,14 +73,20 @@ def monitor_calls(
         )
         write_table(_dashboard(read_table(session, SUBTOTALS_TABLE, schema)), DASHBOARD_TABLE, schema, stage=False)
 
-    lines = read_feed(spark, "landing_lines", folder) if numbered else scan_files(arriving_files(spark), folder)
+    if numbered:
+        lines = read_feed(spark, "landing_lines", folder)
+    else:
+        lines = deliveries.scan_files(arriving_files(spark), folder)
     return [schedule.for_each_batch(lines, table(DASHBOARD_TABLE), write)]
 
 
 def _subtotals(flagged: DataFrame, shard: str) -> DataFrame:
     return flagged.groupBy("app_tag", *named(call_date=CALL_DATE, shard=shard)).agg(
         *named(
-            calls="count(*)", anomalies="sum(anomaly_flag)", masked=f"count_if({is_masked()})", score="sum(average_score)"
+            calls="count(*)",
+            anomalies="sum(anomaly_flag)",
+            masked=f"count_if({is_masked()})",
+            score="sum(average_score)",
         )
     )
 
@@ -88,6 +94,9 @@ def _subtotals(flagged: DataFrame, shard: str) -> DataFrame:
 def _dashboard(subtotals: DataFrame) -> DataFrame:
     return subtotals.groupBy("call_date", "app_tag").agg(
         *named(
-            n_calls="sum(calls)", n_anomalies="sum(anomalies)", n_masked="sum(masked)", mean_score="sum(score) / sum(calls)"
+            n_calls="sum(calls)",
+            n_anomalies="sum(anomalies)",
+            n_masked="sum(masked)",
+            mean_score="sum(score) / sum(calls)",
         )
     )

@@ -15,6 +15,8 @@ from calltide.sources.schemas import ARRIVAL_TIME, SCHEMAS
 from calltide.sources.validation import require_columns
 
 INGESTION_INTERVAL = "4 hours"
+# A delivery comes from few of a table's files. Small row groups let all tasks share it nonetheless.
+DELIVERY_ROW_GROUP_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,8 @@ def replay(
     The feeds are cut by arrival time into ``n_deliveries`` of about equal size. After each has been
     put into ``<inbox>/<feed>``, the job is started from its saved progress and run to its end.
     """
-    arrivals = reduce(DataFrame.union, (rows.selectExpr(f"{micros(ARRIVAL_TIME[feed])} AS at") for feed, rows in feeds.items()))
+    times = [rows.selectExpr(f"{micros(ARRIVAL_TIME[feed])} AS at") for feed, rows in feeds.items()]
+    arrivals = reduce(DataFrame.union, times)
     shares = ", ".join(f"{number / n_deliveries}D" for number in range(n_deliveries))
     cuts = arrivals.selectExpr(f"percentile_approx(at, array({shares}), 100)").first()[0] or [0]
     bounds = [None, *(from_micros(f"{cut}L") for cut in sorted(set(cuts))[1:]), None]
@@ -94,7 +97,7 @@ def replay(
         rows, arrived = feeds[feed], ARRIVAL_TIME[feed]
         rows = rows.where(f"{arrived} >= {since}") if since else rows
         rows = rows.where(f"{arrived} < {until}") if until else rows
-        rows.write.parquet(f"{inbox}/{feed}", mode="append")
+        rows.write.option("parquet.block.size", DELIVERY_ROW_GROUP_BYTES).parquet(f"{inbox}/{feed}", mode="append")
 
     for since, until in zip(bounds, bounds[1:]):
         run_together(arrivals.sparkSession, *(partial(deliver, feed, since, until) for feed in feeds))

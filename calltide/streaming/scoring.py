@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from calltide.operators.corrections import UPDATE_COLUMNS, replace_calls, superseding, winning_updates
+from calltide.operators.corrections import UPDATE_COLUMNS, superseding, winning_updates
+from calltide.operators.joins import replace_rows
 from calltide.operators.scoring import Scorer
 from calltide.sources.sharded import ShardedTable
 from calltide.streaming.runtime import Schedule, read_feed
@@ -27,7 +28,9 @@ def upsert_scores(
     target.create(scorer.with_scores(updates.select(*UPDATE_COLUMNS)))
 
     def combine(stored: DataFrame, winners: DataFrame) -> DataFrame:
-        accepted = superseding(winners, stored)
-        return replace_calls(stored, scorer.with_scores(accepted), accepted)
+        return replace_rows(stored, scorer.with_scores(superseding(winners, stored)))
 
-    return [schedule.for_each_batch(updates, target.name, lambda batch, _: target.merge(winning_updates(batch), combine))]
+    def write(batch: DataFrame, _: int) -> None:
+        target.merge(winning_updates(batch), combine)
+
+    return [schedule.for_each_batch(updates, target.name, write)]

@@ -56,12 +56,12 @@ def hourly_anomalies(
     )
     target.create(hours)
 
-    def replace_hours(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, "call_hour", "left_anti").unionByName(changed)
+    def write_hours(batch: DataFrame, _: int) -> None:
+        target.merge(batch, lambda stored, new: stored.join(new, "call_hour", "left_anti").unionByName(new))
 
     return [
         schedule.append_to(calls.where("reason IS NOT NULL"), set_aside),
-        schedule.for_each_batch(hours, target.name, lambda batch, _: target.merge(batch, replace_hours), "update", SMALL_STATE),
+        schedule.for_each_batch(hours, target.name, write_hours, "update", SMALL_STATE),
     ]
 
 

@@ -85,7 +85,8 @@ def test_a_pandas_table_keeps_nulls_and_large_integers(spark, schema, caplog):
 def test_replacing_partitions_empties_the_named_and_spares_the_rest(spark, schema):
     table = f"{schema}.parts"
     replace_partitions(spark.range(3).selectExpr("id AS part", "id"), table, "part", [0, 1, 2])
-    replace_partitions(read_table(spark, table).where("part = 1").selectExpr("part", "id + 10 AS id"), table, "part", [1, 2, 3])
+    changed = read_table(spark, table).where("part = 1").selectExpr("part", "id + 10 AS id")
+    replace_partitions(changed, table, "part", [1, 2, 3])
     assert rows_of(read_table(spark, table), "part", "id") == [(0, 0), (1, 11)]
 
 

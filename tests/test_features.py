@@ -43,7 +43,7 @@ def test_the_detector_needs_scored_calls(spark):
 def test_drift_is_the_exact_distance_to_all_earlier_days(spark, any_size):
     draw = np.random.default_rng(3)
     days = {-400: draw.random(1), 0: draw.random(300), 1: draw.random(200) ** 2, 5: draw.integers(0, 3, 90) / 2}
-    rows = [{"datetime_stamp": at(days=day), "average_score": value} for day, values in days.items() for value in values]
+    rows = [{"datetime_stamp": at(days=day), "average_score": value} for day in days for value in days[day]]
     ddl = ", ".join(["datetime_stamp timestamp_ntz", *(f"{metric} double" for metric in METRICS)])
 
     expected, earlier = [], np.array([])

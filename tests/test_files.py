@@ -19,6 +19,7 @@ from tests.support import at, frame, rows_of
 VERDICTS = {
     None: [
         '{"CallId": 1}',
+        '{"CallId": 1, "Summary": "half a pair \\ud83d", "\\udc00": ' + "9" * 5000 + "}",
         ' \t{"CallId": -0}\r',
         '{"CallId": 9223372036854775807, "NPS": -2147483648, "FCR": null}',
         '{"CallId": "x", "CallId": 2}',
@@ -51,7 +52,7 @@ VERDICTS = {
         '{"CallId": 1, "Summary": "a\tb"}',
         '{"CallId": 1, "Summary": "\\x"}',
         '{"CallId": 1 /* note */}',
-        '﻿{"CallId": 1}',
+        '\ufeff{"CallId": 1}',
     ],
     "bad_type": [
         '{"CallId": "1"}',
@@ -89,7 +90,8 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
 def test_every_line_ends_in_one_table_with_its_values_unchanged(spark, schema):
     values = [7, "00000042", 2**40, " Sales ", 'say "é"', "a\r\n\t語😀\\\x00", 9, -1, 99, "2025-10-05T02:30:00"]
     line = dict(zip(EXPORT_NAMES, values))
-    ingest_lines(lines_of(spark, [json.dumps(line), "EOF", json.dumps(line, ensure_ascii=False)]), f"{schema}.ok", f"{schema}.bad")
+    lines = lines_of(spark, [json.dumps(line), "EOF", json.dumps(line, ensure_ascii=False)])
+    ingest_lines(lines, f"{schema}.ok", f"{schema}.bad")
 
     call = (*values[:-1], at(2.5).replace(month=10))
     assert rows_of(read_table(spark, "ok", schema), "line_no", *CALL_COLUMNS) == [(1, *call), (3, *call)]
@@ -106,7 +108,7 @@ def test_a_resent_call_counts_against_the_later_file(spark):
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    files = {"big one.jsonl": [f"line {number}" * (number % 4) for number in range(1, 400)], "small.jsonl": ["", "last"]}
+    files = {"big one.jsonl": [f"line {n}" * (n % 4) for n in range(1, 400)], "small.jsonl": ["", "last"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
@@ -117,17 +119,18 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_any_text_survives_the_csv_round_trip(spark, tmp_path):
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", "\t", " ", "a", "é😀", "#", "null", "\\N", "﻿", "\x00", " ", "'"]
+    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", "\t", " ", "a", "é😀", "#", "null", "\\N", "\ufeff", "\x00", "\u2028", "'"]
     draw = random.Random(1)
-    texts = [None, "", "x" * 300_000, *pieces, *("".join(draw.choices(pieces, k=draw.randint(2, 6))) for _ in range(3000))]
+    mixtures = ["".join(draw.choices(pieces, k=draw.randint(2, 6))) for _ in range(3000)]
+    texts = [None, "", "x" * 300_000, *pieces, *mixtures]
     rows = [
-        {"call_id": i, "member_number": "00012345", "theme": text, "summary": text, "datetime_stamp": at(microseconds=i)}
-        for i, text in enumerate(texts)
+        {"call_id": i, "member_number": "00012345", "theme": t, "summary": t, "datetime_stamp": at(microseconds=i)}
+        for i, t in enumerate(texts)
     ]
     write_calls_csv(frame(spark, "calls", rows), str(tmp_path / "export"))
 
-    imported = read_calls_csv(spark, str(tmp_path / "export"))
-    assert rows_of(imported, *rows[0]) == [tuple(None if value == "" else value for value in row.values()) for row in rows]
+    expected = [tuple(None if value == "" else value for value in row.values()) for row in rows]
+    assert rows_of(read_calls_csv(spark, str(tmp_path / "export")), *rows[0]) == expected
 
 
 def write_sheet(path, header, *rows):
@@ -138,7 +141,8 @@ def write_sheet(path, header, *rows):
 def test_a_spreadsheet_may_order_its_columns_freely(spark, tmp_path):
     cells = ["1", "007", "2", "Sales", "Quote", "two\r\nlines\n", "1", "9", "", "2025-05-05 09:30:00"]
     write_sheet(tmp_path / "calls.csv", ["Notes", *reversed(EXPORT_NAMES)], ["none", *reversed(cells)])
-    assert rows_of(read_calls_csv(spark, str(tmp_path))) == [(1, "007", 2, "Sales", "Quote", "two\r\nlines\n", 1, 9, None, at(9.5))]
+    imported = read_calls_csv(spark, str(tmp_path))
+    assert rows_of(imported) == [(1, "007", 2, "Sales", "Quote", "two\r\nlines\n", 1, 9, None, at(9.5))]
 
 
 def test_a_header_without_a_required_column_is_refused(spark, tmp_path):

@@ -77,7 +77,8 @@ def test_scores_agree_with_the_published_algorithm(spark):
 def test_planted_outliers_are_flagged_however_the_input_is_split(spark, any_size):
     draw = random.Random(5)
     outliers = [
-        {"call_id": -i, "app_tag": f"Rare {i}", "nps": 10 + i, "ncr": -i} | {score: draw.random() / 2 for score in METRICS[2:]}
+        {"call_id": -i, "app_tag": f"Rare {i}", "nps": 10 + i, "ncr": -i}
+        | {score: draw.random() / 2 for score in METRICS[2:]}
         for i in range(1, 11)
     ]
     calls = frame(spark, FEATURES_DDL, ordinary_calls(990) + outliers)
@@ -112,7 +113,8 @@ def small_forest(spark):
 
 
 def test_paths_through_a_stored_forest(spark, small_forest):
-    calls = frame(spark, FEATURES_DDL, [{"call_id": 1, "nps": 5}, {"call_id": 2}, {"call_id": 3, "nps": 6, "app_tag": "a"}])
+    rows = [{"call_id": 1, "nps": 5}, {"call_id": 2}, {"call_id": 3, "nps": 6, "app_tag": "a"}]
+    calls = frame(spark, FEATURES_DDL, rows)
     paths = [(path + typical_path(256)) / 2 for path in (1, 2 + 1, 2 + typical_path(253))]
     assert_close(
         rows_of(small_forest.with_isolation(calls), "call_id", "mean_path", "isolation_score"),
@@ -131,12 +133,14 @@ def test_topics_are_judged_alone(spark, any_size, monkeypatch):
     alone = topic_detectors.flag_by_topic(frame(spark, FEATURES_DDL, own))
     scores = alone.toPandas().sort_values("call_id")
     numeric = pd.DataFrame(own)[list(METRICS)].astype(float)
-    assert np.abs(scores["isolation_score"] - textbook_scores(numeric.fillna(numeric.median()).to_numpy())).mean() < 0.015
+    expected = textbook_scores(numeric.fillna(numeric.median()).to_numpy())
+    assert np.abs(scores["isolation_score"] - expected).mean() < 0.015
     assert set(scores.nlargest(4, "isolation_score")["call_id"]) == set(scores.query("anomaly_flag == 1")["call_id"])
 
     monkeypatch.setattr(topic_detectors, "CALLS_PER_SLICE", 100)
     others = ordinary_calls(30, ["Quote"], first_id=1000) + ordinary_calls(29, ["Rare"], first_id=2000)
     together = topic_detectors.flag_by_topic(frame(spark, FEATURES_DDL, own + others))
     assert rows_of(together.where("app_tag IS NULL")) == rows_of(alone)
-    assert set(rows_of(together.where("isolation_score IS NULL"), "app_tag", "topic_calls", "anomaly_flag")) == {("Rare", 29, 0)}
+    unscored = together.where("isolation_score IS NULL")
+    assert set(rows_of(unscored, "app_tag", "topic_calls", "anomaly_flag")) == {("Rare", 29, 0)}
     assert together.count() == 459

@@ -25,7 +25,7 @@ def test_keywords_are_literal_and_all_needed(spark, monkeypatch, inline_limit):
     monkeypatch.setattr(incidents, "MAX_INLINE_INCIDENTS", inline_limit)
     keywords = {1: ["Gold+ (family)", "5%"], 2: ["CAFÉ", "", None], 3: ["", None], 4: [], 2**40: ["a.c", "a\nb"]}
     watched = frame(spark, "incidents", [{"incident_id": i, "keywords": words} for i, words in keywords.items()])
-    texts = ["15% more for GOLD+ (Family) at two cafés", "Gold+ (family), Gold+ (family)", "cafe abc a b", None, "a\nba.c"]
+    texts = ["15% on GOLD+ (Family) at cafés", "Gold+ (family), Gold+ (family)", "cafe abc a b", None, "a\nba.c"]
     calls = frame(spark, "calls", [{"call_id": i, "summary": text} for i, text in enumerate(texts)])
 
     matches = incidents.match_incidents(calls, watched)
@@ -55,7 +55,8 @@ def test_a_repeat_is_at_most_three_wall_clock_days_later(spark):
     # The clocks of the tests' time zone go forward in the night before 5 October.
     start = at(12).replace(month=10, day=3)
     times = [start, start, start + timedelta(days=3), start + timedelta(days=6, microseconds=1)]
-    calls = frame(spark, "calls", [{"call_id": i, "member_number": "1", "datetime_stamp": t} for i, t in enumerate(times)])
+    rows = [{"call_id": i, "member_number": "1", "datetime_stamp": time} for i, time in enumerate(times)]
+    calls = frame(spark, "calls", rows)
     assert rows_of(repeat_contacts(calls)) == [(0, "1", 1, 0, False, False), (1, "1", 2, 259200, False, False)]
 
 
@@ -73,7 +74,8 @@ def test_a_burst_and_a_standing_complaint_become_separate_issues(spark, scorer,
     daily = ["hello there, thanks, great"] * 30 + ["hello there, refund late"] * 10 + ["awful"] * 2
     texts = [(day, text) for day in range(4) for text in daily] + [(2, "hello there, terminal offline, bad")] * 20
     rows = [{"call_id": i, "datetime_stamp": at(days=day), "summary": text} for i, (day, text) in enumerate(texts)]
-    found = {issue.kind: issue for issue in discover_issues(frame(spark, "calls", [*rows, {"call_id": -1}]), scorer).collect()}
+    calls = frame(spark, "calls", [*rows, {"call_id": -1}])
+    found = {issue.kind: issue for issue in discover_issues(calls, scorer).collect()}
 
     assert {kind: issue.n_calls for kind, issue in found.items()} == {"surging": 20, "recurring": 40, "other": 8}
     assert "terminal offline" in found["surging"].phrases and "hello there" not in found["surging"].phrases
@@ -111,11 +113,13 @@ def test_cases_are_those_of_comparing_all_pairs(spark, any_size):
         near = one[1] and one[1] == other[1] and one[2] and other[2] and abs(one[2] - other[2]) <= timedelta(days=1)
         return near or set(one[3]) & set(other[3])
 
-    case = least_connected(range(160), [(one[0], other[0]) for one, other in combinations(calls, 2) if linked(one, other)])
+    links = [(one[0], other[0]) for one, other in combinations(calls, 2) if linked(one, other)]
+    case = least_connected(range(160), links)
     sizes = Counter(case.values())
     members = Counter(case_id for case_id, _ in {(case[i], member) for i, member, _, _ in calls if member})
     ddl = "call_id bigint, member_number string, datetime_stamp timestamp_ntz, incident_ids array<bigint>"
-    assert rows_of(link_cases(local_frame(spark, calls, ddl))) == [(i, c, sizes[c], members[c]) for i, c in case.items()]
+    expected = [(call_id, case_id, sizes[case_id], members[case_id]) for call_id, case_id in case.items()]
+    assert rows_of(link_cases(local_frame(spark, calls, ddl))) == expected
 
 
 @pytest.mark.parametrize(("lowest_rating", "max_iterations"), [(1, 20), (1, 2), (7, 20)])
@@ -133,7 +137,8 @@ def test_tiers_are_those_of_plain_k_means(spark, lowest_rating, max_iterations):
             centres[tier] = points[tiers == tier].mean(axis=0)
 
     left_out = [(-1, 99, 5, -0.5, 0.1), (-2, None, 5, -0.5, 0.1), (-3, 5, 5, 0.0, 0.1), (-4, 5, 5, None, None)]
-    calls = local_frame(spark, rows + left_out, "call_id int, nps int, ncr int, first_polarity double, last_polarity double")
+    ddl = "call_id int, nps int, ncr int, first_polarity double, last_polarity double"
+    calls = local_frame(spark, rows + left_out, ddl)
     expected = zip(range(120), tiers, np.linalg.norm(points - centres[tiers], axis=1))
     assert_close(rows_of(handling_tiers(calls, max_iterations)), expected)
 
@@ -145,17 +150,20 @@ def test_episodes_run_across_blocks(spark, monkeypatch, block_size):
     numbers = sorted(draw.sample(range(-40, 120), 115))
     confidence = {number: draw.uniform(0.9, 1) for number in numbers}
     rows = [{"seq_no": n, "tone": "NEGATIVE", "confidence": confidence.get(n, float("nan"))} for n in range(-40, 120)]
-    table = frame(spark, "sentiment_signals", [row | {"call_id": 1, "signal_at": at(-row["seq_no"])} for row in rows * 2])
+    rows = [row | {"call_id": 1, "signal_at": at(-row["seq_no"])} for row in rows]
+    table = frame(spark, "sentiment_signals", rows * 2)
 
     runs = [[number for _, number in run] for _, run in groupby(enumerate(numbers), lambda pair: pair[1] - pair[0])]
-    expected = [(1, run[0], len(run), at(-run[2]), np.mean([confidence[n] for n in run])) for run in runs if len(run) >= 3]
+    episodes = [run for run in runs if len(run) >= 3]
+    expected = [(1, run[0], len(run), at(-run[2]), np.mean([confidence[n] for n in run])) for run in episodes]
     assert_close(rows_of(signals.distress_episodes(signals.distressed_signals(table))), expected)
 
 
 def test_the_worst_half_hour_may_cross_midnight(spark):
     minutes = [-31, -20, -20, -1, 9, 10, 200]
     rows = [{"call_id": 1, "seq_no": i, "signal_at": at(24, minutes=minute)} for i, minute in enumerate(minutes)]
-    table = frame(spark, "sentiment_signals", [row | {"agent_id": 5, "tone": "NEGATIVE", "confidence": 0.6} for row in rows * 2])
+    reading = {"agent_id": 5, "tone": "NEGATIVE", "confidence": 0.6}
+    table = frame(spark, "sentiment_signals", [row | reading for row in rows * 2])
     assert rows_of(signals.agent_distress_peaks(table)) == [
         (5, at().date(), 4, 3, at(24, minutes=-20)),
         (5, at(24).date(), 3, 4, at(24, minutes=9)),

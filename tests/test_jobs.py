@@ -83,19 +83,20 @@ def test_a_backfill_redoes_only_unfinished_dates(spark, schema, scorer, monkeypa
         scoring.backfill(calls, scorer, *tables, dates_per_step=1)
     assert scoring.backfill(calls, scorer, *tables) == dates[1:]
     assert scoring.backfill(calls, Scorer(unloadable()), *tables) == []
-    assert rows_of(read_table(spark, tables[0]), "call_id", "run_no") == [(0, 1), (1, 1), (2, 2), (3, 2), (4, 2), (5, 2)]
+    assert rows_of(read_table(spark, tables[0]), "call_id", "run_no") == list(enumerate([1, 1, 2, 2, 2, 2]))
 
 
 def test_a_stopped_load_resumes_without_doubles(spark, schema, monkeypatch):
     arrivals = [(1, 7, 3.9), (1, 7, 3.9), (2, None, 4), (3, 7, 5), (4, 8, 13)]
-    feeds = {"surveys": frame(spark, "surveys", [{"response_id": i, "call_id": c, "received_at": at(h)} for i, c, h in arrivals])}
+    rows = [{"response_id": i, "call_id": call_id, "received_at": at(hour)} for i, call_id, hour in arrivals]
+    feeds = {"surveys": frame(spark, "surveys", rows)}
 
-    ingestion.load_cycles(feeds, schema, until=at(6))
+    ingestion.load_cycles(feeds, at(6), schema)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(ingestion, "write_table", stop)
-        ingestion.load_cycles(feeds, schema)
+        ingestion.load_cycles(feeds, None, schema)
     for until in (at(8), None, None):
-        ingestion.load_cycles(feeds, schema, until)
+        ingestion.load_cycles(feeds, until, schema)
 
     assert rows_of(read_table(spark, "surveys", schema), "response_id") == [(1,), (2,), (3,), (4,)]
     assert rows_of(read_table(spark, ingestion.CYCLE_LEDGER, schema)) == [
@@ -104,12 +105,13 @@ def test_a_stopped_load_resumes_without_doubles(spark, schema, monkeypatch):
         ("surveys", at(12), 3, 1, 1, 1, 4),
     ]
     with pytest.raises(MissingColumnsError):
-        ingestion.load_cycles({"surveys": feeds["surveys"].drop("nps")}, schema)
+        ingestion.load_cycles({"surveys": feeds["surveys"].drop("nps")}, None, schema)
 
 
 def test_updates_may_come_in_any_order_and_again(spark, schema):
     calls = ShardedTable(f"{schema}.calls")
-    calls.load(with_update_columns(frame(spark, "calls", [{"call_id": i, "nps": 5, "loaded_at": at(99)} for i in (1, 2)])))
+    loaded = [{"call_id": call_id, "nps": 5, "loaded_at": at(99)} for call_id in (1, 2)]
+    calls.load(with_update_columns(frame(spark, "calls", loaded)))
     newer = frame(spark, "call_updates", [update(5, 1, 2), update(4, 1, 2, nps=4), update(6, FAR_ID, 1, nps=1)] * 2)
     mixed = frame(spark, "call_updates", [update(9, 1, 1, nps=9), update(3, FAR_ID, 2, nps=3)])
 
@@ -128,7 +130,8 @@ def test_only_new_and_changed_texts_reach_the_model(spark, schema, scorer):
     before = {1: "good", 2: "good", 3: None, 4: None}
     after = {1: "good", 2: "Good", 3: None, 4: "", 5: "good"}
     scored = ShardedTable(f"{schema}.scored")
-    scored.load(with_update_columns(scorer.with_scores(frame(spark, "calls", [{"call_id": i, "summary": t} for i, t in before.items()]))))
+    calls = frame(spark, "calls", [{"call_id": call_id, "summary": text} for call_id, text in before.items()])
+    scored.load(with_update_columns(calls), scorer.with_scores)
     updates = frame(spark, "call_updates", [update(i, i, 1, summary=text, nps=3) for i, text in after.items()])
 
     # Each run has a model of its own, so a score shows which run produced it.
@@ -154,9 +157,11 @@ def test_a_refresh_deletes_emptied_groups_and_survives_a_stop(spark, schema, sco
     figures.load(derive(hourly_figures(scored.read(spark)), refreshed="false"))
     updates = frame(spark, "call_updates", [update(1, 1, 1, summary="bad", datetime_stamp=at(10)), update(2, 2, 1)])
 
-    replace = ShardedTable.replace
+    def replace_only_figures(table, rows, shards, replace=ShardedTable.replace):
+        return replace(table, rows, shards) if table == figures else stop()
+
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(ShardedTable, "replace", lambda table, *args: stop() if table == scored else replace(table, *args))
+        patch.setattr(ShardedTable, "replace", replace_only_figures)
         corrections.refresh_hourly_figures(figures, scored, updates, scorer)
     for _ in range(2):
         corrections.refresh_hourly_figures(figures, scored, updates, scorer)
@@ -171,12 +176,14 @@ def test_a_response_waits_for_its_call(spark, schema):
     calls.load(with_survey_columns(frame(spark, "calls", [{"call_id": 1, "nps": 99, "ncr": 2}])))
     answers = [(1, 1, 5, None, 9), (2, 1, 4, 3, 3), (3, 1, 6, 11, 1), (4, None, 1, 5, 5), (5, FAR_ID, 1, 7, None)]
     names = ["response_id", "call_id", "submitted_at", "nps", "ncr"]
-    surveys = frame(spark, "surveys", [dict(zip(names, (i, call, at(hour), *rest))) for i, call, hour, *rest in answers * 2])
+    rows = [dict(zip(names, (i, call_id, at(hour), *ratings))) for i, call_id, hour, *ratings in answers]
+    surveys = frame(spark, "surveys", rows * 2)
 
     corrections.merge_surveys(calls, surveys, responses, waiting, f"{schema}.invalid")
     assert rows_of(waiting.read(spark), "response_id") == [(5,)]
 
-    calls.merge(with_survey_columns(frame(spark, "calls", [{"call_id": FAR_ID}])), lambda stored, new: stored.union(new))
+    late_call = with_survey_columns(frame(spark, "calls", [{"call_id": FAR_ID}]))
+    calls.merge(late_call, lambda stored, new: stored.union(new))
     corrections.merge_surveys(calls, surveys.where("response_id IN (2, 3)"), responses, waiting, f"{schema}.invalid")
     assert rows_of(calls.read(spark), "call_id", "nps", "ncr", "response_id", "n_responses") == [
         (1, 99, 9, 1, 2),
@@ -187,7 +194,8 @@ def test_a_response_waits_for_its_call(spark, schema):
 
 
 def test_null_texts_and_failed_chunks_are_reported_without_failing(spark, scorer, caplog):
-    calls = frame(spark, "calls", [{"call_id": i, "summary": text} for i, text in enumerate([None, "\v ", "\xa0", "123"])])
+    texts = [None, "\v ", "\xa0", "123"]
+    calls = frame(spark, "calls", [{"call_id": i, "summary": text} for i, text in enumerate(texts)])
     with caplog.at_level(logging.WARNING):
         assert rows_of(ingestion.audit_texts(calls)) == [(None, 4, 13, 1, 1, 3, True)]
         assert rows_of(scoring.report_failures(calls, scorer), "call_id") == [(3,)]

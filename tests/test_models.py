@@ -82,7 +82,8 @@ def test_registering_appends_the_next_number(spark, schema):
 
 def test_a_trained_model_recognises_the_rare_label_too(spark, schema):
     # Survey responses made up for this test.
-    answers = [("Lovely and quick call", 10)] * 40 + [("RUDE and slow call", 2)] * 4 + [("rude", 7), ("123", 1), (None, 1)]
+    answers = [("Lovely and quick call", 10)] * 40 + [("RUDE and slow call", 2)] * 4
+    answers += [("rude", 7), ("123", 1), (None, 1)]
     surveys = frame(spark, "surveys", [{"response_id": i, "remark": r, "nps": n} for i, (r, n) in enumerate(answers)])
     labelled = labelled_remarks(surveys.union(surveys))
     assert labelled.count() == 44
@@ -91,7 +92,8 @@ def test_a_trained_model_recognises_the_rare_label_too(spark, schema):
     assert train_and_register(labelled, versions, f"{schema}.weights") == 5
     model = Registry(read_table(spark, versions), read_table(spark, "weights", schema)).current()
     unseen = frame(spark, "calls", [{"call_id": 1, "summary": "A slow call"}, {"call_id": 2, "summary": "So quick"}])
-    assert rows_of(Scorer(model.classifier).chunk_predictions(unseen), "call_id", "label") == [(1, "NEGATIVE"), (2, "POSITIVE")]
+    predictions = Scorer(model.classifier).chunk_predictions(unseen)
+    assert rows_of(predictions, "call_id", "label") == [(1, "NEGATIVE"), (2, "POSITIVE")]
 
 
 def test_accuracy_on_remarks_that_training_never_saw(spark):

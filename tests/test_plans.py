@@ -78,7 +78,8 @@ def test_approximate_quartiles_lie_near_their_ranks(result_of, flagged):
     for row in found.itertuples():
         ordered = sorted(groups.get_group((row.call_hour, row.metric)))
         assert (row.n_values, row.min_value, row.max_value) == pytest.approx((len(ordered), ordered[0], ordered[-1]))
-        assert all(lies_near_rank(q, ordered, p, 0.01) for p, q in {0.25: row.q1, 0.5: row.median_value, 0.75: row.q3}.items())
+        for probability, quartile in {0.25: row.q1, 0.5: row.median_value, 0.75: row.q3}.items():
+            assert lies_near_rank(quartile, ordered, probability, 0.01)
 
 
 def test_approximate_thresholds_come_with_exact_counts(result_of, flagged):
@@ -96,8 +97,8 @@ def test_member_estimates_are_close(result_of, flagged):
     assert found["n_calls"].sum() == len(negative)
     for row in found.itertuples():
         topic = negative[negative["app_tag"] == row.app_tag]
-        dates = topic["datetime_stamp"].dt.date
-        exact = [topic["member_number"][chosen].nunique() for chosen in (dates == row.call_date, dates <= row.call_date)]
+        members, dates = topic["member_number"], topic["datetime_stamp"].dt.date
+        exact = [members[dates == row.call_date].nunique(), members[dates <= row.call_date].nunique()]
         assert [row.n_members, row.members_to_date] == pytest.approx(exact, rel=0.05, abs=2)
 
 
@@ -105,8 +106,8 @@ def test_the_scatter_sample_is_complete_and_fair(result_of, flagged):
     calls, points = flagged.fillna({"app_tag": ""}), result_of(reports.scatter_sample).fillna({"app_tag": ""})
     normal, drawn = calls.query("anomaly_flag == 0"), points.query("anomaly_flag == 0")
     assert set(points.query("anomaly_flag == 1")["call_id"]) == set(calls.query("anomaly_flag == 1")["call_id"])
-    assert drawn.groupby("app_tag")["call_id"].nunique().to_dict() == normal.groupby("app_tag").size().clip(upper=50).to_dict()
-    assert points.groupby("app_tag")["weight"].sum().to_dict() == pytest.approx(calls.groupby("app_tag").size().to_dict())
+    assert dict(drawn.groupby("app_tag")["call_id"].nunique()) == dict(normal.groupby("app_tag").size().clip(upper=50))
+    assert dict(points.groupby("app_tag")["weight"].sum()) == pytest.approx(dict(calls.groupby("app_tag").size()))
     positions = normal.groupby("app_tag")["call_id"].rank(pct=True)
     assert positions[normal["call_id"].isin(drawn["call_id"])].mean() == pytest.approx(0.5, abs=0.06)
 
@@ -137,8 +138,9 @@ def test_the_study_reports_on_the_same_flags(result_of, flagged):
     calls = flagged[["call_id", *METRICS]].merge(result_of(detection.detect_anomalies))
     study = result_of(detection.explore_anomalies)
     overall = study.query("dimension == 'all'").set_index("metric")
-    assert overall["flagged_mean"].to_dict() == pytest.approx(calls.query("anomaly_flag == 1")[list(METRICS)].mean().to_dict())
-    assert overall["normal_mean"].to_dict() == pytest.approx(calls.query("anomaly_flag == 0")[list(METRICS)].mean().to_dict())
+    means = calls.groupby("anomaly_flag")[list(METRICS)].mean()
+    assert overall["flagged_mean"].to_dict() == pytest.approx(means.loc[1].to_dict())
+    assert overall["normal_mean"].to_dict() == pytest.approx(means.loc[0].to_dict())
     by_topic = study.query("dimension == 'topic'").groupby("metric")["n_values"].sum()
     assert by_topic.to_dict() == overall["n_values"].to_dict() == calls[list(METRICS)].count().to_dict()
 
@@ -191,7 +193,7 @@ def test_generated_calls_follow_the_daily_profile(result_of, flagged):
     assert shares == pytest.approx([1, 0.4, 0.2], abs=0.03)
 
 
-def test_a_generated_incident_has_three_equal_tiers(spark, folder):
+def test_a_generated_incident_has_three_equal_tiers(spark):
     calls = rehearsal.generate_incident(spark, data_folder("sf0.1")).toPandas()
     assert calls["summary"].str.contains("kidney dialysis").all() and calls["call_id"].is_unique
     assert calls["datetime_stamp"].dt.hour.between(10, 13).all()

@@ -62,7 +62,7 @@ def test_the_next_row_is_found_across_blocks(spark, positions, block_size):
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
 def test_running_totals_carry_across_blocks(spark, positions, block_size):
     totals = with_running_total(table_of(spark, positions), "key", "at", f"at div {block_size}", amount="at")
-    expected = [(key, at, so_far, sum(ats)) for key, ats in positions.items() for at, so_far in zip(ats, accumulate(ats))]
+    expected = [(key, *pair, sum(ats)) for key, ats in positions.items() for pair in zip(ats, accumulate(ats))]
     assert_close(rows_of(totals, "key", "at", "running_total", "total"), expected)
 
 

@@ -21,7 +21,8 @@ def spelled_model():
 
 
 def test_scores_are_confidences_and_polarities_are_signed(spark):
-    scored = Scorer(spelled_model(), width=3).with_sentiment(calls_of(spark, None, " \t", "+90", "-99 +99", "+90 ??? -70"))
+    calls = calls_of(spark, None, " \t", "+90", "-99 +99", "+90 ??? -70")
+    scored = Scorer(spelled_model(), width=3).with_sentiment(calls)
     assert_close(
         rows_of(scored, "call_id", *SCORE_COLUMNS, "average_polarity", "trajectory"),
         [
@@ -93,7 +94,8 @@ def test_the_worst_chunk_is_the_earliest_of_the_most_negative(spark, scorer):
 
 def test_chunk_rows_give_the_same_summary_as_arrays(spark, scorer):
     calls, scorer = calls_of(spark, "good bad awful thanks", "", "great"), replace(scorer, width=8)
-    assert rows_of(chunk_rows(calls, width=8).where("call_id = 0")) == [(0, 0, "good bad"), (0, 1, "awful"), (0, 2, "thanks")]
+    chunks = chunk_rows(calls, width=8)
+    assert rows_of(chunks) == [(0, 0, "good bad"), (0, 1, "awful"), (0, 2, "thanks"), (2, 0, "great")]
 
     summaries = summarize_chunks(scorer.chunk_predictions(calls))
     attached = attach(scorer.with_scores(calls), summaries, {"average_score": 0.0, "num_chunks": 0})

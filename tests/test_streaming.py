@@ -90,9 +90,10 @@ def test_a_stale_or_replayed_update_changes_nothing(spark, schema, site, scorer)
 
 
 def test_a_batch_has_no_quota_of_alerts(spark, schema, site, scorer, detector):
+    folder = site.folder("calls")
     for call in ({"call_id": 1, "nps": 1, "ncr": 10, "summary": "awful"}, {"call_id": 2, "nps": 1}, {"call_id": 3}):
         site.deliver("calls", call)
-        wait_for(alerts.anomaly_alerts(spark, site.folder("calls"), f"{schema}.alerts", scorer, detector, site.schedule))
+        wait_for(alerts.anomaly_alerts(spark, folder, f"{schema}.alerts", scorer, detector, site.schedule))
     assert rows_of(read_table(spark, "alerts", schema), "call_id", "reason") == [
         (1, "anomaly"),
         (1, "masked_distress"),
@@ -122,14 +123,15 @@ def test_a_survey_may_arrive_before_or_after_its_call(spark, schema, site, score
 
 
 def test_an_hour_stays_open_for_exactly_the_allowed_lateness(spark, schema, site, scorer, detector):
-    hours = ShardedTable(f"{schema}.hours", BY_CALL_WEEK)
+    folder, hours = site.folder("calls"), ShardedTable(f"{schema}.hours", BY_CALL_WEEK)
     loads = {12: [9.5, 13, None], 13.98: [13.98], 13.99: [9, 8.99], 14: [9.99]}
     for loaded, times in loads.items():
-        site.deliver("calls", *({"nps": 1, "loaded_at": at(loaded), "datetime_stamp": time and at(time)} for time in times))
-        wait_for(trends.hourly_anomalies(spark, site.folder("calls"), hours, f"{schema}.aside", scorer, detector, site.schedule))
+        site.deliver("calls", *({"nps": 1, "loaded_at": at(loaded), "datetime_stamp": t and at(t)} for t in times))
+        wait_for(trends.hourly_anomalies(spark, folder, hours, f"{schema}.aside", scorer, detector, site.schedule))
         site.forget_last_commit()
     assert rows_of(hours.read(spark), "call_hour", "n_calls", "pct") == [(at(9), 2, 100.0), (at(13), 1, 100.0)]
-    assert rows_of(read_table(spark, "aside", schema), "reason") == [("future_time",), ("no_time",), *[("too_late",)] * 2]
+    reasons = read_table(spark, "aside", schema).groupBy("reason").count()
+    assert dict(rows_of(reasons)) == {"future_time": 1, "no_time": 1, "too_late": 2}
 
 
 def test_late_calls_withdraw_an_issue(spark, schema, site, scorer):
@@ -148,7 +150,8 @@ def test_a_late_signal_unites_two_episodes(spark, schema, site):
 
     def run(*numbered):
         reading = {"tone": "NEGATIVE", "confidence": 0.95}
-        site.deliver("sentiment_signals", *(reading | {"call_id": c, "seq_no": n, "signal_at": at(n)} for c, n in numbered))
+        rows = [reading | {"call_id": call_id, "seq_no": n, "signal_at": at(n)} for call_id, n in numbered]
+        site.deliver("sentiment_signals", *rows)
         wait_for(live_calls.live_distress(spark, site.folder("sentiment_signals"), episodes, site.schedule))
         site.forget_last_commit()
         return rows_of(episodes.read(spark), "call_id", "first_seq_no", "n_signals", "alert_at")
@@ -168,11 +171,12 @@ def test_a_late_turn_takes_its_place(spark, schema, site):
         site.forget_last_commit()
         return rows_of(transcripts.read(spark), "call_id", "transcript", "n_turns", "n_missing")
 
-    assert run((1, 9000, "member", " bye "), (1, 5000, "agent", ""), (2, 0, None, None)) == [
-        (1, "member:  bye ", 2, 3999),
+    assert run((1, 90_000, "member", " bye "), (1, 50_000, "agent", ""), (2, 0, None, None)) == [
+        (1, "member:  bye ", 2, 39_999),
         (2, "", 1, 0),
     ]
-    assert run((1, 0, None, "hello"), (1, 9000, "member", " bye "))[0] == (1, "unknown: hello\nmember:  bye ", 3, 8998)
+    corrected, _ = run((1, 0, None, "hello"), (1, 90_000, "member", " bye "))
+    assert corrected == (1, "unknown: hello\nmember:  bye ", 3, 89_998)
 
 
 def test_monitoring_a_folder_of_json_files(spark, schema, site, scorer, detector):
@@ -183,13 +187,15 @@ def test_monitoring_a_folder_of_json_files(spark, schema, site, scorer, detector
         os.utime(path, (landed.timestamp(),) * 2)
         wait_for(monitor.monitor_calls(spark, site.folder("files"), schema, scorer, detector, site.schedule))
         site.forget_last_commit()
-        return rows_of(read_table(spark, monitor.DASHBOARD_TABLE, schema), "app_tag", "n_calls", "n_anomalies", "n_masked")
+        dashboard = read_table(spark, monitor.DASHBOARD_TABLE, schema)
+        return rows_of(dashboard, "app_tag", "n_calls", "n_anomalies", "n_masked")
 
     masked = {"CallId": 2**30, "AppTag": "Claim", "NCR": 10, "Summary": "awful"}
     assert run("empty.jsonl", at(0), "EOF") == []
     assert run("b.jsonl", at(4), {"CallId": 1, "AppTag": "Claim", "NPS": 1}, "{", masked) == [("Claim", 2, 1, 1)]
     assert run("a.jsonl", at(8), {"CallId": 1, "NPS": 5}, masked) == [(None, 1, 0, 0), ("Claim", 1, 0, 1)]
-    assert run("old.jsonl", at(days=-30), {"CallId": 1, "NPS": 1}, {"CallId": 3}) == [(None, 2, 0, 0), ("Claim", 1, 0, 1)]
+    stale = {"CallId": 1, "NPS": 1}
+    assert run("old.jsonl", at(days=-30), stale, {"CallId": 3}) == [(None, 2, 0, 0), ("Claim", 1, 0, 1)]
     assert rows_of(read_table(spark, monitor.ALERTS_TABLE, schema), "call_id", "reason") == [(2**30, "masked_distress")]
     assert rows_of(read_table(spark, monitor.QUARANTINE_TABLE, schema), "file_name", "line_no", "reason") == [
         ("b.jsonl", 2, "malformed"),

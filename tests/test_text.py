@@ -6,10 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from calltide.functions.chunking import text_splitter
+from calltide.functions.chunking import TextSplitter
 from calltide.functions.words import find_phrases, find_words
 
-FRAGMENTS = [*"ab1_-.,é語𝒳😀@[`{", " ", " ", "  ", "--", "\t", "\n", "\r\n", "\v", "\xa0", " ", "\x1c", "Word", "co-op"]
+FRAGMENTS = [*"ab1_-.,é語𝒳😀@[`{", " ", " ", "  ", "--", "\t", "\n", "\r\n", "\v", "\xa0", "\u2003", "\x1c", "Word", "co-op"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
 
@@ -30,18 +30,18 @@ TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
     ],
 )
 def test_known_chunks(text, width, chunks):
-    assert text_splitter(width)(text) == chunks
+    assert TextSplitter(width)(text) == chunks
 
 
 @settings(max_examples=3000, deadline=None)
 @given(TEXTS, st.integers(1, 30))
 def test_chunks_are_those_of_textwrap(text, width):
-    assert text_splitter(width)(text) == textwrap.wrap(text, width)
+    assert TextSplitter(width)(text) == textwrap.wrap(text, width)
 
 
 def test_width_must_be_positive():
     with pytest.raises(ValueError, match="width"):
-        text_splitter(0)
+        TextSplitter(0)
 
 
 def spelled_out(found):
