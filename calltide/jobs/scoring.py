@@ -16,7 +16,14 @@ from calltide.jobs.models import register_version
 from calltide.models.registry import BASE_ARTIFACT, Registry
 from calltide.operators.scoring import Scorer
 from calltide.session import collect_bounded, local_frame, materialize_measuring
-from calltide.sources.catalog import WriteReport, read_or_empty, read_table, replace_partitions, write_table
+from calltide.sources.catalog import (
+    WriteReport,
+    create_table,
+    read_or_empty,
+    read_table,
+    replace_partitions,
+    write_table,
+)
 from calltide.sources.validation import require_columns
 
 log = logging.getLogger(__name__)
@@ -101,10 +108,11 @@ def backfill(
     dates = collect_bounded(dated.select("load_date").distinct(), MAX_LOAD_DATES, "load dates")["load_date"]
     pending = sorted(set(dates.to_pylist()) - set(finished["load_date"]))[:max_dates]
 
+    scored = derive(scorer.with_scores(dated), run_no=str(run_no))
+    create_table(scored, target, "load_date")
     for step in batched(pending, dates_per_step):
         # The range is implied by the list, but only a range on the raw column can skip files.
         in_range = f"loaded_at >= TIMESTAMP_NTZ '{step[0]}' AND loaded_at < TIMESTAMP_NTZ '{step[-1]}' + INTERVAL 1 DAY"
-        scored = scorer.with_scores(dated.where(in_range).where(F.col("load_date").isin(*step)))
-        replace_partitions(derive(scored, run_no=str(run_no)), target, "load_date", step)
+        replace_partitions(scored.where(in_range).where(F.col("load_date").isin(*step)), target, "load_date", step)
         write_table(local_frame(spark, [(date, run_no) for date in step], _LEDGER_DDL), ledger, mode="append")
     return pending

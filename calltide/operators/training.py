@@ -39,7 +39,9 @@ def train_lexicon(labelled: DataFrame, smoothing: float = 1.0, vocabulary_size:
             )
         )
     )
-    counts, total = materialize_measuring(counts, odds="coalesce(sum(positive) / sum(negative), 1D)")
+    counts, total = materialize_measuring(counts, odds="sum(positive) / sum(negative)")
+    if total["odds"] is None:
+        raise ValueError("There are no labelled remarks to learn from")
     weight = f"CAST(round({WEIGHT_SCALE} * ln(positive / negative / {total['odds']}D)) AS INT)"
     most_frequent = counts.orderBy(F.expr("positive + negative").desc(), "token").limit(vocabulary_size)
     return most_frequent.select("token", *named(weight=weight))
