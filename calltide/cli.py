@@ -47,7 +47,8 @@ def _score(arguments: argparse.Namespace) -> None:
         model = Transformer.from_folder(spark, arguments.transformer)
         scoring.write_scores(spark, Scorer(model, batch_size=arguments.batch_size), *tables)
     else:
-        scoring.score_table(spark, _registry(arguments), *tables, not arguments.base_model, arguments.batch_size)
+        options = {"batch_size": arguments.batch_size, "version": arguments.version}
+        scoring.score_table(spark, _registry(arguments), *tables, not arguments.base_model, **options)
 
 
 def _rollback(arguments: argparse.Namespace) -> None:
@@ -89,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--source", default=config.SOURCE_TABLE)
     score.add_argument("--batch-size", type=int, default=config.BATCH_SIZE)
     model = score.add_mutually_exclusive_group()
+    model.add_argument("--version", type=int, help="use this registered version instead of the current one")
     model.add_argument("--base-model", action="store_true", help="ignore the registered versions")
     model.add_argument("--transformer", metavar="FOLDER", help="use this ONNX export instead of the registry")
     add(_rollback, tables)

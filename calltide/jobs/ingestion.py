@@ -16,7 +16,7 @@ from calltide.functions.expressions import derive, named
 from calltide.operators.audits import text_audit
 from calltide.session import materialize_measuring, run_together
 from calltide.sources.catalog import WriteReport, qualified, read_or_empty, read_table, replace_partitions, write_table
-from calltide.sources.deliveries import accepted_calls, judge_lines, rejected_lines
+from calltide.sources.deliveries import accepted_calls, judge_lines, number_lines, rejected_lines, scan_files
 from calltide.sources.schemas import SCHEMAS
 from calltide.sources.spreadsheets import read_calls_csv
 from calltide.sources.validation import require_columns
@@ -31,6 +31,13 @@ _LEDGER_DDL = (
 )
 
 
+def ingest_folder(
+    spark: SparkSession, folder: str, target: str, quarantine: str, mode: str = "overwrite"
+) -> list[WriteReport]:
+    """Run ``ingest_lines`` on all JSON-lines files of a folder."""
+    return ingest_lines(number_lines(scan_files(spark.read, folder)), target, quarantine, mode)
+
+
 def ingest_lines(lines: DataFrame, target: str, quarantine: str, mode: str = "overwrite") -> list[WriteReport]:
     """Write each delivered line either to ``target``, as a typed call, or to ``quarantine``.
 

@@ -40,9 +40,14 @@ def score_table(
     schema: str | None = None,
     use_registered_model: bool = True,
     batch_size: int = BATCH_SIZE,
+    version: int | None = None,
 ) -> WriteReport:
-    """Overwrite ``target`` with the calls of ``source``, scored by the current or the base model."""
-    model = registry.current() if use_registered_model else registry.base()
+    """Overwrite ``target`` with the calls of ``source``, scored by the current, a pinned or the base model."""
+    if not use_registered_model:
+        model = registry.base()
+    else:
+        model = registry.current() if version is None else registry.load(version)
+    log.info("Scoring with version %s, artifact %s", model.version, model.artifact)
     return write_scores(spark, Scorer(model.classifier, batch_size=batch_size), source, target, schema)
 
 

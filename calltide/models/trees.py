@@ -112,6 +112,11 @@ class TreeWalker:
             row_starts = np.arange(0, block.size, block.shape[1])[:, None]
             at = np.tile(self.roots, (len(block), 1))
             for _ in range(self.max_depth):
-                goes_right = block.take(row_starts + self.input_of.take(at)) > self.split_at.take(at)
-                at = self.left_child.take(at) + goes_right
+                goes_right = _gather(block, row_starts + _gather(self.input_of, at)) > _gather(self.split_at, at)
+                at = _gather(self.left_child, at) + goes_right
             yield at
+
+
+def _gather(values: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+    """``values.flat[indexes]`` for indexes known to be in range; checking them would double the cost."""
+    return values.take(indexes, mode="clip")

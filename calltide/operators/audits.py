@@ -101,7 +101,9 @@ def feed_latency(feeds: Mapping[str, DataFrame], promised_seconds: int = PROMISE
 
     def delays(feed: str) -> DataFrame:
         happened, arrived = EVENT_TIME[feed], ARRIVAL_TIME[feed]
-        rows = feeds[feed].dropna(subset=happened).select(*IDENTITY[feed], happened, arrived).distinct()
+        rows = feeds[feed].dropna(subset=happened)
+        if feed in IDENTITY:
+            rows = rows.select(*IDENTITY[feed], happened, arrived).distinct()
         return rows.selectExpr(
             f"'{feed}' AS feed",
             f"CAST({happened} AS DATE) AS event_date",

@@ -17,6 +17,7 @@ from calltide.operators.features import (
     NumericFeature,
     fit_categorical,
     fit_numeric,
+    metric_values,
     select_features,
 )
 from calltide.operators.forest import NODES_DDL, Forest, ForestSpec, grow_forests
@@ -80,7 +81,7 @@ class Detector:
         n_calls = features.count()
         preparation = Preparation.fit(features, n_calls)
         forest = Forest.from_frame(preparation.grow_forest(features, n_calls, spec))
-        return cls(forest, find_threshold(forest.with_isolation(features), contamination, n_calls), preparation)
+        return cls(forest, cls.calibrate(forest, features, contamination).threshold, preparation)
 
     @classmethod
     def calibrate(cls, forest: Forest, scored: DataFrame, contamination: float = CONTAMINATION) -> Detector:
@@ -112,8 +113,9 @@ def find_threshold(isolated: DataFrame, contamination: float, n_calls: int) -> f
     """The exact isolation score above which the share ``contamination`` lies; None without calls."""
     if not 0 < contamination <= 0.5:
         raise ValueError(f"The contamination must be above 0 and at most 0.5, not {contamination}")
-    scores = isolated.selectExpr("isolation_score AS value")
-    return exact_quantiles(scores, [], {"threshold": 1 - contamination}, max_group_size=n_calls).first().threshold
+    scores = metric_values(isolated, metrics=["isolation_score"])
+    found = exact_quantiles(scores, ["metric"], {"threshold": 1 - contamination}, max_group_size=n_calls).first()
+    return found.threshold if found else None
 
 
 def with_verdict(isolated: DataFrame, threshold: float | None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from calltide.functions.clock import CALL_DATE
 from calltide.functions.expressions import derive, named
 from calltide.operators.features import metric_values
-from calltide.operators.quantiles import value_ranges
+from calltide.session import materialize_measuring
 
 
 def feature_drift(scored: DataFrame) -> DataFrame:
@@ -21,7 +21,9 @@ def feature_drift(scored: DataFrame) -> DataFrame:
     """
     dated = derive(scored.where("datetime_stamp IS NOT NULL"), call_date=CALL_DATE)
     values = derive(metric_values(dated, ["call_date"]), value="round(value, 9)")
-    ranged, n_ranges = value_ranges(values, ["metric"], apart_by=["call_date"])
+    counts = values.groupBy("metric", "call_date", "value").agg(*named(n="count(*)"))
+    ranged = derive(counts.repartitionByRange("metric", "value"), range_no="spark_partition_id()")
+    ranged, measured = materialize_measuring(ranged, last_range="coalesce(max(range_no), 0)")
 
     def total_where(side: str) -> str:
         return f"aggregate(filter(counts, part -> part.range_no {side} range_no).n, 0L, (total, n) -> total + n)"
@@ -31,7 +33,7 @@ def feature_drift(scored: DataFrame) -> DataFrame:
         .agg(*named(n="sum(n)"))
         .groupBy("metric", "call_date")
         .agg(*named(counts="collect_list(struct(range_no, n))"))
-        .selectExpr("*", f"explode(sequence(0, {n_ranges - 1})) AS range_no")
+        .selectExpr("*", f"explode(sequence(0, {measured['last_range']})) AS range_no")
         .selectExpr(
             "metric",
             "call_date",

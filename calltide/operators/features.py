@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from calltide.config import FEATURES, METRICS
-from calltide.functions.expressions import derive, quoted
+from calltide.functions.expressions import derive, named, quoted
 from calltide.operators.quantiles import exact_quantiles
 from calltide.session import collect_bounded
 from calltide.sources.validation import require_columns
@@ -56,8 +56,8 @@ def select_features(scored: DataFrame) -> DataFrame:
 
 def metric_values(calls: DataFrame, keys: Sequence[str] = (), metrics: Sequence[str] = METRICS) -> DataFrame:
     """One row per call and metric that has a value: ``keys``, ``metric`` and ``value``."""
-    pairs = ", ".join(f"'{metric}', CAST({quoted(metric)} AS DOUBLE)" for metric in metrics)
-    return calls.selectExpr(*keys, f"stack({len(metrics)}, {pairs}) AS (metric, value)").dropna(subset="value")
+    as_doubles = named(**{metric: f"CAST({quoted(metric)} AS DOUBLE)" for metric in metrics})
+    return calls.unpivot(list(keys), as_doubles, "metric", "value").dropna(subset="value")
 
 
 def fit_numeric(calls: DataFrame, n_calls: int, columns: Sequence[str] = METRICS) -> list[NumericFeature]:

@@ -48,9 +48,9 @@ def draw_samples(calls: DataFrame, spec: ForestSpec, keys: Sequence[str] = ()) -
     ``calls`` needs the column ``population``, the size of its group. Every draw is a hash of the
     seed and the call id, so the samples do not depend on partitioning or on task retries.
 
-    A call enters a tree's lottery with a small chance, set so that fewer than ``sample_size``
-    entrants is a ten-sigma event. The first lottery it enters follows a geometric distribution,
-    which lets one hash discard nearly all calls before any is copied or shuffled.
+    A call enters a tree's lottery with a small chance, set so that the odds of fewer than
+    ``sample_size`` entrants are below one in 10^20. The first lottery it enters follows a
+    geometric distribution, which lets one hash discard nearly all calls before any is copied.
     """
     entrants = spec.sample_size + 10 * math.sqrt(spec.sample_size) + 100
 

@@ -1,8 +1,9 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers a group's values in one task's memory, so it is used only once the
-groups are known to be small. Otherwise the distinct values are sorted across the cluster into
-balanced ranges, and only the ranges that hold a wanted rank are looked into.
+Spark's ``percentile`` gathers a group's values in one task's memory, so it is used only for groups
+that are known to be small. Otherwise the value at each wanted rank is closed in on: a pass counts
+the values of an interval in bins, and the bin that holds the rank becomes the next interval. Only
+counts are shuffled, and three or four passes suffice for billions of values.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from calltide.functions.expressions import derive, named
-from calltide.operators.joins import lookup_join
+from calltide.operators.joins import join_null_safe, lookup_join
 from calltide.session import materialize_measuring
 
-MAX_VALUES_PER_TASK = 500_000
+MAX_VALUES_PER_TASK = 100_000
+N_BINS = 4096
 
 
 def exact_quantiles(
@@ -26,72 +27,66 @@ def exact_quantiles(
     aggregates: Mapping[str, str] | None = None,
     max_group_size: int | None = None,
 ) -> DataFrame:
-    """One row per group, with linearly interpolated ``quantiles`` of the column ``value``.
+    """One row per group of ``keys``, with linearly interpolated ``quantiles`` of the column ``value``.
 
     ``values`` must have no null ``value`` and is read more than once, so it should be stored or
     materialized. ``aggregates`` are further columns to compute per group. A caller who knows a
-    bound on the group sizes saves a pass by giving it as ``max_group_size``.
+    bound on the group sizes may save a pass by giving it as ``max_group_size``.
     """
     aggregates = aggregates or {}
-    if max_group_size is None or (keys and max_group_size > MAX_VALUES_PER_TASK):
-        max_group_size = values.groupBy(*keys).count().groupBy().max("count").first()[0] or 0
+    if max_group_size is None or max_group_size > MAX_VALUES_PER_TASK:
+        groups = values.groupBy(*keys).agg(*named(**aggregates, _n="count(*)", _min="min(value)", _max="max(value)"))
+        groups, measured = materialize_measuring(groups, largest="coalesce(max(_n), 0)")
+        if measured["largest"] > MAX_VALUES_PER_TASK:
+            return _by_narrowing(values, groups, keys, quantiles).select(*keys, *aggregates, *quantiles)
 
-    if max_group_size <= MAX_VALUES_PER_TASK:
-        found = f"percentile(value, {_array(quantiles)})"
-        picks = {name: f"{found}[{index}]" for index, name in enumerate(quantiles)}
-        return values.groupBy(*keys).agg(*named(**aggregates, **picks))
+    found = f"percentile(value, array({', '.join(f'{share}D' for share in quantiles.values())}))"
+    picks = {name: f"{found}[{index}]" for index, name in enumerate(quantiles)}
+    return values.groupBy(*keys).agg(*named(**aggregates, **picks))
 
-    by_rank = _quantiles_by_rank(values, keys, quantiles)
-    if not aggregates:
-        return by_rank
-    both = values.groupBy(*keys).agg(*named(**aggregates)).unionByName(by_rank, allowMissingColumns=True)
-    return both.groupBy(*keys).agg(*named(**{name: f"max({name})" for name in (*aggregates, *quantiles)}))
 
-
-def value_ranges(values: DataFrame, keys: Sequence[str], apart_by: Sequence[str] = ()) -> tuple[DataFrame, int]:
-    """Count equal values as ``n`` and spread them, in order, over ranges of similar size.
-
-    Returns the materialized counts with their ``range_no``, and the number of ranges. Within a
-    group, values rise with ``range_no``, and no value lies in two ranges. ``apart_by`` columns
-    split the counts without affecting the order.
-    """
-    counts = values.groupBy(*keys, *apart_by, "value").agg(*named(n="count(*)"))
-    ranged = counts.repartitionByRange(*keys, "value").withColumn("range_no", F.spark_partition_id())
-    ranged, measured = materialize_measuring(ranged, n_ranges="coalesce(max(range_no), 0) + 1")
-    return ranged, measured["n_ranges"]
-
-
-def _quantiles_by_rank(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    if not keys:
-        return _quantiles_by_rank(derive(values, _group="0"), ["_group"], quantiles).drop("_group")
-    group = ", ".join(keys)
-    ranged, _ = value_ranges(values, keys)
-    wanted_ranges = (
-        ranged.groupBy(*keys, "range_no")
-        .agg(*named(n_inside="sum(n)"))
-        .transform(
-            derive,
-            n_before=f"sum(n_inside) OVER (PARTITION BY {group} ORDER BY range_no) - n_inside",
-            last_rank=f"sum(n_inside) OVER (PARTITION BY {group}) - 1",
-        )
-        .where(
-            f"exists({_array(quantiles)},"
-            " p -> ceil(p * last_rank) >= n_before AND floor(p * last_rank) < n_before + n_inside)"
-        )
+def _by_narrowing(
+    values: DataFrame, groups: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    positions = {name: f"({share}D * (_n - 1))" for name, share in quantiles.items()}
+    ranks = ", ".join(f"floor({position}), ceil({position})" for position in positions.values())
+    # The value of a search's rank lies from low to high, and n_below values are less than low.
+    searches = groups.selectExpr(
+        *keys,
+        f"explode(array_distinct(array({ranks}))) AS rank",
+        "_min AS low",
+        "_max AS high",
+        "0L AS n_below",
+        "_n AS n_inside",
+    )
+    n_open = 1
+    while n_open:
+        narrowed = _narrow(values, searches.where("low < high"), keys).union(searches.where("low = high"))
+        searches, measured = materialize_measuring(narrowed, n_open="count_if(low < high)")
+        n_open = measured["n_open"]
+
+    def interpolated(position: str) -> str:
+        low, high = f"at_rank[floor{position}]", f"at_rank[ceil{position}]"
+        between = f"(ceil{position} - {position}) * {low} + ({position} - floor{position}) * {high}"
+        return f"IF({low} = {high}, {low}, {between})"
+
+    found = searches.groupBy(*keys).agg(*named(at_rank="map_from_entries(collect_list(struct(rank, low)))"))
+    return derive(join_null_safe(groups, found, keys), **{name: interpolated(at) for name, at in positions.items()})
+
+
+def _narrow(values: DataFrame, searches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shrink each search to one bin of its interval. Where few values are left, each is its own bin."""
+    interval = [*keys, "low", "high"]
+    bin_no = f"coalesce(CASE WHEN n_inside > {N_BINS} THEN width_bucket(value, low, high, {N_BINS}) END, value)"
+    bins = (
+        lookup_join(values.select(*keys, "value"), searches.select(*interval, "n_inside").distinct(), keys)
+        .where("value BETWEEN low AND high")
+        .groupBy(*interval, *named(bin_no=bin_no))
+        .agg(*named(n="count(*)", least="min(value)", greatest="max(value)"))
+        .transform(derive, n_before=f"sum(n) OVER (PARTITION BY {', '.join(interval)} ORDER BY bin_no) - n")
     )
-
-    def interpolated(probability: float) -> str:
-        low, high = (f"min(IF(n_up_to > {cut}({probability}D * last_rank), value, NULL))" for cut in ("floor", "ceil"))
-        rank = f"({probability}D * max(last_rank))"
-        return f"IF({low} = {high}, {low}, (ceil({rank}) - {rank}) * {low} + ({rank} - floor({rank})) * {high})"
-
     return (
-        lookup_join(ranged, wanted_ranges, [*keys, "range_no"])
-        .transform(derive, n_up_to=f"n_before + sum(n) OVER (PARTITION BY {group}, range_no ORDER BY value)")
-        .groupBy(*keys)
-        .agg(*named(**{name: interpolated(probability) for name, probability in quantiles.items()}))
+        join_null_safe(searches, bins, interval)
+        .where("rank - n_below - n_before BETWEEN 0 AND n - 1")
+        .selectExpr(*keys, "rank", "least AS low", "greatest AS high", "n_below + n_before AS n_below", "n AS n_inside")
     )
-
-
-def _array(quantiles: Mapping[str, float]) -> str:
-    return f"array({', '.join(f'{probability}D' for probability in quantiles.values())})"

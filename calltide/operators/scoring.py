@@ -53,14 +53,15 @@ _POLARITY_SUMMARY = {
 class Scorer:
     """Applies a classifier to a text column, ``batch_size`` chunks of ``width`` characters at a time.
 
-    Results do not depend on the batch size. A null or blank text has no chunks and keeps its row.
-    With ``width`` None, each text is a single chunk.
+    Results do not depend on the batch size. A null or blank text has no chunks and keeps its row,
+    unless ``fail_on_null`` makes a null text an error. With ``width`` None, a text is a single chunk.
     """
 
     classifier: Classifier
     text_column: str = TEXT_COLUMN
     width: int | None = CHUNK_WIDTH
     batch_size: int = BATCH_SIZE
+    fail_on_null: bool = False
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add, or replace, the mean, first and last chunk confidence and the number of chunks."""
@@ -96,12 +97,12 @@ class Scorer:
 
     def with_whole_prediction(self, rows: DataFrame) -> DataFrame:
         """Add ``label`` and ``score`` for the uncut text; where that fails, the chunks' mean score."""
-        whole = classify_chunks(rows, {"_whole": self.classifier}, self.text_column, None, self.batch_size)
+        whole = replace(self, width=None)._predict(rows).withColumnRenamed("_predictions", "_whole")
         attempted = derive(whole, used_fallback="coalesce(get(_whole, 0).failed, true)").transform(
             derive, _failed_text=f"CASE WHEN used_fallback THEN {quoted(self.text_column)} END"
         )
         return derive(
-            replace(self, text_column="_failed_text")._predict(attempted),
+            replace(self, text_column="_failed_text", fail_on_null=False)._predict(attempted),
             label="CASE WHEN NOT used_fallback THEN get(_whole, 0).label END",
             score=f"IF(used_fallback, {average_score_of('_predictions')}, get(_whole, 0).score)",
         ).drop("_whole", "_failed_text", "_predictions")
@@ -112,6 +113,8 @@ class Scorer:
         return chunks.select(*keys, "chunk_index", "chunk.label", "chunk.score")
 
     def _predict(self, rows: DataFrame, keep_chunks: bool = False) -> DataFrame:
+        if self.fail_on_null:
+            rows = rows.where(f"assert_true({quoted(self.text_column)} IS NOT NULL, 'A text is null') IS NULL")
         classifiers = {"_predictions": self.classifier}
         return classify_chunks(rows, classifiers, self.text_column, self.width, self.batch_size, keep_chunks)
 

@@ -11,7 +11,7 @@ Point = tuple[float, float, float]
 
 # Handled badly, adequately and well, on axes that run from -1 to 1.
 STARTING_CENTRES: tuple[Point, ...] = ((-1.0, -1.0, -1.0), (0.0, 0.0, 0.0), (1.0, 1.0, 1.0))
-_AXES = ("(nps - 5.5D) / 4.5D", "(ncr - 5.5D) / 4.5D", "last_polarity")
+_AXES = {"insurer": "(nps - 5.5D) / 4.5D", "agent": "(ncr - 5.5D) / 4.5D", "closing": "last_polarity"}
 
 
 def handling_tiers(scored: DataFrame, max_iterations: int = 20) -> DataFrame:
@@ -20,33 +20,33 @@ def handling_tiers(scored: DataFrame, max_iterations: int = 20) -> DataFrame:
     MLlib's k-means cannot start from given centres, and here the start is what gives the tiers
     their meaning. An iteration is one aggregation that returns a row per centre.
     """
-    points = materialize(
-        scored.where("nps BETWEEN 1 AND 10 AND ncr BETWEEN 1 AND 10")
-        .where("first_polarity < 0")
-        .select("call_id", "nps", "ncr", "last_polarity")
-    )
-    assigning = centres = STARTING_CENTRES
+    opened_badly = scored.where("nps BETWEEN 1 AND 10 AND ncr BETWEEN 1 AND 10").where("first_polarity < 0")
+    points = materialize(opened_badly.select("call_id", *named(**_AXES)))
+
+    centres, tier = list(STARTING_CENTRES), "NULL"
     for _ in range(max_iterations):
-        assigning, centres = centres, _move(points, centres)
-        if centres == assigning:
+        previous, tier = tier, _nearest(centres)
+        means = (
+            points.selectExpr(*_AXES, f"{tier} AS tier", f"{previous} AS previous")
+            .groupBy("tier")
+            .agg(*named(settled="every(tier <=> previous)", **{axis: f"avg({axis})" for axis in _AXES}))
+            .take(len(centres))
+        )
+        for mean in means:
+            centres[mean.tier] = tuple(mean[axis] for axis in _AXES)
+        if all(mean.settled for mean in means):
             break
-    by_tier = " ".join(f"WHEN {tier} THEN {squared}" for tier, squared in enumerate(_squared_distances(centres)))
-    return _assign(points, assigning).select("call_id", "tier", *named(distance=f"sqrt(CASE tier {by_tier} END)"))
+
+    distance = f"sqrt(array({', '.join(_squared_distances(centres))})[tier])"
+    return points.selectExpr("*", f"{tier} AS tier").selectExpr("call_id", "tier", f"{distance} AS distance")
 
 
-def _squared_distances(centres: tuple[Point, ...]) -> list[str]:
+def _squared_distances(centres: list[Point]) -> list[str]:
     return [" + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(_AXES, centre)) for centre in centres]
 
 
-def _assign(points: DataFrame, centres: tuple[Point, ...]) -> DataFrame:
+def _nearest(centres: list[Point]) -> str:
+    """The number of the nearest centre, the lowest on ties, as a SQL expression."""
     distances = _squared_distances(centres)
-    first_match = " ".join(f"WHEN {squared} THEN {tier}" for tier, squared in enumerate(distances))
-    return points.selectExpr("*", f"CASE least({', '.join(distances)}) {first_match} END AS tier")
-
-
-def _move(points: DataFrame, centres: tuple[Point, ...]) -> tuple[Point, ...]:
-    # The sums are exact, so unchanged assignments give the very same centres in any order of adding.
-    polarity = "CAST(sum(CAST(last_polarity AS DECIMAL(18, 9))) AS DOUBLE) / count(*)"
-    means = _assign(points, centres).groupBy("tier").agg(*named(nps="avg(nps)", ncr="avg(ncr)", last_polarity=polarity))
-    moved = {tier: tuple(centre) for tier, *centre in means.selectExpr("tier", *_AXES).collect()}
-    return tuple(moved.get(tier, centre) for tier, centre in enumerate(centres))
+    first_match = " ".join(f"WHEN {squared} THEN {number}" for number, squared in enumerate(distances))
+    return f"CASE least({', '.join(distances)}) {first_match} END"

@@ -57,9 +57,8 @@ ARRIVAL_TIME = {
     "sentiment_signals": "received_at",
 }
 
-# Feeds deliver at least once. Rows that agree in these columns are copies of each other.
+# The feeds that may deliver a row more than once. Rows that agree in these columns are copies.
 IDENTITY = {
-    "calls": ("call_id",),
     "call_updates": ("update_id",),
     "surveys": ("response_id",),
     "call_turns": ("call_id", "turn_no"),

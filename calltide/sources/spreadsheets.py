@@ -46,4 +46,13 @@ def read_calls_csv(spark: SparkSession, folder: str) -> DataFrame:
         # The rows end in CRLF. If Spark were told so, it would also change each CRLF inside a cell to LF.
         name, text = last.removesuffix("\r"), rf"nullif(regexp_replace({quoted(last)}, r'\r\z', ''), '')"
         cells = derive(cells, **{name: f"CAST({text} AS {declared.get(name, 'string')})"})
-    return require_columns(cells, EXPORT_NAMES).select(*EXPORT_NAMES).toDF(*CALL_COLUMNS)
+    return from_export_names(require_columns(cells, EXPORT_NAMES).select(*EXPORT_NAMES))
+
+
+def from_export_names(sheet: DataFrame) -> DataFrame:
+    """Give a table with columns such as ``AppTag`` and ``NPS`` the names that this package uses.
+
+    Rows without a ``CallId`` get a new one, which stays the same only once the table is stored.
+    """
+    calls = sheet.withColumnsRenamed(dict(zip(EXPORT_NAMES, CALL_COLUMNS)))
+    return calls if "call_id" in calls.columns else calls.selectExpr("monotonically_increasing_id() AS call_id", "*")

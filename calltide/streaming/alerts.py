@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from calltide.functions.expressions import derive
@@ -62,7 +66,7 @@ def survey_alerts(
         read_feed(spark, "surveys", surveys_folder)
         .where(f"call_id IS NOT NULL AND {rated_well()}")
         .select("response_id", "call_id", "nps", "ncr", "submitted_at")
-        .dropDuplicates(["response_id"])
+        .transform(_without_copies, "response_id")
         .transform(derive, salt=f"pmod(hash(response_id), {n_salts})")
     )
     masked = (
@@ -72,3 +76,13 @@ def survey_alerts(
     )
     partitioning = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     return [schedule.append_to(masked, target, STATE_ON_DISK | partitioning)]
+
+
+def _without_copies(stream: DataFrame, identity: str) -> DataFrame:
+    """Spark sends all copies of a streamed row to one task, so each task first drops those it sees."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[identity], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([identity])

@@ -16,7 +16,7 @@ from calltide.sources.validation import require_columns
 
 INGESTION_INTERVAL = "4 hours"
 # A delivery comes from few of a table's files. Small row groups let all tasks share it nonetheless.
-DELIVERY_ROW_GROUP_BYTES = 1 << 20
+DELIVERY_ROW_GROUP_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)

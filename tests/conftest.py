@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tests are many short queries, for which quick compilation beats thorough compilation.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -47,6 +49,7 @@ def any_size(request, spark, monkeypatch):
     conf = {}
     if request.param == "large":
         monkeypatch.setattr(quantiles, "MAX_VALUES_PER_TASK", 1)
+        monkeypatch.setattr(quantiles, "N_BINS", 32)
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
         conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, conf):

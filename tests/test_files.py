@@ -6,13 +6,13 @@ import random
 
 import pytest
 
-from calltide.jobs.ingestion import ingest_lines
+from calltide.jobs.ingestion import ingest_folder, ingest_lines
 from calltide.operators.audits import delivery_audit
 from calltide.session import settings
 from calltide.sources.catalog import read_table
 from calltide.sources.deliveries import judge_lines, number_lines, scan_files
 from calltide.sources.schemas import CALL_COLUMNS, EXPORT_NAMES
-from calltide.sources.spreadsheets import read_calls_csv, write_calls_csv
+from calltide.sources.spreadsheets import from_export_names, read_calls_csv, write_calls_csv
 from calltide.sources.validation import MissingColumnsError
 from tests.support import at, frame, rows_of
 
@@ -118,8 +118,17 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     ]
 
 
+def test_ingesting_a_folder_of_files(spark, schema, tmp_path):
+    (tmp_path / "monday+1.jsonl").write_bytes(b'{"CallId": 1}\r\n\r\n{"CallId": 2}')
+    reports = ingest_folder(spark, str(tmp_path), f"{schema}.ok", f"{schema}.bad")
+    assert [report.n_rows for report in reports] == [2, 1]
+    accepted = rows_of(read_table(spark, "ok", schema), "file_name", "line_no", "call_id")
+    assert accepted == [("monday+1.jsonl", 1, 1), ("monday+1.jsonl", 3, 2)]
+
+
 def test_any_text_survives_the_csv_round_trip(spark, tmp_path):
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", "\t", " ", "a", "é😀", "#", "null", "\\N", "\ufeff", "\x00", "\u2028", "'"]
+    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", "\t", " ", "a", "é😀", "#", "'"]
+    pieces += ["null", "\\N", "\ufeff", "\x00", "\u2028"]
     draw = random.Random(1)
     mixtures = ["".join(draw.choices(pieces, k=draw.randint(2, 6))) for _ in range(3000)]
     texts = [None, "", "x" * 300_000, *pieces, *mixtures]
@@ -149,3 +158,8 @@ def test_a_header_without_a_required_column_is_refused(spark, tmp_path):
     write_sheet(tmp_path / "calls.csv", [name for name in EXPORT_NAMES if name != "Summary"])
     with pytest.raises(MissingColumnsError, match="Summary"):
         read_calls_csv(spark, str(tmp_path))
+
+
+def test_a_table_with_export_names_and_no_ids_is_adopted(spark):
+    calls = from_export_names(spark.range(3).selectExpr("'Quote' AS AppTag", "9 AS NPS", "'x' AS Notes"))
+    assert calls.columns == ["call_id", "app_tag", "nps", "Notes"] and calls.distinct().count() == 3

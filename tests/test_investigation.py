@@ -159,6 +159,14 @@ def test_episodes_run_across_blocks(spark, monkeypatch, block_size):
     assert_close(rows_of(signals.distress_episodes(signals.distressed_signals(table))), expected)
 
 
+def test_attaching_signals_again_replaces_the_summary(spark):
+    readings = [(1, 5, "NEGATIVE", 0.6), (1, 2, "NEUTRAL", 1.0), (1, 9, "NO_AUDIO", 0.5), (1, 0, "POSITIVE", 87.0)]
+    names = ["call_id", "seq_no", "tone", "confidence"]
+    table = frame(spark, "sentiment_signals", [dict(zip(names, reading)) for reading in readings * 2])
+    outdated = signals.attach_signal_summary(spark.range(2).toDF("call_id"), table.limit(0))
+    assert rows_of(signals.attach_signal_summary(outdated, table)) == [(0, 0, 0, 0, None, None), (1, 2, 1, 0.8, 1, 0.6)]
+
+
 def test_the_worst_half_hour_may_cross_midnight(spark):
     minutes = [-31, -20, -20, -1, 9, 10, 200]
     rows = [{"call_id": 1, "seq_no": i, "signal_at": at(24, minutes=minute)} for i, minute in enumerate(minutes)]

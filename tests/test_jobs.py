@@ -55,6 +55,8 @@ def test_scoring_rolling_back_and_failing_in_place(spark, schema, registry, capl
         report = scoring.score_table(spark, registry, schema=schema, use_registered_model=False)
     assert (report.n_rows, report.n_columns, report.n_null_texts) == (2, 17, 1) and "null summary" in caplog.text
     assert_scored_with(500)
+    scoring.score_table(spark, registry, schema=schema, version=1)
+    assert_scored_with(1000)
     scoring.score_table(spark, registry, schema=schema, batch_size=1)
     assert_scored_with(2000)
     with pytest.raises(PythonException):

@@ -1,7 +1,7 @@
 """The ready-made runs on the test tables: against plain SQL where it can state them, else by their properties."""
 
 import math
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -34,15 +34,28 @@ def flagged(plain):
 
 
 @pytest.fixture(scope="module")
-def result_of(spark, folder):
-    return cache(lambda plan: plan(spark, folder).toPandas())
+def runs(spark, folder):
+    """Every plan's DataFrame and rows. They are computed in the background, a few at a time."""
+
+    def run(plan):
+        result = plan(spark.newSession(), folder)
+        return result, result.toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {plan: pool.submit(run, plan) for plan in (STATED | all_plans()).values()}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def result_of(runs):
+    return lambda plan: runs[plan].result()[1].to_pandas()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_a_plan_returns_what_its_sql_states(spark, folder, plain, name):
-    result = STATED[name](spark, folder)
+def test_a_plan_returns_what_its_sql_states(runs, plain, name):
+    result, rows = runs[STATED[name]].result()
     assert not any(operator in physical_plan(result) for operator in ("Cartesian", "NestedLoop", "BatchEvalPython"))
-    assert_same_rows(result.toArrow(), plain.result(name))
+    assert_same_rows(rows, plain.result(name))
 
 
 def test_scoring_is_one_pass_without_a_shuffle(spark, folder):

@@ -31,8 +31,8 @@ def test_quantiles_are_those_of_numpy(spark, any_size):
     assert ("percentile" in physical_plan(found)) == (any_size == "small")
 
     overall = np.quantile([value for _, value in rows], [*QUANTILES.values()])
-    assert_close(rows_of(exact_quantiles(values, [], QUANTILES)), [tuple(overall)])
-    assert rows_of(exact_quantiles(values.limit(0), [], {"median": 0.5})) == [(None,)]
+    assert_close(rows_of(exact_quantiles(values.selectExpr("0 AS one", "value"), ["one"], QUANTILES)), [(0, *overall)])
+    assert exact_quantiles(values.limit(0), ["name"], QUANTILES).isEmpty()
 
 
 def test_a_lookup_matches_nulls_and_is_broadcast_only_when_small(spark, any_size):

@@ -1,7 +1,7 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, SparkRuntimeException
 
 from calltide.config import SCORE_COLUMNS
 from calltide.models.classifier import FunctionClassifier
@@ -49,6 +49,13 @@ def test_a_model_that_cannot_load_fails_the_job(spark):
         Scorer(unloadable()).with_scores(calls_of(spark, "good")).collect()
 
 
+def test_a_null_text_can_be_made_an_error(spark, scorer):
+    strict = replace(scorer, fail_on_null=True)
+    assert strict.with_whole_prediction(calls_of(spark, "good", "")).count() == 2
+    with pytest.raises(SparkRuntimeException, match="text is null"):
+        strict.with_scores(calls_of(spark, "good", None)).collect()
+
+
 def test_batch_size_and_partitioning_change_nothing(spark, scorer):
     calls = calls_of(spark, *("good " * (i % 7) + "awful late " * (i % 5) for i in range(60)))
     scorer = replace(scorer, width=12)

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from calltide.functions.chunking import TextSplitter
 from calltide.functions.words import find_phrases, find_words
 
-FRAGMENTS = [*"ab1_-.,é語𝒳😀@[`{", " ", " ", "  ", "--", "\t", "\n", "\r\n", "\v", "\xa0", "\u2003", "\x1c", "Word", "co-op"]
+SPACES = [" ", " ", "  ", "\t", "\n", "\r\n", "\v", "\xa0", "\u2003", "\x1c"]
+FRAGMENTS = [*"ab1_-.,é語𝒳😀@[`{", "--", "Word", "co-op", *SPACES]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
 
