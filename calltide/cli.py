@@ -8,13 +8,17 @@ import logging
 from collections.abc import Callable, Sequence
 
 from calltide import config
-from calltide.jobs import detection, scoring
+from calltide.jobs import detection, reporting, scoring
 from calltide.models.registry import Registry
 from calltide.models.transformer import Transformer
+from calltide.operators.detector import Detector
+from calltide.operators.forest import ForestSpec
 from calltide.operators.scoring import Scorer
 from calltide.plans.index import all_plans
 from calltide.session import get_session
 from calltide.sources.catalog import qualified, read_table
+from calltide.streaming.monitor import monitor_calls
+from calltide.streaming.runtime import Schedule, wait_for
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -45,9 +49,9 @@ def _score(arguments: argparse.Namespace) -> None:
     spark, tables = get_session(), (arguments.source, arguments.scored, arguments.schema)
     if arguments.transformer:
         model = Transformer.from_folder(spark, arguments.transformer)
-        scoring.write_scores(spark, Scorer(model, batch_size=arguments.batch_size), *tables)
+        scoring.write_scores(spark, Scorer(model, batch_size=arguments.batch_size), *tables, arguments.polarities)
     else:
-        options = {"batch_size": arguments.batch_size, "version": arguments.version}
+        options = {"batch_size": arguments.batch_size, "version": arguments.version, "polarities": arguments.polarities}
         scoring.score_table(spark, _registry(arguments), *tables, not arguments.base_model, **options)
 
 
@@ -63,6 +67,29 @@ def _detect(arguments: argparse.Namespace) -> None:
     job(get_session(), arguments.scored, **options)
 
 
+def _dashboards(arguments: argparse.Namespace) -> None:
+    """Write the dashboard tables from the flagged table."""
+    spark, schema = get_session(), arguments.schema
+    flagged, agents = read_table(spark, config.FLAGGED_TABLE, schema), read_table(spark, "agents", schema)
+    reporting.write_dashboards(flagged, agents, schema)
+
+
+def _fit(arguments: argparse.Namespace) -> None:
+    """Fit a detector on the scored table and save it for the monitor."""
+    spark = get_session()
+    scored = read_table(spark, arguments.scored, arguments.schema)
+    detector = Detector.fit(scored, arguments.contamination, ForestSpec(seed=arguments.seed))
+    detection.save_detector(spark, detector, arguments.schema)
+
+
+def _monitor(arguments: argparse.Namespace) -> None:
+    """Carry the call files of a folder through to alerts and a dashboard table."""
+    spark, schema = get_session(), arguments.schema
+    scorer, detector = Scorer(_registry(arguments).current().classifier), detection.load_detector(spark, schema)
+    schedule = Schedule(arguments.progress, arguments.every)
+    wait_for(monitor_calls(spark, arguments.folder, schema, scorer, detector, schedule))
+
+
 def _registry(arguments: argparse.Namespace) -> Registry:
     spark, schema = get_session(), arguments.schema
     return Registry(read_table(spark, "model_versions", schema), read_table(spark, "model_weights", schema))
@@ -71,9 +98,13 @@ def _registry(arguments: argparse.Namespace) -> Registry:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="calltide", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    tables = argparse.ArgumentParser(add_help=False)
-    tables.add_argument("--schema", help="the catalog schema of all tables")
+    schema = argparse.ArgumentParser(add_help=False)
+    schema.add_argument("--schema", help="the catalog schema of all tables")
+    tables = argparse.ArgumentParser(add_help=False, parents=[schema])
     tables.add_argument("--scored", default=config.SCORED_TABLE, help="the scored table")
+    forest = argparse.ArgumentParser(add_help=False, parents=[tables])
+    forest.add_argument("--contamination", type=float, default=config.CONTAMINATION)
+    forest.add_argument("--seed", type=int, default=config.SEED)
 
     def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         own = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, parents=parents)
@@ -89,14 +120,18 @@ def _parser() -> argparse.ArgumentParser:
     score = add(_score, tables)
     score.add_argument("--source", default=config.SOURCE_TABLE)
     score.add_argument("--batch-size", type=int, default=config.BATCH_SIZE)
+    score.add_argument("--polarities", action="store_true", help="add signed sentiment, which dashboards need")
     model = score.add_mutually_exclusive_group()
     model.add_argument("--version", type=int, help="use this registered version instead of the current one")
     model.add_argument("--base-model", action="store_true", help="ignore the registered versions")
     model.add_argument("--transformer", metavar="FOLDER", help="use this ONNX export instead of the registry")
     add(_rollback, tables)
 
-    detect = add(_detect, tables)
-    detect.add_argument("--contamination", type=float, default=config.CONTAMINATION)
-    detect.add_argument("--seed", type=int, default=config.SEED)
-    detect.add_argument("--reports", action="store_true", help="also write the tables of the anomaly study")
+    add(_detect, forest).add_argument("--reports", action="store_true", help="also write the study's tables")
+    add(_dashboards, schema)
+    add(_fit, forest)
+    monitor = add(_monitor, schema)
+    monitor.add_argument("folder")
+    monitor.add_argument("--progress", required=True, help="a shared folder from which the next start resumes")
+    monitor.add_argument("--every", help="keep running at this interval, such as '4 hours'")
     return parser

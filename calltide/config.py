@@ -3,6 +3,7 @@
 SOURCE_TABLE = "calls"
 SCORED_TABLE = "scored_calls"
 FLAGGED_TABLE = "flagged_calls"
+DETECTOR_TABLE = "detector"
 
 TEXT_COLUMN = "summary"
 CHUNK_WIDTH = 500

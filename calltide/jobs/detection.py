@@ -1,18 +1,15 @@
-"""Finding anomalies in the scored table, and the reports that explain them."""
+"""Finding anomalies in the scored table, and keeping the detector for calls to come."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from calltide.config import CONTAMINATION, FLAGGED_TABLE, SCORED_TABLE, SEED
-from calltide.operators import distributions
+from calltide.config import CONTAMINATION, DETECTOR_TABLE, FLAGGED_TABLE, SCORED_TABLE, SEED
+from calltide.jobs.reporting import write_study
 from calltide.operators.detector import Detector
 from calltide.operators.emergence import drill_outcome, inject_incident
 from calltide.operators.forest import Forest, ForestSpec
 from calltide.operators.scoring import Scorer
-from calltide.session import run_together
 from calltide.sources.catalog import WriteReport, read_table, write_table
 
 
@@ -55,20 +52,17 @@ def explore_anomalies(
 ) -> list[WriteReport]:
     """Flag the scored calls once and write every table of the anomaly study into ``schema``."""
     written = detect_anomalies(spark, scored, FLAGGED_TABLE, schema, contamination, seed)
-    flagged, n_calls = read_table(spark, FLAGGED_TABLE, schema), written.n_rows
-    hourly = distributions.with_call_hour(flagged)
-    reports = {
-        "summary_by_flag": lambda: distributions.summary_by_flag(flagged, n_calls),
-        "distribution_by_topic": lambda: distributions.box_statistics(flagged, "app_tag", n_calls),
-        "distribution_by_hour": lambda: distributions.box_statistics(hourly, "call_hour", n_calls),
-        "anomaly_share_by_hour": lambda: distributions.anomaly_share_by_hour(flagged),
-        "flagged_against_normal": lambda: distributions.flagged_against_normal(flagged),
-    }
-
-    def write_report(name: str) -> WriteReport:
-        return write_table(reports[name](), name, schema)
-
-    return [written, *run_together(spark, *(partial(write_report, name) for name in reports))]
+    return [written, *write_study(read_table(spark, FLAGGED_TABLE, schema), schema, written.n_rows)]
+
+
+def save_detector(spark: SparkSession, detector: Detector, schema: str | None = None) -> None:
+    """Store a detector, so that later jobs and restarted streams judge calls by the same one."""
+    write_table(detector.to_frame(spark), DETECTOR_TABLE, schema)
+
+
+def load_detector(spark: SparkSession, schema: str | None = None) -> Detector:
+    """The detector that was last saved in ``schema``."""
+    return Detector.from_frame(read_table(spark, DETECTOR_TABLE, schema))
 
 
 def run_drill(calls: DataFrame, incident_calls: DataFrame, scorer: Scorer, target: str) -> DataFrame:

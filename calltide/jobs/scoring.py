@@ -41,6 +41,7 @@ def score_table(
     use_registered_model: bool = True,
     batch_size: int = BATCH_SIZE,
     version: int | None = None,
+    polarities: bool = False,
 ) -> WriteReport:
     """Overwrite ``target`` with the calls of ``source``, scored by the current, a pinned or the base model."""
     if not use_registered_model:
@@ -48,14 +49,19 @@ def score_table(
     else:
         model = registry.current() if version is None else registry.load(version)
     log.info("Scoring with version %s, artifact %s", model.version, model.artifact)
-    return write_scores(spark, Scorer(model.classifier, batch_size=batch_size), source, target, schema)
+    return write_scores(spark, Scorer(model.classifier, batch_size=batch_size), source, target, schema, polarities)
 
 
 def write_scores(
-    spark: SparkSession, scorer: Scorer, source: str, target: str, schema: str | None = None
+    spark: SparkSession, scorer: Scorer, source: str, target: str, schema: str | None = None, polarities: bool = False
 ) -> WriteReport:
-    """Overwrite ``target`` with all columns of ``source`` and the four scores, by any classifier."""
-    scored = scorer.with_scores(read_table(spark, source, schema))
+    """Overwrite ``target`` with all columns of ``source`` and the four scores, by any classifier.
+
+    Polarities are added on request. If the source has them they are renewed, so none go stale.
+    """
+    calls = read_table(spark, source, schema)
+    signed = polarities or "average_polarity" in calls.columns
+    scored = scorer.with_sentiment(calls) if signed else scorer.with_scores(calls)
     report = write_table(scored, target, schema, required=[scorer.text_column, *SCORES])
     log.info("Read and scored %d rows of %s", report.n_rows, source)
     return report

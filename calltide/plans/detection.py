@@ -103,9 +103,9 @@ def detect_new_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save a detector on the history, then judge unseen calls with the saved one."""
     centre = Centre(spark, folder)
     history, _ = centre.scored_once("call_id", *FEATURES)
-    detector = Detector.from_frame(centre.publish(Detector.fit(history).to_frame(spark), "detector"))
+    jobs.save_detector(spark, Detector.fit(history), centre.schema)
     unseen = winning_updates(centre["call_updates"]).join(history, "call_id", "left_anti")
-    judged = detector.flag(centre.scorer.with_scores(unseen))
+    judged = jobs.load_detector(spark, centre.schema).flag(centre.scorer.with_scores(unseen))
     return judged.select("call_id", "isolation_score", "threshold", "anomaly_flag")
 
 

@@ -38,17 +38,21 @@ def _rebuild_touched_calls(
 ) -> StreamingQuery:
     """``build`` must count copies once; that also makes a batch harmless if it is logged twice."""
     log = ShardedTable(f"{target.name}_log", target.locality)
+    log.create(pieces)
     target.create(build(pieces))
 
     def write(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         batch, shards = log.locate(batch)
-        if shards:
-            _, call_ids = run_together(
-                spark, lambda: log.append(batch, shards), lambda: as_lookup(batch.select("call_id").distinct())
-            )
-            rebuilt = build(log.read(spark, shards).join(call_ids, "call_id", "left_semi"))
+        if not shards:
+            return
+        known = log.read(spark, shards).unionByName(batch)
+
+        def rebuild() -> None:
+            call_ids = as_lookup(batch.select("call_id").distinct())
             untouched = target.read(spark, shards).join(call_ids, "call_id", "left_anti")
-            target.replace(untouched.unionByName(rebuilt), shards)
+            target.replace(untouched.unionByName(build(known.join(call_ids, "call_id", "left_semi"))), shards)
+
+        run_together(spark, rebuild, lambda: log.append(batch, shards))
 
     return schedule.for_each_batch(pieces, target.name, write)

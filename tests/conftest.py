@@ -12,7 +12,7 @@ from tests.support import lexicon
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = get_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

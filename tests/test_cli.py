@@ -15,12 +15,28 @@ def test_running_a_plan_on_a_relative_folder(spark, tmp_path, monkeypatch):
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == rows_of(calls)
 
 
-def test_from_catalog_tables_to_the_anomaly_study(spark, schema):
-    for name in ("calls", "model_versions", "model_weights"):
-        spark.read.parquet(data_folder(f"sf0.001/{name}.parquet")).write.saveAsTable(f"{schema}.{name}")
-    for command in (["score"], ["rollback"], ["detect", "--reports", "--contamination", "0.1"]):
+def test_from_catalog_tables_to_reports_and_the_monitor(spark, schema, tmp_path):
+    def run(*command):
         main([*command, "--schema", schema])
 
-    assert read_table(spark, "flagged_calls", schema).where("anomaly_flag = 1").count() == 25
-    for report in ("summary_by_flag", "distribution_by_topic", "distribution_by_hour", "anomaly_share_by_hour"):
-        assert not read_table(spark, report, schema).isEmpty()
+    def table(name):
+        return read_table(spark, name, schema)
+
+    for name in ("calls", "agents", "model_versions", "model_weights"):
+        spark.read.parquet(data_folder(f"sf0.001/{name}.parquet")).write.saveAsTable(f"{schema}.{name}")
+    run("score", "--polarities")
+    polarities = rows_of(table("scored_calls"), "call_id", "average_polarity")
+    run("rollback")
+    assert rows_of(table("scored_calls"), "call_id", "average_polarity") != polarities
+
+    run("detect", "--reports", "--contamination", "0.1")
+    run("dashboards")
+    assert rows_of(table("anomaly_dashboard").where("dimension = 'all'"), "n_calls", "n_anomalies") == [(250, 25)]
+    for report in ("summary_by_flag", "distribution_by_topic", "distribution_by_hour", "recent_anomalies"):
+        assert not table(report).isEmpty()
+
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "calls.jsonl").write_text('{"CallId": 1, "AppTag": "Complaint"}')
+    run("fit")
+    run("monitor", str(tmp_path / "inbox"), "--progress", str(tmp_path / "progress"))
+    assert rows_of(table("monitor_dashboard"), "app_tag", "n_calls") == [("Complaint", 1)]

@@ -1,8 +1,12 @@
 """Restarts and repeats of the batch jobs. All calls and responses here are made up for the tests."""
 
 import logging
+import os
+from itertools import count
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PythonException
 
 from calltide.config import SCORE_COLUMNS
@@ -12,7 +16,7 @@ from calltide.models.registry import Registry
 from calltide.operators.corrections import with_survey_columns, with_update_columns
 from calltide.operators.dashboards import hourly_figures
 from calltide.operators.scoring import Scorer
-from calltide.session import local_frame
+from calltide.session import local_frame, settings
 from calltide.sources.catalog import read_table, write_table
 from calltide.sources.schemas import SCHEMAS
 from calltide.sources.sharded import BY_CALL_WEEK, ShardedTable
@@ -66,6 +70,27 @@ def test_scoring_rolling_back_and_failing_in_place(spark, schema, registry, capl
     assert_scored_with(1000)
 
 
+def test_tasks_that_die_midway_leave_no_trace(spark, schema):
+    model = lexicon()
+
+    def load():
+        predict, batches = model.load(), count()
+
+        def dying(texts):
+            if TaskContext.get().attemptNumber() == 0 and next(batches) == 2:
+                os._exit(1)
+            return predict(texts)
+
+        return dying
+
+    calls = spark.range(0, 400, 1, 2).selectExpr("id AS call_id", "IF(id % 4 = 0, NULL, 'good') AS summary")
+    write_table(calls, "calls", schema)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        report = scoring.write_scores(spark, Scorer(SimpleNamespace(load=load)), "calls", "scored", schema)
+    assert (report.n_rows, report.n_null_texts) == (400, 100)
+    assert rows_of(read_table(spark, "scored", schema)) == rows_of(Scorer(model).with_scores(calls))
+
+
 def test_scoring_needs_its_source_and_its_text(spark, schema, registry):
     with pytest.raises(AnalysisException):
         scoring.score_table(spark, registry, schema=schema)
