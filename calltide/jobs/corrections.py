@@ -61,18 +61,19 @@ def refresh_hourly_figures(figures: ShardedTable, scored: ShardedTable, updates:
     if not call_shards:
         return
     near = scored.read(spark, call_shards)
+    corrected = apply_updates(near, winners)
     versions = near.join(winners, "call_id", "left_semi").unionByName(winners, allowMissingColumns=True)
 
     def combine(stored: DataFrame, touched: DataFrame) -> DataFrame:
         touched = as_lookup(touched)
         since = touched.selectExpr("min(call_hour)").scalar()
         untouched_shards = scored.read(spark).where(~F.expr(scored.shard).isin(*call_shards))
-        calls = untouched_shards.unionByName(apply_updates(near, winners)).where(F.col("datetime_stamp") >= since)
+        calls = untouched_shards.unionByName(corrected).where(F.col("datetime_stamp") >= since)
         redone = hourly_figures(join_null_safe(with_call_hour(calls), touched, HOURLY_KEYS, "left_semi"))
         return join_null_safe(stored, touched, HOURLY_KEYS, "left_anti").unionByName(derive(redone, refreshed="true"))
 
     figures.merge(with_call_hour(versions).select(*HOURLY_KEYS).distinct(), combine)
-    scored.replace(apply_updates(near, winners), call_shards)
+    scored.replace(corrected, call_shards)
 
 
 def merge_surveys(

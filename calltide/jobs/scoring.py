@@ -109,7 +109,8 @@ def backfill(
     """Score the load dates that ``ledger`` does not list, earliest first, and return them.
 
     ``target`` has a partition per date. A step replaces its dates' partitions and only then enters
-    them in the ledger, so after a stop at any point the next run redoes at most one step.
+    them in the ledger, so after a stop at any point the next run redoes at most one step. A date is
+    never looked at again, so leave out one that is still being loaded.
     """
     spark = calls.sparkSession
     finished = collect_bounded(read_or_empty(spark, ledger, _LEDGER_DDL), MAX_LOAD_DATES, "finished dates").to_pydict()

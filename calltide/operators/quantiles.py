@@ -27,7 +27,7 @@ def exact_quantiles(
     aggregates: Mapping[str, str] | None = None,
     max_group_size: int | None = None,
 ) -> DataFrame:
-    """One row per group of ``keys``, with linearly interpolated ``quantiles`` of the column ``value``.
+    """Per group of one or more ``keys``, the linearly interpolated ``quantiles`` of the column ``value``.
 
     ``values`` must have no null ``value`` and is read more than once, so it should be stored or
     materialized. ``aggregates`` are further columns to compute per group. A caller who knows a

@@ -72,8 +72,8 @@ def write_table(
 
     ``mode`` says what happens if the table exists. An overwrite replaces its schema too, unless
     ``overwrite_schema`` is off; then, as in an append, columns are matched by name, absent ones
-    become null, and new ones are added only with ``merge_schema``. Rows and null texts are counted
-    during the write, not by a pass of their own.
+    become null, and new ones are added only with ``merge_schema``. A table keeps its partitioning
+    unless ``partition_by`` gives another. Rows and null texts are counted during the write.
 
     Spark clears a Parquet table before it computes the replacement. So the new rows are first
     written to a staging table: they may derive from the old ones, which stay if computing them
@@ -93,6 +93,8 @@ def write_table(
     keeps_schema = exists and (mode == "append" or not overwrite_schema)
     if keeps_schema:
         rows = _conform(rows, table, merge_schema)
+    elif exists and not partition_by:
+        partition_by = [column for column in _partition_columns(spark, table) if column in rows.columns]
 
     counts = Observation()
     is_null_text = f"{TEXT_COLUMN} IS NULL" if TEXT_COLUMN in rows.columns else "false"
@@ -138,22 +140,27 @@ def replace_partitions(rows: DataFrame, table: str, column: str, values: Sequenc
     create_table(rows, table, column)
     spark.sql(
         f"INSERT OVERWRITE {_identifier(table)} WITH (partitionOverwriteMode = 'dynamic')"
-        " BY NAME SELECT * FROM {rows}",
+        f" PARTITION ({quoted(column)}) BY NAME SELECT * FROM {{rows}}",
         rows=rows.observe(filled, *named(values=f"collect_set({quoted(column)})")),
     )
     # Spark leaves a partition alone if it has no rows for it, so those are emptied one by one.
     if unfilled := {str(value) for value in values} - {str(value) for value in filled.get["values"]}:
         nothing = local_frame(spark, [], _declarations(rows.drop(column).schema.fields))
-        for value in unfilled.intersection(partition_values(spark, table)):
+        for value in unfilled.intersection(_partition_values(spark, table)):
             partition = f"{_identifier(table)} PARTITION ({quoted(column)} = '{value}')"
             spark.sql(f"INSERT OVERWRITE {partition} BY NAME SELECT * FROM {{nothing}}", nothing=nothing)
 
 
-def partition_values(spark: SparkSession, table: str) -> list[str]:
+def _partition_values(spark: SparkSession, table: str) -> list[str]:
     """The partitions that the catalog lists for a table with one partition column."""
     return [row.partition.partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {_identifier(table)}").collect()]
 
 
+def _partition_columns(spark: SparkSession, table: str) -> list[str]:
+    lines = [row.col_name for row in spark.sql(f"DESCRIBE TABLE {_identifier(table)}").collect()]
+    return lines[lines.index("# col_name") + 1 :] if "# col_name" in lines else []
+
+
 def _distribute(local: pd.DataFrame) -> DataFrame:
     """Convert through Arrow, which keeps nulls and 64-bit integers exact and drops the index."""
     table = pa.Table.from_pandas(local, preserve_index=False)

@@ -102,3 +102,20 @@ def test_a_merge_rewrites_only_the_shards_it_touches(spark, schema, monkeypatch,
     assert rows_of(table.read(spark)) == [(number,) for number in range(33)]
     replaced = files_before - set(read_table(spark, table.name).inputFiles())
     assert replaced and all("shard=2" in path for path in replaced)
+
+
+def test_an_overwrite_keeps_the_partitioning_that_merges_rely_on(spark, schema):
+    table = ShardedTable(f"{schema}.ids", "id div 10")
+    table.load(spark.range(30))
+    write_table(read_table(spark, table.name), table.name)
+    table.merge(spark.range(30, 31), lambda stored, new: stored.union(new))
+    assert table.read(spark).count() == 31
+
+    write_table(spark.range(2), table.name)
+    assert read_table(spark, table.name).columns == ["id"]
+
+
+def test_partitions_of_an_unpartitioned_table_cannot_be_replaced(spark, table):
+    with pytest.raises(AnalysisException):
+        replace_partitions(spark.sql("SELECT 2L AS id, 'new' AS summary"), table, "id", [2])
+    assert rows_of(read_table(spark, table)) == [(1, "old")]
