@@ -82,7 +82,7 @@ def with_plain_spaces(text: str, column: int = 0) -> str:
 
 
 def _with_dashes_marked(text: str) -> str:
-    return _DASH.sub(lambda dash: "\n" * len(dash[0]), text)
+    return _DASH.sub(lambda dash: "\n" * len(dash[0]), text) if "--" in text else text
 
 
 def _up_to_last_hyphen(fragment: str) -> str:

@@ -31,12 +31,13 @@ def find_words(texts: pa.Array) -> Words:
     lowered = np.frombuffer(data_buffer, np.uint8, text_edges[-1]) | _CASE_BIT
     is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
 
-    # Between consecutive edges lie, in turn, a word and the gap after it.
+    # Between consecutive edges lie, in turn, a word and a gap. Seeing the gaps as nulls copies no text.
     edges = np.flatnonzero(np.diff(is_letter, prepend=False))
-    buffers = [None, pa.py_buffer(np.append(edges, len(lowered))), pa.py_buffer(lowered)]
-    words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges), buffers)
-    words = words_and_gaps.take(np.arange(0, len(edges), 2)).dictionary_encode()
-    return Words(words.dictionary.cast(pa.string()), words.indices.to_numpy(), np.searchsorted(edges, text_edges) // 2)
+    every_other = bytes([0b01010101]) * (len(edges) // 8 + 1)
+    buffers = [pa.py_buffer(data) for data in (every_other, np.append(edges, len(lowered)), lowered)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(edges), buffers).dictionary_encode()
+    codes = np.frombuffer(words.indices.buffers()[1], np.int32, len(edges))[::2]
+    return Words(words.dictionary.cast(pa.string()), codes, np.searchsorted(edges, text_edges) // 2)
 
 
 def find_phrases(texts: pa.Array) -> Words:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,12 @@ from calltide.operators.distributions import with_call_hour
 from calltide.operators.joins import as_lookup, join_null_safe, replace_rows
 from calltide.operators.scoring import Scorer
 from calltide.session import materialize, run_together
-from calltide.sources.sharded import ShardedTable
+from calltide.sources.catalog import qualified
+from calltide.sources.sharded import BY_RESPONSE_RANGE, ShardedTable
+
+RESPONSES_TABLE = "survey_responses"
+WAITING_TABLE = "waiting_responses"
+INVALID_TABLE = "invalid_responses"
 
 
 def upsert_calls(calls: ShardedTable, updates: DataFrame) -> None:
@@ -76,16 +82,17 @@ def refresh_hourly_figures(figures: ShardedTable, scored: ShardedTable, updates:
     scored.replace(corrected, call_shards)
 
 
-def merge_surveys(
-    calls: ShardedTable, surveys: DataFrame, responses: ShardedTable, waiting: ShardedTable, quarantine: str
-) -> None:
+def merge_surveys(calls: ShardedTable, surveys: DataFrame, schema: str | None = None) -> None:
     """Merge survey answers into a table loaded with ``with_survey_columns``.
 
-    ``responses`` keeps every valid response once, and a call's answers are always derived from all
-    of its responses, so surveys may come again or in portions. Responses to calls that are not
-    stored yet are listed in ``waiting`` and are applied by the first merge after their call comes.
+    Three more tables are kept in ``schema``. ``RESPONSES_TABLE`` has every valid response once, and
+    a call's answers are always derived from all of its responses, so surveys may come again or in
+    portions. ``WAITING_TABLE`` has those to calls that are not stored yet; the first merge after
+    their call comes applies them. ``INVALID_TABLE`` has the rest, each with its reason.
     """
     spark = surveys.sparkSession
+    responses, waiting = (replace(calls, name=qualified(name, schema)) for name in (RESPONSES_TABLE, WAITING_TABLE))
+    quarantine = replace(calls, name=qualified(INVALID_TABLE, schema), locality=BY_RESPONSE_RANGE)
     checked = with_survey_problem(surveys)
     valid = checked.where("reason IS NULL").drop("reason")
     waiting.create(valid)
@@ -97,7 +104,7 @@ def merge_surveys(
     shards, _ = run_together(
         spark,
         partial(add_once, responses, valid.unionByName(waiting.read(spark))),
-        partial(add_once, ShardedTable(quarantine, "response_id div 16777216"), checked.where("reason IS NOT NULL")),
+        partial(add_once, quarantine, checked.where("reason IS NOT NULL")),
     )
     if shards:
         stored, known = calls.read(spark, shards), responses.read(spark, shards)

@@ -22,7 +22,7 @@ from calltide.sources.validation import require_columns
 
 NODES_DDL = SCHEMAS["detector_nodes"]
 NODE_COLUMNS = ("tree_no", "node_no", "feature", "split_at", "fill_value", "node_rows")
-MAX_NODES = 2_000_000
+MAX_NODES = 1_000_000
 TREES_PER_TASK = 20
 
 _GROWN_DDL = "tree_no int, node_no int, feature string, split_at double, node_rows int, call_ids array<bigint>"
@@ -143,22 +143,18 @@ class Forest:
         def leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return (pa.array(list(walker.leaves(pa.Table.from_struct_array(batch)))) for batch in batches)
 
-        totals = {
-            f"{measure}_{index}": f"coalesce(sum({measure}_{index}), 0)"
-            for index in range(len(features))
-            for measure in ("splits", "credit")
-        }
-        all_credit = " + ".join(f"credit_{index}" for index in range(len(features)))
-        shares = ", ".join(
-            f"'{feature}', splits_{index}, coalesce(try_divide(credit_{index}, {all_credit}), 0D)"
-            for index, feature in enumerate(features)
+        earned = (
+            calls.select("call_id", F.posexplode(leaves(self._inputs(calls))).alias("tree_index", "leaf_no"))
+            .join(F.broadcast(self._leaf_credits(calls.sparkSession)), ["tree_index", "leaf_no"])
+            .select("call_id", "feature", "n_splits", "credit")
         )
+        nothing = calls.select("call_id", F.explode(F.lit(list(features))), F.lit(0), F.lit(0.0))
+        share = "coalesce(try_divide(credit, sum(credit) OVER (PARTITION BY call_id)), 0D)"
         return (
-            calls.select("call_id", F.posexplode(leaves(self._inputs(calls))).alias("tree_index", "leaf_no"))
-            .join(F.broadcast(self._leaf_credits(calls.sparkSession, features)), ["tree_index", "leaf_no"], "left")
-            .groupBy("call_id")
-            .agg(*named(**totals))
-            .selectExpr("call_id", f"stack({len(features)}, {shares}) AS (feature, n_splits, credit_share)")
+            earned.union(nothing)
+            .groupBy("call_id", "feature")
+            .agg(*named(n_splits="sum(n_splits)", credit="sum(credit)"))
+            .select("call_id", "feature", "n_splits", *named(credit_share=share))
         )
 
     @cached_property
@@ -170,23 +166,19 @@ class Forest:
         require_columns(calls, columns)
         return F.struct(*columns or [F.lit(0)])
 
-    def _leaf_credits(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
-        """Per leaf, the splits and the credit that each feature has on the way to it."""
+    def _leaf_credits(self, spark: SparkSession) -> DataFrame:
+        """Per leaf and feature, the splits and the credit on the way to it. Its size follows the forest's."""
         _, tree_index = np.unique(self.nodes["tree_no"], return_inverse=True)
         nodes = spark.createDataFrame(self.nodes.append_column("tree_index", pa.array(tree_index, pa.int32())))
         parents = nodes.selectExpr(
             "tree_index", "node_no AS parent_no", "node_rows AS parent_rows", "split_part(feature, '=', 1) AS feature"
         )
-        measures = {}
-        for index, feature in enumerate(features):
-            measures[f"splits_{index}"] = f"count_if(feature = '{feature}')"
-            measures[f"credit_{index}"] = f"sum(ln(parent_rows / node_rows)) FILTER (WHERE feature = '{feature}')"
         return (
             nodes.where(f"feature = '{LEAF}'")
             .selectExpr("tree_index", "node_no AS leaf_no", f"explode(sequence(0, {self._walker.max_depth})) AS up")
             .transform(derive, node_no="shiftright(leaf_no, up)", parent_no="shiftright(leaf_no, up + 1)")
             .join(nodes.select("tree_index", "node_no", "node_rows"), ["tree_index", "node_no"])
             .join(parents, ["tree_index", "parent_no"])
-            .groupBy("tree_index", "leaf_no")
-            .agg(*named(**measures))
+            .groupBy("tree_index", "leaf_no", "feature")
+            .agg(*named(n_splits="count(*)", credit="sum(ln(parent_rows / node_rows))"))
         )

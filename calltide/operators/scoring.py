@@ -17,7 +17,7 @@ from calltide.config import BATCH_SIZE, CHUNK_WIDTH, TEXT_COLUMN
 from calltide.functions.chunking import TextSplitter
 from calltide.functions.expressions import compute_once, derive, named, quoted
 from calltide.functions.rules import polarity
-from calltide.models.classifier import PREDICTION, PREDICTION_DDL, Classifier, predict_or_fall_back
+from calltide.models.classifier import PREDICTION, PREDICTION_DDL, Classifier, Predict, predict_or_fall_back
 from calltide.operators.joins import as_lookup
 from calltide.sources.validation import require_columns
 
@@ -144,17 +144,11 @@ def classify_chunks(
         models = [classifier.load() for classifier in classifiers.values()]
         for texts in text_batches:
             # A stock notice may fill much of a batch; the models see each distinct text once.
-            distinct = texts.fill_null("").dictionary_encode()
-            chunks = pa.array(map(split, distinct.dictionary.to_pylist()), pa.list_(pa.string()))
-            answers = [[pa.array([], PREDICTION)] for _ in models]
-            for start in range(0, len(chunks.values), batch_size):
-                batch = chunks.values[start : start + batch_size]
-                for answer, model in zip(answers, models):
-                    answer.append(predict_or_fall_back(model, batch))
-            columns = [pa.ListArray.from_arrays(chunks.offsets, pa.concat_arrays(answer)) for answer in answers]
-            if keep_chunks:
-                columns.append(chunks)
-            yield pa.StructArray.from_arrays(columns, list(fields)).take(distinct.indices)
+            distinct: dict[str | None, int] = {}
+            numbers = [distinct.setdefault(text, len(distinct)) for text in texts.to_numpy(zero_copy_only=False)]
+            chunks = pa.array(map(split, distinct), pa.list_(pa.string()))
+            columns = _predict_all(models, chunks, batch_size) + ([chunks] if keep_chunks else [])
+            yield pa.StructArray.from_arrays(columns, list(fields)).take(pa.array(numbers, pa.int32()))
 
     return compute_once(rows, classify(rows[text_column]))
 
@@ -198,5 +192,15 @@ def attach(calls: DataFrame, summaries: DataFrame, defaults: Mapping[str, float]
     return calls.drop(*stale).join(as_lookup(summaries), key, "left").fillna(dict(defaults))
 
 
-def _uncut(text: str) -> list[str]:
-    return [text] if text.strip() else []
+def _predict_all(models: Sequence[Predict], chunks: pa.ListArray, batch_size: int) -> list[pa.ListArray]:
+    """Each model's predictions, nested like ``chunks``. Batches run across texts, so long ones do no harm."""
+    answers = [[pa.array([], PREDICTION)] for _ in models]
+    for start in range(0, len(chunks.values), batch_size):
+        batch = chunks.values[start : start + batch_size]
+        for answer, model in zip(answers, models):
+            answer.append(predict_or_fall_back(model, batch))
+    return [pa.ListArray.from_arrays(chunks.offsets, pa.concat_arrays(answer)) for answer in answers]
+
+
+def _uncut(text: str | None) -> list[str]:
+    return [text] if text and not text.isspace() else []

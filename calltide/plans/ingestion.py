@@ -19,7 +19,6 @@ from calltide.session import collect_bounded
 from calltide.sources.catalog import write_table
 from calltide.sources.deliveries import judge_lines
 from calltide.sources.schemas import ARRIVAL_TIME, CALL_ATTRIBUTES, CALL_COLUMNS
-from calltide.sources.sharded import ShardedTable
 from calltide.sources.spreadsheets import write_calls_csv
 
 MAX_STAFF = 1_000_000
@@ -66,7 +65,7 @@ def import_calls_csv(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the change feed into a stored copy of the calls; the newest version of each call wins."""
     centre = Centre(spark, folder)
-    calls = ShardedTable(centre.table("calls"))
+    calls = centre.sharded("calls", like="calls")
     calls.load(with_update_columns(centre["calls"]))
     corrections.upsert_calls(calls, centre["call_updates"])
     return calls.read(spark).select("call_id", "outcome", "update_id", *CALL_ATTRIBUTES)
@@ -75,8 +74,8 @@ def upsert_calls(spark: SparkSession, folder: str) -> DataFrame:
 def rescore_changed_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the scored table up to date with the change feed, scoring only new and changed texts."""
     centre = Centre(spark, folder)
-    scored = ShardedTable(centre.table(SCORED_TABLE))
-    scored.load(centre["calls"], lambda calls: with_update_columns(centre.scorer.with_scores(calls)))
+    scored = centre.sharded(SCORED_TABLE, like="calls")
+    scored.load(with_update_columns(centre.scorer.with_scores(centre["calls"])))
     corrections.rescore_changes(scored, centre["call_updates"], centre.scorer)
     return scored.read(spark).select("call_id", "outcome", *SCORE_COLUMNS)
 
@@ -84,9 +83,9 @@ def rescore_changed_calls(spark: SparkSession, folder: str) -> DataFrame:
 def merge_surveys(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each call's latest valid survey response into a stored copy of the calls."""
     centre = Centre(spark, folder)
-    calls, responses, waiting = (ShardedTable(centre.table(name)) for name in ("calls", "responses", "waiting"))
+    calls = centre.sharded("calls", like="calls")
     calls.load(with_survey_columns(centre["calls"]))
-    corrections.merge_surveys(calls, centre["surveys"], responses, waiting, centre.table("quarantine"))
+    corrections.merge_surveys(calls, centre["surveys"], centre.schema)
     return calls.read(spark).select("call_id", *SURVEY_ANSWERS, "response_id", "n_responses")
 
 

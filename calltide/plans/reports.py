@@ -63,9 +63,10 @@ def anomaly_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Store hourly figures, then redo only those groups that the change feed touches."""
     centre = Centre(spark, folder)
-    scored, figures = ShardedTable(centre.table("call_sentiment")), ShardedTable(centre.table("figures"), BY_CALL_WEEK)
+    scored = centre.sharded("call_sentiment", like="calls")
+    figures = ShardedTable(centre.table("figures"), BY_CALL_WEEK)
     kept = ["call_id", "app_tag", "datetime_stamp", "loaded_at", "average_score", "average_polarity"]
-    scored.load(centre["calls"], lambda calls: with_update_columns(centre.scorer.with_sentiment(calls).select(*kept)))
+    scored.load(with_update_columns(centre.scored().select(*kept)))
     figures.load(derive(dashboards.hourly_figures(scored.read(spark)), refreshed="false"))
     refresh_hourly_figures(figures, scored, centre["call_updates"], centre.scorer)
     return figures.read(spark)

@@ -18,7 +18,7 @@ from calltide.streaming.runtime import Schedule, replay
 def monitor_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Carry the delivered call files through ingestion, scoring and alerts to the dashboard table."""
     centre = Centre(spark, folder)
-    job = partial(monitor.monitor_calls, numbered=True)
+    job = partial(monitor.monitor_calls, numbered=True, expected_calls=centre["landing_lines"].count())
     _replay(centre, ["landing_lines"], job, centre.schema, centre.scorer, centre.detector)
     return centre.read_back(monitor.DASHBOARD_TABLE)
 
@@ -33,7 +33,7 @@ def stream_ingest_score(spark: SparkSession, folder: str) -> DataFrame:
 def stream_upsert_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one scored row per call current from the change feed."""
     centre = Centre(spark, folder)
-    scored = ShardedTable(centre.table(SCORED_TABLE))
+    scored = centre.sharded(SCORED_TABLE, like="call_updates")
     _replay(centre, ["call_updates"], scoring.upsert_scores, scored, centre.scorer)
     return scored.read(spark).select("call_id", "update_id", "updated_at", "app_tag", "nps", *SCORE_COLUMNS)
 
@@ -71,7 +71,7 @@ def stream_emerging_issues(spark: SparkSession, folder: str) -> DataFrame:
 def stream_live_distress(spark: SparkSession, folder: str) -> DataFrame:
     """Find sustained distress in the tone signals of calls under way."""
     centre = Centre(spark, folder)
-    episodes = ShardedTable(centre.table("episodes"))
+    episodes = centre.sharded("episodes", like="sentiment_signals")
     _replay(centre, ["sentiment_signals"], live_calls.live_distress, episodes)
     return episodes.read(spark)
 
@@ -79,7 +79,7 @@ def stream_live_distress(spark: SparkSession, folder: str) -> DataFrame:
 def stream_assemble_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     """Build each call's transcript from turns that arrive repeated, late and out of order."""
     centre = Centre(spark, folder)
-    transcripts = ShardedTable(centre.table("transcripts"))
+    transcripts = centre.sharded("transcripts", like="call_turns")
     _replay(centre, ["call_turns"], live_calls.live_transcripts, transcripts)
     return transcripts.read(spark)
 

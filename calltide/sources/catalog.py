@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 import pandas as pd
@@ -90,30 +91,23 @@ def write_table(
         raise WriteRefusedError(f"The table {table} exists already")
     if exists and mode == "ignore":
         return WriteReport(table, 0, 0)
-    keeps_schema = exists and (mode == "append" or not overwrite_schema)
-    if keeps_schema:
-        rows = _conform(rows, table, merge_schema)
-    elif exists and not partition_by:
-        partition_by = [column for column in _partition_columns(spark, table) if column in rows.columns]
 
     counts = Observation()
     is_null_text = f"{TEXT_COLUMN} IS NULL" if TEXT_COLUMN in rows.columns else "false"
     rows = rows.observe(counts, *named(n_rows="count(*)", n_null_texts=f"count_if({is_null_text})"))
 
-    def save(content: DataFrame) -> None:
-        if keeps_schema:
-            content.write.insertInto(table, overwrite=mode == "overwrite")
-        else:
-            content.write.saveAsTable(table, table_format, mode, list(partition_by) or None)
-
-    if exists and mode == "overwrite" and stage:
-        # Should the copy fail, the staging table is left in place to recover from.
-        staged = f"{table}_staged_{uuid.uuid4().hex}"
-        rows.write.saveAsTable(staged, table_format)
-        save(spark.table(staged))
-        spark.sql("DROP TABLE IDENTIFIER(:staged)", {"staged": staged})
+    if not exists:
+        rows.write.saveAsTable(table, table_format, mode, list(partition_by) or None)
+    elif mode == "append":
+        _conform(rows, table, merge_schema).write.insertInto(table)
+    elif overwrite_schema and (partition_by or rows.dtypes != read_table(spark, table).dtypes):
+        kept = [column for column in _partition_columns(spark, table) if column in rows.columns]
+        with _staged(rows, table, table_format) if stage else nullcontext(rows) as content:
+            content.write.saveAsTable(table, table_format, mode, list(partition_by) or kept or None)
     else:
-        save(rows)
+        rows = _conform(rows, table, merge_schema)
+        with _staged(rows, table, table_format) if stage else nullcontext(rows) as content:
+            _insert_overwrite(content, table, "static")
 
     report = WriteReport(table, n_columns=len(rows.columns), **counts.get)
     if report.n_null_texts:
@@ -138,17 +132,28 @@ def replace_partitions(rows: DataFrame, table: str, column: str, values: Sequenc
     """
     spark, filled = rows.sparkSession, Observation()
     create_table(rows, table, column)
-    spark.sql(
-        f"INSERT OVERWRITE {_identifier(table)} WITH (partitionOverwriteMode = 'dynamic')"
-        f" PARTITION ({quoted(column)}) BY NAME SELECT * FROM {{rows}}",
-        rows=rows.observe(filled, *named(values=f"collect_set({quoted(column)})")),
-    )
+    observed = rows.observe(filled, *named(values=f"collect_set({quoted(column)})"))
+    _insert_overwrite(observed, table, "dynamic", f"PARTITION ({quoted(column)})")
     # Spark leaves a partition alone if it has no rows for it, so those are emptied one by one.
     if unfilled := {str(value) for value in values} - {str(value) for value in filled.get["values"]}:
         nothing = local_frame(spark, [], _declarations(rows.drop(column).schema.fields))
         for value in unfilled.intersection(_partition_values(spark, table)):
-            partition = f"{_identifier(table)} PARTITION ({quoted(column)} = '{value}')"
-            spark.sql(f"INSERT OVERWRITE {partition} BY NAME SELECT * FROM {{nothing}}", nothing=nothing)
+            _insert_overwrite(nothing, table, "static", f"PARTITION ({quoted(column)} = '{value}')")
+
+
+@contextmanager
+def _staged(rows: DataFrame, table: str, table_format: str) -> Iterator[DataFrame]:
+    """``rows`` as a new table beside ``table``. If the block fails, that is left in place to recover from."""
+    staged = f"{table}_staged_{uuid.uuid4().hex}"
+    rows.write.saveAsTable(staged, table_format)
+    yield rows.sparkSession.table(staged)
+    rows.sparkSession.sql(f"DROP TABLE {_identifier(staged)}")
+
+
+def _insert_overwrite(rows: DataFrame, table: str, partition_mode: str, partition: str = "") -> None:
+    """Replace rows but keep the table itself, with its properties and grants."""
+    target = f"{_identifier(table)} WITH (partitionOverwriteMode = '{partition_mode}') {partition}"
+    rows.sparkSession.sql(f"INSERT OVERWRITE {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
 
 def _partition_values(spark: SparkSession, table: str) -> list[str]:
@@ -171,7 +176,7 @@ def _distribute(local: pd.DataFrame) -> DataFrame:
 def _conform(rows: DataFrame, table: str, merge_schema: bool) -> DataFrame:
     """Bring ``rows`` into the stored table's column order, widening the table if that is allowed."""
     spark = rows.sparkSession
-    stored = {name.lower(): kind for name, kind in spark.table(table).dtypes}
+    stored = {name.lower(): kind for name, kind in read_table(spark, table).dtypes}
     if retyped := [name for name, kind in rows.dtypes if stored.get(name.lower(), kind) != kind]:
         raise WriteRefusedError(f"The table {table} has other types for {', '.join(retyped)}")
     if added := [field for field in rows.schema if field.name.lower() not in stored]:

@@ -12,12 +12,16 @@ from calltide.functions.expressions import derive
 from calltide.session import materialize_measuring
 from calltide.sources.catalog import create_table, read_table, replace_partitions, write_table
 
+MIN_SHARDS = 4
 MAX_SHARDS = 4096
+ROWS_PER_SHARD = 1_000_000
 # Beyond this many shards, a write is regrouped first so that no task opens a file in all of them.
 FEW_SHARDS = 16
 
-# Call ids grow with time, so the calls that one delivery adds or corrects fall into few ranges.
-BY_CALL_RANGE = "call_id div 16777216"
+# Ids grow with time, so the rows that one delivery adds or corrects fall into few ranges.
+IDS_PER_RANGE = 2**24
+BY_CALL_RANGE = f"call_id div {IDS_PER_RANGE}"
+BY_RESPONSE_RANGE = f"response_id div {IDS_PER_RANGE}"
 BY_CALL_WEEK = "unix_date(CAST(call_hour AS DATE)) div 7"
 
 
@@ -25,26 +29,32 @@ BY_CALL_WEEK = "unix_date(CAST(call_hour AS DATE)) div 7"
 class ShardedTable:
     """A catalog table partitioned by an extra column ``shard``, a function of each row's key.
 
-    ``locality`` is that function, as an integer SQL expression. A row never changes shard, so a
-    merge reads and rewrites only the shards in which its changes fall.
+    That function is the integer SQL expression ``locality``, modulo ``n_shards``; both must stay
+    the same for the table's life. A row then never changes shard, so a merge reads and rewrites
+    only the shards in which its changes fall.
     """
 
     name: str
     locality: str = BY_CALL_RANGE
+    n_shards: int = MAX_SHARDS
+
+    @classmethod
+    def sized_for(cls, name: str, n_rows: int, locality: str = BY_CALL_RANGE) -> ShardedTable:
+        """A table expected to reach ``n_rows``. Scattered keys cannot break it into tiny shards."""
+        return cls(name, locality, min(max(n_rows // ROWS_PER_SHARD, MIN_SHARDS), MAX_SHARDS))
 
     @property
     def shard(self) -> str:
         """The SQL expression for a row's shard."""
-        return f"CAST(pmod({self.locality}, {MAX_SHARDS}) AS INT)"
+        return f"CAST(pmod({self.locality}, {self.n_shards}) AS INT)"
 
     def create(self, like: DataFrame) -> None:
         """Create the table, empty and with the columns of ``like``, unless it exists."""
         create_table(derive(like, shard=self.shard), self.name, "shard")
 
-    def load(self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Make ``enrich(rows)`` the whole table. ``rows`` is read twice, so costly steps go in ``enrich``."""
-        shards = rows.selectExpr(f"collect_set({self.shard})").first()[0]
-        write_table(self._arranged(enrich(rows), shards), self.name, partition_by=["shard"])
+    def load(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        write_table(self._arranged(rows, self.n_shards), self.name, partition_by=["shard"])
 
     def read(self, spark: SparkSession, shards: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given shards, or of all."""
@@ -52,17 +62,17 @@ class ShardedTable:
         return (rows if shards is None else rows.where(F.col("shard").isin(*shards))).drop("shard")
 
     def locate(self, changes: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Materialize ``changes`` and list the shards, at most ``MAX_SHARDS``, in which they fall."""
+        """Materialize ``changes`` and list the shards, at most ``n_shards``, in which they fall."""
         changes, seen = materialize_measuring(changes, shards=f"collect_set({self.shard})")
         return changes, list(seen["shards"])
 
     def replace(self, rows: DataFrame, shards: Sequence[int]) -> None:
         """Make ``rows`` the whole content of the given shards."""
-        replace_partitions(self._arranged(rows, shards), self.name, "shard", shards)
+        replace_partitions(self._arranged(rows, len(shards)), self.name, "shard", shards)
 
     def append(self, rows: DataFrame, shards: Sequence[int]) -> None:
         """Add ``rows``, which fall into the given shards."""
-        write_table(self._arranged(rows, shards), self.name, mode="append", partition_by=["shard"])
+        write_table(self._arranged(rows, len(shards)), self.name, mode="append", partition_by=["shard"])
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
         """Replace the shards that ``changes`` touch with ``combine(stored, changes)``, and list them."""
@@ -71,6 +81,6 @@ class ShardedTable:
             self.replace(combine(self.read(changes.sparkSession, shards), changes), shards)
         return shards
 
-    def _arranged(self, rows: DataFrame, shards: Sequence[int]) -> DataFrame:
+    def _arranged(self, rows: DataFrame, n_touched: int) -> DataFrame:
         rows = derive(rows, shard=self.shard)
-        return rows.hint("rebalance", "shard") if len(shards) > FEW_SHARDS else rows
+        return rows.hint("rebalance", "shard") if n_touched > FEW_SHARDS else rows

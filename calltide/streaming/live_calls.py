@@ -8,6 +8,7 @@ and the calls that it names are rebuilt from the log's shards that hold them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +38,7 @@ def _rebuild_touched_calls(
     pieces: DataFrame, build: Callable[[DataFrame], DataFrame], target: ShardedTable, schedule: Schedule
 ) -> StreamingQuery:
     """``build`` must count copies once; that also makes a batch harmless if it is logged twice."""
-    log = ShardedTable(f"{target.name}_log", target.locality)
+    log = replace(target, name=f"{target.name}_log")
     log.create(pieces)
     target.create(build(pieces))
 

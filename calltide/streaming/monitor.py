@@ -37,6 +37,7 @@ def monitor_calls(
     detector: Detector,
     schedule: Schedule,
     numbered: bool = False,
+    expected_calls: int = 10**10,
 ) -> list[StreamingQuery]:
     """Quarantine, score, alert on and sum up the calls delivered to ``folder``, in tables of ``schema``.
 
@@ -44,9 +45,10 @@ def monitor_calls(
     their file name and number. The latest line of a call replaces earlier ones in every table.
     Alerts and subtotals are derived from the stored calls of the shards that a batch touches, so a
     replayed batch repeats nothing, and the dashboard is summed without reading any call.
+    ``expected_calls`` sets the number of shards, so it must be the same at every start.
     """
     table = partial(qualified, schema=schema)
-    calls, raised = ShardedTable(table(CALLS_TABLE)), ShardedTable(table(ALERTS_TABLE))
+    calls, raised = (ShardedTable.sized_for(table(name), expected_calls) for name in (CALLS_TABLE, ALERTS_TABLE))
 
     def assess(delivered: DataFrame) -> DataFrame:
         return detector.flag(scorer.with_sentiment(delivered))

@@ -18,6 +18,8 @@ from calltide.streaming.runtime import Schedule, read_feed
 # The state here is a row per hour or topic-hour however many calls come, and each task sums its
 # own calls before the shuffle. More state partitions, or batches without data, only add commits.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2", "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# How far behind later loads the files of a load may turn up and still be counted.
+LOAD_ORDER_SLACK_HOURS = 30 * 24
 
 
 def hourly_anomalies(
@@ -34,7 +36,7 @@ def hourly_anomalies(
 
     A call goes to ``set_aside`` if its time is missing, lies after its load, or its hour ended
     ``lateness_hours`` before the load. That rule looks only at the call, so it does not depend on
-    batches. With loads in order, the watermark then retires an hour only when none can follow.
+    batches. The watermark retires an hour ``LOAD_ORDER_SLACK_HOURS`` after the last load that could count.
     """
     reason = f"""CASE WHEN datetime_stamp IS NULL THEN 'no_time'
                       WHEN datetime_stamp > loaded_at THEN 'future_time'
@@ -43,7 +45,7 @@ def hourly_anomalies(
     hours = (
         detector.flag(scorer.with_scores(calls.where("reason IS NULL")))
         .transform(derive, event_time=f"timestamp_micros({micros('datetime_stamp')})")
-        .withWatermark("event_time", f"{lateness_hours} hours")
+        .withWatermark("event_time", f"{lateness_hours + LOAD_ORDER_SLACK_HOURS} hours")
         .groupBy(F.window("event_time", "1 hour"))
         .agg(*named(n_calls="count(*)", n_anomalies="sum(anomaly_flag)", mean_score="avg(average_score)"))
         .selectExpr(

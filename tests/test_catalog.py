@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
+from calltide.session import settings
 from calltide.sources import sharded
 from calltide.sources.catalog import WriteRefusedError, read_table, replace_partitions, write_table
 from calltide.sources.sharded import ShardedTable
@@ -104,11 +105,13 @@ def test_a_merge_rewrites_only_the_shards_it_touches(spark, schema, monkeypatch,
     assert replaced and all("shard=2" in path for path in replaced)
 
 
-def test_an_overwrite_keeps_the_partitioning_that_merges_rely_on(spark, schema):
+@pytest.mark.parametrize("columns", [["*"], ["*", "1 AS extra"]])
+def test_an_overwrite_keeps_the_partitioning_that_merges_rely_on(spark, schema, columns):
     table = ShardedTable(f"{schema}.ids", "id div 10")
-    table.load(spark.range(30))
-    write_table(read_table(spark, table.name), table.name)
-    table.merge(spark.range(30, 31), lambda stored, new: stored.union(new))
+    table.load(spark.range(50))
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        write_table(read_table(spark, table.name).where("id < 30").selectExpr(*columns), table.name)
+    table.merge(spark.range(30, 31), lambda stored, new: stored.unionByName(new, allowMissingColumns=True))
     assert table.read(spark).count() == 31
 
     write_table(spark.range(2), table.name)
@@ -119,3 +122,9 @@ def test_partitions_of_an_unpartitioned_table_cannot_be_replaced(spark, table):
     with pytest.raises(AnalysisException):
         replace_partitions(spark.sql("SELECT 2L AS id, 'new' AS summary"), table, "id", [2])
     assert rows_of(read_table(spark, table)) == [(1, "old")]
+
+
+def test_scattered_ids_do_not_shatter_a_small_table(spark, schema):
+    table = ShardedTable.sized_for(f"{schema}.calls", n_rows=1000)
+    table.load(spark.range(1000).selectExpr("xxhash64(id) AS call_id"))
+    assert read_table(spark, table.name).select("shard").distinct().count() == sharded.MIN_SHARDS

@@ -158,7 +158,7 @@ def test_only_new_and_changed_texts_reach_the_model(spark, schema, scorer):
     after = {1: "good", 2: "Good", 3: None, 4: "", 5: "good"}
     scored = ShardedTable(f"{schema}.scored")
     calls = frame(spark, "calls", [{"call_id": call_id, "summary": text} for call_id, text in before.items()])
-    scored.load(with_update_columns(calls), scorer.with_scores)
+    scored.load(with_update_columns(scorer.with_scores(calls)))
     updates = frame(spark, "call_updates", [update(i, i, 1, summary=text, nps=3) for i, text in after.items()])
 
     # Each run has a model of its own, so a score shows which run produced it.
@@ -199,25 +199,26 @@ def test_a_refresh_deletes_emptied_groups_and_survives_a_stop(spark, schema, sco
 
 
 def test_a_response_waits_for_its_call(spark, schema):
-    calls, responses, waiting = (ShardedTable(f"{schema}.{name}") for name in ("calls", "responses", "waiting"))
+    calls, waiting = ShardedTable(f"{schema}.calls"), ShardedTable(f"{schema}.{corrections.WAITING_TABLE}")
     calls.load(with_survey_columns(frame(spark, "calls", [{"call_id": 1, "nps": 99, "ncr": 2}])))
     answers = [(1, 1, 5, None, 9), (2, 1, 4, 3, 3), (3, 1, 6, 11, 1), (4, None, 1, 5, 5), (5, FAR_ID, 1, 7, None)]
     names = ["response_id", "call_id", "submitted_at", "nps", "ncr"]
     rows = [dict(zip(names, (i, call_id, at(hour), *ratings))) for i, call_id, hour, *ratings in answers]
     surveys = frame(spark, "surveys", rows * 2)
 
-    corrections.merge_surveys(calls, surveys, responses, waiting, f"{schema}.invalid")
+    corrections.merge_surveys(calls, surveys, schema)
     assert rows_of(waiting.read(spark), "response_id") == [(5,)]
 
     late_call = with_survey_columns(frame(spark, "calls", [{"call_id": FAR_ID}]))
     calls.merge(late_call, lambda stored, new: stored.union(new))
-    corrections.merge_surveys(calls, surveys.where("response_id IN (2, 3)"), responses, waiting, f"{schema}.invalid")
+    corrections.merge_surveys(calls, surveys.where("response_id IN (2, 3)"), schema)
     assert rows_of(calls.read(spark), "call_id", "nps", "ncr", "response_id", "n_responses") == [
         (1, 99, 9, 1, 2),
         (FAR_ID, 7, None, 5, 1),
     ]
     assert waiting.read(spark).isEmpty()
-    assert rows_of(read_table(spark, "invalid", schema), "response_id", "reason") == [(3, "bad_nps"), (4, "no_call_id")]
+    invalid = read_table(spark, corrections.INVALID_TABLE, schema)
+    assert rows_of(invalid, "response_id", "reason") == [(3, "bad_nps"), (4, "no_call_id")]
 
 
 def test_null_texts_and_failed_chunks_are_reported_without_failing(spark, scorer, caplog):

@@ -66,6 +66,20 @@ def test_running_totals_carry_across_blocks(spark, positions, block_size):
     assert_close(rows_of(totals, "key", "at", "running_total", "total"), expected)
 
 
+@pytest.mark.parametrize(
+    "in_blocks",
+    [
+        lambda rows: with_next(rows, "key", ["id"], "id div 100"),
+        lambda rows: with_running_total(rows, "key", "id", "id div 100"),
+    ],
+)
+def test_one_key_with_all_rows_is_shared_among_the_tasks(spark, in_blocks):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = in_blocks(spark.range(20_000).selectExpr("id", "id div 20000 AS key"))
+        tasks = [row.task for row in result.selectExpr("*", "spark_partition_id() AS task").collect()]
+    assert np.bincount(tasks).max() < 20_000 / 4
+
+
 def test_older_rows_are_dropped_before_the_shuffle(spark, positions):
     latest = newest(table_of(spark, positions), "key", ["at"])
     assert "Partial" in physical_plan(latest)
