@@ -106,6 +106,7 @@ def merge_surveys(calls: ShardedTable, surveys: DataFrame, schema: str | None =
         partial(add_once, responses, valid.unionByName(waiting.read(spark))),
         partial(add_once, quarantine, checked.where("reason IS NOT NULL")),
     )
+    calls.recover(spark)
     if shards:
         stored, known = calls.read(spark, shards), responses.read(spark, shards)
         calls.replace(apply_responses(stored, known), shards)

@@ -65,7 +65,7 @@ def import_calls_csv(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the change feed into a stored copy of the calls; the newest version of each call wins."""
     centre = Centre(spark, folder)
-    calls = centre.sharded("calls", like="calls")
+    calls = centre.sharded("calls", like="calls", journaled=True)
     calls.load(with_update_columns(centre["calls"]))
     corrections.upsert_calls(calls, centre["call_updates"])
     return calls.read(spark).select("call_id", "outcome", "update_id", *CALL_ATTRIBUTES)
@@ -83,7 +83,7 @@ def rescore_changed_calls(spark: SparkSession, folder: str) -> DataFrame:
 def merge_surveys(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each call's latest valid survey response into a stored copy of the calls."""
     centre = Centre(spark, folder)
-    calls = centre.sharded("calls", like="calls")
+    calls = centre.sharded("calls", like="calls", journaled=True)
     calls.load(with_survey_columns(centre["calls"]))
     corrections.merge_surveys(calls, centre["surveys"], centre.schema)
     return calls.read(spark).select("call_id", *SURVEY_ANSWERS, "response_id", "n_responses")

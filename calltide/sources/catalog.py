@@ -141,6 +141,18 @@ def replace_partitions(rows: DataFrame, table: str, column: str, values: Sequenc
             _insert_overwrite(nothing, table, "static", f"PARTITION ({quoted(column)} = '{value}')")
 
 
+def set_property(spark: SparkSession, table: str, key: str, value: str) -> None:
+    """Record a plain word or list on a table. Unlike a change of files, this is atomic."""
+    spark.sql(f"ALTER TABLE {_identifier(table)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+
+def get_property(spark: SparkSession, table: str, key: str) -> str | None:
+    """What ``set_property`` recorded; None if there is no such table or key."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(table)}").collect()).get(key)
+
+
 @contextmanager
 def _staged(rows: DataFrame, table: str, table_format: str) -> Iterator[DataFrame]:
     """``rows`` as a new table beside ``table``. If the block fails, that is left in place to recover from."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from calltide.session import shared_folder, tune
 from calltide.sources.catalog import read_table, write_table
 from calltide.sources.schemas import SCHEMAS
-from calltide.sources.sharded import BY_CALL_RANGE, ShardedTable
+from calltide.sources.sharded import ShardedTable
 
 
 class Dataset:
@@ -50,9 +50,9 @@ class Dataset:
         """The qualified name of an output table."""
         return f"{self.schema}.{name}"
 
-    def sharded(self, name: str, like: str, locality: str = BY_CALL_RANGE) -> ShardedTable:
+    def sharded(self, name: str, like: str, journaled: bool = False) -> ShardedTable:
         """An output table for merges, expected to get about as large as the input table ``like``."""
-        return ShardedTable.sized_for(self.table(name), self[like].count(), locality)
+        return ShardedTable.sized_for(self.table(name), self[like].count(), journaled)
 
     def path(self, name: str) -> str:
         """A place for output that is not a table, such as an export or a stream's progress."""

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from calltide.functions.expressions import derive
 from calltide.session import materialize_measuring
-from calltide.sources.catalog import create_table, read_table, replace_partitions, write_table
+from calltide.sources.catalog import (
+    create_table,
+    get_property,
+    read_table,
+    replace_partitions,
+    set_property,
+    write_table,
+)
 
 MIN_SHARDS = 4
 MAX_SHARDS = 4096
@@ -24,6 +31,8 @@ BY_CALL_RANGE = f"call_id div {IDS_PER_RANGE}"
 BY_RESPONSE_RANGE = f"response_id div {IDS_PER_RANGE}"
 BY_CALL_WEEK = "unix_date(CAST(call_hour AS DATE)) div 7"
 
+_PENDING = "pending_shards"
+
 
 @dataclass(frozen=True)
 class ShardedTable:
@@ -32,16 +41,21 @@ class ShardedTable:
     That function is the integer SQL expression ``locality``, modulo ``n_shards``; both must stay
     the same for the table's life. A row then never changes shard, so a merge reads and rewrites
     only the shards in which its changes fall.
+
+    Spark deletes a shard's old files just before it moves the new ones in. For a table that cannot
+    be rebuilt if the application dies right then, set ``journaled``: new shards then go to a second
+    table first, from which the next merge finishes the job. That writes them twice.
     """
 
     name: str
     locality: str = BY_CALL_RANGE
     n_shards: int = MAX_SHARDS
+    journaled: bool = False
 
     @classmethod
-    def sized_for(cls, name: str, n_rows: int, locality: str = BY_CALL_RANGE) -> ShardedTable:
-        """A table expected to reach ``n_rows``. Scattered keys cannot break it into tiny shards."""
-        return cls(name, locality, min(max(n_rows // ROWS_PER_SHARD, MIN_SHARDS), MAX_SHARDS))
+    def sized_for(cls, name: str, n_rows: int, journaled: bool = False) -> ShardedTable:
+        """A table by call id, expected to reach ``n_rows``. Scattered ids cannot break it into tiny shards."""
+        return cls(name, BY_CALL_RANGE, min(max(n_rows // ROWS_PER_SHARD, MIN_SHARDS), MAX_SHARDS), journaled)
 
     @property
     def shard(self) -> str:
@@ -54,6 +68,7 @@ class ShardedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
+        self.recover(rows.sparkSession)
         write_table(self._arranged(rows, self.n_shards), self.name, partition_by=["shard"])
 
     def read(self, spark: SparkSession, shards: Sequence[int] | None = None) -> DataFrame:
@@ -62,13 +77,26 @@ class ShardedTable:
         return (rows if shards is None else rows.where(F.col("shard").isin(*shards))).drop("shard")
 
     def locate(self, changes: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Materialize ``changes`` and list the shards, at most ``n_shards``, in which they fall."""
+        """Begin a merge: materialize ``changes`` and list the shards, at most ``n_shards``, in which they fall."""
+        self.recover(changes.sparkSession)
         changes, seen = materialize_measuring(changes, shards=f"collect_set({self.shard})")
         return changes, list(seen["shards"])
 
     def replace(self, rows: DataFrame, shards: Sequence[int]) -> None:
         """Make ``rows`` the whole content of the given shards."""
-        replace_partitions(self._arranged(rows, len(shards)), self.name, "shard", shards)
+        rows = self._arranged(rows, len(shards))
+        if self.journaled:
+            write_table(rows, self._journal, stage=False)
+            set_property(rows.sparkSession, self._journal, _PENDING, ",".join(map(str, shards)))
+            self.recover(rows.sparkSession)
+        else:
+            replace_partitions(rows, self.name, "shard", shards)
+
+    def recover(self, spark: SparkSession) -> None:
+        """Apply the journal if it is complete and not yet marked as applied."""
+        if self.journaled and (pending := get_property(spark, self._journal, _PENDING)):
+            replace_partitions(read_table(spark, self._journal), self.name, "shard", pending.split(","))
+            set_property(spark, self._journal, _PENDING, "")
 
     def append(self, rows: DataFrame, shards: Sequence[int]) -> None:
         """Add ``rows``, which fall into the given shards."""
@@ -81,6 +109,10 @@ class ShardedTable:
             self.replace(combine(self.read(changes.sparkSession, shards), changes), shards)
         return shards
 
+    @property
+    def _journal(self) -> str:
+        return f"{self.name}_journal"
+
     def _arranged(self, rows: DataFrame, n_touched: int) -> DataFrame:
         rows = derive(rows, shard=self.shard)
         return rows.hint("rebalance", "shard") if n_touched > FEW_SHARDS else rows

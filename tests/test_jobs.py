@@ -4,6 +4,7 @@ import logging
 import os
 from itertools import count
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -17,6 +18,7 @@ from calltide.operators.corrections import with_survey_columns, with_update_colu
 from calltide.operators.dashboards import hourly_figures
 from calltide.operators.scoring import Scorer
 from calltide.session import local_frame, settings
+from calltide.sources import sharded
 from calltide.sources.catalog import read_table, write_table
 from calltide.sources.schemas import SCHEMAS
 from calltide.sources.sharded import BY_CALL_WEEK, ShardedTable
@@ -153,6 +155,24 @@ def test_updates_may_come_in_any_order_and_again(spark, schema):
         corrections.upsert_calls(calls, mixed.drop("lang"))
 
 
+def test_a_merge_that_dies_while_swapping_files_is_finished_by_the_next(spark, schema, monkeypatch):
+    calls = ShardedTable(f"{schema}.calls", journaled=True)
+    calls.load(with_update_columns(frame(spark, "calls", [{"call_id": call_id} for call_id in (1, 2, FAR_ID)])))
+    corrections.upsert_calls(calls, frame(spark, "call_updates", [update(1, 2, 1, nps=2)]))
+
+    def delete_old_files_and_stop(*args):
+        for path in read_table(spark, calls.name).inputFiles():
+            if "/shard=0/" in path:
+                os.remove(urlparse(path).path)
+        stop()
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(sharded, "replace_partitions", delete_old_files_and_stop)
+        corrections.upsert_calls(calls, frame(spark, "call_updates", [update(2, 1, 1, nps=7)]))
+    corrections.upsert_calls(calls, frame(spark, "call_updates", [update(3, FAR_ID, 1, nps=9)]))
+    assert rows_of(calls.read(spark), "call_id", "nps") == [(1, 7), (2, 2), (FAR_ID, 9)]
+
+
 def test_only_new_and_changed_texts_reach_the_model(spark, schema, scorer):
     before = {1: "good", 2: "good", 3: None, 4: None}
     after = {1: "good", 2: "Good", 3: None, 4: "", 5: "good"}
