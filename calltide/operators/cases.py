@@ -40,22 +40,25 @@ def link_cases(calls: DataFrame, within_hours: int = 24) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of an undirected graph with the least node of its ``component``.
 
-    In each step a node takes the least label among its neighbours and the node that its own label
-    names, a shortcut that carries labels along chains quickly.
+    Each step re-attaches first a node's larger neighbours and then its smaller ones to the least of
+    them, until only stars are left. Even long chains take few steps; see Kiveris et al., "Connected
+    Components in MapReduce and Beyond", SoCC 2014. A node's neighbours meet in one task.
     """
-    arcs = edges.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (node, neighbour)").distinct()
-    arcs, measured = materialize_measuring(arcs, n_changed="count_if(node != neighbour)")
-    labels = arcs.groupBy("node").agg(*named(component="least(node, min(neighbour))"))
-    while measured["n_changed"]:
-        offers = arcs.union(labels).join(labels.toDF("neighbour", "offer"), "neighbour").select("node", "offer")
+    links, n_moved = edges.toDF("node", "component").distinct(), 1
+    while n_moved:
         step = (
-            offers.unionByName(labels, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*named(before="min(component)", after="min(least(offer, component))"))
+            links.selectExpr("stack(2, node, component, component, node) AS (centre, other)")
+            .transform(derive, least="least(centre, min(other) OVER (PARTITION BY centre))")
+            .where("other >= centre")
+            .selectExpr("other AS centre", "least AS other", "least != centre AS moved")
+            .transform(derive, component="min(other) OVER (PARTITION BY centre)")
+            .selectExpr("explode(array(centre, other)) AS node", "component", "moved OR component != other AS moved")
+            .groupBy("node", "component")
+            .agg(*named(moved="any(moved)"))
         )
-        step, measured = materialize_measuring(step, n_changed="count_if(after < before)")
-        labels = step.selectExpr("node", "after AS component")
-    return labels
+        links, measured = materialize_measuring(step, n_moved="count_if(moved)")
+        n_moved = measured["n_moved"]
+    return links.drop("moved")
 
 
 def _with_spells(calls: DataFrame, max_gap: int) -> DataFrame:

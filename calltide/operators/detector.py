@@ -114,7 +114,7 @@ def find_threshold(isolated: DataFrame, contamination: float, n_calls: int) -> f
     if not 0 < contamination <= 0.5:
         raise ValueError(f"The contamination must be above 0 and at most 0.5, not {contamination}")
     scores = metric_values(isolated, metrics=["isolation_score"])
-    found = exact_quantiles(scores, ["metric"], {"threshold": 1 - contamination}, max_group_size=n_calls).first()
+    found = exact_quantiles(scores, ["metric"], {"threshold": 1 - contamination}, n_rows=n_calls).first()
     return found.threshold if found else None
 
 

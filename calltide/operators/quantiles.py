@@ -16,7 +16,9 @@ from calltide.functions.expressions import derive, named
 from calltide.operators.joins import join_null_safe, lookup_join
 from calltide.session import materialize_measuring
 
-MAX_VALUES_PER_TASK = 100_000
+# Up to this size ``percentile`` is the faster way. One task may hold many groups, hence the second limit.
+MAX_GROUP_IN_MEMORY = 500_000
+MAX_TOTAL_IN_MEMORY = 5_000_000
 N_BINS = 4096
 
 
@@ -25,19 +27,19 @@ def exact_quantiles(
     keys: Sequence[str],
     quantiles: Mapping[str, float],
     aggregates: Mapping[str, str] | None = None,
-    max_group_size: int | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Per group of one or more ``keys``, the linearly interpolated ``quantiles`` of the column ``value``.
 
     ``values`` must have no null ``value`` and is read more than once, so it should be stored or
-    materialized. ``aggregates`` are further columns to compute per group. A caller who knows a
-    bound on the group sizes may save a pass by giving it as ``max_group_size``.
+    materialized. ``aggregates`` are further columns to compute per group. If the values are a few
+    columns of ``n_rows`` rows, saying so may save a pass.
     """
     aggregates = aggregates or {}
-    if max_group_size is None or max_group_size > MAX_VALUES_PER_TASK:
+    if n_rows is None or n_rows > MAX_GROUP_IN_MEMORY:
         groups = values.groupBy(*keys).agg(*named(**aggregates, _n="count(*)", _min="min(value)", _max="max(value)"))
-        groups, measured = materialize_measuring(groups, largest="coalesce(max(_n), 0)")
-        if measured["largest"] > MAX_VALUES_PER_TASK:
+        groups, measured = materialize_measuring(groups, largest="max(_n)", total="sum(_n)")
+        if (measured["largest"] or 0) > MAX_GROUP_IN_MEMORY or (measured["total"] or 0) > MAX_TOTAL_IN_MEMORY:
             return _by_narrowing(values, groups, keys, quantiles).select(*keys, *aggregates, *quantiles)
 
     found = f"percentile(value, array({', '.join(f'{share}D' for share in quantiles.values())}))"

@@ -52,7 +52,7 @@ def flag_by_topic(
         .select("call_id", "app_tag", "population", *named(value=isolation_score("mean_path", "typical_path")))
     )
 
-    thresholds = exact_quantiles(isolated, ["app_tag"], {"threshold": 1 - contamination}, max_group_size=n_calls)
+    thresholds = exact_quantiles(isolated, ["app_tag"], {"threshold": 1 - contamination}, n_rows=n_calls)
     unfitted = filled.where(f"NOT {is_fitted}").select("call_id", "app_tag", "population")
     return (
         lookup_join(isolated, thresholds, ["app_tag"])
@@ -69,9 +69,7 @@ def flag_by_topic(
 
 def _profile_topics(calls: DataFrame, n_calls: int) -> DataFrame:
     """Per topic, its number of calls as ``population`` and the median of each metric."""
-    medians = exact_quantiles(
-        metric_values(calls, ["app_tag"]), ["app_tag", "metric"], {"median": 0.5}, max_group_size=n_calls
-    )
+    medians = exact_quantiles(metric_values(calls, ["app_tag"]), ["app_tag", "metric"], {"median": 0.5}, n_rows=n_calls)
     sizes = calls.groupBy("app_tag").agg(*named(population="count(*)"))
     per_metric = {f"median_{metric}": f"max(median) FILTER (WHERE metric = '{metric}')" for metric in METRICS}
     both = sizes.unionByName(medians, allowMissingColumns=True)

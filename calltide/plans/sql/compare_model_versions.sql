@@ -22,5 +22,7 @@ versions AS (
         artifact NOT IN (SELECT artifact FROM model_weights) AS used_base
     FROM model_versions
 )
-SELECT model_version, is_current, used_base, n_chunks, n_negative, n_flipped, mean_score, mean_shift
-FROM by_chunk JOIN by_call USING (artifact) JOIN versions ON artifact = CASE WHEN used_base THEN 'base' ELSE named END
+SELECT model_version, is_current, used_base, coalesce(n_chunks, 0) AS n_chunks, coalesce(n_negative, 0) AS n_negative,
+    coalesce(n_flipped, 0) AS n_flipped, mean_score, mean_shift
+FROM by_call LEFT JOIN by_chunk USING (artifact)
+RIGHT JOIN versions ON artifact = CASE WHEN used_base THEN 'base' ELSE named END

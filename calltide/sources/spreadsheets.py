@@ -8,6 +8,9 @@ from calltide.functions.expressions import derive, quoted
 from calltide.sources.schemas import CALL_COLUMNS, CALL_FIELDS, EXPORT_NAMES
 from calltide.sources.validation import require_columns
 
+CALLS_PER_FILE = 100_000
+
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # The dialect that spreadsheets use: quotes are doubled, backslashes and edge spaces mean themselves.
 _DIALECT = {
     "header": True,
@@ -24,7 +27,7 @@ _DIALECT = {
 def write_calls_csv(calls: DataFrame, folder: str) -> None:
     """Export the ten call columns under their export names to a new folder."""
     export = require_columns(calls, CALL_COLUMNS).select(*CALL_COLUMNS).toDF(*EXPORT_NAMES)
-    export.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(folder)
+    export.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=CALLS_PER_FILE).csv(folder)
 
 
 def read_calls_csv(spark: SparkSession, folder: str) -> DataFrame:

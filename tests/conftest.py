@@ -48,7 +48,7 @@ def any_size(request, spark, monkeypatch):
     """Run a test as it is, and again on the code paths that only large tables would take."""
     conf = {}
     if request.param == "large":
-        monkeypatch.setattr(quantiles, "MAX_VALUES_PER_TASK", 1)
+        monkeypatch.setattr(quantiles, "MAX_GROUP_IN_MEMORY", 1)
         monkeypatch.setattr(quantiles, "N_BINS", 32)
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
         conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -94,10 +94,17 @@ def least_connected(nodes, links):
 
 
 def test_components_of_a_long_shuffled_chain(spark):
-    chain = random.Random(4).sample(range(40), 40)
-    edges = [*zip(chain, chain[1:]), (100, 101), (200, 200)]
+    chain = random.Random(4).sample(range(500), 500)
+    edges = [*zip(chain, chain[1:]), (1001, 1000), (1001, 1000), (2000, 2000)]
     found = connected_components(local_frame(spark, edges, "a bigint, b bigint"))
-    assert dict(rows_of(found)) == least_connected([*chain, 100, 101, 200], edges)
+    assert dict(rows_of(found)) == least_connected([*chain, 1000, 1001, 2000], edges)
+
+
+def test_components_of_a_sparse_random_graph(spark):
+    draw = random.Random(5)
+    edges = [(draw.randrange(600), draw.randrange(600)) for _ in range(330)]
+    found = connected_components(local_frame(spark, edges, "a bigint, b bigint"))
+    assert rows_of(found) == sorted(least_connected({node for edge in edges for node in edge}, edges).items())
 
 
 def test_cases_are_those_of_comparing_all_pairs(spark, any_size):
