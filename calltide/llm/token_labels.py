@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltide.functions.expressions import named
+from calltide.functions.expressions import derive, named
 from calltide.functions.words import pack, unpack
 from calltide.llm.arrays import factorize
 from calltide.llm.crf import NO_FEATURE, Tokens
@@ -29,20 +29,30 @@ def infer_spans(labelled: DataFrame) -> DataFrame:
     """Turn rows of ``text`` and 0-or-1 ``label`` into rows of ``text`` and the ``spans`` that explain the label.
 
     A cue is a word or prefix that at least two texts of label 1 have, and that mostly occurs in such
-    texts. Cues compete to explain those texts, which rules out the ones that merely keep bad company.
-    Tokens with the surviving cues make up the spans. Texts of label 0 have no spans, and a text of
-    label 1 that nothing explains is left out.
+    texts. A prefix must not owe that to a single word. Cues compete to explain those texts, which
+    rules out the ones that merely keep bad company, and tokens with the surviving cues make up the
+    spans. Texts of label 0 have no spans, and a text of label 1 that nothing explains is left out.
     """
     labelled = materialize(labelled.select(F.xxhash64("text").alias("text_key"), "text", "label"))
-    schema = "text_key long, label int, feature long, n_words long"
+    schema = "text_key long, label int, word long, feature long"
     cues = (
-        labelled.mapInArrow(_mentions, schema)
-        .groupBy("feature")
-        .agg(*named(n_uses="sum(n_words)", n_marked_uses="sum(label * n_words)", n_marked_texts="sum(label)"))
-        .where("n_marked_texts >= 2 AND 3 * n_marked_uses > 2 * n_uses")
+        labelled.mapInArrow(_uses, schema)
+        .groupBy("feature", "word")
+        .agg(*named(n="count(*)", n_marked="sum(label)"))
+        .groupBy("feature", *named(is_word="feature = word"))
+        .agg(*named(n_uses="sum(n)", n_marked="sum(n_marked)", n_of_one_word="max(n_marked)"))
+        .where("n_marked >= 2 AND 3 * n_marked > 2 * n_uses AND (is_word OR 2 * n_of_one_word <= n_marked)")
+    )
+    mentions = materialize(
+        labelled.where("label = 1")
+        .mapInArrow(_uses, schema)
+        .join(as_lookup(cues), "feature")
+        .groupBy("feature", "text_key")
+        .agg(*named(n_words="count(*)", n_uses="max(n_uses)"))
+        .transform(derive, n_texts="count(*) OVER (PARTITION BY feature)")
+        .where("n_texts >= 2")
+        .drop("n_texts")
     )
-    mentions = labelled.where("label = 1").mapInArrow(_mentions, schema).join(as_lookup(cues), "feature")
-    mentions = materialize(mentions.select("feature", "text_key", "n_words", "n_uses"))
     features, hazards = _explain_away(collect_bounded(mentions, MAX_CUE_MENTIONS, "mentions of cues"))
 
     def describe(texts: pa.Array) -> list:
@@ -53,20 +63,17 @@ def infer_spans(labelled: DataFrame) -> DataFrame:
     return explained.selectExpr("text", "IF(label = 1, spans, array()) AS spans")
 
 
-def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text and feature, how many different words of the text have the feature."""
+def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each feature of each distinct word of each text. A word is known by its first feature."""
     for batch in batches:
         for rows in blocks(batch["text"]):
             tokens = Tokens.of(batch["text"][rows])
-            features, slots = factorize(tokens.features.ravel())
             owners, words = unpack(factorize(pack(tokens.words.owners, tokens.words.values))[0])
-            slots = slots.reshape(tokens.features.shape)[words]
-            keys, n_words = np.unique(pack(owners[:, None], slots)[features[slots] != NO_FEATURE], return_counts=True)
-            owners, slots = unpack(keys)
-            texts = batch[rows].take(owners)
-            yield pa.record_batch(
-                {"text_key": texts["text_key"], "label": texts["label"], "feature": features[slots], "n_words": n_words}
-            )
+            features = tokens.features[words]
+            use, slot = np.nonzero(features != NO_FEATURE)
+            texts = batch[rows].drop_columns("text").take(owners[use])
+            columns = [*texts.columns, features[use, 0], features[use, slot]]
+            yield pa.record_batch(columns, [*texts.column_names, "word", "feature"])
 
 
 def _explain_away(mentions: pa.Table, n_steps: int = 20, doubt: float = 4.0) -> tuple[np.ndarray, np.ndarray]:
