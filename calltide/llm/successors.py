@@ -6,6 +6,8 @@ import json
 import math
 
 import numpy as np
+import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +26,12 @@ def with_next_text(docs: DataFrame, zone_rows: int = 100) -> DataFrame:
     """Per row: ``doc_id``, ``text`` and ``next_text``, that of the next higher id or else of the lowest.
 
     Null texts become empty, and a null id is the highest. Rows that share an id have the same next
-    text, and the least of their texts stands for them.
+    text, and the one of their texts with the least CRC-32 stands for them.
 
     Quantiles cut the ids into zones of ``zone_rows`` rows, or more if that would take over
     ``MAX_QUANTILES``. Each zone is sent the first text of the following one. A very frequent id gets
-    a zone of its own, which is spread over many tasks.
+    a zone of its own, which is spread over many tasks. Texts travel compressed with Zstandard, since
+    Spark's default shuffle codec saves little on prose.
     """
     docs = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     n_rows = docs.count()
@@ -42,22 +45,43 @@ def with_next_text(docs: DataFrame, zone_rows: int = 100) -> DataFrame:
     ]
     layout = F.broadcast(local_frame(docs.sparkSession, layout, "zone int, n_salts int, next_id long"))
 
-    members = zoned.join(layout, "zone").selectExpr(
+    members = _packed(zoned).join(layout, "zone").selectExpr(
         "zone",
-        "int(pmod(xxhash64(length(text), spark_partition_id()), n_salts)) AS salt",
+        "int(pmod(xxhash64(text.checksum, spark_partition_id()), n_salts)) AS salt",
         f"coalesce(CAST(doc_id AS DECIMAL(20)), {_MAX_ID + 1}) AS turn",
         "doc_id",
         "text",
     )
     guests = (
         join_null_safe(docs.withColumnRenamed("doc_id", "next_id"), layout, ["next_id"])
+        .transform(_packed)
         .groupBy("zone", "n_salts")
         .agg(*named(text="min(text)"))
         .selectExpr("zone", "explode(sequence(0, n_salts - 1))", f"CAST({_MAX_ID + 2} AS DECIMAL(20))", "NULL", "text")
     )
     higher = "OVER (PARTITION BY zone, salt ORDER BY turn DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     paired = derive(members.union(guests), next_text=f"(min(struct(turn, text)) {higher}).text")
-    return paired.where(f"turn <= {_MAX_ID + 1}").select("doc_id", "text", "next_text")
+    return paired.where(f"turn <= {_MAX_ID + 1}").select("doc_id", _unpacked("text"), _unpacked("next_text"))
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """Turn ``text`` into a struct of its ``checksum`` and its compressed ``frame``."""
+
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        compressor = zstandard.ZstdCompressor(level=1)
+        return pa.array([compressor.compress(text.as_buffer()) for text in texts], pa.binary())
+
+    return rows.withColumn("text", F.struct(F.crc32("text").alias("checksum"), compress("text").alias("frame")))
+
+
+def _unpacked(column: str) -> Column:
+    @F.arrow_udf("binary")
+    def decompress(frames: pa.Array) -> pa.Array:
+        decompressor = zstandard.ZstdDecompressor()
+        return pa.array([decompressor.decompress(frame.as_buffer()) for frame in frames], pa.binary())
+
+    return decompress(f"{column}.frame").cast("string").alias(column)
 
 
 def _zone_starts(docs: DataFrame, zone_rows: int) -> list[int]:

@@ -1,4 +1,5 @@
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,8 @@ def test_equal_texts_and_only_those_have_equal_fingerprints(spark):
 def test_every_row_gets_the_text_of_the_next_id(spark, ids):
     rows = [(doc_id, None if i % 50 == 7 else "t" * (i % 9) + str(i)) for i, doc_id in enumerate(ids)]
     order = sorted(set(ids), key=lambda doc_id: (doc_id is None, doc_id))
-    least = [min(text or "" for other, text in rows if other == doc_id) for doc_id in order]
+    texts = [[text or "" for other, text in rows if other == doc_id] for doc_id in order]
+    least = [min(own, key=lambda text: zlib.crc32(text.encode())) for own in texts]
     following = dict(zip(order, least[1:] + least[:1]))
     paired = with_next_text(with_clashes(local_frame(spark, rows, "doc_id long, text string"), "zone"), zone_rows=10)
     assert_close(rows_of(paired), [(doc_id, text or "", following[doc_id]) for doc_id, text in rows])
