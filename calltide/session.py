@@ -23,6 +23,8 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "256k",
     # Split a hot join key even where the aggregation that follows then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A Python worker holds several copies of a batch of texts, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5m",
 }
 
 
