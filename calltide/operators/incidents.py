@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,35 +15,27 @@ from calltide.functions.clock import HOUR, floor_hours, micros_between
 from calltide.functions.expressions import compute_once, derive, named
 from calltide.functions.rules import GOOD_RATING, valid_rating
 from calltide.operators.distributions import with_call_hour
-from calltide.operators.joins import as_lookup
-from calltide.session import TooLargeError, collect_bounded
+from calltide.session import collect_bounded
 
-MAX_INLINE_INCIDENTS = 100
-ANCHOR_LENGTH = 8
+MAX_KEYWORDS = 500_000
 ADEQUATE_RATING = 5
 
 
 def with_incident_ids(calls: DataFrame, incidents: DataFrame) -> DataFrame:
     """Add ``incident_ids``: the incidents all of whose keywords occur in the text, in any case.
 
-    A short watch list becomes part of the scan and nothing is shuffled. A long one is joined,
-    which reads ``calls`` twice and gives the same result.
+    One automaton finds all keywords in a single pass over each text, inside the scan. A watch list
+    of more than ``MAX_KEYWORDS`` keywords is an error.
     """
-    watched = incidents.selectExpr(
-        "incident_id", "transform(filter(keywords, word -> word != ''), word -> lower(word)) AS keywords"
-    ).where("size(keywords) > 0")
-    lowered = derive(calls, _text=f"lower({TEXT_COLUMN})")
-    try:
-        watch_list = collect_bounded(watched, MAX_INLINE_INCIDENTS, "incidents").to_pylist()
-    except TooLargeError:
-        return _match_by_join(lowered, watched).drop("_text")
-    text = lowered["_text"]
-    matches = [
-        F.when(reduce(and_, map(text.contains, incident["keywords"])), incident["incident_id"])
-        for incident in watch_list
-    ]
-    matched = compute_once(lowered, F.struct(F.array(*matches).cast("array<bigint>").alias("incident_ids")))
-    return derive(matched, incident_ids="array_compact(incident_ids)").drop("_text")
+    keywords = incidents.selectExpr("incident_id", "explode(keywords) AS keyword").where("keyword != ''")
+    watch_list = collect_bounded(derive(keywords, keyword="lower(keyword)"), MAX_KEYWORDS, "incident keywords")
+
+    @F.arrow_udf("array<bigint>")
+    def mentioned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        match = _matcher(watch_list)
+        return (pa.array(map(match, texts.to_pylist()), pa.list_(pa.int64())) for texts in batches)
+
+    return compute_once(calls.drop("incident_ids"), F.struct(mentioned(F.lower(TEXT_COLUMN)).alias("incident_ids")))
 
 
 def match_incidents(calls: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -90,21 +84,18 @@ def incident_handling(scored_matches: DataFrame) -> DataFrame:
     )
 
 
-def _match_by_join(calls: DataFrame, watched: DataFrame) -> DataFrame:
-    """Pair a text only with incidents whose anchor, the start of their longest keyword, it contains."""
-    longest = "array_max(transform(keywords, word -> struct(length(word) AS length, word AS word))).word"
-    anchored = as_lookup(derive(watched, anchor=f"left({longest}, {ANCHOR_LENGTH})"))
-    lengths = anchored.selectExpr("collect_set(length(anchor))").first()[0]
-    substrings = ", ".join(f"regexp_extract_all(_text, '(?s)(?=(.{{{length}}})).', 1)" for length in lengths)
-    candidates = (
-        calls.selectExpr("call_id", f"explode(array_distinct(concat({substrings}))) AS anchor")
-        .join(anchored, "anchor")
-        .groupBy("call_id")
-        .agg(*named(_candidates="collect_set(struct(incident_id, keywords))"))
-    )
-    confirmed = "filter(_candidates, incident -> forall(incident.keywords, word -> contains(_text, word)))"
-    return (
-        calls.join(candidates, "call_id", "left")
-        .transform(derive, incident_ids=f"coalesce({confirmed}.incident_id, array())")
-        .drop("_candidates")
-    )
+def _matcher(watch_list: pa.Table) -> Callable[[str | None], list[int]]:
+    """An incident is looked at only for texts that have its longest keyword."""
+    keywords, by_longest, automaton = defaultdict(set), defaultdict(list), ahocorasick.Automaton()
+    for incident_id, keyword in zip(*watch_list.to_pydict().values()):
+        keywords[incident_id].add(keyword)
+        automaton.add_word(keyword, keyword)
+    for incident_id, own in keywords.items():
+        by_longest[max(own, key=len)].append(incident_id)
+    automaton.make_automaton()
+
+    def match(text: str | None) -> list[int]:
+        found = {keyword for _, keyword in automaton.iter(text)} if text and keywords else set()
+        return sorted(i for keyword in found for i in by_longest.get(keyword, ()) if keywords[i] <= found)
+
+    return match

@@ -11,8 +11,6 @@ from calltide.functions.words import words_of
 from calltide.models.lexicon import WEIGHT_SCALE
 from calltide.session import materialize_measuring
 
-VOCABULARY_SIZE = 200_000
-
 
 def labelled_remarks(surveys: DataFrame) -> DataFrame:
     """Each response once whose remark has words and whose rating is clear; that gives its ``truth``."""
@@ -24,8 +22,8 @@ def labelled_remarks(surveys: DataFrame) -> DataFrame:
     return labelled.select("response_id", "submitted_at", "remark", "truth").distinct()
 
 
-def train_lexicon(labelled: DataFrame, smoothing: float = 1.0, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
-    """Naive Bayes weights of the most frequent words, as rows of ``token`` and ``weight``.
+def train_lexicon(labelled: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """Naive Bayes weights of all words, as rows of ``token`` and ``weight``.
 
     Both labels get the same prior, so that the rarer one is recognised as well as the other.
     """
@@ -43,5 +41,4 @@ def train_lexicon(labelled: DataFrame, smoothing: float = 1.0, vocabulary_size:
     if total["odds"] is None:
         raise ValueError("There are no labelled remarks to learn from")
     weight = f"CAST(round({WEIGHT_SCALE} * ln(positive / negative / {total['odds']}D)) AS INT)"
-    most_frequent = counts.orderBy(F.expr("positive + negative").desc(), "token").limit(vocabulary_size)
-    return most_frequent.select("token", *named(weight=weight))
+    return counts.select("token", *named(weight=weight))

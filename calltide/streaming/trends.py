@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from calltide.functions.clock import CALL_HOUR, from_micros, micros
+from calltide.functions.clock import CALL_HOUR
 from calltide.functions.expressions import derive, named
 from calltide.operators.detector import Detector
 from calltide.operators.emergence import SurgeRule, negative_counts
@@ -18,8 +17,6 @@ from calltide.streaming.runtime import Schedule, read_feed
 # The state here is a row per hour or topic-hour however many calls come, and each task sums its
 # own calls before the shuffle. More state partitions, or batches without data, only add commits.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2", "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-# How far behind later loads the files of a load may turn up and still be counted.
-LOAD_ORDER_SLACK_HOURS = 30 * 24
 
 
 def hourly_anomalies(
@@ -36,7 +33,7 @@ def hourly_anomalies(
 
     A call goes to ``set_aside`` if its time is missing, lies after its load, or its hour ended
     ``lateness_hours`` before the load. That rule looks only at the call, so it does not depend on
-    batches. The watermark retires an hour ``LOAD_ORDER_SLACK_HOURS`` after the last load that could count.
+    batches. Files may turn up in any order, so there is no watermark; the state is one row per hour.
     """
     reason = f"""CASE WHEN datetime_stamp IS NULL THEN 'no_time'
                       WHEN datetime_stamp > loaded_at THEN 'future_time'
@@ -44,17 +41,9 @@ def hourly_anomalies(
     calls = derive(read_feed(spark, "calls", folder), reason=reason)
     hours = (
         detector.flag(scorer.with_scores(calls.where("reason IS NULL")))
-        .transform(derive, event_time=f"timestamp_micros({micros('datetime_stamp')})")
-        .withWatermark("event_time", f"{lateness_hours + LOAD_ORDER_SLACK_HOURS} hours")
-        .groupBy(F.window("event_time", "1 hour"))
+        .groupBy(*named(call_hour=CALL_HOUR))
         .agg(*named(n_calls="count(*)", n_anomalies="sum(anomaly_flag)", mean_score="avg(average_score)"))
-        .selectExpr(
-            f"{from_micros('unix_micros(window.start)')} AS call_hour",
-            "n_calls",
-            "n_anomalies",
-            "100 * n_anomalies / n_calls AS pct",
-            "mean_score",
-        )
+        .selectExpr("call_hour", "n_calls", "n_anomalies", "100 * n_anomalies / n_calls AS pct", "mean_score")
     )
     target.create(hours)
 

@@ -17,19 +17,20 @@ from calltide.operators.phrases import emerging_phrases
 from calltide.operators.tiers import handling_tiers
 from calltide.session import local_frame
 from calltide.sources.validation import MissingColumnsError
-from tests.support import assert_close, at, frame, rows_of
+from tests.support import assert_close, at, frame, physical_plan, rows_of
 
 
-@pytest.mark.parametrize("inline_limit", [100, 1])
-def test_keywords_are_literal_and_all_needed(spark, monkeypatch, inline_limit):
-    monkeypatch.setattr(incidents, "MAX_INLINE_INCIDENTS", inline_limit)
+@pytest.mark.parametrize("n_incidents", [7, 500])
+def test_keywords_are_literal_and_all_needed(spark, n_incidents):
     keywords = {1: ["Gold+ (family)", "5%"], 2: ["CAFÉ", "", None], 3: ["", None], 4: [], 2**40: ["a.c", "a\nb"]}
+    keywords |= {-number: ["gold", f"fault {number}"] for number in range(n_incidents - len(keywords))}
     watched = frame(spark, "incidents", [{"incident_id": i, "keywords": words} for i, words in keywords.items()])
     texts = ["15% on GOLD+ (Family) at cafés", "Gold+ (family), Gold+ (family)", "cafe abc a b", None, "a\nba.c"]
     calls = frame(spark, "calls", [{"call_id": i, "summary": text} for i, text in enumerate(texts)])
 
     matches = incidents.match_incidents(calls, watched)
     assert rows_of(matches, "incident_id", "call_id") == [(1, 0), (2, 0), (2**40, 4)]
+    assert "Exchange" not in physical_plan(matches) and physical_plan(matches).count("ArrowEvalPython") == 1
     assert incidents.match_incidents(calls, watched.limit(0)).isEmpty()
 
 

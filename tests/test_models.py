@@ -12,7 +12,7 @@ from calltide.models.registry import ModelNotFoundError, Registry
 from calltide.models.transformer import Transformer
 from calltide.operators.model_review import compare_versions
 from calltide.operators.scoring import Scorer
-from calltide.operators.training import labelled_remarks
+from calltide.operators.training import labelled_remarks, train_lexicon
 from calltide.plans.sentiment import tune_sentiment_model
 from calltide.session import TooLargeError, local_frame
 from calltide.sources.catalog import read_table, write_table
@@ -96,6 +96,11 @@ def test_a_trained_model_recognises_the_rare_label_too(spark, schema):
     assert rows_of(predictions, "call_id", "label") == [(1, "NEGATIVE"), (2, "POSITIVE")]
 
 
+def test_every_word_gets_a_weight_however_many_there_are(spark):
+    remarks = spark.range(250_000).selectExpr("translate(id, '0123456789', 'abcdefghij') AS remark", "'POSITIVE' truth")
+    assert train_lexicon(remarks).count() == 250_000
+
+
 def test_accuracy_on_remarks_that_training_never_saw(spark):
     predictions = tune_sentiment_model(spark, data_folder("sf0.01")).toPandas()
     assert predictions["response_id"].is_unique and len(predictions) >= 100

@@ -124,12 +124,14 @@ def test_a_survey_may_arrive_before_or_after_its_call(spark, schema, site, score
 
 def test_an_hour_stays_open_for_exactly_the_allowed_lateness(spark, schema, site, scorer, detector):
     folder, hours = site.folder("calls"), ShardedTable(f"{schema}.hours", BY_CALL_WEEK)
-    loads = {12: [9.5, 13, None], 13.98: [13.98], 13.99: [9, 8.99], 14: [9.99], 100: [99], 101: [101], 15: [13]}
+    loads = {12: [9.5, 13, None], 13.98: [13.98], 13.99: [9, 8.99], 14: [9.99], 100: [99]}
+    # The file of the last load turns up after those of loads that are over forty days newer.
+    loads |= {1060: [1060], 1061: [1061], 15: [13]}
     for loaded, times in loads.items():
         site.deliver("calls", *({"nps": 1, "loaded_at": at(loaded), "datetime_stamp": t and at(t)} for t in times))
         wait_for(trends.hourly_anomalies(spark, folder, hours, f"{schema}.aside", scorer, detector, site.schedule))
         site.forget_last_commit()
-    expected = [(at(hour), n_calls, 100.0) for hour, n_calls in {9: 2, 13: 2, 99: 1, 101: 1}.items()]
+    expected = [(at(hour), n_calls, 100.0) for hour, n_calls in {9: 2, 13: 2, 99: 1, 1060: 1, 1061: 1}.items()]
     assert rows_of(hours.read(spark), "call_hour", "n_calls", "pct") == expected
     reasons = read_table(spark, "aside", schema).groupBy("reason").count()
     assert dict(rows_of(reasons)) == {"future_time": 1, "no_time": 1, "too_late": 2}
