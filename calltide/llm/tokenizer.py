@@ -86,6 +86,8 @@ class WordEncoder:
         cuts = np.append(np.flatnonzero(_opens_word(data)), len(data.values))
         words = byte_strings(data.values, cuts).dictionary_encode()
         ids = Ragged.of(self._recall(words.dictionary).take(words.indices))
+        # The memo outgrows every buffer that it frees, so the allocator could never reuse them.
+        pa.default_memory_pool().release_unused()
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, data.bounds)])
 
     def _recall(self, words: pa.Array) -> pa.Array:
