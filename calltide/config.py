@@ -4,6 +4,7 @@ SOURCE_TABLE = "calls"
 SCORED_TABLE = "scored_calls"
 FLAGGED_TABLE = "flagged_calls"
 DETECTOR_TABLE = "detector"
+TABLE_FORMAT = "parquet"
 
 TEXT_COLUMN = "summary"
 CHUNK_WIDTH = 500
@@ -15,6 +16,7 @@ SEED = 42
 RATINGS = ("nps", "ncr")
 SCORES = ("average_score", "first_chunk_score", "last_chunk_score")
 SCORE_COLUMNS = (*SCORES, "num_chunks")
+POLARITY_COLUMNS = ("average_polarity", "first_polarity", "last_polarity", "trajectory")
 
 # The numeric inputs of the detector, which are also what the reports describe.
 METRICS = (*RATINGS, *SCORES)

@@ -16,7 +16,7 @@ from calltide.functions.expressions import derive, named
 from calltide.operators.audits import text_audit
 from calltide.session import materialize_measuring, run_together
 from calltide.sources.catalog import WriteReport, qualified, read_or_empty, read_table, replace_partitions, write_table
-from calltide.sources.deliveries import accepted_calls, judge_lines, number_lines, rejected_lines, scan_files
+from calltide.sources.deliveries import accepted_calls, judge_once, number_lines, rejected_lines, scan_files
 from calltide.sources.schemas import SCHEMAS
 from calltide.sources.spreadsheets import read_calls_csv
 from calltide.sources.validation import require_columns
@@ -39,11 +39,8 @@ def ingest_folder(
 
 
 def ingest_lines(lines: DataFrame, target: str, quarantine: str, mode: str = "overwrite") -> list[WriteReport]:
-    """Write each delivered line either to ``target``, as a typed call, or to ``quarantine``.
-
-    Both writes parse the lines, which is cheaper than storing the parsed transcripts in between.
-    """
-    judged = judge_lines(lines)
+    """Write each delivered line either to ``target``, as a typed call, or to ``quarantine``."""
+    judged = judge_once(lines)
     return run_together(
         lines.sparkSession,
         partial(write_table, accepted_calls(judged), target, mode=mode),

@@ -37,17 +37,20 @@ def conversation_sentiment(turns: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def sentiment_arc(turns: DataFrame, calls: DataFrame, classifier: Classifier, n_phases: int = 5) -> DataFrame:
-    """Members' and agents' mean polarity in each of ``n_phases`` equal parts of a call, per theme."""
-    distinct = turns.select("call_id", "turn_no", "speaker", "utterance").distinct()
-    spoken = (
-        with_running_total(distinct, "call_id", "turn_no", block=f"turn_no div {TURNS_PER_BLOCK}")
-        .where("speaker IN ('agent', 'member')")
-        .transform(derive, phase=f"CAST({n_phases} * (running_total - 1) div total AS INT)")
+    """Members' and agents' mean polarity in each of ``n_phases`` equal parts of a call, per theme.
+
+    Utterances are classified in the scan, so only their labels and scores are shuffled.
+    """
+    classified = materialize(
+        classify_chunks(turns, {"predictions": classifier}, "utterance", width=None)
+        .selectExpr("call_id", "turn_no", "speaker", "inline_outer(predictions)")
+        .groupBy("call_id", "turn_no", "speaker", "label", "failed")
+        .agg(*named(score="min(score)"))
     )
     return (
-        classify_chunks(spoken, {"predictions": classifier}, "utterance", width=None)
-        .selectExpr("call_id", "speaker", "phase", "inline(predictions)")
-        .where("NOT failed")
+        with_running_total(classified, "call_id", "turn_no", block=f"turn_no div {TURNS_PER_BLOCK}")
+        .where("speaker IN ('agent', 'member') AND NOT failed")
+        .transform(derive, phase=f"CAST({n_phases} * (running_total - 1) div total AS INT)")
         .transform(derive, polarity=polarity("label", "score"))
         .groupBy("call_id", "speaker", "phase")
         .agg(*named(n="count(*)", negative="count_if(label = 'NEGATIVE')", polarity="sum(polarity)"))

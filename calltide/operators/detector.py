@@ -76,9 +76,8 @@ class Detector:
 
     @classmethod
     def fit(cls, scored: DataFrame, contamination: float = CONTAMINATION, spec: ForestSpec = ForestSpec()) -> Detector:
-        """Fit on stored, scored calls, so that the share ``contamination`` of them is anomalous."""
-        features = select_features(scored)
-        n_calls = features.count()
+        """Fit on scored calls, which are read once, so that the share ``contamination`` of them is anomalous."""
+        features, n_calls = materialize_counting(select_features(scored))
         preparation = Preparation.fit(features, n_calls)
         forest = Forest.from_frame(preparation.grow_forest(features, n_calls, spec))
         return cls(forest, cls.calibrate(forest, features, contamination).threshold, preparation)

@@ -25,21 +25,16 @@ def feature_drift(scored: DataFrame) -> DataFrame:
     ranged = derive(counts.repartitionByRange("metric", "value"), range_no="spark_partition_id()")
     ranged, measured = materialize_measuring(ranged, last_range="coalesce(max(range_no), 0)")
 
-    def total_where(side: str) -> str:
-        return f"aggregate(filter(counts, part -> part.range_no {side} range_no).n, 0L, (total, n) -> total + n)"
-
+    keys = ["metric", "call_date", "range_no"]
+    every_range = f"explode(sequence(0, {measured['last_range']})) AS range_no"
+    through = "sum(n) OVER (PARTITION BY metric, call_date ORDER BY range_no)"
     lumps = (
-        ranged.groupBy("metric", "call_date", "range_no")
+        ranged.select(*keys, "n")
+        .union(ranged.select("metric", "call_date").distinct().selectExpr("*", every_range, "0L AS n"))
+        .groupBy(*keys)
         .agg(*named(n="sum(n)"))
-        .groupBy("metric", "call_date")
-        .agg(*named(counts="collect_list(struct(range_no, n))"))
-        .selectExpr("*", f"explode(sequence(0, {measured['last_range']})) AS range_no")
-        .selectExpr(
-            "metric",
-            "call_date",
-            "range_no",
-            f"stack(2, double('-inf'), {total_where('<')}, double('inf'), {total_where('>')}) AS (value, n)",
-        )
+        .transform(derive, below=f"{through} - n", above=f"sum(n) OVER (PARTITION BY metric, call_date) - {through}")
+        .selectExpr(*keys, "stack(2, double('-inf'), below, double('inf'), above) AS (value, n)")
     )
     return (
         ranged.unionByName(lumps)

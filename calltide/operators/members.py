@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from calltide.functions.clock import CALL_DATE, HOUR, MINUTE, SECOND, micros, micros_between
 from calltide.functions.expressions import derive, named
 from calltide.functions.rules import IS_NEGATIVE
-from calltide.operators.incidents import match_incidents
-from calltide.operators.joins import as_lookup, lookup_join
+from calltide.operators.incidents import with_incident_ids
 from calltide.operators.scoring import Scorer
 from calltide.operators.sequences import with_next
+from calltide.session import materialize
 
 # Sketches with 2^14 registers have a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -73,23 +73,20 @@ def repeat_contacts(calls: DataFrame, within_hours: int = 72) -> DataFrame:
 def member_outreach(calls: DataFrame, incidents: DataFrame, scorer: Scorer) -> DataFrame:
     """The members hit by an incident whose latest call was unresolved or ended on a negative note.
 
-    The model runs on one call per affected member, not on the whole history.
+    Transcripts are matched and scored in one scan, and only narrow rows are shuffled.
     """
-    calls = calls.where(_IS_IDENTIFIED)
-    affected = as_lookup(
-        match_incidents(calls, incidents)
+    judged = with_incident_ids(scorer.with_sentiment(calls.where(_IS_IDENTIFIED)), incidents)
+    call = "struct(datetime_stamp, call_id, fcr, last_polarity)"
+    judged = materialize(judged.select("member_number", "incident_ids", *named(call=call)))
+    affected = (
+        judged.selectExpr("explode(incident_ids) AS incident_id", "member_number", "call")
         .groupBy("incident_id", "member_number")
-        .agg(*named(n_incident_calls="count(*)", first_call_at="min(datetime_stamp)"))
-    )
-    latest_ids = (
-        calls.join(affected, "member_number", "left_semi")
-        .groupBy("member_number")
-        .agg(*named(call_id="max(struct(datetime_stamp, call_id)).call_id"))
-        .select("call_id")
+        .agg(*named(n_incident_calls="count(*)", first_call_at="min(call.datetime_stamp)"))
     )
     ended_badly = (
-        scorer.with_sentiment(lookup_join(calls, latest_ids, ["call_id"]))
-        .where("fcr = 0 OR last_polarity < 0")
-        .selectExpr("member_number", "call_id AS latest_call_id", "last_polarity")
+        judged.groupBy("member_number")
+        .agg(*named(latest="max(call)"))
+        .where("latest.fcr = 0 OR latest.last_polarity < 0")
+        .selectExpr("member_number", "latest.call_id AS latest_call_id", "latest.last_polarity")
     )
     return ended_badly.join(affected, "member_number").select(*affected.columns, "latest_call_id", "last_polarity")

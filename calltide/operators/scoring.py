@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from calltide.config import BATCH_SIZE, CHUNK_WIDTH, TEXT_COLUMN
@@ -18,6 +18,7 @@ from calltide.functions.chunking import TextSplitter
 from calltide.functions.expressions import compute_once, derive, named, quoted
 from calltide.functions.rules import polarity
 from calltide.models.classifier import PREDICTION, PREDICTION_DDL, Classifier, Predict, predict_or_fall_back
+from calltide.models.registry import LoadedModel
 from calltide.operators.joins import as_lookup
 from calltide.sources.validation import require_columns
 
@@ -55,6 +56,7 @@ class Scorer:
 
     Results do not depend on the batch size. A null or blank text has no chunks and keeps its row,
     unless ``fail_on_null`` makes a null text an error. With ``width`` None, a text is a single chunk.
+    An observation given as ``failures`` receives ``n_failed_chunks`` from the first action on a result.
     """
 
     classifier: Classifier
@@ -62,6 +64,12 @@ class Scorer:
     width: int | None = CHUNK_WIDTH
     batch_size: int = BATCH_SIZE
     fail_on_null: bool = False
+    failures: Observation | None = None
+
+    @classmethod
+    def of(cls, model: LoadedModel, batch_size: int = BATCH_SIZE) -> Scorer:
+        """A scorer with a registered model and the chunk width that was registered for it."""
+        return cls(model.classifier, width=model.chunk_width, batch_size=batch_size)
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add, or replace, the mean, first and last chunk confidence and the number of chunks."""
@@ -69,12 +77,11 @@ class Scorer:
 
     def with_sentiment(self, rows: DataFrame) -> DataFrame:
         """Add the scores, the mean, first and last polarity, and ``trajectory``: last minus first."""
-        return (
-            derive(self._predict(rows), **_CONFIDENCE_SUMMARY, _polarities=_POLARITIES)
-            .transform(derive, **_POLARITY_SUMMARY)
-            .transform(derive, trajectory="last_polarity - first_polarity")
-            .drop("_predictions", "_polarities")
-        )
+        return _with_polarities(self._predict(rows)).drop("_predictions", "_polarities")
+
+    def renew(self, rows: DataFrame) -> DataFrame:
+        """Add or replace the scores, and replace the polarities if the rows have any, so that none go stale."""
+        return self.with_sentiment(rows) if "average_polarity" in rows.columns else self.with_scores(rows)
 
     def with_failures(self, rows: DataFrame) -> DataFrame:
         """Add the scores, which chunks the model failed on, and the mean score without those."""
@@ -87,9 +94,10 @@ class Scorer:
         ).drop("_predictions")
 
     def with_worst_chunk(self, rows: DataFrame) -> DataFrame:
-        """Add the index, text and polarity of the most negative chunk, the earliest on ties."""
+        """Add the sentiment, and the index, text and polarity of the most negative chunk, the earliest on ties."""
         return (
-            derive(self._predict(rows, keep_chunks=True), _polarities=f"transform({_POLARITIES}, p -> round(p, 9))")
+            _with_polarities(self._predict(rows, keep_chunks=True))
+            .transform(derive, _polarities="transform(_polarities, p -> round(p, 9))")
             .transform(derive, worst_index="CAST(array_position(_polarities, array_min(_polarities)) - 1 AS INT)")
             .transform(derive, worst_chunk="get(_chunks, worst_index)", worst_polarity="get(_polarities, worst_index)")
             .drop("_predictions", "_chunks", "_polarities")
@@ -107,16 +115,24 @@ class Scorer:
             score=f"IF(used_fallback, {average_score_of('_predictions')}, get(_whole, 0).score)",
         ).drop("_whole", "_failed_text", "_predictions")
 
-    def chunk_predictions(self, rows: DataFrame, keys: Sequence[str] = ("call_id",)) -> DataFrame:
-        """One row per chunk: ``keys``, ``chunk_index``, ``label`` and ``score``."""
-        chunks = self._predict(rows).selectExpr(*keys, "posexplode(_predictions) AS (chunk_index, chunk)")
+    def chunk_predictions(self, rows: DataFrame, keys: Sequence[str] = ("call_id",), outer: bool = False) -> DataFrame:
+        """One row per chunk: ``keys``, ``chunk_index``, ``label`` and ``score``.
+
+        With ``outer``, a text without chunks keeps a row in which the last three are null.
+        """
+        explode = "posexplode_outer" if outer else "posexplode"
+        chunks = self._predict(rows).selectExpr(*keys, f"{explode}(_predictions) AS (chunk_index, chunk)")
         return chunks.select(*keys, "chunk_index", "chunk.label", "chunk.score")
 
     def _predict(self, rows: DataFrame, keep_chunks: bool = False) -> DataFrame:
         if self.fail_on_null:
             rows = rows.where(f"assert_true({quoted(self.text_column)} IS NOT NULL, 'A text is null') IS NULL")
         classifiers = {"_predictions": self.classifier}
-        return classify_chunks(rows, classifiers, self.text_column, self.width, self.batch_size, keep_chunks)
+        rows = classify_chunks(rows, classifiers, self.text_column, self.width, self.batch_size, keep_chunks)
+        if self.failures is None:
+            return rows
+        n_failed = "coalesce(sum(size(array_remove(_predictions.failed, false))), 0)"
+        return rows.observe(self.failures, *named(n_failed_chunks=n_failed))
 
 
 def classify_chunks(
@@ -169,14 +185,14 @@ def summarize_predictions(rows: DataFrame) -> DataFrame:
 def summarize_chunks(chunks: DataFrame, keys: Sequence[str] = ("call_id",)) -> DataFrame:
     """The columns of ``Scorer.with_sentiment`` from predictions that are kept as one row per chunk."""
     return (
-        derive(chunks, polarity=polarity("label", "score"))
+        derive(chunks, polarity=f"IF(label IS NULL, NULL, {polarity('label', 'score')})")
         .groupBy(*keys)
         .agg(
             *named(
-                average_score="avg(score)",
+                average_score="coalesce(avg(score), 0D)",
                 first_chunk_score="min_by(score, chunk_index)",
                 last_chunk_score="max_by(score, chunk_index)",
-                num_chunks="count(*)",
+                num_chunks="count(score)",
                 average_polarity="round(avg(polarity), 9)",
                 first_polarity="round(min_by(polarity, chunk_index), 9)",
                 last_polarity="round(max_by(polarity, chunk_index), 9)",
@@ -192,6 +208,14 @@ def attach(calls: DataFrame, summaries: DataFrame, defaults: Mapping[str, float]
     return calls.drop(*stale).join(as_lookup(summaries), key, "left").fillna(dict(defaults))
 
 
+def _with_polarities(rows: DataFrame) -> DataFrame:
+    return (
+        derive(rows, **_CONFIDENCE_SUMMARY, _polarities=_POLARITIES)
+        .transform(derive, **_POLARITY_SUMMARY)
+        .transform(derive, trajectory="last_polarity - first_polarity")
+    )
+
+
 def _predict_all(models: Sequence[Predict], chunks: pa.ListArray, batch_size: int) -> list[pa.ListArray]:
     """Each model's predictions, nested like ``chunks``. Batches run across texts, so long ones do no harm."""
     answers = [[pa.array([], PREDICTION)] for _ in models]

@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame
 from calltide.functions.clock import MINUTE, micros
 from calltide.functions.expressions import derive, named
 from calltide.functions.rules import CLEAR_POLARITY, polarity
-from calltide.operators.joins import lookup_join
+from calltide.operators.joins import as_lookup
 from calltide.operators.scoring import Scorer, attach
 from calltide.operators.sequences import with_running_total
 
 DISTRESS_CONFIDENCE = 0.9
 MIN_EPISODE_SIGNALS = 3
 SIGNALS_PER_BLOCK = 4096
+# The columns of ``attach_signal_summary``, for a call table that stores them.
+SIGNAL_TRACKING = {
+    **dict.fromkeys(["n_signals", "n_negative"], "bigint"),
+    **dict.fromkeys(["average_confidence", "first_confidence", "last_confidence"], "double"),
+}
 
 
 def usable_signals(signals: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def attach_signal_summary(calls: DataFrame, signals: DataFrame) -> DataFrame:
 
 
 def tone_text_discrepancies(calls: DataFrame, signals: DataFrame, scorer: Scorer) -> DataFrame:
-    """The calls whose tone and text are clearly opposed. Only calls with a clear tone are scored."""
+    """The calls whose tone and text are clearly opposed. Texts are scored in the scan and never move."""
     clear_tones = (
         usable_signals(signals)
         .groupBy("call_id")
@@ -49,7 +54,9 @@ def tone_text_discrepancies(calls: DataFrame, signals: DataFrame, scorer: Scorer
         .where(f"abs(tone_polarity) >= {CLEAR_POLARITY}D")
     )
     return (
-        scorer.with_sentiment(lookup_join(calls, clear_tones, ["call_id"]))
+        scorer.with_sentiment(calls)
+        .select("call_id", "average_polarity")
+        .join(as_lookup(clear_tones), "call_id")
         .where(f"abs(average_polarity) >= {CLEAR_POLARITY}D AND tone_polarity * average_polarity < 0")
         .select(*clear_tones.columns, "average_polarity", *named(negative_side="IF(tone_polarity < 0, 'tone', 'text')"))
     )

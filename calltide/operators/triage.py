@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from calltide.config import TEXT_COLUMN
 from calltide.functions.expressions import derive
 from calltide.functions.rules import CLEAR_POLARITY, GOOD_RATING, is_distressed, is_masked, preview, rated_well
-from calltide.operators.joins import lookup_join
-from calltide.operators.scoring import Scorer
-from calltide.session import materialize
+from calltide.session import materialize, materialize_measuring
 
 ALERT_COLUMNS = ("agent_id", "app_tag", "datetime_stamp", "isolation_score", "average_polarity")
+EVIDENCE_COLUMNS = ("datetime_stamp", "member_number", "app_tag", "nps", "ncr")
+WORST_CHUNK_COLUMNS = ("worst_index", "worst_chunk", "worst_polarity")
 
 
 def masked_distress(
@@ -44,19 +44,16 @@ def recent_anomalies(flagged: DataFrame, calls: DataFrame, count: int = 20) -> D
         .limit(count)
         .selectExpr("call_id", f"{recency} AS recency", *details)
     )
-    with_text = lookup_join(calls.select("call_id", TEXT_COLUMN), newest, ["call_id"])
+    newest, found = materialize_measuring(newest, ids="collect_list(call_id)")
+    texts = calls.where(F.col("call_id").isin(*found["ids"])).select("call_id", TEXT_COLUMN)
+    with_text = texts.join(F.broadcast(newest), "call_id")
     return with_text.selectExpr("call_id", "recency", *details, f"{preview(TEXT_COLUMN)} AS preview")
 
 
-def anomaly_evidence(flagged: DataFrame, calls: DataFrame, agents: DataFrame, scorer: Scorer) -> DataFrame:
-    """Each anomaly with its agent and its most negative passage. Only anomalies are classified again."""
-    details = ["anomaly_score", "datetime_stamp", "member_number", "app_tag", "nps", "ncr"]
-    anomalies = lookup_join(calls, flagged.where("anomaly_flag = 1").select("call_id", "anomaly_score"), ["call_id"])
-    return (
-        scorer.with_worst_chunk(anomalies)
-        .join(agents, "agent_id", "left")
-        .select("call_id", *details, "agent_name", "team", "worst_index", "worst_chunk", "worst_polarity")
-    )
+def anomaly_evidence(flagged: DataFrame, agents: DataFrame) -> DataFrame:
+    """Each anomaly with its agent and its most negative passage, which ``Scorer.with_worst_chunk`` has kept."""
+    anomalies = flagged.where("anomaly_flag = 1").join(agents, "agent_id", "left")
+    return anomalies.select("call_id", "anomaly_score", *EVIDENCE_COLUMNS, "agent_name", "team", *WORST_CHUNK_COLUMNS)
 
 
 def approximate_thresholds(isolated: DataFrame, per_mille: Sequence[int] = (5, 10, 20, 50)) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from calltide.functions.rules import IS_NEGATIVE
 from calltide.operators import cases, emergence, incidents, issues, members, phrases, signals, tiers, triage
+from calltide.operators.detector import flag_most_isolated
 from calltide.plans.centre import Centre
 
 
@@ -28,7 +29,9 @@ def agent_distress_peaks(spark: SparkSession, folder: str) -> DataFrame:
 def anomaly_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Each flagged call with its time, agent, ratings and most negative passage."""
     centre = Centre(spark, folder)
-    return triage.anomaly_evidence(centre.flagged("call_id"), centre["calls"], centre["agents"], centre.scorer)
+    isolated = centre.forest.with_isolation(centre.scorer.with_worst_chunk(centre["calls"]))
+    kept = ["call_id", "agent_id", "isolation_score", *triage.EVIDENCE_COLUMNS, *triage.WORST_CHUNK_COLUMNS]
+    return triage.anomaly_evidence(flag_most_isolated(isolated.select(*kept)), centre["agents"])
 
 
 def emerging_issues(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,11 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return compute_once(lines.select(*LINE_COLUMNS), judge("payload"))
 
 
+def judge_once(lines: DataFrame) -> DataFrame:
+    """``judge_lines``, materialized for several readers. Only a rejected line keeps its raw payload."""
+    return materialize(derive(judge_lines(lines), payload="IF(reason IS NULL, NULL, payload)"))
+
+
 def accepted_calls(judged: DataFrame) -> DataFrame:
     """The usable lines as calls, each with the place where it was delivered."""
     return judged.where("reason IS NULL").select("file_name", "line_no", *CALL_COLUMNS, "landed_at")

@@ -75,6 +75,16 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def exchanged_columns(df: DataFrame) -> set[str]:
+    """The names of all columns that pass through an exchange. Adaptive execution must be off."""
+    found, nodes = set(), [df._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes.extend(node.children().apply(i) for i in range(node.children().size()))
+        if "Exchange" in node.nodeName():
+            found |= {node.output().apply(i).name() for i in range(node.output().size())}
+    return found
+
+
 def assert_close(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows in any order, with floating-point numbers equal to about nine places."""
     actual, expected = _sorted(actual), _sorted(expected)
