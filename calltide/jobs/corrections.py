@@ -1,4 +1,8 @@
-"""Keeping stored tables current as corrections and survey responses come in."""
+"""Keeping stored tables current as corrections and survey responses come in.
+
+All jobs work on any sharded table of calls, in any order: each adds the columns that it tracks and
+carries the others along.
+"""
 
 from __future__ import annotations
 
@@ -8,53 +12,41 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltide.config import SCORE_COLUMNS
 from calltide.functions.expressions import derive
 from calltide.operators.corrections import (
+    SCORE_TRACKING,
+    SURVEY_TRACKING,
+    UPDATE_TRACKING,
     apply_responses,
     apply_updates,
-    superseding,
+    fill_in_scores,
     winning_updates,
     with_survey_problem,
 )
 from calltide.operators.dashboards import HOURLY_KEYS, hourly_figures
 from calltide.operators.distributions import with_call_hour
-from calltide.operators.joins import as_lookup, join_null_safe, replace_rows
+from calltide.operators.joins import as_lookup, join_null_safe
 from calltide.operators.scoring import Scorer
-from calltide.session import materialize, run_together
+from calltide.session import collect_bounded, run_together
 from calltide.sources.catalog import qualified
 from calltide.sources.sharded import BY_RESPONSE_RANGE, ShardedTable
 
 RESPONSES_TABLE = "survey_responses"
 WAITING_TABLE = "waiting_responses"
 INVALID_TABLE = "invalid_responses"
+MAX_TOUCHED_DATES = 100_000
 
 
 def upsert_calls(calls: ShardedTable, updates: DataFrame) -> None:
-    """Merge new and corrected calls into a table loaded with ``with_update_columns``.
-
-    The table remembers each call's version, so updates may come again or in any order.
-    """
+    """Merge new and corrected calls. The table remembers versions, so updates may come again or in any order."""
+    calls.widen(updates.sparkSession, UPDATE_TRACKING)
     calls.merge(winning_updates(updates), apply_updates)
 
 
 def rescore_changes(scored: ShardedTable, updates: DataFrame, scorer: Scorer) -> None:
     """Merge updates into a scored table, running the model only on new and changed texts."""
-    text = scorer.text_column
-
-    def combine(stored: DataFrame, winners: DataFrame) -> DataFrame:
-        named_calls = stored.join(as_lookup(winners.select("call_id")), "call_id", "left_semi")
-        accepted = superseding(winners, named_calls, carry=["loaded_at", "outcome", text, *SCORE_COLUMNS])
-        accepted = derive(accepted, same_text=f"stored IS NOT NULL AND stored.{text} <=> {text}")
-        accepted = derive(
-            materialize(accepted.withColumn("stored", F.col("stored").dropFields(text))),
-            loaded_at="stored.loaded_at",
-            outcome="IF(stored.outcome != 'new', IF(same_text, stored.outcome, 'rescored'), 'new')",
-        )
-        reused = derive(accepted.where("same_text"), **{score: f"stored.{score}" for score in SCORE_COLUMNS})
-        return replace_rows(stored, reused.unionByName(scorer.with_scores(accepted.where("NOT same_text"))))
-
-    scored.merge(winning_updates(updates), combine)
+    scored.widen(updates.sparkSession, UPDATE_TRACKING | SCORE_TRACKING)
+    scored.merge(winning_updates(updates), lambda stored, new: fill_in_scores(apply_updates(stored, new), scorer))
 
 
 def refresh_hourly_figures(figures: ShardedTable, scored: ShardedTable, updates: DataFrame, scorer: Scorer) -> None:
@@ -63,6 +55,7 @@ def refresh_hourly_figures(figures: ShardedTable, scored: ShardedTable, updates:
     The figures are written first. Until the calls follow, a rerun still finds the groups they left.
     """
     spark = updates.sparkSession
+    scored.widen(spark, UPDATE_TRACKING)
     winners, call_shards = scored.locate(scorer.with_sentiment(winning_updates(updates)))
     if not call_shards:
         return
@@ -72,9 +65,8 @@ def refresh_hourly_figures(figures: ShardedTable, scored: ShardedTable, updates:
 
     def combine(stored: DataFrame, touched: DataFrame) -> DataFrame:
         touched = as_lookup(touched)
-        since = touched.selectExpr("min(call_hour)").scalar()
         untouched_shards = scored.read(spark).where(~F.expr(scored.shard).isin(*call_shards))
-        calls = untouched_shards.unionByName(corrected).where(F.col("datetime_stamp") >= since)
+        calls = untouched_shards.unionByName(corrected).where(_on_dates_of(touched))
         redone = hourly_figures(join_null_safe(with_call_hour(calls), touched, HOURLY_KEYS, "left_semi"))
         return join_null_safe(stored, touched, HOURLY_KEYS, "left_anti").unionByName(derive(redone, refreshed="true"))
 
@@ -83,7 +75,7 @@ def refresh_hourly_figures(figures: ShardedTable, scored: ShardedTable, updates:
 
 
 def merge_surveys(calls: ShardedTable, surveys: DataFrame, schema: str | None = None) -> None:
-    """Merge survey answers into a table loaded with ``with_survey_columns``.
+    """Merge survey answers into a table of calls.
 
     Three more tables are kept in ``schema``. ``RESPONSES_TABLE`` has every valid response once, and
     a call's answers are always derived from all of its responses, so surveys may come again or in
@@ -91,23 +83,32 @@ def merge_surveys(calls: ShardedTable, surveys: DataFrame, schema: str | None =
     their call comes applies them. ``INVALID_TABLE`` has the rest, each with its reason.
     """
     spark = surveys.sparkSession
-    responses, waiting = (replace(calls, name=qualified(name, schema)) for name in (RESPONSES_TABLE, WAITING_TABLE))
-    quarantine = replace(calls, name=qualified(INVALID_TABLE, schema), locality=BY_RESPONSE_RANGE)
-    checked = with_survey_problem(surveys)
-    valid = checked.where("reason IS NULL").drop("reason")
-    waiting.create(valid)
-
-    def add_once(table: ShardedTable, rows: DataFrame) -> list[int]:
-        table.create(rows)
-        return table.merge(rows, lambda stored, new: stored.unionByName(new).distinct())
-
-    shards, _ = run_together(
-        spark,
-        partial(add_once, responses, valid.unionByName(waiting.read(spark))),
-        partial(add_once, quarantine, checked.where("reason IS NOT NULL")),
-    )
+    waiting = replace(calls, name=qualified(WAITING_TABLE, schema))
+    waiting.create(surveys)
+    responses, shards = store_responses(calls, surveys.unionByName(waiting.read(spark)), schema)
     calls.recover(spark)
+    calls.widen(spark, SURVEY_TRACKING)
     if shards:
         stored, known = calls.read(spark, shards), responses.read(spark, shards)
         calls.replace(apply_responses(stored, known), shards)
         waiting.replace(known.join(calls.read(spark, shards), "call_id", "left_anti"), shards)
+
+
+def store_responses(calls: ShardedTable, surveys: DataFrame, schema: str | None) -> tuple[ShardedTable, list[int]]:
+    """Quarantine invalid responses and keep the others, sharded like ``calls``; give their table and shards."""
+    responses = replace(calls, name=qualified(RESPONSES_TABLE, schema))
+    quarantine = replace(calls, name=qualified(INVALID_TABLE, schema), locality=BY_RESPONSE_RANGE)
+    checked = with_survey_problem(surveys)
+    shards, _ = run_together(
+        surveys.sparkSession,
+        partial(responses.add_once, checked.where("reason IS NULL").drop("reason")),
+        partial(quarantine.add_once, checked.where("reason IS NOT NULL")),
+    )
+    return responses, shards
+
+
+def _on_dates_of(hours: DataFrame) -> str:
+    """Whether a call lies on a date of these hours, as ranges of the raw column, by which a scan can skip files."""
+    dates = collect_bounded(hours.selectExpr("CAST(call_hour AS DATE)").distinct(), MAX_TOUCHED_DATES, "dates")
+    midnights = (f"TIMESTAMP_NTZ '{date}'" for date in dates[0].to_pylist())
+    return " OR ".join(f"datetime_stamp >= {at} AND datetime_stamp < {at} + INTERVAL 1 DAY" for at in midnights)

@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from calltide.functions.expressions import derive, named, struct_of
+from calltide.config import POLARITY_COLUMNS, SCORE_COLUMNS, TEXT_COLUMN
+from calltide.functions.expressions import derive, named, quoted, struct_of
 from calltide.operators.joins import as_lookup, replace_rows
+from calltide.operators.scoring import Scorer
 from calltide.operators.sequences import newest
 from calltide.sources.schemas import CALL_ATTRIBUTES
 from calltide.sources.validation import require_columns
@@ -19,6 +21,15 @@ UPDATE_COLUMNS = ("call_id", *CALL_ATTRIBUTES, *UPDATE_VERSION)
 SURVEY_ANSWERS = ("fcr", "nps", "ncr")
 SURVEY_COLUMNS = ("response_id", "call_id", *SURVEY_ANSWERS, "submitted_at")
 
+# The columns in which a call table tracks each kind of merge. A job adds its own and carries the rest.
+UPDATE_TRACKING = {"updated_at": "timestamp_ntz", "update_id": "bigint", "outcome": "string DEFAULT 'kept'"}
+SCORE_TRACKING = {"score_outcome": "string DEFAULT 'kept'"}
+SURVEY_TRACKING = {
+    "response_id": "bigint",
+    "n_responses": "bigint DEFAULT 0",
+    **{f"{origin}_{answer}": "int" for origin in ("own", "survey") for answer in SURVEY_ANSWERS},
+}
+
 
 def with_update_columns(calls: DataFrame) -> DataFrame:
     """Calls as first loaded, with the columns in which a table tracks their corrections."""
@@ -43,15 +54,33 @@ def superseding(
 
 
 def apply_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The call table after its winning updates; ``outcome`` says how each call got there."""
-    accepted = derive(
-        superseding(winners, stored, carry=["loaded_at", "outcome"]),
-        loaded_at="stored.loaded_at",
-        outcome="IF(stored.outcome != 'inserted', 'updated', 'inserted')",
+    """The call table after its winning updates; ``outcome`` says how each call got there.
+
+    A call keeps every column that its update lacks. Only its scores are cleared if the text changes,
+    for ``fill_in_scores`` to renew. Its survey's answers go on overriding its own.
+    """
+    carried = [column for column in stored.columns if column not in winners.columns]
+    scores = [column for column in carried if column in (*SCORE_COLUMNS, *POLARITY_COLUMNS)]
+    digest = f"sha2({TEXT_COLUMN}, 256)" if scores else "0"
+    accepted = (
+        superseding(winners, derive(stored, _digest=digest), carry=[*carried, "_digest"])
+        .transform(derive, **{column: f"stored.{quoted(column)}" for column in carried})
+        .transform(derive, **{score: f"IF(stored._digest <=> {digest}, {score}, NULL)" for score in scores})
+        .transform(derive, outcome="IF(outcome != 'inserted', 'updated', 'inserted')")
     )
+    if "response_id" in carried:
+        own = {f"own_{answer}": answer for answer in SURVEY_ANSWERS}
+        accepted = _overridden(derive(accepted, **own, n_responses="coalesce(n_responses, 0)"))
     return replace_rows(stored, accepted)
 
 
+def fill_in_scores(calls: DataFrame, scorer: Scorer) -> DataFrame:
+    """Run the model on just the calls that have no scores; ``score_outcome`` says why they had none."""
+    scored = scorer.renew(calls.where("num_chunks IS NULL"))
+    scored = derive(scored, score_outcome="IF(outcome = 'inserted', 'new', 'rescored')")
+    return calls.where("num_chunks IS NOT NULL").union(scored.select(*calls.columns))
+
+
 def with_survey_problem(surveys: DataFrame) -> DataFrame:
     """Each response once, with the ``reason`` why it is invalid, or null."""
     reason = """CASE WHEN call_id IS NULL THEN 'no_call_id'
@@ -61,19 +90,23 @@ def with_survey_problem(surveys: DataFrame) -> DataFrame:
     return derive(require_columns(surveys, SURVEY_COLUMNS).distinct(), reason=reason)
 
 
-def with_survey_columns(calls: DataFrame) -> DataFrame:
-    """Calls as first loaded, with the columns in which a table tracks their survey responses."""
-    return derive(calls, response_id="CAST(NULL AS BIGINT)", n_responses="0L")
-
-
 def apply_responses(calls: DataFrame, responses: DataFrame) -> DataFrame:
-    """Give each call the answers of its latest response, from all its valid and distinct responses."""
+    """Give each call the answers of its latest response, from all its valid and distinct responses.
+
+    The call's own answers are set aside, to stand in for whatever this or a later winner leaves open.
+    """
     latest = responses.groupBy("call_id").agg(
         *named(latest=f"max({struct_of(['submitted_at', 'response_id', *SURVEY_ANSWERS])})", n_valid="count(*)")
     )
-    return derive(
+    answered = derive(
         calls.join(as_lookup(latest), "call_id", "left"),
-        **{answer: f"coalesce(latest.{answer}, {answer})" for answer in SURVEY_ANSWERS},
+        **{f"own_{answer}": f"IF(response_id IS NULL, {answer}, own_{answer})" for answer in SURVEY_ANSWERS},
+        **{f"survey_{answer}": f"latest.{answer}" for answer in SURVEY_ANSWERS},
         response_id="latest.response_id",
         n_responses="coalesce(n_valid, 0)",
-    ).drop("latest", "n_valid")
+    )
+    return _overridden(answered).drop("latest", "n_valid")
+
+
+def _overridden(calls: DataFrame) -> DataFrame:
+    return derive(calls, **{answer: f"coalesce(survey_{answer}, own_{answer})" for answer in SURVEY_ANSWERS})

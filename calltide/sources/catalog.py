@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from itertools import takewhile
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructField
 
-from calltide.config import TEXT_COLUMN
+from calltide.config import TABLE_FORMAT, TEXT_COLUMN
 from calltide.functions.expressions import named, quoted
 from calltide.session import local_frame
 from calltide.sources.validation import require_columns
@@ -35,6 +36,7 @@ class WriteReport:
     n_rows: int
     n_columns: int
     n_null_texts: int = 0
+    n_failed_chunks: int = 0
 
 
 def qualified(name: str, schema: str | None = None) -> str:
@@ -66,7 +68,7 @@ def write_table(
     overwrite_schema: bool = True,
     merge_schema: bool = True,
     partition_by: Sequence[str] = (),
-    table_format: str = "parquet",
+    table_format: str | None = None,
     stage: bool = True,
 ) -> WriteReport:
     """Validate a Spark or pandas table and save it under a catalog name.
@@ -74,11 +76,13 @@ def write_table(
     ``mode`` says what happens if the table exists. An overwrite replaces its schema too, unless
     ``overwrite_schema`` is off; then, as in an append, columns are matched by name, absent ones
     become null, and new ones are added only with ``merge_schema``. A table keeps its partitioning
-    unless ``partition_by`` gives another. Rows and null texts are counted during the write.
+    and its format unless an overwrite names another; a new one is Parquet by default. Rows and null
+    texts are counted during the write.
 
     Spark clears a Parquet table before it computes the replacement. So the new rows are first
     written to a staging table: they may derive from the old ones, which stay if computing them
-    fails. Turn ``stage`` off for a transactional format, or a table that a rerun can rebuild.
+    fails. It then takes the name and properties of a managed, unpartitioned table, and is copied
+    into any other. Turn ``stage`` off for a transactional format, or a table that a rerun can rebuild.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"The save mode must be one of {SAVE_MODES}, not {mode!r}")
@@ -92,6 +96,12 @@ def write_table(
     if exists and mode == "ignore":
         return WriteReport(table, 0, 0)
 
+    details = _details(spark, table) if exists else {}
+    old_format = details.get("Provider", TABLE_FORMAT).lower()
+    table_format = (table_format or old_format).lower()
+    if exists and mode == "append" and table_format != old_format:
+        raise WriteRefusedError(f"The table {table} is stored as {old_format}, not {table_format}")
+
     counts = Observation()
     is_null_text = f"{TEXT_COLUMN} IS NULL" if TEXT_COLUMN in rows.columns else "false"
     rows = rows.observe(counts, *named(n_rows="count(*)", n_null_texts=f"count_if({is_null_text})"))
@@ -100,14 +110,19 @@ def write_table(
         rows.write.saveAsTable(table, table_format, mode, list(partition_by) or None)
     elif mode == "append":
         _conform(rows, table, merge_schema).write.insertInto(table)
-    elif overwrite_schema and (partition_by or rows.dtypes != read_table(spark, table).dtypes):
-        kept = [column for column in _partition_columns(spark, table) if column in rows.columns]
-        with _staged(rows, table, table_format) if stage else nullcontext(rows) as content:
-            content.write.saveAsTable(table, table_format, mode, list(partition_by) or kept or None)
     else:
-        rows = _conform(rows, table, merge_schema)
-        with _staged(rows, table, table_format) if stage else nullcontext(rows) as content:
-            _insert_overwrite(content, table, "static")
+        rows = rows if overwrite_schema else _conform(rows, table, merge_schema)
+        partitioned = partition_columns(spark, table)
+        if stage and details["Type"] == "MANAGED" and not (partition_by or partitioned):
+            _swap_in(rows, table, table_format)
+        else:
+            redefined = partition_by or table_format != old_format or rows.dtypes != read_table(spark, table).dtypes
+            kept = [column for column in partitioned if column in rows.columns]
+            with _staged(rows, table, table_format) if stage else nullcontext(rows) as content:
+                if redefined:
+                    content.write.saveAsTable(table, table_format, mode, list(partition_by) or kept or None)
+                else:
+                    _insert_overwrite(content, table, "static")
 
     report = WriteReport(table, n_columns=len(rows.columns), **counts.get)
     if report.n_null_texts:
@@ -116,14 +131,32 @@ def write_table(
     return report
 
 
-def create_table(like: DataFrame, table: str, partition_column: str) -> None:
+def create_table(like: DataFrame, table: str, partition_column: str, table_format: str | None = None) -> None:
     """Create an empty partitioned table with the columns of ``like``, unless it exists."""
     like.sparkSession.sql(
         f"CREATE TABLE IF NOT EXISTS {_identifier(table)} ({_declarations(like.schema.fields)})"
-        f" USING parquet PARTITIONED BY ({quoted(partition_column)})"
+        f" USING {table_format or TABLE_FORMAT} PARTITIONED BY ({quoted(partition_column)})"
     )
 
 
+def add_columns(spark: SparkSession, table: str, columns: Mapping[str, str]) -> None:
+    """Add those ``columns`` that the table lacks, each given as its type and any default. No file is rewritten."""
+    present = spark.table(table).columns
+    if missing := [f"{quoted(name)} {kind}" for name, kind in columns.items() if name not in present]:
+        spark.sql(f"ALTER TABLE {_identifier(table)} ADD COLUMNS ({', '.join(missing)})")
+
+
+def stored_format(spark: SparkSession, table: str) -> str:
+    """The format in which the catalog finds a table to be stored, in lower case."""
+    return _details(spark, table)["Provider"].lower()
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The columns by which a table is partitioned."""
+    lines = [row.col_name for row in spark.sql(f"DESCRIBE TABLE {_identifier(table)}").collect()]
+    return list(takewhile(bool, lines[lines.index("# col_name") + 1 :])) if "# col_name" in lines else []
+
+
 def replace_partitions(rows: DataFrame, table: str, column: str, values: Sequence[object]) -> None:
     """Make ``rows`` the whole content of the partitions in which ``column`` is one of ``values``.
 
@@ -142,15 +175,25 @@ def replace_partitions(rows: DataFrame, table: str, column: str, values: Sequenc
 
 
 def set_property(spark: SparkSession, table: str, key: str, value: str) -> None:
-    """Record a plain word or list on a table. Unlike a change of files, this is atomic."""
-    spark.sql(f"ALTER TABLE {_identifier(table)} SET TBLPROPERTIES ('{key}' = '{value}')")
+    """Record a text on a table. Unlike a change of files, this is atomic."""
+    spark.sql(f"ALTER TABLE {_identifier(table)} SET TBLPROPERTIES ({_literal(key)} = {_literal(value)})")
 
 
 def get_property(spark: SparkSession, table: str, key: str) -> str | None:
     """What ``set_property`` recorded; None if there is no such table or key."""
-    if not spark.catalog.tableExists(table):
-        return None
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(table)}").collect()).get(key)
+    return _properties(spark, table).get(key) if spark.catalog.tableExists(table) else None
+
+
+def _swap_in(rows: DataFrame, table: str, table_format: str) -> None:
+    """Write ``rows`` once, beside ``table``, and rename. A stop between the two renamings leaves both whole."""
+    spark, staged = rows.sparkSession, f"{table}_staged_{uuid.uuid4().hex}"
+    retired = _identifier(f"{table}_retired_{uuid.uuid4().hex}")
+    rows.write.saveAsTable(staged, table_format)
+    for key, value in _properties(spark, table).items():
+        set_property(spark, staged, key, value)
+    spark.sql(f"ALTER TABLE {_identifier(table)} RENAME TO {retired}")
+    spark.sql(f"ALTER TABLE {_identifier(staged)} RENAME TO {_identifier(table)}")
+    spark.sql(f"DROP TABLE {retired}")
 
 
 @contextmanager
@@ -173,9 +216,16 @@ def _partition_values(spark: SparkSession, table: str) -> list[str]:
     return [row.partition.partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {_identifier(table)}").collect()]
 
 
-def _partition_columns(spark: SparkSession, table: str) -> list[str]:
-    lines = [row.col_name for row in spark.sql(f"DESCRIBE TABLE {_identifier(table)}").collect()]
-    return lines[lines.index("# col_name") + 1 :] if "# col_name" in lines else []
+def _details(spark: SparkSession, table: str) -> dict[str, str]:
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {_identifier(table)}").collect()}
+
+
+def _properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(table)}").collect())
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _distribute(local: pd.DataFrame) -> DataFrame:

@@ -51,8 +51,8 @@ class Dataset:
         return f"{self.schema}.{name}"
 
     def sharded(self, name: str, like: str, journaled: bool = False) -> ShardedTable:
-        """An output table for merges, expected to get about as large as the input table ``like``."""
-        return ShardedTable.sized_for(self.table(name), self[like].count(), journaled)
+        """An output table for merges, laid out for ids like those of the input table ``like``."""
+        return ShardedTable.fitted_to(self.table(name), self[like], journaled)
 
     def path(self, name: str) -> str:
         """A place for output that is not a table, such as an export or a stream's progress."""

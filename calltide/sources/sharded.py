@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,35 +14,41 @@ from pyspark.sql import functions as F
 from calltide.functions.expressions import derive
 from calltide.session import materialize_measuring
 from calltide.sources.catalog import (
+    WriteReport,
+    add_columns,
     create_table,
     get_property,
+    partition_columns,
     read_table,
     replace_partitions,
     set_property,
     write_table,
 )
 
-MIN_SHARDS = 4
-MAX_SHARDS = 4096
+MIN_SHARDS = 8
+MAX_SHARDS = 65_536
 ROWS_PER_SHARD = 1_000_000
 # Beyond this many shards, a write is regrouped first so that no task opens a file in all of them.
 FEW_SHARDS = 16
 
 # Ids grow with time, so the rows that one delivery adds or corrects fall into few ranges.
-IDS_PER_RANGE = 2**24
+# Where nothing has been measured, ids are taken to be dense.
+IDS_PER_RANGE = ROWS_PER_SHARD
 BY_CALL_RANGE = f"call_id div {IDS_PER_RANGE}"
 BY_RESPONSE_RANGE = f"response_id div {IDS_PER_RANGE}"
 BY_CALL_WEEK = "unix_date(CAST(call_hour AS DATE)) div 7"
 
 _PENDING = "pending_shards"
+_LAYOUT = "shard_layout"
+_N_QUANTILES = 16
 
 
 @dataclass(frozen=True)
 class ShardedTable:
     """A catalog table partitioned by an extra column ``shard``, a function of each row's key.
 
-    That function is the integer SQL expression ``locality``, modulo ``n_shards``; both must stay
-    the same for the table's life. A row then never changes shard, so a merge reads and rewrites
+    That function is the integer SQL expression ``locality``, modulo ``n_shards``; both are recorded
+    on the table and hold for its life. A row then never changes shard, so a merge reads and rewrites
     only the shards in which its changes fall.
 
     Spark deletes a shard's old files just before it moves the new ones in. For a table that cannot
@@ -51,11 +60,41 @@ class ShardedTable:
     locality: str = BY_CALL_RANGE
     n_shards: int = MAX_SHARDS
     journaled: bool = False
+    table_format: str | None = None
 
     @classmethod
-    def sized_for(cls, name: str, n_rows: int, journaled: bool = False) -> ShardedTable:
-        """A table by call id, expected to reach ``n_rows``. Scattered ids cannot break it into tiny shards."""
-        return cls(name, BY_CALL_RANGE, min(max(n_rows // ROWS_PER_SHARD, MIN_SHARDS), MAX_SHARDS), journaled)
+    def existing(cls, spark: SparkSession, name: str, journaled: bool = False) -> ShardedTable | None:
+        """The table with the layout that is recorded on it, if there is such a table."""
+        layout = get_property(spark, name, _LAYOUT)
+        is_sharded = layout is not None and partition_columns(spark, name) == ["shard"]
+        return cls(name, *json.loads(layout), journaled) if is_sharded else None
+
+    @classmethod
+    def fitted_to(cls, name: str, rows: DataFrame, journaled: bool = False, growth: float = 4) -> ShardedTable:
+        """The existing table, or one by call id for rows like these, with room for ``growth`` times as many.
+
+        A range of ids is as wide as it takes to fill a shard where the ids are typically dense. A
+        small table gets ``MIN_SHARDS`` smaller shards, and scattered ids cannot break it into more.
+        """
+        if table := cls.existing(rows.sparkSession, name, journaled):
+            return table
+        shares = ", ".join(f"{step / _N_QUANTILES}D" for step in range(_N_QUANTILES + 1))
+        n_rows, ids = rows.selectExpr("count(call_id)", f"percentile_approx(call_id, array({shares}), 1000)").first()
+        if not n_rows:
+            return cls(name, journaled=journaled)
+        ids_per_row = median(high - low for low, high in pairwise(ids)) * _N_QUANTILES / n_rows
+        width = max(1, round(ids_per_row * min(ROWS_PER_SHARD, n_rows / MIN_SHARDS)))
+        n_shards = min(max(int(growth * n_rows) // ROWS_PER_SHARD, MIN_SHARDS), MAX_SHARDS)
+        return cls(name, f"call_id div {width} - int(call_id < 0)", n_shards, journaled)
+
+    @classmethod
+    def adopt(cls, spark: SparkSession, name: str, journaled: bool = False) -> ShardedTable:
+        """Any stored table of calls, ready for merges. One that has no shards yet is rewritten, once."""
+        if table := cls.existing(spark, name, journaled):
+            return table
+        table = cls.fitted_to(name, read_table(spark, name), journaled)
+        table.load(read_table(spark, name))
+        return table
 
     @property
     def shard(self) -> str:
@@ -64,12 +103,21 @@ class ShardedTable:
 
     def create(self, like: DataFrame) -> None:
         """Create the table, empty and with the columns of ``like``, unless it exists."""
-        create_table(derive(like, shard=self.shard), self.name, "shard")
+        if not like.sparkSession.catalog.tableExists(self.name):
+            create_table(derive(like, shard=self.shard), self.name, "shard", self.table_format)
+            self._record_layout(like.sparkSession)
 
-    def load(self, rows: DataFrame) -> None:
+    def widen(self, spark: SparkSession, columns: Mapping[str, str]) -> None:
+        """Add those ``columns`` that the table lacks; see ``add_columns``."""
+        add_columns(spark, self.name, columns)
+
+    def load(self, rows: DataFrame) -> WriteReport:
         """Make ``rows`` the whole table."""
         self.recover(rows.sparkSession)
-        write_table(self._arranged(rows, self.n_shards), self.name, partition_by=["shard"])
+        arranged = self._arranged(rows.drop("shard"), self.n_shards)
+        report = write_table(arranged, self.name, partition_by=["shard"], table_format=self.table_format)
+        self._record_layout(rows.sparkSession)
+        return report
 
     def read(self, spark: SparkSession, shards: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given shards, or of all."""
@@ -109,6 +157,14 @@ class ShardedTable:
             self.replace(combine(self.read(changes.sparkSession, shards), changes), shards)
         return shards
 
+    def add_once(self, rows: DataFrame) -> list[int]:
+        """Add those ``rows`` that are not stored yet, creating the table if need be, and list their shards."""
+        self.create(rows)
+        return self.merge(rows, lambda stored, new: stored.unionByName(new).distinct())
+
+    def _record_layout(self, spark: SparkSession) -> None:
+        set_property(spark, self.name, _LAYOUT, json.dumps([self.locality, self.n_shards]))
+
     @property
     def _journal(self) -> str:
         return f"{self.name}_journal"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ def monitor_calls(
     detector: Detector,
     schedule: Schedule,
     numbered: bool = False,
-    expected_calls: int = 10**10,
+    history: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Quarantine, score, alert on and sum up the calls delivered to ``folder``, in tables of ``schema``.
 
@@ -45,10 +46,11 @@ def monitor_calls(
     their file name and number. The latest line of a call replaces earlier ones in every table.
     Alerts and subtotals are derived from the stored calls of the shards that a batch touches, so a
     replayed batch repeats nothing, and the dashboard is summed without reading any call.
-    ``expected_calls`` sets the number of shards, so it must be the same at every start.
+    At the first start, the shards are fitted to the ids of the calls in ``history``, if that is given.
     """
     table = partial(qualified, schema=schema)
-    calls, raised = (ShardedTable.sized_for(table(name), expected_calls) for name in (CALLS_TABLE, ALERTS_TABLE))
+    calls = ShardedTable.fitted_to(table(CALLS_TABLE), spark.range(0).toDF("call_id") if history is None else history)
+    raised = replace(calls, name=table(ALERTS_TABLE))
 
     def assess(delivered: DataFrame) -> DataFrame:
         return detector.flag(scorer.with_sentiment(delivered))
@@ -58,7 +60,7 @@ def monitor_calls(
 
     def write(batch: DataFrame, batch_no: int) -> None:
         session = batch.sparkSession
-        judged = deliveries.judge_lines(batch if numbered else deliveries.number_lines(batch))
+        judged = deliveries.judge_once(batch if numbered else deliveries.number_lines(batch))
         rejected = derive(deliveries.rejected_lines(judged), batch_no=f"{batch_no}L")
         delivered = newest(deliveries.accepted_calls(judged), "call_id", deliveries.LINE_ORDER)
         calls.create(assess(delivered))

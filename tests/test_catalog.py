@@ -5,11 +5,19 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from calltide.session import settings
-from calltide.sources import sharded
-from calltide.sources.catalog import WriteRefusedError, read_table, replace_partitions, write_table
+from calltide.sources import catalog, sharded
+from calltide.sources.catalog import (
+    WriteRefusedError,
+    get_property,
+    read_table,
+    replace_partitions,
+    set_property,
+    stored_format,
+    write_table,
+)
 from calltide.sources.sharded import ShardedTable
 from calltide.sources.validation import MissingColumnsError, require_columns
-from tests.support import rows_of
+from tests.support import data_folder, rows_of
 
 
 @pytest.fixture
@@ -125,6 +133,39 @@ def test_partitions_of_an_unpartitioned_table_cannot_be_replaced(spark, table):
 
 
 def test_scattered_ids_do_not_shatter_a_small_table(spark, schema):
-    table = ShardedTable.sized_for(f"{schema}.calls", n_rows=1000)
-    table.load(spark.range(1000).selectExpr("xxhash64(id) AS call_id"))
+    calls = spark.range(1000).selectExpr("xxhash64(id) AS call_id")
+    table = ShardedTable.fitted_to(f"{schema}.calls", calls)
+    table.load(calls)
     assert read_table(spark, table.name).select("shard").distinct().count() == sharded.MIN_SHARDS
+
+
+@pytest.mark.parametrize("feed", ["calls", "call_turns", "sentiment_signals"])
+def test_one_late_row_leaves_most_files_of_a_fitted_table_untouched(spark, schema, feed):
+    rows = spark.read.parquet(data_folder(f"sf0.01/{feed}.parquet"))
+    table = ShardedTable.fitted_to(f"{schema}.{feed}", rows)
+    table.load(rows)
+    assert ShardedTable.fitted_to(table.name, rows.limit(5)) == table
+    assert max(n for _, n in rows_of(read_table(spark, table.name).groupBy("shard").count())) < 0.3 * rows.count()
+
+    before = set(read_table(spark, table.name).inputFiles())
+    assert len(table.add_once(rows.limit(1))) == 1
+    assert len(before & set(read_table(spark, table.name).inputFiles())) >= 0.75 * len(before)
+
+
+def test_an_overwrite_writes_its_rows_once_and_keeps_the_properties(spark, table, monkeypatch):
+    set_property(spark, table, "steward", "it's \\ me")
+    monkeypatch.setattr(catalog, "_staged", None)
+    write_table(read_table(spark, table).selectExpr("id + 1 AS id", "summary"), table)
+    assert rows_of(read_table(spark, table)) == [(2, "old")] and get_property(spark, table, "steward") == "it's \\ me"
+
+
+def test_only_an_overwrite_that_names_a_format_changes_it(spark, table):
+    rows = spark.sql("SELECT 2L AS id, 'new' AS summary")
+    for table_format, mode in [("ORC", "overwrite"), (None, "overwrite"), (None, "append")]:
+        write_table(rows, table, mode=mode, table_format=table_format)
+        assert stored_format(spark, table) == "orc"
+    with pytest.raises(WriteRefusedError):
+        write_table(rows, table, mode="append", table_format="parquet")
+    with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
+        write_table(rows, table, table_format="papyrus")
+    assert rows_of(read_table(spark, table)) == [(2, "new")] * 2
