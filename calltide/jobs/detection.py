@@ -20,10 +20,12 @@ def detect_anomalies(
     schema: str | None = None,
     contamination: float = CONTAMINATION,
     seed: int = SEED,
+    table_format: str | None = None,
 ) -> WriteReport:
     """Fit a detector on the scored table and write its calls, with their verdicts, to ``target``."""
     calls = read_table(spark, scored, schema)
-    return write_table(Detector.fit(calls, contamination, ForestSpec(seed=seed)).flag(calls), target, schema)
+    flagged = Detector.fit(calls, contamination, ForestSpec(seed=seed)).flag(calls)
+    return write_table(flagged, target, schema, table_format=table_format)
 
 
 def flag_with_forest(
@@ -49,10 +51,11 @@ def explore_anomalies(
     schema: str | None = None,
     contamination: float = CONTAMINATION,
     seed: int = SEED,
+    table_format: str | None = None,
 ) -> list[WriteReport]:
     """Flag the scored calls once and write every table of the anomaly study into ``schema``."""
-    written = detect_anomalies(spark, scored, FLAGGED_TABLE, schema, contamination, seed)
-    return [written, *write_study(read_table(spark, FLAGGED_TABLE, schema), schema, written.n_rows)]
+    written = detect_anomalies(spark, scored, FLAGGED_TABLE, schema, contamination, seed, table_format)
+    return [written, *write_study(read_table(spark, FLAGGED_TABLE, schema), schema, written.n_rows, table_format)]
 
 
 def save_detector(spark: SparkSession, detector: Detector, schema: str | None = None) -> None:

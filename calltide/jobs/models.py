@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltide.config import CHUNK_WIDTH
+from calltide.models.registry import LEXICON, TRANSFORMER
+from calltide.models.transformer import read_model_files
 from calltide.operators.training import train_lexicon
 from calltide.session import local_frame
 from calltide.sources.catalog import read_table, write_table
@@ -20,18 +23,33 @@ def register_version(
     description: str,
     chunk_width: int = CHUNK_WIDTH,
     stage: str = "None",
+    kind: str = LEXICON,
+    max_tokens: float | None = None,
 ) -> int:
-    """Enter ``artifact`` as the next version and return its number. Register one model at a time."""
+    """Enter ``artifact`` as the next version and return its number. Register one model at a time.
+
+    ``max_tokens`` replaces the model's own input limit, and may be infinite.
+    """
     version = read_table(spark, versions_table).selectExpr("coalesce(max(model_version), 0) + 1").first()[0]
     entry = local_frame(
         spark,
-        [(version, stage, artifact, description, chunk_width)],
-        "model_version bigint, stage string, artifact string, notes string, chunk_width int",
+        [(version, stage, artifact, description, chunk_width, kind, max_tokens)],
+        "model_version bigint, stage string, artifact string, notes string,"
+        " chunk_width int, kind string, max_tokens double",
     )
     write_table(entry.withColumn("registered_at", F.localtimestamp()), versions_table, mode="append")
     return version
 
 
+def register_transformer(
+    spark: SparkSession, versions_table: str, folder: str, store: str, description: str, chunk_width: int = CHUNK_WIDTH
+) -> int:
+    """Copy the ONNX export in ``folder`` to a new place under ``store``, and return the version it now is."""
+    artifact = f"{store}/transformer-{uuid.uuid4().hex[:12]}"
+    read_model_files(spark, folder).write.parquet(artifact)
+    return register_version(spark, versions_table, artifact, description, chunk_width, kind=TRANSFORMER)
+
+
 def train_and_register(labelled: DataFrame, versions_table: str, weights_table: str) -> int:
     """Train word weights on labelled remarks, save them, and return the version they now are.
 
@@ -39,4 +57,5 @@ def train_and_register(labelled: DataFrame, versions_table: str, weights_table:
     """
     artifact = f"remarks-{uuid.uuid4().hex[:12]}"
     write_table(train_lexicon(labelled).select(F.lit(artifact).alias("artifact"), "*"), weights_table, mode="append")
-    return register_version(labelled.sparkSession, versions_table, artifact, "Naive Bayes on rated survey remarks")
+    description = "Naive Bayes on rated survey remarks"
+    return register_version(labelled.sparkSession, versions_table, artifact, description, max_tokens=math.inf)

@@ -13,20 +13,25 @@ from calltide.sources.catalog import WriteReport, write_table
 from calltide.sources.validation import require_columns
 
 
-def write_study(flagged: DataFrame, schema: str | None = None, n_calls: int | None = None) -> list[WriteReport]:
+def write_study(
+    flagged: DataFrame, schema: str | None = None, n_calls: int | None = None, table_format: str | None = None
+) -> list[WriteReport]:
     """Write the tables that compare anomalies with the rest: overall, by topic and by hour."""
     hourly = distributions.with_call_hour(flagged)
     reports = {
         "summary_by_flag": partial(distributions.summary_by_flag, flagged, n_calls),
+        "distribution_by_flag": partial(distributions.box_statistics, flagged, "anomaly_flag", n_calls),
         "distribution_by_topic": partial(distributions.box_statistics, flagged, "app_tag", n_calls),
         "distribution_by_hour": partial(distributions.box_statistics, hourly, "call_hour", n_calls),
         "anomaly_share_by_hour": partial(distributions.anomaly_share_by_hour, flagged),
         "flagged_against_normal": partial(distributions.flagged_against_normal, flagged),
     }
-    return _write_all(flagged.sparkSession, reports, schema)
+    return _write_all(flagged.sparkSession, reports, schema, table_format)
 
 
-def write_dashboards(flagged: DataFrame, agents: DataFrame, schema: str | None = None) -> list[WriteReport]:
+def write_dashboards(
+    flagged: DataFrame, agents: DataFrame, schema: str | None = None, table_format: str | None = None
+) -> list[WriteReport]:
     """Write the tables that operations staff watch. The calls must have been scored with polarities."""
     require_columns(flagged, ["anomaly_flag", "average_polarity", "trajectory"])
     reports = {
@@ -38,13 +43,13 @@ def write_dashboards(flagged: DataFrame, agents: DataFrame, schema: str | None =
         "recent_anomalies": partial(triage.recent_anomalies, flagged, flagged),
         "affected_members": partial(members.affected_ids, flagged),
     }
-    return _write_all(flagged.sparkSession, reports, schema)
+    return _write_all(flagged.sparkSession, reports, schema, table_format)
 
 
 def _write_all(
-    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], schema: str | None
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], schema: str | None, table_format: str | None
 ) -> list[WriteReport]:
     def write(name: str) -> WriteReport:
-        return write_table(reports[name](), name, schema)
+        return write_table(reports[name](), name, schema, table_format=table_format)
 
     return run_together(spark, *(partial(write, name) for name in reports))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime
 import logging
+from dataclasses import replace
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from calltide.config import BATCH_SIZE, SCORED_TABLE, SCORES, SOURCE_TABLE, TEXT_COLUMN
@@ -19,11 +20,13 @@ from calltide.session import collect_bounded, local_frame, materialize_measuring
 from calltide.sources.catalog import (
     WriteReport,
     create_table,
+    qualified,
     read_or_empty,
     read_table,
     replace_partitions,
     write_table,
 )
+from calltide.sources.sharded import ShardedTable
 from calltide.sources.validation import require_columns
 
 log = logging.getLogger(__name__)
@@ -42,6 +45,8 @@ def score_table(
     batch_size: int = BATCH_SIZE,
     version: int | None = None,
     polarities: bool = False,
+    stamp: bool = False,
+    table_format: str | None = None,
 ) -> WriteReport:
     """Overwrite ``target`` with the calls of ``source``, scored by the current, a pinned or the base model."""
     if not use_registered_model:
@@ -49,27 +54,50 @@ def score_table(
     else:
         model = registry.current() if version is None else registry.load(version)
     log.info("Scoring with version %s, artifact %s", model.version, model.artifact)
-    return write_scores(spark, Scorer(model.classifier, batch_size=batch_size), source, target, schema, polarities)
+    options = {"polarities": polarities, "version": model.version, "stamp": stamp, "table_format": table_format}
+    return write_scores(spark, Scorer.of(model, batch_size), source, target, schema, **options)
 
 
 def write_scores(
-    spark: SparkSession, scorer: Scorer, source: str, target: str, schema: str | None = None, polarities: bool = False
+    spark: SparkSession,
+    scorer: Scorer,
+    source: str,
+    target: str,
+    schema: str | None = None,
+    polarities: bool = False,
+    version: int | None = None,
+    stamp: bool = False,
+    table_format: str | None = None,
 ) -> WriteReport:
     """Overwrite ``target`` with all columns of ``source`` and the four scores, by any classifier.
 
-    Polarities are added on request. If the source has them they are renewed, so none go stale.
+    Polarities, and a ``stamp`` of ``version`` as ``model_version``, are added on request. If the source
+    has them they are renewed, so none go stale. A target that merges have sharded keeps its layout.
+    Chunks on which the model fails are counted, and raise a warning.
     """
-    calls = read_table(spark, source, schema)
-    signed = polarities or "average_polarity" in calls.columns
-    scored = scorer.with_sentiment(calls) if signed else scorer.with_scores(calls)
-    report = write_table(scored, target, schema, required=[scorer.text_column, *SCORES])
+    calls, failures = read_table(spark, source, schema), Observation()
+    scorer = replace(scorer, failures=failures)
+    scored = scorer.with_sentiment(calls) if polarities else scorer.renew(calls)
+    if stamp or "model_version" in calls.columns:
+        scored = scored.withColumn("model_version", F.lit(version).cast("bigint"))
+    if sharded := ShardedTable.existing(spark, qualified(target, schema)):
+        report = replace(sharded, table_format=table_format).load(scored)
+    else:
+        report = write_table(scored, target, schema, required=[scorer.text_column, *SCORES], table_format=table_format)
+
+    report = replace(report, **failures.get)
     log.info("Read and scored %d rows of %s", report.n_rows, source)
+    if report.n_failed_chunks:
+        log.warning("The model failed on %d chunks, which count as neutral", report.n_failed_chunks)
     return report
 
 
-def roll_back(spark: SparkSession, registry: Registry, table: str = SCORED_TABLE) -> WriteReport:
+def roll_back(
+    spark: SparkSession, registry: Registry, table: str = SCORED_TABLE, table_format: str | None = None
+) -> WriteReport:
     """Score a scored table again, in place, with the model that served before the current one."""
-    return write_scores(spark, Scorer(registry.previous().classifier), table, table)
+    model = registry.previous()
+    return write_scores(spark, Scorer.of(model), table, table, version=model.version, table_format=table_format)
 
 
 def register_and_score(
@@ -87,10 +115,7 @@ def register_and_score(
         log.info("%s has %d rows of %s. Its text reads like %s", source, calls.count(), calls.columns, sample)
 
     register_version(spark, versions_table, BASE_ARTIFACT, description)
-    model = Registry(read_table(spark, versions_table), weights).current()
-    scored = Scorer(model.classifier).with_scores(calls)
-    stamped = scored.withColumn("model_version", F.lit(model.version).cast("bigint"))
-    return write_table(stamped, target, required=[TEXT_COLUMN, *SCORES])
+    return score_table(spark, Registry(read_table(spark, versions_table), weights), source, target, stamp=True)
 
 
 def report_failures(calls: DataFrame, scorer: Scorer) -> DataFrame:

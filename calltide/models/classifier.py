@@ -47,9 +47,14 @@ class FunctionClassifier:
 
 
 def predict_or_fall_back(predict: Predict, texts: pa.Array) -> pa.StructArray:
-    """Classify a batch, halving it on errors until only the offending texts get the fallback."""
+    """Classify a batch, halving it on errors until only the offending texts get the fallback.
+
+    A lack of memory or a failing device is no fault of a text, so it fails the task.
+    """
     try:
         labels, scores = predict(texts)
+    except (MemoryError, OSError):
+        raise
     except Exception as error:
         if len(texts) > 1:
             middle = len(texts) // 2

@@ -1,20 +1,24 @@
 """Versioned sentiment models, kept in two tables.
 
-``model_versions`` has one row per version and names its artifact; ``model_weights`` holds the word
-weights of every artifact. A job resolves its model once, so one version serves the whole run.
+``model_versions`` has one row per version, with its artifact and optionally its ``SETTINGS``. The
+artifact of a transformer is the place of its files; that of any other version names word weights in
+``model_weights``. A job resolves its model once, so one version serves the whole run.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from calltide.config import CHUNK_WIDTH
+from calltide.models.classifier import Classifier
 from calltide.models.lexicon import Lexicon, Tokenizer
+from calltide.models.transformer import Transformer
 from calltide.session import collect_bounded
 
 log = logging.getLogger(__name__)
@@ -23,6 +27,9 @@ BASE_ARTIFACT = "base"
 # The stages whose versions may serve; the last is the word, not a null.
 ACTIVE_STAGES = ("Production", "Staging", "None")
 
+LEXICON, TRANSFORMER = "lexicon", "transformer"
+SETTINGS = ("kind", "chunk_width", "max_tokens")
+
 MAX_VERSIONS = 100_000
 MAX_WEIGHTS = 5_000_000
 
@@ -37,7 +44,8 @@ class LoadedModel:
 
     version: int | None
     artifact: str
-    classifier: Lexicon
+    classifier: Classifier
+    chunk_width: int = CHUNK_WIDTH
 
 
 class Registry:
@@ -49,7 +57,8 @@ class Registry:
 
     @cached_property
     def _entries(self) -> dict[int, dict]:
-        rows = collect_bounded(self._versions.select("model_version", "stage", "artifact"), MAX_VERSIONS, "versions")
+        columns = ["model_version", "stage", "artifact", *(name for name in SETTINGS if name in self._versions.columns)]
+        rows = collect_bounded(self._versions.select(*columns), MAX_VERSIONS, "versions")
         return {entry["model_version"]: entry for entry in rows.to_pylist()}
 
     def versions(self) -> list[int]:
@@ -82,27 +91,39 @@ class Registry:
         return self.load_all([version])[0]
 
     def load_all(self, versions: Sequence[int | None]) -> list[LoadedModel]:
-        """Load several versions with one read. Their classifiers share a tokenizer."""
-        wanted = [self._artifact_of(version) for version in versions]
-        needed = self._weights["artifact"].isin(BASE_ARTIFACT, *wanted)
+        """Load several versions, each with its registered settings. Their lexicons share one read and a tokenizer."""
+        entries = [self._entries.get(version, {}) for version in versions]
+        needed = self._weights["artifact"].isin(BASE_ARTIFACT, *(entry.get("artifact") for entry in entries))
         weights = collect_bounded(self._weights.where(needed), MAX_WEIGHTS, "model weights")
-        available = pc.unique(weights["artifact"]).to_pylist()
         tokenizer = Tokenizer()
 
-        def build(version: int | None, artifact: str | None) -> LoadedModel:
-            if artifact not in available:
-                if BASE_ARTIFACT not in available:
-                    raise ModelNotFoundError(f"No weights for model version {version}, and no base model")
-                if version is not None:
-                    log.warning("Model version %s cannot be loaded; using the base model", version)
-                version, artifact = None, BASE_ARTIFACT
+        def lexicon(artifact: str | None) -> Lexicon | None:
             own = weights.filter(pc.field("artifact") == artifact)
-            lexicon = Lexicon(own["token"].combine_chunks(), own["weight"].to_numpy(), tokenizer=tokenizer)
-            return LoadedModel(version, artifact, lexicon)
-
-        return [build(version, artifact) for version, artifact in zip(versions, wanted)]
-
-    def _artifact_of(self, version: int | None) -> str | None:
-        if version is None or version not in self._entries:
+            if not len(own):
+                return None
+            return Lexicon(own["token"].combine_chunks(), own["weight"].to_numpy(), tokenizer=tokenizer)
+
+        def build(version: int | None, entry: dict) -> LoadedModel:
+            load = self._transformer if entry.get("kind") == TRANSFORMER else lexicon
+            if classifier := load(entry.get("artifact")):
+                classifier = replace(classifier, max_tokens=entry.get("max_tokens") or classifier.max_tokens)
+                return LoadedModel(version, entry["artifact"], classifier, entry.get("chunk_width") or CHUNK_WIDTH)
+            if not (base := lexicon(BASE_ARTIFACT)):
+                raise ModelNotFoundError(f"No weights for model version {version}, and no base model")
+            if version is not None:
+                log.warning("Model version %s cannot be loaded; using the base model", version)
+            return LoadedModel(None, BASE_ARTIFACT, base)
+
+        return [build(version, entry) for version, entry in zip(versions, entries)]
+
+    def _transformer(self, artifact: str) -> Transformer | None:
+        """The stored transformer, if it can be read and runs. ONNX Runtime's errors share no narrower class."""
+        try:
+            transformer = Transformer.from_files(self._versions.sparkSession.read.parquet(artifact))
+            transformer.load()
+        except (MemoryError, ImportError):
+            raise
+        except Exception as error:
+            log.warning("The transformer in %s is unusable: %s", artifact, error)
             return None
-        return self._entries[version]["artifact"]
+        return transformer

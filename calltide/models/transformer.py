@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from calltide.models.classifier import Predict
 from calltide.session import TooLargeError
@@ -19,6 +19,12 @@ MAX_MODEL_BYTES = 1 << 30
 DEFAULT_MAX_TOKENS = 512
 
 
+def read_model_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name``, ``length`` and ``content`` of each of the ``MODEL_FILES``."""
+    files = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in MODEL_FILES])
+    return files.selectExpr("substring_index(path, '/', -1) AS name", "length", "content")
+
+
 @dataclass(frozen=True)
 class Transformer:
     """A sequence classifier exported to ONNX, with its tokenizer.
@@ -37,15 +43,19 @@ class Transformer:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Transformer:
         """Read the ``MODEL_FILES`` from any folder that Spark can read and ship them to the executors."""
-        files = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in MODEL_FILES])
+        return cls.from_files(read_model_files(spark, folder))
+
+    @classmethod
+    def from_files(cls, files: DataFrame) -> Transformer:
+        """The same from the rows of ``read_model_files``."""
         if files.groupBy().sum("length").first()[0] > MAX_MODEL_BYTES:
-            raise TooLargeError(f"The model in {folder} is larger than {MAX_MODEL_BYTES} bytes")
-        content = dict(files.selectExpr("substring_index(path, '/', -1)", "content").collect())
+            raise TooLargeError(f"The model is larger than {MAX_MODEL_BYTES} bytes")
+        content = dict(files.select("name", "content").collect())
         graph, tokenizer, config_file = (bytes(content[name]) for name in MODEL_FILES)
         config = json.loads(config_file)
         labels = config["id2label"]
         return cls(
-            graph=spark.sparkContext.broadcast(graph),
+            graph=files.sparkSession.sparkContext.broadcast(graph),
             tokenizer_json=tokenizer.decode(),
             labels=tuple(labels[str(index)].upper() for index in range(len(labels))),
             max_tokens=config.get("max_position_embeddings", DEFAULT_MAX_TOKENS),

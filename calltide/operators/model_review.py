@@ -16,7 +16,10 @@ from calltide.session import local_frame
 
 def score_with_models(calls: DataFrame, requests: Mapping[str, LoadedModel]) -> DataFrame:
     """One row of scores per call and request, stamped with the version and artifact that served it."""
-    columns = {f"model_{index}": model.classifier for index, model in enumerate(requests.values())}
+    columns = {f"model_{index}": model for index, model in enumerate(requests.values())}
+    for width in sorted({model.chunk_width for model in columns.values()}):
+        classifiers = {column: model.classifier for column, model in columns.items() if model.chunk_width == width}
+        calls = classify_chunks(calls, classifiers, width=width)
     served = [
         F.struct(
             F.lit(request).alias("request"),
@@ -26,17 +29,29 @@ def score_with_models(calls: DataFrame, requests: Mapping[str, LoadedModel]) ->
         )
         for column, (request, model) in zip(columns, requests.items())
     ]
-    predictions = classify_chunks(calls, columns).select("call_id", F.inline(F.array(*served)))
+    predictions = calls.select("call_id", F.inline(F.array(*served)))
     return summarize_predictions(predictions).select("call_id", "request", "model_version", "artifact", *SCORE_COLUMNS)
 
 
+def compare_calls(calls: DataFrame, new: LoadedModel, old: LoadedModel) -> DataFrame:
+    """Per call, on how many of its chunks the new model fails, and on how many the two models disagree."""
+    return classify_chunks(calls, {"new": new.classifier, "old": old.classifier}, width=new.chunk_width).selectExpr(
+        "call_id",
+        "bigint(size(filter(new, chunk -> chunk.failed))) AS n_failed",
+        "bigint(size(filter(new, (chunk, index) -> chunk.label != old[index].label))) AS n_flipped",
+    )
+
+
 def compare_versions(calls: DataFrame, registry: Registry) -> DataFrame:
-    """One row per registered version: how its labels and scores differ from the current model's."""
+    """One row per registered version: how its labels and scores differ from the current model's.
+
+    Labels are compared chunk by chunk, so all versions see chunks of the current model's width.
+    """
     versions, current = registry.versions(), registry.active_version()
     in_service, *candidates = registry.load_all([current, *versions])
     columns = {f"model_{index}": model.classifier for index, model in enumerate(candidates)}
     totals = (
-        classify_chunks(calls, {"in_service": in_service.classifier, **columns})
+        classify_chunks(calls, {"in_service": in_service.classifier, **columns}, width=in_service.chunk_width)
         .selectExpr(
             "in_service.label AS labels_in_service",
             f"{average_score_of('in_service')} AS score_in_service",

@@ -26,8 +26,8 @@ class Centre(Dataset):
 
     @cached_property
     def scorer(self) -> Scorer:
-        """The current sentiment model, with the default chunk width."""
-        return Scorer(self.registry.current().classifier)
+        """The current sentiment model, with its chunk width."""
+        return Scorer.of(self.registry.current())
 
     @cached_property
     def forest(self) -> Forest:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +10,14 @@ from calltide.config import SCORE_COLUMNS, SCORED_TABLE
 from calltide.functions.expressions import derive, named
 from calltide.functions.rules import IS_NEGATIVE
 from calltide.jobs import scoring as jobs
-from calltide.jobs.models import train_and_register
+from calltide.jobs.models import register_transformer, train_and_register
 from calltide.models.registry import Registry
 from calltide.models.transformer import Transformer
 from calltide.operators import conversations, model_review
 from calltide.operators.scoring import Scorer, attach, chunk_rows, summarize_chunks
 from calltide.operators.training import labelled_remarks
 from calltide.plans.centre import Centre
+from calltide.session import materialize
 from calltide.sources.catalog import write_table
 
 REMARK_WIDTH = 100
@@ -39,6 +39,24 @@ def score_calls_with_transformer(spark: SparkSession, folder: str, model_folder:
     return centre.read_back(SCORED_TABLE).select("call_id", *SCORE_COLUMNS)
 
 
+def roll_out_transformer(spark: SparkSession, folder: str, model_folder: str) -> DataFrame:
+    """Register the transformer in ``model_folder``, score by that version, compare it with the last and roll back."""
+    centre = Centre(spark, folder)
+    versions = write_table(centre["model_versions"], "model_versions", centre.schema).table
+    version = register_transformer(spark, versions, model_folder, centre.path("models"), "Pretrained transformer")
+    registry, target = Registry(centre.read_back("model_versions"), centre["model_weights"]), centre.table(SCORED_TABLE)
+
+    def stored(prefix: str, *more: str) -> DataFrame:
+        columns = [f"model_version AS {prefix}_version", f"average_score AS {prefix}_score", *more]
+        return centre.read_back(SCORED_TABLE).selectExpr("call_id", *columns)
+
+    jobs.score_table(spark, registry, centre.register("calls"), target, version=version, stamp=True)
+    new = materialize(stored("new", "num_chunks"))
+    differences = model_review.compare_calls(centre["calls"], registry.load(version), registry.previous())
+    jobs.roll_back(spark, registry, target)
+    return new.join(differences, "call_id").join(stored("restored"), "call_id")
+
+
 def register_and_score(spark: SparkSession, folder: str) -> DataFrame:
     """Register the base model in a copy of the registry and score with it, so that scores trace to a version."""
     centre = Centre(spark, folder)
@@ -83,14 +101,15 @@ def chunk_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summarize_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores and polarities of the calls that have text, aggregated from a table of chunk predictions."""
-    return summarize_chunks(chunk_sentiment(spark, folder))
+    """Scores and polarities of every call, aggregated from a table of chunk predictions."""
+    centre = Centre(spark, folder)
+    return summarize_chunks(centre.scorer.chunk_predictions(centre["calls"], outer=True))
 
 
 def attach_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Those summaries joined back to all calls; a call without text keeps its row."""
+    """Summaries of the chunks joined back to all calls; a call without text keeps its row."""
     calls = Centre(spark, folder)["calls"].select("call_id", "app_tag", "nps", "ncr")
-    return attach(calls, summarize_sentiment(spark, folder), {"average_score": 0.0, "num_chunks": 0})
+    return attach(calls, summarize_chunks(chunk_sentiment(spark, folder)), {"average_score": 0.0, "num_chunks": 0})
 
 
 def batch_sentiment(spark: SparkSession, folder: str, batch_size: int = 250) -> DataFrame:
@@ -157,6 +176,6 @@ def tune_sentiment_model(spark: SparkSession, folder: str, first_test_date: str
     version = train_and_register(remarks.where(is_training), versions, centre.table("model_weights"))
 
     model = Registry(centre.read_back("model_versions"), centre.read_back("model_weights")).load(version)
-    scorer = Scorer(replace(model.classifier, max_tokens=math.inf), "remark", width=None)
+    scorer = Scorer(model.classifier, "remark", width=None)
     predictions = scorer.chunk_predictions(remarks.where(f"NOT {is_training}"), ["response_id", "truth"])
     return predictions.drop("chunk_index")

@@ -1,2 +1,2 @@
 -- needs: attach_scores
-SELECT * EXCLUDE (app_tag, nps, ncr) FROM attach_scores WHERE num_chunks > 0
+SELECT * EXCLUDE (app_tag, nps, ncr) FROM attach_scores

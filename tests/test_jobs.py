@@ -13,8 +13,9 @@ from pyspark.errors import AnalysisException, PythonException
 from calltide.config import SCORE_COLUMNS
 from calltide.functions.expressions import derive
 from calltide.jobs import corrections, ingestion, scoring
+from calltide.models.classifier import FunctionClassifier
 from calltide.models.registry import Registry
-from calltide.operators.corrections import with_survey_columns, with_update_columns
+from calltide.operators.corrections import with_update_columns
 from calltide.operators.dashboards import hourly_figures
 from calltide.operators.scoring import Scorer
 from calltide.session import local_frame, settings
@@ -185,7 +186,7 @@ def test_only_new_and_changed_texts_reach_the_model(spark, schema, scorer):
     for weight in (100, 200):
         corrections.rescore_changes(scored, updates, Scorer(lexicon({"good": weight})))
     assert_close(
-        rows_of(scored.read(spark), "call_id", "outcome", "nps", "average_score"),
+        rows_of(scored.read(spark), "call_id", "score_outcome", "nps", "average_score"),
         [
             (1, "kept", 3, confidence(800)),
             (2, "rescored", 3, confidence(100)),
@@ -220,7 +221,7 @@ def test_a_refresh_deletes_emptied_groups_and_survives_a_stop(spark, schema, sco
 
 def test_a_response_waits_for_its_call(spark, schema):
     calls, waiting = ShardedTable(f"{schema}.calls"), ShardedTable(f"{schema}.{corrections.WAITING_TABLE}")
-    calls.load(with_survey_columns(frame(spark, "calls", [{"call_id": 1, "nps": 99, "ncr": 2}])))
+    calls.load(frame(spark, "calls", [{"call_id": 1, "nps": 99, "ncr": 2}]))
     answers = [(1, 1, 5, None, 9), (2, 1, 4, 3, 3), (3, 1, 6, 11, 1), (4, None, 1, 5, 5), (5, FAR_ID, 1, 7, None)]
     names = ["response_id", "call_id", "submitted_at", "nps", "ncr"]
     rows = [dict(zip(names, (i, call_id, at(hour), *ratings))) for i, call_id, hour, *ratings in answers]
@@ -229,8 +230,7 @@ def test_a_response_waits_for_its_call(spark, schema):
     corrections.merge_surveys(calls, surveys, schema)
     assert rows_of(waiting.read(spark), "response_id") == [(5,)]
 
-    late_call = with_survey_columns(frame(spark, "calls", [{"call_id": FAR_ID}]))
-    calls.merge(late_call, lambda stored, new: stored.union(new))
+    corrections.upsert_calls(calls, frame(spark, "call_updates", [update(1, FAR_ID, 1)]))
     corrections.merge_surveys(calls, surveys.where("response_id IN (2, 3)"), schema)
     assert rows_of(calls.read(spark), "call_id", "nps", "ncr", "response_id", "n_responses") == [
         (1, 99, 9, 1, 2),
@@ -241,6 +241,50 @@ def test_a_response_waits_for_its_call(spark, schema):
     assert rows_of(invalid, "response_id", "reason") == [(3, "bad_nps"), (4, "no_call_id")]
 
 
+def test_scores_updates_and_surveys_share_one_table_in_any_order(spark, schema, registry, scorer):
+    write_table(frame(spark, "calls", [{"call_id": i, "summary": "good", "nps": 8} for i in (1, 2)]), "calls", schema)
+    calls = ShardedTable.adopt(spark, scoring.score_table(spark, registry, schema=schema, polarities=True).table)
+
+    def answer(response_id, **ratings):
+        response = {"response_id": response_id, "call_id": 1, "submitted_at": at(response_id), **ratings}
+        corrections.merge_surveys(calls, frame(spark, "surveys", [response]), schema)
+        return rows_of(calls.read(spark).where("call_id = 1"), "nps", "ncr", "n_responses")
+
+    assert answer(1, nps=3) == [(3, None, 1)]
+    assert answer(2, ncr=9) == [(8, 9, 2)]
+    updates = frame(spark, "call_updates", [update(1, 1, 5, summary="bad", nps=6, ncr=1), update(2, 3, 5)])
+    corrections.upsert_calls(calls, updates)
+    assert rows_of(calls.read(spark).where("average_polarity IS NOT NULL"), "call_id") == [(2,)]
+    corrections.rescore_changes(calls, updates, scorer)
+    assert_close(
+        rows_of(calls.read(spark), "call_id", "nps", "ncr", "n_responses", "score_outcome", "average_polarity"),
+        [
+            (1, 6, 9, 2, "rescored", 1 - 2 * confidence(800)),
+            (2, 8, None, 0, "kept", 2 * confidence(2000) - 1),
+            (3, None, None, 0, "new", None),
+        ],
+    )
+    scoring.roll_back(spark, registry, calls.name)
+    assert ShardedTable.existing(spark, calls.name) == calls and answer(3) == [(6, 1, 3)]
+
+
+def test_a_rollback_restamps_and_failed_chunks_are_counted(spark, schema, registry, caplog):
+    calls = frame(spark, "calls", [{"call_id": 1, "summary": "good"}, {"call_id": 2, "summary": "123"}])
+    write_table(calls, "calls", schema)
+    target = scoring.score_table(spark, registry, schema=schema, stamp=True).table
+    assert rows_of(read_table(spark, target), "model_version") == [(2,), (2,)]
+    with caplog.at_level(logging.WARNING):
+        assert scoring.roll_back(spark, registry, target).n_failed_chunks == 1
+    assert rows_of(read_table(spark, target), "model_version") == [(1,), (1,)] and "failed on 1 chunks" in caplog.text
+
+    def exhausted(texts):
+        raise MemoryError
+
+    with pytest.raises(PythonException, match="MemoryError"):
+        scoring.write_scores(spark, Scorer(FunctionClassifier(exhausted)), target, target)
+    assert_close(rows_of(read_table(spark, target), "average_score"), [(0.5,), (confidence(1000),)])
+
+
 def test_null_texts_and_failed_chunks_are_reported_without_failing(spark, scorer, caplog):
     texts = [None, "\v ", "\xa0", "123"]
     calls = frame(spark, "calls", [{"call_id": i, "summary": text} for i, text in enumerate(texts)])

@@ -1,12 +1,10 @@
-import json
 import logging
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from calltide.jobs.models import register_version, train_and_register
+from calltide.jobs.models import register_transformer, register_version, train_and_register
 from calltide.models import registry as registry_module
 from calltide.models.registry import ModelNotFoundError, Registry
 from calltide.models.transformer import Transformer
@@ -17,7 +15,8 @@ from calltide.plans.sentiment import tune_sentiment_model
 from calltide.session import TooLargeError, local_frame
 from calltide.sources.catalog import read_table, write_table
 from calltide.sources.schemas import SCHEMAS
-from tests.support import data_folder, frame, rows_of
+from tests.counting_model import export_counting_model
+from tests.support import assert_close, confidence, data_folder, frame, rows_of
 
 WEIGHTS = [("base", "fine", 100), ("sour", "fine", -100), ("sweet", "fine", 900)]
 
@@ -108,39 +107,33 @@ def test_accuracy_on_remarks_that_training_never_saw(spark):
     assert (predictions["label"] == predictions["truth"]).groupby(predictions["truth"]).mean().mean() >= 0.8
 
 
-class CountingNetwork:
-    """Stands in for an ONNX session. Its two logits count the unmasked tokens 'bad' and 'good'."""
-
-    def __init__(self, graph, options, providers):
-        assert graph == b"graph"
-
-    def get_inputs(self):
-        return [SimpleNamespace(name="input_ids"), SimpleNamespace(name="attention_mask")]
-
-    def run(self, outputs, inputs):
-        ids, mask = inputs.values()
-        return [np.column_stack([((ids == token) * mask).sum(axis=1) for token in (0, 1)])]
-
-
-def exported_transformer(spark, folder, monkeypatch, labels):
-    tokenizers = pytest.importorskip("tokenizers")
-    monkeypatch.setattr(pytest.importorskip("onnxruntime"), "InferenceSession", CountingNetwork)
-    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"bad": 0, "good": 1, "?": 2}, unk_token="?"))
-    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
-    tokenizer.enable_truncation(2)
-    tokenizer.save(str(folder / "tokenizer.json"))
-    (folder / "model.onnx").write_bytes(b"graph")
-    (folder / "config.json").write_text(json.dumps({"id2label": dict(enumerate(labels)), "max_position_embeddings": 4}))
+def exported_transformer(spark, folder, labels):
+    export_counting_model(folder, labels)
     return Transformer.from_folder(spark, str(folder))
 
 
-def test_a_transformer_sees_whole_texts_and_no_padding(spark, tmp_path, monkeypatch):
-    predict = exported_transformer(spark, tmp_path, monkeypatch, ["negative", "positive"]).load()
+def test_a_transformer_sees_whole_texts_and_no_padding(spark, tmp_path):
+    predict = exported_transformer(spark, tmp_path, ["negative", "positive"]).load()
     labels, scores = predict(pa.array(["so so bad bad", "good", "one word over the limit", ""]))
     assert labels.to_pylist() == ["NEGATIVE", "POSITIVE", None, None]
     assert scores.to_pylist()[:2] == pytest.approx([1 / (1 + np.exp(-2)), 1 / (1 + np.exp(-1))])
 
 
-def test_a_transformer_that_does_not_fit_its_labels_fails_on_loading(spark, tmp_path, monkeypatch):
+def test_a_transformer_that_does_not_fit_its_labels_fails_on_loading(spark, tmp_path):
     with pytest.raises(ValueError, match="logit"):
-        exported_transformer(spark, tmp_path, monkeypatch, ["negative", "neutral", "positive"]).load()
+        exported_transformer(spark, tmp_path, ["negative", "neutral", "positive"]).load()
+
+
+def test_a_registered_transformer_scores_through_spark_with_its_own_width(spark, schema, tmp_path, caplog):
+    export_counting_model(tmp_path, ["negative", "positive"])
+    versions = write_table(versions_of(spark, (1, "Production", "sour")), "versions", schema).table
+    assert register_transformer(spark, versions, str(tmp_path), str(tmp_path / "store"), "counts", chunk_width=9) == 2
+    # Deliberately corrupted for the test; the version before keeps its own copy.
+    (tmp_path / "model.onnx").write_bytes(b"no graph")
+    assert register_transformer(spark, versions, str(tmp_path), str(tmp_path / "store"), "broken") == 3
+
+    registry = Registry(read_table(spark, versions), local_frame(spark, WEIGHTS, SCHEMAS["model_weights"]))
+    scored = Scorer.of(registry.load(2)).chunk_predictions(frame(spark, "calls", [{"summary": "good good bad"}]))
+    assert_close(rows_of(scored, "label", "score"), [("POSITIVE", confidence(2000)), ("NEGATIVE", confidence(1000))])
+    with caplog.at_level(logging.WARNING):
+        assert origin(registry.current()) == (None, "base") and "version 3 cannot be loaded" in caplog.text
