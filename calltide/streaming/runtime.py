@@ -8,8 +8,11 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from calltide.config import TABLE_FORMAT
 from calltide.functions.clock import from_micros, micros
+from calltide.functions.expressions import derive
 from calltide.session import run_together, settings
 from calltide.sources.schemas import ARRIVAL_TIME, SCHEMAS
 from calltide.sources.validation import require_columns
@@ -18,6 +21,8 @@ INGESTION_INTERVAL = "4 hours"
 # A delivery comes from few of a table's files. Small row groups let all tasks share it nonetheless.
 DELIVERY_ROW_GROUP_BYTES = 256 << 10
 
+_ABSENT = "'absent column 6f1d0c5e-92b7-4a3e-8d41-c07be5a9f312'"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -30,10 +35,12 @@ class Schedule:
     progress: str
     every: str | None = None
 
-    def append_to(self, rows: DataFrame, table: str, conf: Mapping[str, str] | None = None) -> StreamingQuery:
+    def append_to(
+        self, rows: DataFrame, table: str, conf: Mapping[str, str] | None = None, table_format: str = TABLE_FORMAT
+    ) -> StreamingQuery:
         """Start appending a stream to a table. Spark's file sink commits each batch exactly once."""
         with settings(rows.sparkSession, conf or {}):
-            return self._writer(rows, table).format("parquet").toTable(table)
+            return self._writer(rows, table).format(table_format).toTable(table)
 
     def for_each_batch(
         self,
@@ -60,12 +67,18 @@ def arriving_files(spark: SparkSession) -> DataStreamReader:
 def read_feed(spark: SparkSession, feed: str, folder: str, required: Sequence[str] = ()) -> DataFrame:
     """Stream the Parquet files that arrive in ``folder``, with the feed's declared schema.
 
-    A declared column that the files lack would read as null, so ``required`` columns are looked
-    for in the files that are already there.
+    A declared column that a file lacks would read as null. So each ``required`` text column is given
+    a default that only its absence yields, and that fails the batch before it commits. A file that
+    is already there is also looked at now.
     """
     if required and spark.read.schema(SCHEMAS[feed]).parquet(folder).inputFiles():
         require_columns(spark.read.parquet(folder), required)
-    return arriving_files(spark).schema(SCHEMAS[feed]).parquet(folder)
+    schema, checked = StructType.fromDDL(SCHEMAS[feed]), {}
+    for column in required:
+        schema[column].metadata = {"EXISTS_DEFAULT": _ABSENT}
+        refusal = f"raise_error(concat(_metadata.file_path, ' has no column {column}'))"
+        checked[column] = f"IF({column} = {_ABSENT}, {refusal}, {column})"
+    return derive(arriving_files(spark).schema(schema).parquet(folder), **checked)
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from calltide.config import TABLE_FORMAT
 from calltide.operators.corrections import UPDATE_COLUMNS, superseding, winning_updates
 from calltide.operators.joins import replace_rows
 from calltide.operators.scoring import Scorer
@@ -13,11 +14,11 @@ from calltide.streaming.runtime import Schedule, read_feed
 
 
 def ingest_and_score(
-    spark: SparkSession, folder: str, target: str, scorer: Scorer, schedule: Schedule
+    spark: SparkSession, folder: str, target: str, scorer: Scorer, schedule: Schedule, table_format: str = TABLE_FORMAT
 ) -> list[StreamingQuery]:
     """Append each call that arrives in ``folder`` to ``target``, once, with its scores. Holds no state."""
     calls = read_feed(spark, "calls", folder, required=[scorer.text_column])
-    return [schedule.append_to(scorer.with_scores(calls), target)]
+    return [schedule.append_to(scorer.with_scores(calls), target, table_format=table_format)]
 
 
 def upsert_scores(

@@ -4,6 +4,7 @@ import json
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from calltide.operators.detector import Detector
 from calltide.operators.forest import NODES_DDL, Forest
@@ -80,6 +81,20 @@ def test_files_without_text_are_refused(spark, schema, site, scorer):
         scoring.ingest_and_score(spark, site.folder("calls"), f"{schema}.scored", scorer, site.schedule)
 
 
+def test_a_later_file_without_text_fails_its_batch(spark, schema, site, scorer):
+    schedule = Schedule(site.schedule.progress, every="1 second")
+    site.deliver("calls", {"call_id": 1})
+    (query,) = scoring.ingest_and_score(spark, site.folder("calls"), f"{schema}.scored", scorer, schedule)
+    try:
+        query.processAllAvailable()
+        spark.range(2, 3).toDF("call_id").write.parquet(site.folder("calls"), mode="append")
+        with pytest.raises(StreamingQueryException, match="has no column summary"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(read_table(spark, "scored", schema), "call_id", "summary") == [(1, None)]
+
+
 def test_a_stale_or_replayed_update_changes_nothing(spark, schema, site, scorer):
     target = ShardedTable(f"{schema}.scored")
     for update_id, hour in [(1, 5), (2, 4)]:
