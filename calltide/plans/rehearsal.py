@@ -17,10 +17,16 @@ def generate_calls(spark: SparkSession, folder: str, copies: int = 1) -> DataFra
     return rehearsal.generate_calls(calls, day, copies)
 
 
-def generate_incident(spark: SparkSession, folder: str, app_tag: str = "Hospital cover check") -> DataFrame:
-    """Drill calls about the earliest known incident, starting an hour after it began."""
+def generate_incident(
+    spark: SparkSession, folder: str, app_tag: str = "Hospital cover check", n: int | None = None
+) -> DataFrame:
+    """Drill calls about the earliest known incident, starting an hour after it began.
+
+    There are exactly ``n``: by default three for every 250 calls of the history, and at least 90.
+    """
     centre = Centre(spark, folder)
+    n = max(rehearsal.DRILL_CALLS, centre["calls"].count() // 250 * 3) if n is None else n
     incident = centre["incidents"].orderBy("began_at", "incident_id").first()
     keywords = [keyword for keyword in incident.keywords if keyword]
     start = incident.began_at + datetime.timedelta(hours=1)
-    return rehearsal.generate_incident(centre["calls"], centre["agents"], keywords, app_tag, start)
+    return rehearsal.generate_incident(centre["calls"], centre["agents"], keywords, app_tag, start, n=n)

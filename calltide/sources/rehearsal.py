@@ -1,4 +1,4 @@
-"""Made-up calls for load tests and drills, modelled on a real call table and as large as it is.
+"""Calls for load tests and drills, modelled on a real call table.
 
 Every draw is a hash of the seed and the new call's id, so a rerun gives the same calls.
 """
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltide.config import SEED
@@ -34,16 +34,41 @@ class Handling(NamedTuple):
     lowest_rating: int
     highest_rating: int
     fcr: int
-    ending: str
+    answers: tuple[str, ...]
+    endings: tuple[str, ...]
 
 
 HANDLING_TIERS = (
-    Handling(4, 9, 10, 1, "Agent: That was their error, and I have fixed it.\nMember: I am so relieved, thank you."),
-    Handling(6, 5, 8, 0, "Agent: It should be covered; I will ask.\nMember: Okay, but I am still worried."),
-    Handling(3, 1, 4, 0, "Agent: There is nothing I can do.\nMember: This is awful, I am angry and upset."),
+    Handling(
+        n_agents=4,
+        lowest_rating=9,
+        highest_rating=10,
+        fcr=1,
+        answers=("That was their error, and I have fixed it.", "You are covered.", "I have put it right for you."),
+        endings=("I am so relieved, thank you.", "That is wonderful news.", "Thanks, you were a great help."),
+    ),
+    Handling(
+        n_agents=6,
+        lowest_rating=5,
+        highest_rating=8,
+        fcr=0,
+        answers=("It should be covered; I will ask.", "Somebody will ring you back.", "It may be a mistake."),
+        endings=("Okay, but I am still worried.", "I suppose I will wait.", "I hope so, but I am unsure."),
+    ),
+    Handling(
+        n_agents=3,
+        lowest_rating=1,
+        highest_rating=4,
+        fcr=0,
+        answers=("There is nothing I can do.", "You will have to ask them.", "That is not our problem."),
+        endings=("This is awful, I am angry and upset.", "That is unacceptable.", "I am furious and will complain."),
+    ),
 )
+DRILL_CALLS = 90
+
 _MAX_ID = 2**63 - 1
-_OPENING = "Member: I am scared and upset. I was refused and nobody warned me. It is about "
+_FEELINGS = ("I am scared and upset.", "I am so stressed.", "I am terribly worried.", "I am really frustrated.")
+_COMPLAINTS = ("I was refused and nobody warned me.", "They say I have to pay.", "I was told that I am not covered.")
 
 
 def generate_calls(templates: DataFrame, day: datetime.date, copies: int = 1, seed: int = SEED) -> DataFrame:
@@ -51,6 +76,7 @@ def generate_calls(templates: DataFrame, day: datetime.date, copies: int = 1, se
 
     A call keeps its template's agent, theme, wording and ratings, so these stay in realistic
     proportion to each other. It gets a new id, a made-up member and a time from ``DAY_PROFILE``.
+    The transcripts are the real ones, so the result is as confidential as the templates.
     """
     limits = accumulate(percent for _, _, percent in DAY_PROFILE)
     second = " ".join(
@@ -71,39 +97,45 @@ def generate_incident(
     app_tag: str,
     start: datetime.datetime,
     hours: int = 4,
-    share: float = 0.012,
+    n: int = DRILL_CALLS,
     seed: int = SEED,
 ) -> DataFrame:
-    """A burst of distressed calls that mention all ``keywords``, about ``share`` times as many as ``calls``.
+    """A burst of exactly ``n`` made-up, distressed calls that mention all ``keywords``.
 
-    The ``HANDLING_TIERS`` get equally many calls, and each has agents of its own.
+    The ``HANDLING_TIERS`` take the calls in turn, and so do the agents of a tier. The theme is the
+    one that ``calls`` most often have with ``app_tag``.
     """
     n_tiers, n_agents = len(HANDLING_TIERS), sum(tier.n_agents for tier in HANDLING_TIERS)
     staff = [row.agent_id for row in agents.orderBy(F.xxhash64(F.lit(seed), "agent_id")).take(n_agents)]
     if len(staff) < n_agents:
         raise ValueError(f"A drill needs {n_agents} agents, not {len(staff)}")
-    tiers = [
-        F.struct(
-            F.lit(staff[end - tier.n_agents : end]).cast("array<bigint>").alias("agents"),
-            *(F.lit(value).alias(name) for name, value in tier._asdict().items()),
-        )
-        for tier, end in zip(HANDLING_TIERS, accumulate(tier.n_agents for tier in HANDLING_TIERS))
-    ]
 
-    def rating(name: str) -> str:
-        return f"tier.lowest_rating + {_draw(seed, name, 'tier.highest_rating - tier.lowest_rating + 1')}"
+    def one_of(purpose: str, lines: Sequence[str]) -> Column:
+        return F.lit(list(lines))[F.expr(_draw(seed, purpose, len(lines)))]
+
+    def handled(tier: Handling, own_staff: list[int]) -> Column:
+        n_ratings = tier.highest_rating - tier.lowest_rating + 1
+        lines = [one_of("answer", tier.answers), one_of("ending", tier.endings)]
+        turn = F.expr(f"int(id div {n_tiers} % {tier.n_agents})")
+        return F.struct(
+            F.lit(own_staff).cast("array<bigint>")[turn].alias("agent_id"),
+            F.format_string("Member: %s %s It is about %s.\nAgent: %s\nMember: %s", *opening, *lines).alias("summary"),
+            F.lit(tier.fcr).alias("fcr"),
+            *(F.expr(f"{tier.lowest_rating} + {_draw(seed, name, n_ratings)} AS {name}") for name in ("nps", "ncr")),
+        )
 
-    drawn = calls.where(f"{_draw(seed, 'affected', 10**9)} < {share / n_tiers * 10**9}")
+    opening = [one_of("feeling", _FEELINGS), one_of("complaint", _COMPLAINTS), F.lit(", ".join(keywords))]
+    ends = accumulate(tier.n_agents for tier in HANDLING_TIERS)
+    tiers = [handled(tier, staff[end - tier.n_agents : end]) for tier, end in zip(HANDLING_TIERS, ends)]
+    theme = calls.where(F.col("app_tag") == app_tag).selectExpr("mode(theme, true)").first()[0]
     return (
-        _with_new_identities(drawn, n_tiers, seed)
-        .withColumns({"tier": F.array(*tiers)[F.col("copy_no")], "app_tag": F.lit(app_tag)})
-        .withColumn("summary", F.concat(F.lit(f"{_OPENING}{', '.join(keywords)}.\n"), "tier.ending"))
+        derive(calls.sparkSession.range(n), call_id=f"{-_MAX_ID} + id")
+        .withColumns({"theme": F.lit(theme).cast("string"), "app_tag": F.lit(app_tag)})
+        .withColumn("tier", F.array(*tiers)[F.expr(f"int(id % {n_tiers})")])
+        .select("*", "tier.*")
         .transform(
             derive,
-            agent_id=f"tier.agents[{_draw(seed, 'agent', 'tier.n_agents')}]",
-            fcr="tier.fcr",
-            nps=rating("nps"),
-            ncr=rating("ncr"),
+            member_number=f"format_string('%08d', {_draw(seed, 'member', 10**8)})",
             datetime_stamp=f"TIMESTAMP_NTZ '{start}' + {_draw(seed, 'second', hours * 3600)} * INTERVAL 1 SECOND",
         )
         .select(*CALL_COLUMNS)
