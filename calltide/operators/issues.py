@@ -1,9 +1,10 @@
 """Grouping distressed calls by their wording into issues that nobody has named yet.
 
 A phrase is telling if it surges, being far more common in one day's distressed calls than in those
-of the other days, or if it recurs, being far more common in distressed calls than in the rest. Each
-call joins the issue of its most telling phrase, surges first. Calls about one fault share their
-best phrase, so they meet without being compared, and the number of issues need not be guessed.
+of the other days, or if it recurs, being far more common in distressed calls than in the rest. A
+recurring phrase must also belong mostly to one topic, which the stock wording of distress does not.
+Each call joins the issue of its most telling phrase, surges first, and issues whose phrases go
+together are merged. So calls meet without being compared, and the number of issues need not be guessed.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from calltide.functions.clock import CALL_DATE
 from calltide.functions.expressions import derive, named
 from calltide.functions.rules import IS_NEGATIVE
 from calltide.functions.words import phrases_of
+from calltide.operators.cases import connected_components
 from calltide.operators.joins import as_lookup, join_null_safe
 from calltide.operators.phrases import phrase_counts
 from calltide.operators.scoring import Scorer
@@ -41,19 +43,8 @@ def discover_issues(
         .select("call_id", "app_tag", "average_polarity", TEXT_COLUMN, *named(call_date=CALL_DATE))
     )
     telling = as_lookup(_telling_phrases(calls, distressed, n_distressed, min_lift))
-    best = materialize(
-        distressed.select("call_id", F.explode(phrases_of(TEXT_COLUMN)).alias("phrase"))
-        .join(telling, "phrase")
-        .groupBy("call_id")
-        .agg(*named(strength="max(strength)"))
-    )
-    issues = as_lookup(
-        best.groupBy("strength")
-        .agg(*named(size="count(*)"))
-        .where(f"size >= {min_calls}")
-        .join(telling.selectExpr("strength", "phrase AS issue", "kind"), "strength")
-    )
-    membership = as_lookup(best.join(issues, "strength").select("call_id", "issue", "kind"))
+    membership = as_lookup(_membership(distressed, telling, min_calls))
+    issues = as_lookup(membership.groupBy("issue").agg(*named(size="count(*)")))
     grouped = distressed.join(membership, "call_id", "left").fillna({"issue": OTHER, "kind": "other"})
 
     # A typical phrase occurs in most of the issue's calls and in few others.
@@ -77,6 +68,29 @@ def discover_issues(
     )
 
 
+def _membership(distressed: DataFrame, telling: DataFrame, min_calls: int) -> DataFrame:
+    """The ``issue`` and ``kind`` of each call that has one. A phrase is known by its ``strength``.
+
+    The calls that are left to a phrase join the group in which it is said most, if that holds a third
+    of the phrase's calls and a third of the group says it. The strongest phrase names the issue.
+    """
+    said = distressed.select("call_id", F.explode(phrases_of(TEXT_COLUMN)).alias("phrase")).join(telling, "phrase")
+    said = materialize(derive(said.select("call_id", "strength"), best="max(strength) OVER (PARTITION BY call_id)"))
+    together = materialize(said.groupBy("best", "strength").agg(*named(n="count(*)")))
+    groups = as_lookup(together.where(f"best = strength AND n >= {min_calls}").selectExpr("best", "n AS size"))
+    links = (
+        derive(together, total="sum(n) OVER (PARTITION BY strength)")
+        .join(groups, "best")
+        .where("best != strength AND 3 * n >= greatest(total, size)")
+        .groupBy("strength")
+        .agg(*named(best="max(struct(n, best)).best"))
+        .union(groups.select("best", "best"))
+    )
+    merged = connected_components(links.selectExpr("-strength AS a", "-best AS b"))
+    names = as_lookup(merged.selectExpr("-node AS best", "-component AS strength").join(telling, "strength"))
+    return said.where("best = strength").join(names, "best").selectExpr("call_id", "phrase AS issue", "kind")
+
+
 def _telling_phrases(calls: DataFrame, distressed: DataFrame, n_distressed: int, min_lift: float) -> DataFrame:
     def lift(hits: str, trials: str, other_hits: str, other_trials: str) -> str:
         """A ratio of two rates, each moved by two standard errors against it, so that chance gives little."""
@@ -98,10 +112,12 @@ def _telling_phrases(calls: DataFrame, distressed: DataFrame, n_distressed: int,
     # widespread does, which keeps the many wordings of one complaint together. A hash breaks ties.
     merit = "IF(is_surge, 4096 + floor(100 * ln(surge)), floor(100 * ln(total)))"
     strength = f"shiftleft({merit}, 50) + shiftrightunsigned(xxhash64(phrase), 14)"
+    by_topic = phrase_counts(distressed, "app_tag").groupBy("phrase").agg(*named(in_main_topic="max(n_calls)"))
     return (
         in_distress.join(anywhere, "phrase")
+        .join(by_topic, "phrase")
         .transform(derive, is_surge=f"surge >= {min_lift}")
-        .where(f"is_surge OR {recurrence} >= {min_lift}")
+        .where(f"is_surge OR ({recurrence} >= {min_lift} AND 2 * (in_main_topic - sqrt(total)) > total)")
         .select("phrase", "n_anywhere", *named(kind="IF(is_surge, 'surging', 'recurring')", strength=strength))
     )
 
