@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 
 from calltide import config
-from calltide.jobs import detection, reporting, scoring
+from calltide.jobs import corrections, cycle, detection, ingestion, models, reporting, scoring
 from calltide.models.registry import Registry
 from calltide.models.transformer import Transformer
 from calltide.operators.detector import Detector
@@ -17,6 +18,7 @@ from calltide.operators.scoring import Scorer
 from calltide.plans.index import all_plans
 from calltide.session import get_session
 from calltide.sources.catalog import qualified, read_table
+from calltide.sources.sharded import ShardedTable
 from calltide.streaming.monitor import monitor_calls
 from calltide.streaming.runtime import Schedule, wait_for
 
@@ -47,14 +49,46 @@ def _run(arguments: argparse.Namespace) -> None:
 def _score(arguments: argparse.Namespace) -> None:
     """Score a catalog table of calls."""
     spark, tables = get_session(), (arguments.source, arguments.scored, arguments.schema)
+    options = {"polarities": arguments.polarities, "table_format": arguments.format}
     if arguments.transformer:
         model = Transformer.from_folder(spark, arguments.transformer)
-        scoring.write_scores(spark, Scorer(model, batch_size=arguments.batch_size), *tables, arguments.polarities)
+        scoring.write_scores(spark, Scorer(model, batch_size=arguments.batch_size), *tables, **options)
     else:
-        options = {"batch_size": arguments.batch_size, "version": arguments.version, "polarities": arguments.polarities}
+        options |= {"batch_size": arguments.batch_size, "version": arguments.version, "stamp": arguments.stamp}
         scoring.score_table(spark, _registry(arguments), *tables, not arguments.base_model, **options)
 
 
+def _register(arguments: argparse.Namespace) -> None:
+    """Register a transformer's ONNX export as the next model version."""
+    versions, details = qualified("model_versions", arguments.schema), (arguments.description, arguments.chunk_width)
+    print(models.register_transformer(get_session(), versions, arguments.folder, arguments.store, *details))
+
+
+def _import(arguments: argparse.Namespace) -> None:
+    """Overwrite a call table with a folder of spreadsheet exports."""
+    ingestion.import_csv(get_session(), arguments.folder, qualified(arguments.target, arguments.schema))
+
+
+def _correct(arguments: argparse.Namespace) -> None:
+    """Merge the change feed into the scored table, scoring only new and changed texts."""
+    updates = read_table(get_session(), "call_updates", arguments.schema)
+    corrections.rescore_changes(_scored(arguments), updates, Scorer.of(_registry(arguments).current()))
+
+
+def _surveys(arguments: argparse.Namespace) -> None:
+    """Merge the survey responses into the scored table."""
+    surveys = read_table(get_session(), "surveys", arguments.schema)
+    corrections.merge_surveys(_scored(arguments), surveys, arguments.schema)
+
+
+def _cycle(arguments: argparse.Namespace) -> None:
+    """Carry all four-hour cycles that are due from the feeds to alerts and the dashboard."""
+    spark, schema = get_session(), arguments.schema
+    scorer, detector = Scorer.of(_registry(arguments).current()), detection.load_detector(spark, schema)
+    feeds = {feed: read_table(spark, feed, schema) for feed in cycle.FEEDS}
+    cycle.run_cycles(feeds, arguments.until, scorer, detector, schema)
+
+
 def _rollback(arguments: argparse.Namespace) -> None:
     """Score the scored table again with the previous model."""
     scoring.roll_back(get_session(), _registry(arguments), qualified(arguments.scored, arguments.schema))
@@ -64,14 +98,14 @@ def _detect(arguments: argparse.Namespace) -> None:
     """Flag the most unusual calls of the scored table."""
     job = detection.explore_anomalies if arguments.reports else detection.detect_anomalies
     options = {"schema": arguments.schema, "contamination": arguments.contamination, "seed": arguments.seed}
-    job(get_session(), arguments.scored, **options)
+    job(get_session(), arguments.scored, table_format=arguments.format, **options)
 
 
 def _dashboards(arguments: argparse.Namespace) -> None:
     """Write the dashboard tables from the flagged table."""
     spark, schema = get_session(), arguments.schema
     flagged, agents = read_table(spark, config.FLAGGED_TABLE, schema), read_table(spark, "agents", schema)
-    reporting.write_dashboards(flagged, agents, schema)
+    reporting.write_dashboards(flagged, agents, schema, arguments.format)
 
 
 def _fit(arguments: argparse.Namespace) -> None:
@@ -85,11 +119,15 @@ def _fit(arguments: argparse.Namespace) -> None:
 def _monitor(arguments: argparse.Namespace) -> None:
     """Carry the call files of a folder through to alerts and a dashboard table."""
     spark, schema = get_session(), arguments.schema
-    scorer, detector = Scorer(_registry(arguments).current().classifier), detection.load_detector(spark, schema)
+    scorer, detector = Scorer.of(_registry(arguments).current()), detection.load_detector(spark, schema)
     schedule = Schedule(arguments.progress, arguments.every)
     wait_for(monitor_calls(spark, arguments.folder, schema, scorer, detector, schedule))
 
 
+def _scored(arguments: argparse.Namespace) -> ShardedTable:
+    return ShardedTable.adopt(get_session(), qualified(arguments.scored, arguments.schema), journaled=True)
+
+
 def _registry(arguments: argparse.Namespace) -> Registry:
     spark, schema = get_session(), arguments.schema
     return Registry(read_table(spark, "model_versions", schema), read_table(spark, "model_weights", schema))
@@ -106,6 +144,9 @@ def _parser() -> argparse.ArgumentParser:
     forest.add_argument("--contamination", type=float, default=config.CONTAMINATION)
     forest.add_argument("--seed", type=int, default=config.SEED)
 
+    storage = argparse.ArgumentParser(add_help=False)
+    storage.add_argument("--format", help="the format of the tables written, such as orc")
+
     def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         own = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, parents=parents)
         own.set_defaults(command=command)
@@ -117,18 +158,31 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("folder")
     run.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
 
-    score = add(_score, tables)
+    score = add(_score, tables, storage)
     score.add_argument("--source", default=config.SOURCE_TABLE)
     score.add_argument("--batch-size", type=int, default=config.BATCH_SIZE)
     score.add_argument("--polarities", action="store_true", help="add signed sentiment, which dashboards need")
+    score.add_argument("--stamp", action="store_true", help="record the model's version in every row")
     model = score.add_mutually_exclusive_group()
     model.add_argument("--version", type=int, help="use this registered version instead of the current one")
     model.add_argument("--base-model", action="store_true", help="ignore the registered versions")
     model.add_argument("--transformer", metavar="FOLDER", help="use this ONNX export instead of the registry")
     add(_rollback, tables)
-
-    add(_detect, forest).add_argument("--reports", action="store_true", help="also write the study's tables")
-    add(_dashboards, schema)
+    register = add(_register, schema)
+    register.add_argument("folder")
+    register.add_argument("--store", required=True, help="a shared folder that keeps the registry's model files")
+    register.add_argument("--description", default="Pretrained transformer")
+    register.add_argument("--chunk-width", type=int, default=config.CHUNK_WIDTH)
+
+    importer = add(_import, schema)
+    importer.add_argument("folder")
+    importer.add_argument("--target", default=config.SOURCE_TABLE)
+    add(_correct, tables)
+    add(_surveys, tables)
+    add(_cycle, schema).add_argument("--until", type=datetime.datetime.fromisoformat, default=datetime.datetime.now())
+
+    add(_detect, forest, storage).add_argument("--reports", action="store_true", help="also write the study's tables")
+    add(_dashboards, schema, storage)
     add(_fit, forest)
     monitor = add(_monitor, schema)
     monitor.add_argument("folder")

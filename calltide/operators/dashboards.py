@@ -15,11 +15,14 @@ LAST_OPEN_SLOT = "19:30"
 
 HOURLY_KEYS = ("call_hour", "app_tag")
 
+# The columns by which a dashboard breaks calls down, one at a time, and the name of a row's breakdown.
+DIMENSIONS = ("agent_id", "call_hour", "app_tag")
+DIMENSION = """CASE WHEN grouping(agent_id) = 0 THEN 'agent' WHEN grouping(call_hour) = 0 THEN 'hour'
+                    WHEN grouping(app_tag) = 0 THEN 'topic' ELSE 'all' END"""
+
 
 def anomaly_dashboard(flagged: DataFrame) -> DataFrame:
     """Calls, anomalies and sentiment by agent, by hour, by topic and in total, from one pass."""
-    dimensions = {"agent_id": "agent", "call_hour": "hour", "app_tag": "topic"}
-    names = " ".join(f"WHEN grouping({column}) = 0 THEN '{name}'" for column, name in dimensions.items())
     measures = {
         "n_calls": "count(*)",
         "n_anomalies": "sum(anomaly_flag)",
@@ -29,9 +32,9 @@ def anomaly_dashboard(flagged: DataFrame) -> DataFrame:
     }
     return (
         derive(flagged, call_hour=CALL_HOUR)
-        .groupingSets([*([column] for column in dimensions), []], *dimensions)
-        .agg(*named(dimension=f"CASE {names} ELSE 'all' END", **measures))
-        .select("dimension", *dimensions, *measures)
+        .groupingSets([*([column] for column in DIMENSIONS), []], *DIMENSIONS)
+        .agg(*named(dimension=DIMENSION, **measures))
+        .select("dimension", *DIMENSIONS, *measures)
     )
 
 

@@ -89,6 +89,12 @@ def anomaly_share_by_hour(flagged: DataFrame) -> DataFrame:
     )
 
 
+def hourly_points(flagged: DataFrame) -> DataFrame:
+    """Every point of the hourly plots: one row per timed call and metric that has a value."""
+    points = metric_values(with_call_hour(flagged), ["call_id", "call_hour", "datetime_stamp", "anomaly_flag"])
+    return points.selectExpr("call_id", "metric", "call_hour", "datetime_stamp", "value metric_value", "anomaly_flag")
+
+
 def scatter_sample(flagged: DataFrame, per_topic: int = 50, seed: int = SEED) -> DataFrame:
     """Every anomaly and ``per_topic`` normal calls of each topic, weighted by the calls they stand for.
 

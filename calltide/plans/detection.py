@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from calltide.config import FEATURES, FLAGGED_TABLE, METRICS
 from calltide.jobs import detection as jobs
-from calltide.operators import drift, emergence, features, triage
+from calltide.operators import delays, drift, emergence, features, triage
 from calltide.operators.corrections import winning_updates
 from calltide.operators.detector import Detector, Preparation, flag_most_isolated
+from calltide.operators.incidents import with_incident_ids
 from calltide.operators.topic_detectors import flag_by_topic
 from calltide.plans.centre import Centre
 from calltide.session import local_frame
@@ -128,6 +129,13 @@ def incident_recall(spark: SparkSession, folder: str) -> DataFrame:
     return emergence.detector_recall(flag_most_isolated(centre.forest.with_isolation(scored).select(*needed)))
 
 
+def detection_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How many hours after each incident began each detector would first have raised one of its calls."""
+    centre = Centre(spark, folder)
+    calls = with_incident_ids(centre.forest.with_isolation(centre.scored()), centre["incidents"])
+    return delays.detection_delay(calls, centre["incidents"])
+
+
 def incident_drill(spark: SparkSession, folder: str) -> DataFrame:
     """Plant the incident, run scoring and detection afresh, and see whether it is noticed."""
     centre = Centre(spark, folder)

@@ -8,17 +8,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from calltide.config import SCORE_COLUMNS, SCORED_TABLE
-from calltide.jobs import corrections
+from calltide.jobs import corrections, cycle
 from calltide.jobs import ingestion as jobs
-from calltide.operators import audits
-from calltide.operators.corrections import SURVEY_ANSWERS, with_survey_columns, with_update_columns
+from calltide.jobs.scoring import score_table
+from calltide.operators import audits, reconciliation
+from calltide.operators.corrections import SURVEY_ANSWERS
 from calltide.operators.signals import attach_signal_summary
 from calltide.operators.triage import with_preview
 from calltide.plans.centre import Centre
-from calltide.session import collect_bounded
+from calltide.session import collect_bounded, materialize
 from calltide.sources.catalog import write_table
 from calltide.sources.deliveries import judge_lines
 from calltide.sources.schemas import ARRIVAL_TIME, CALL_ATTRIBUTES, CALL_COLUMNS
+from calltide.sources.sharded import ShardedTable
 from calltide.sources.spreadsheets import write_calls_csv
 
 MAX_STAFF = 1_000_000
@@ -54,6 +56,18 @@ def ingest_cycle(spark: SparkSession, folder: str, first_run_ends: datetime.date
     return centre.read_back(jobs.CYCLE_LEDGER)
 
 
+def feeds_to_dashboard(
+    spark: SparkSession, folder: str, first_run_ends: datetime.datetime = FIRST_RUN_ENDS
+) -> DataFrame:
+    """Carry all four feeds through one call table to the dashboard in two runs; the dashboard after each."""
+    centre, dashboards = Centre(spark, folder), []
+    feeds = {feed: centre.as_stored(feed) for feed in cycle.FEEDS}
+    for run_no, until in enumerate([first_run_ends, None], 1):
+        cycle.run_cycles(feeds, until, centre.scorer, centre.detector, centre.schema)
+        dashboards.append(materialize(centre.read_back(cycle.DASHBOARD_TABLE).selectExpr(f"{run_no} AS run_no", "*")))
+    return DataFrame.union(*dashboards)
+
+
 def import_calls_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the calls for spreadsheets and import that export, transcripts unharmed."""
     centre = Centre(spark, folder)
@@ -66,7 +80,7 @@ def upsert_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the change feed into a stored copy of the calls; the newest version of each call wins."""
     centre = Centre(spark, folder)
     calls = centre.sharded("calls", like="calls", journaled=True)
-    calls.load(with_update_columns(centre["calls"]))
+    calls.load(centre["calls"])
     corrections.upsert_calls(calls, centre["call_updates"])
     return calls.read(spark).select("call_id", "outcome", "update_id", *CALL_ATTRIBUTES)
 
@@ -74,17 +88,17 @@ def upsert_calls(spark: SparkSession, folder: str) -> DataFrame:
 def rescore_changed_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the scored table up to date with the change feed, scoring only new and changed texts."""
     centre = Centre(spark, folder)
-    scored = centre.sharded(SCORED_TABLE, like="calls")
-    scored.load(with_update_columns(centre.scorer.with_scores(centre["calls"])))
+    written = score_table(spark, centre.registry, centre.register("calls"), centre.table(SCORED_TABLE))
+    scored = ShardedTable.adopt(spark, written.table)
     corrections.rescore_changes(scored, centre["call_updates"], centre.scorer)
-    return scored.read(spark).select("call_id", "outcome", *SCORE_COLUMNS)
+    return scored.read(spark).selectExpr("call_id", "score_outcome AS outcome", *SCORE_COLUMNS)
 
 
 def merge_surveys(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each call's latest valid survey response into a stored copy of the calls."""
     centre = Centre(spark, folder)
     calls = centre.sharded("calls", like="calls", journaled=True)
-    calls.load(with_survey_columns(centre["calls"]))
+    calls.load(centre["calls"])
     corrections.merge_surveys(calls, centre["surveys"], centre.schema)
     return calls.read(spark).select("call_id", *SURVEY_ANSWERS, "response_id", "n_responses")
 
@@ -144,3 +158,15 @@ def feed_latency(spark: SparkSession, folder: str) -> DataFrame:
     """How long each feed's rows take to arrive, against the four-hour promise."""
     centre = Centre(spark, folder)
     return audits.feed_latency({feed: centre[feed] for feed in audits.EVENT_TIME})
+
+
+def duplicate_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The calls that were logged under several ids, and which of those to keep."""
+    return reconciliation.duplicate_calls(Centre(spark, folder)["calls"])
+
+
+def reconcile_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The calls that captions, tone signals or surveys attest, but that have no transcript to score."""
+    centre = Centre(spark, folder)
+    feeds = ("calls", "call_updates", "call_turns", "sentiment_signals", "surveys")
+    return reconciliation.missing_transcripts(*(centre[feed] for feed in feeds))

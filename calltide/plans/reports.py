@@ -15,7 +15,20 @@ from calltide.sources.sharded import BY_CALL_WEEK, ShardedTable
 
 def summary_by_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings and sentiment of the flagged calls beside those of the rest."""
-    return distributions.summary_by_flag(Centre(spark, folder).flagged(*METRICS))
+    centre = Centre(spark, folder)
+    return distributions.summary_by_flag(centre.flagged(*METRICS), centre["calls"].count())
+
+
+def distribution_by_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot figures of ratings and sentiment for the flagged calls and for the rest."""
+    centre = Centre(spark, folder)
+    boxes = distributions.box_statistics(centre.flagged(*METRICS), "anomaly_flag", centre["calls"].count())
+    return boxes.selectExpr("metric", "* EXCEPT (metric)")
+
+
+def points_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point of the hourly plots of ratings and sentiment, with the anomalies marked."""
+    return distributions.hourly_points(Centre(spark, folder).flagged("call_id", "datetime_stamp", *METRICS))
 
 
 def distribution_by_topic(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 SELECT DISTINCT md5(coalesce(text, '')) AS digest, width, coalesce(text, '') AS text
 FROM (
     SELECT summary AS text, 500 AS width FROM call_versions
+    UNION ALL SELECT summary, 500 FROM call_updates
     UNION ALL SELECT text, 500 FROM conversation_texts
     UNION ALL SELECT remark, 100 FROM surveys
 )

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from calltide.config import SCORE_COLUMNS, SCORED_TABLE
+from calltide.jobs.scoring import roll_back, score_table
 from calltide.plans.centre import Centre
+from calltide.sources.catalog import stored_format
 from calltide.sources.sharded import BY_CALL_WEEK, ShardedTable
 from calltide.streaming import alerts, live_calls, monitor, scoring, trends
 from calltide.streaming.runtime import Schedule, replay
@@ -18,7 +20,7 @@ from calltide.streaming.runtime import Schedule, replay
 def monitor_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Carry the delivered call files through ingestion, scoring and alerts to the dashboard table."""
     centre = Centre(spark, folder)
-    job = partial(monitor.monitor_calls, numbered=True, expected_calls=centre["landing_lines"].count())
+    job = partial(monitor.monitor_calls, numbered=True, history=centre["calls"])
     _replay(centre, ["landing_lines"], job, centre.schema, centre.scorer, centre.detector)
     return centre.read_back(monitor.DASHBOARD_TABLE)
 
@@ -30,6 +32,23 @@ def stream_ingest_score(spark: SparkSession, folder: str) -> DataFrame:
     return centre.read_back(SCORED_TABLE).select("call_id", "loaded_at", *SCORE_COLUMNS)
 
 
+def sink_table_format(spark: SparkSession, folder: str, table_format: str = "orc") -> DataFrame:
+    """Overwrite, replace in place and stream into tables of a chosen format, and read each back."""
+    centre, jobs = Centre(spark, folder), ("score_calls", "rollback_scores", "stream_ingest_score")
+    source, (scored, rolled_back, streamed) = centre.register("calls"), map(centre.table, jobs)
+    for target in (scored, rolled_back):
+        score_table(spark, centre.registry, source, target, table_format=table_format)
+    roll_back(spark, centre.registry, rolled_back, table_format)
+    _replay(centre, ["calls"], partial(scoring.ingest_and_score, table_format=table_format), streamed, centre.scorer)
+
+    def read_back(job: str) -> DataFrame:
+        origin = [f"'{job}' AS job", "call_id", f"'{stored_format(spark, centre.table(job))}' AS stored_format"]
+        kept = ["member_number", "nps", "datetime_stamp", "length(summary) AS n_chars", "average_score", "num_chunks"]
+        return centre.read_back(job).selectExpr(*origin, *kept)
+
+    return reduce(DataFrame.union, map(read_back, jobs))
+
+
 def stream_upsert_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one scored row per call current from the change feed."""
     centre = Centre(spark, folder)

@@ -1,4 +1,5 @@
 from calltide.cli import main
+from calltide.jobs.cycle import FEEDS
 from calltide.sources.catalog import read_table
 from tests.support import data_folder, rows_of
 
@@ -22,7 +23,7 @@ def test_from_catalog_tables_to_reports_and_the_monitor(spark, schema, tmp_path)
     def table(name):
         return read_table(spark, name, schema)
 
-    for name in ("calls", "agents", "model_versions", "model_weights"):
+    for name in (*FEEDS, "agents", "model_versions", "model_weights"):
         spark.read.parquet(data_folder(f"sf0.001/{name}.parquet")).write.saveAsTable(f"{schema}.{name}")
     run("score", "--polarities")
     polarities = rows_of(table("scored_calls"), "call_id", "average_polarity")
@@ -40,3 +41,9 @@ def test_from_catalog_tables_to_reports_and_the_monitor(spark, schema, tmp_path)
     run("fit")
     run("monitor", str(tmp_path / "inbox"), "--progress", str(tmp_path / "progress"))
     assert rows_of(table("monitor_dashboard"), "app_tag", "n_calls") == [("Complaint", 1)]
+
+    run("correct")
+    run("surveys")
+    run("cycle", "--until", "2030-01-01")
+    merged = ("call_id", "summary", "nps", "response_id", "num_chunks")
+    assert rows_of(table("current_calls"), *merged) == rows_of(table("scored_calls"), *merged)

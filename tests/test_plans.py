@@ -1,17 +1,20 @@
 """The ready-made runs on the test tables: against plain SQL where it can state them, else by their properties."""
 
 import math
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from calltide.config import METRICS
+from calltide.operators import joins
+from calltide.operators.incidents import match_incidents
 from calltide.plans import detection, ingestion, investigation, rehearsal, reports, sentiment, sql
+from calltide.plans.centre import Centre
 from calltide.plans.index import all_plans
 from calltide.sources.rehearsal import HANDLING_TIERS
-from tests.support import PlainSql, assert_same_rows, data_folder, physical_plan, rows_of
+from tests.support import PlainSql, assert_same_rows, data_folder, exchanged_columns, physical_plan, rows_of
 from tests.textbook_forest import feature_matrix, textbook_scores
 
 STATED = {name: plan for name, plan in all_plans().items() if sql.is_stated(name)}
@@ -74,6 +77,40 @@ def test_ratings_are_filtered_in_the_scan_before_the_model_runs(spark, folder):
     assert "GreaterThanOrEqual(nps,9)" in physical_plan(investigation.masked_distress(spark, folder))
 
 
+def test_only_the_newest_anomalies_texts_are_read(spark, folder):
+    assert "PushedFilters: [In(call_id" in physical_plan(reports.recent_anomalies(spark, folder))
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        investigation.anomaly_evidence,
+        investigation.member_outreach,
+        investigation.tone_text_discrepancies,
+        sentiment.sentiment_arc,
+        ingestion.duplicate_calls,
+        ingestion.reconcile_feeds,
+    ],
+)
+def test_no_transcript_is_shuffled_even_without_broadcasts(spark, runs, monkeypatch, plan):
+    wait(runs.values())
+    session, steps = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    checkpoint = type(spark.range(0)).checkpoint
+
+    def recorded(step):
+        steps.append(step)
+        return checkpoint(step)
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", recorded)
+    monkeypatch.setattr(Centre, "publish", lambda centre, rows, name: recorded(rows))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    steps.append(plan(session, data_folder("sf0.001")))
+    moved = set().union(*map(exchanged_columns, steps))
+    assert moved and not moved & {"summary", "utterance"}
+
+
 def test_a_limited_scan_returns_whole_distinct_calls(spark, folder):
     some = rows_of(ingestion.scan_limit(spark, folder))
     assert len(set(some)) == len(some) == 1000 and set(some) < set(rows_of(ingestion.scan_table(spark, folder)))
@@ -197,6 +234,17 @@ def test_unnamed_issues_include_the_known_incidents(result_of, plain, flagged):
     assert set(mentions[mentions["call_id"].isin(samples)]["incident_id"]) == set(mentions["incident_id"])
 
 
+def test_an_incident_is_one_issue_and_stock_wording_is_none(spark):
+    centre = Centre(spark, data_folder("sf0.1"))
+    issues = investigation.discover_issue_themes(spark, centre.folder).toPandas().query("kind != 'other'")
+    mentions = match_incidents(centre.scored().where("average_polarity < 0"), centre["incidents"])
+    for _, own in mentions.select("incident_id", "call_id").toPandas().groupby("incident_id")["call_id"]:
+        sizes = issues[[own.isin(samples).any() for samples in issues["sample_call_ids"]]]["n_calls"]
+        assert len(sizes) == 1 and 0.8 * len(own) <= sizes.iloc[0] <= 2 * len(own)
+    assert issues["phrases"].str[:3].explode().is_unique
+    assert not {"nobody told", "really frustrated", "mistake bye"} & set(issues["issue"])
+
+
 def test_generated_calls_follow_the_daily_profile(result_of, flagged):
     calls = result_of(rehearsal.generate_calls)
     hours = calls["datetime_stamp"].dt.hour + calls["datetime_stamp"].dt.minute / 60
@@ -206,8 +254,10 @@ def test_generated_calls_follow_the_daily_profile(result_of, flagged):
     assert shares == pytest.approx([1, 0.4, 0.2], abs=0.03)
 
 
-def test_a_generated_incident_has_three_equal_tiers(spark):
-    calls = rehearsal.generate_incident(spark, data_folder("sf0.1")).toPandas()
+@pytest.mark.parametrize(("size", "n_calls"), [("sf0.001", 90), ("sf0.1", 300)])
+def test_a_generated_incident_has_three_equal_tiers(spark, size, n_calls):
+    calls = rehearsal.generate_incident(spark, data_folder(size)).toPandas()
+    assert len(calls) == n_calls and calls["summary"].nunique() > 60
     assert calls["summary"].str.contains("kidney dialysis").all() and calls["call_id"].is_unique
     assert calls["datetime_stamp"].dt.hour.between(10, 13).all()
     for tier in HANDLING_TIERS:
