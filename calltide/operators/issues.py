@@ -47,11 +47,12 @@ def discover_issues(
     issues = as_lookup(membership.groupBy("issue").agg(*named(size="count(*)")))
     grouped = distressed.join(membership, "call_id", "left").fillna({"issue": OTHER, "kind": "other"})
 
-    # A typical phrase occurs in most of the issue's calls and in few others.
+    # A typical phrase occurs in most of the issue's calls and in few others. It describes one issue only.
     typical = derive(
         phrase_counts(grouped, "issue").join(telling.select("phrase", "n_anywhere"), "phrase").join(issues, "issue"),
         fit="n_calls / size * n_calls / n_anywhere",
     )
+    typical = derive(typical, best_fit="max(fit) OVER (PARTITION BY phrase)").where("fit = best_fit")
     profile = grouped.groupBy("issue", "kind").agg(
         *named(
             n_calls="count(*)",

@@ -237,10 +237,15 @@ def test_unnamed_issues_include_the_known_incidents(result_of, plain, flagged):
 def test_an_incident_is_one_issue_and_stock_wording_is_none(spark):
     centre = Centre(spark, data_folder("sf0.1"))
     issues = investigation.discover_issue_themes(spark, centre.folder).toPandas().query("kind != 'other'")
-    mentions = match_incidents(centre.scored().where("average_polarity < 0"), centre["incidents"])
-    for _, own in mentions.select("incident_id", "call_id").toPandas().groupby("incident_id")["call_id"]:
-        sizes = issues[[own.isin(samples).any() for samples in issues["sample_call_ids"]]]["n_calls"]
-        assert len(sizes) == 1 and 0.8 * len(own) <= sizes.iloc[0] <= 2 * len(own)
+    distressed, watched = centre.scored().where("average_polarity < 0"), centre["incidents"]
+    keywords = watched.selectExpr("incident_id", "explode(transform(keywords, word -> array(word))) AS keywords")
+    whole, partial = (
+        match_incidents(distressed, listed).select("incident_id", "call_id").toPandas().groupby("incident_id").call_id
+        for listed in (watched, keywords)
+    )
+    for incident_id, own in whole:
+        (size,) = issues[[own.isin(samples).any() for samples in issues["sample_call_ids"]]]["n_calls"]
+        assert 0.8 * len(own) <= size <= partial.nunique()[incident_id]
     assert issues["phrases"].str[:3].explode().is_unique
     assert not {"nobody told", "really frustrated", "mistake bye"} & set(issues["issue"])
 
