@@ -47,12 +47,14 @@ def discover_issues(
     issues = as_lookup(membership.groupBy("issue").agg(*named(size="count(*)")))
     grouped = distressed.join(membership, "call_id", "left").fillna({"issue": OTHER, "kind": "other"})
 
-    # A typical phrase occurs in most of the issue's calls and in few others. It describes one issue only.
+    # A typical phrase occurs in most of the issue's calls and in few others.
     typical = derive(
         phrase_counts(grouped, "issue").join(telling.select("phrase", "n_anywhere"), "phrase").join(issues, "issue"),
         fit="n_calls / size * n_calls / n_anywhere",
     )
-    typical = derive(typical, best_fit="max(fit) OVER (PARTITION BY phrase)").where("fit = best_fit")
+    # It describes one issue only: the one that it names, or else the one that it fits best.
+    owner = "(max(struct(phrase = issue, fit, issue)) OVER (PARTITION BY phrase)).issue"
+    typical = derive(typical, owner=owner).where("issue = owner")
     profile = grouped.groupBy("issue", "kind").agg(
         *named(
             n_calls="count(*)",
@@ -72,8 +74,9 @@ def discover_issues(
 def _membership(distressed: DataFrame, telling: DataFrame, min_calls: int) -> DataFrame:
     """The ``issue`` and ``kind`` of each call that has one. A phrase is known by its ``strength``.
 
-    The calls that are left to a phrase join the group in which it is said most, if that holds a third
-    of the phrase's calls and a third of the group says it. The strongest phrase names the issue.
+    The calls that are left to a phrase join a group that holds a quarter of the phrase's calls, if
+    nearly all of the group say it, or if the group is itself small beside the phrase. So a burst does
+    not swallow the everyday wording of its topic. The strongest phrase names the issue.
     """
     said = distressed.select("call_id", F.explode(phrases_of(TEXT_COLUMN)).alias("phrase")).join(telling, "phrase")
     said = materialize(derive(said.select("call_id", "strength"), best="max(strength) OVER (PARTITION BY call_id)"))
@@ -82,7 +85,7 @@ def _membership(distressed: DataFrame, telling: DataFrame, min_calls: int) -> Da
     links = (
         derive(together, total="sum(n) OVER (PARTITION BY strength)")
         .join(groups, "best")
-        .where("best != strength AND 3 * n >= greatest(total, size)")
+        .where("best != strength AND 4 * n >= total AND (10 * n >= 9 * size OR 2 * size <= total)")
         .groupBy("strength")
         .agg(*named(best="max(struct(n, best)).best"))
         .union(groups.select("best", "best"))

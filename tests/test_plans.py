@@ -238,14 +238,13 @@ def test_an_incident_is_one_issue_and_stock_wording_is_none(spark):
     centre = Centre(spark, data_folder("sf0.1"))
     issues = investigation.discover_issue_themes(spark, centre.folder).toPandas().query("kind != 'other'")
     distressed, watched = centre.scored().where("average_polarity < 0"), centre["incidents"]
-    keywords = watched.selectExpr("incident_id", "explode(transform(keywords, word -> array(word))) AS keywords")
-    whole, partial = (
-        match_incidents(distressed, listed).select("incident_id", "call_id").toPandas().groupby("incident_id").call_id
-        for listed in (watched, keywords)
-    )
-    for incident_id, own in whole:
+    whole = match_incidents(distressed, watched).select("incident_id", "call_id").toPandas()
+    texts = distressed.selectExpr("lower(summary) AS text").toPandas()["text"]
+    keywords = dict(watched.select("incident_id", "keywords").collect())
+    for incident_id, own in whole.groupby("incident_id")["call_id"]:
         (size,) = issues[[own.isin(samples).any() for samples in issues["sample_call_ids"]]]["n_calls"]
-        assert 0.8 * len(own) <= size <= partial.nunique()[incident_id]
+        n_with_a_keyword = sum(any(word.lower() in text for word in keywords[incident_id]) for text in texts)
+        assert 0.8 * len(own) <= size <= n_with_a_keyword
     assert issues["phrases"].str[:3].explode().is_unique
     assert not {"nobody told", "really frustrated", "mistake bye"} & set(issues["issue"])
 
