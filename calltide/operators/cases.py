@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from calltide.functions.clock import HOUR, micros
 from calltide.functions.expressions import derive, named
+from calltide.operators.components import components_by_least_node
 from calltide.operators.joins import as_lookup, lookup_join
-from calltide.session import materialize, materialize_measuring
+from calltide.session import materialize
 
 
 def link_cases(calls: DataFrame, within_hours: int = 24) -> DataFrame:
@@ -22,7 +23,7 @@ def link_cases(calls: DataFrame, within_hours: int = 24) -> DataFrame:
 
     mentions = in_spells.selectExpr("spell_id", "explode(incident_ids) AS incident_id").distinct()
     mentions = materialize(derive(mentions, first_incident="min(incident_id) OVER (PARTITION BY spell_id)"))
-    clusters = connected_components(mentions.select("first_incident", "incident_id")).toDF("incident_id", "cluster")
+    clusters = components_by_least_node(mentions.select("first_incident", "incident_id")).toDF("incident_id", "cluster")
     spell_clusters = mentions.where("incident_id = first_incident").join(clusters, "incident_id")
 
     # A case is a cluster of incidents with all its spells, or a lone spell that mentions none.
@@ -37,30 +38,6 @@ def link_cases(calls: DataFrame, within_hours: int = 24) -> DataFrame:
     return lookup_join(in_cases, sizes, case).select("call_id", "case_id", "case_calls", "case_members")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of an undirected graph with the least node of its ``component``.
-
-    Each step re-attaches first a node's larger neighbours and then its smaller ones to the least of
-    them, until only stars are left. Even long chains take few steps; see Kiveris et al., "Connected
-    Components in MapReduce and Beyond", SoCC 2014. A node's neighbours meet in one task.
-    """
-    links, n_moved = edges.toDF("node", "component").distinct(), 1
-    while n_moved:
-        step = (
-            links.selectExpr("stack(2, node, component, component, node) AS (centre, other)")
-            .transform(derive, least="least(centre, min(other) OVER (PARTITION BY centre))")
-            .where("other >= centre")
-            .selectExpr("other AS centre", "least AS other", "least != centre AS moved")
-            .transform(derive, component="min(other) OVER (PARTITION BY centre)")
-            .selectExpr("explode(array(centre, other)) AS node", "component", "moved OR component != other AS moved")
-            .groupBy("node", "component")
-            .agg(*named(moved="any(moved)"))
-        )
-        links, measured = materialize_measuring(step, n_moved="count_if(moved)")
-        n_moved = measured["n_moved"]
-    return links.drop("moved")
-
-
 def _with_spells(calls: DataFrame, max_gap: int) -> DataFrame:
     """Add ``spell_id``, shared by a member's calls that follow each other within ``max_gap``.
 

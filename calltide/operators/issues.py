@@ -18,7 +18,7 @@ from calltide.functions.clock import CALL_DATE
 from calltide.functions.expressions import derive, named
 from calltide.functions.rules import IS_NEGATIVE
 from calltide.functions.words import phrases_of
-from calltide.operators.cases import connected_components
+from calltide.operators.components import components_by_least_node
 from calltide.operators.joins import as_lookup, join_null_safe
 from calltide.operators.phrases import phrase_counts
 from calltide.operators.scoring import Scorer
@@ -90,7 +90,7 @@ def _membership(distressed: DataFrame, telling: DataFrame, min_calls: int) -> Da
         .agg(*named(best="max(struct(n, best)).best"))
         .union(groups.select("best", "best"))
     )
-    merged = connected_components(links.selectExpr("-strength AS a", "-best AS b"))
+    merged = components_by_least_node(links.selectExpr("-strength AS a", "-best AS b"))
     names = as_lookup(merged.selectExpr("-node AS best", "-component AS strength").join(telling, "strength"))
     return said.where("best = strength").join(names, "best").selectExpr("call_id", "phrase AS issue", "kind")
 

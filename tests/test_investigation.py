@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from calltide.operators import incidents, signals
-from calltide.operators.cases import connected_components, link_cases
+from calltide.operators.cases import link_cases
+from calltide.operators.components import components_by_least_node
 from calltide.operators.emergence import emerging_issues, inject_incident
 from calltide.operators.issues import OTHER, discover_issues
 from calltide.operators.members import repeat_contacts
@@ -97,17 +98,22 @@ def least_connected(nodes, links):
 def test_components_of_a_long_shuffled_chain(spark):
     chain = random.Random(4).sample(range(500), 500)
     edges = [*zip(chain, chain[1:]), (1001, 1000), (1001, 1000), (2000, 2000)]
-    found = connected_components(local_frame(spark, edges, "a bigint, b bigint"))
+    found = components_by_least_node(local_frame(spark, edges, "a bigint, b bigint"))
     assert dict(rows_of(found)) == least_connected([*chain, 1000, 1001, 2000], edges)
 
 
 def test_components_of_a_sparse_random_graph(spark):
     draw = random.Random(5)
     edges = [(draw.randrange(600), draw.randrange(600)) for _ in range(330)]
-    found = connected_components(local_frame(spark, edges, "a bigint, b bigint"))
+    found = components_by_least_node(local_frame(spark, edges, "a bigint, b bigint"))
     assert rows_of(found) == sorted(least_connected({node for edge in edges for node in edge}, edges).items())
 
 
+def test_a_hub_takes_the_name_of_its_least_neighbour(spark, any_size):
+    found = components_by_least_node(spark.range(3, 20_003).selectExpr("10000L AS hub", "id"))
+    assert rows_of(found.groupBy("component").count()) == [(3, 20_000)]
+
+
 def test_cases_are_those_of_comparing_all_pairs(spark, any_size):
     draw = random.Random(6)
     calls = [
