@@ -1,39 +1,8 @@
-"""Connected components of a graph that may have hubs, long chains and more links than one machine holds."""
+"""Thinning out the links that one task has found, before they are shuffled."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-
-from calltide.functions.expressions import named
-from calltide.operators.joins import as_lookup
-from calltide.session import materialize_counting
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label each ``node`` that ``a``-``b`` links tie to another with one node of its ``component``.
-
-    In each step every node takes the name of its first neighbour in some order, itself included,
-    and the links between equal names vanish (Lacki, Mirrokni and Wlodarczyk, "Connected Components
-    at Scale via Local Contractions", 2018). An order lasts two steps, which collapses any star; a
-    fresh one then shortens chains by a constant factor. Hubs meet only in partial aggregates.
-    """
-    steps = []
-    links, n_links = _distinct(links)
-    while n_links:
-        rank = "{0}" if len(steps) < 2 else f"xxhash64({{0}}, {len(steps) // 2})"
-        candidates = (f"named_struct('rank', {rank.format(end)}, 'name', {end})" for end in ("node", "other"))
-        ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        names = as_lookup(ends.groupBy("node").agg(*named(component=f"min(least({', '.join(candidates)})).name")))
-        steps.append(names)
-        renamed = links.join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
-        links, n_links = _distinct(renamed.selectExpr("new_a AS a", "new_b AS b"))
-
-    components = steps.pop() if steps else links.toDF("node", "component")
-    for names in reversed(steps):
-        followed = names.join(components.toDF("component", "final"), "component", "left")
-        components = as_lookup(followed.selectExpr("node", "coalesce(final, component) AS component"))
-    return components
 
 
 def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +16,3 @@ def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
         ends = roots[ends]
     is_leaf = roots != np.arange(len(nodes))
     return nodes[roots[is_leaf]], nodes[is_leaf]
-
-
-def _distinct(links: DataFrame) -> tuple[DataFrame, int]:
-    return materialize_counting(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from calltide.functions.expressions import named
 from calltide.llm.arrays import Ragged, bounds_of, places, slices
-from calltide.llm.components import connected_components, spanning_stars
+from calltide.llm.components import spanning_stars
 from calltide.llm.rows import ROW_KEY, fetch, row_hash
 from calltide.llm.texts import annotate, runs
+from calltide.operators.components import connected_components
 from calltide.operators.joins import as_lookup
 from calltide.session import materialize
 

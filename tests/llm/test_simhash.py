@@ -6,8 +6,8 @@ import pytest
 import xxhash
 
 from calltide.llm import plans
-from calltide.llm.components import connected_components
 from calltide.llm.simhash import SimHash
+from calltide.operators.components import connected_components
 from calltide.session import local_frame
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_close, rows_of
