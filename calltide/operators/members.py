@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from calltide.functions.clock import CALL_DATE, HOUR, MINUTE, SECOND, micros, micros_between
+from calltide.functions.clock import CALL_DATE, HOUR, SECOND, micros_between
 from calltide.functions.expressions import derive, named
 from calltide.functions.rules import IS_NEGATIVE
 from calltide.operators.incidents import with_incident_ids
@@ -54,9 +54,8 @@ def approximate_affected_members(scored: DataFrame) -> DataFrame:
 def repeat_contacts(calls: DataFrame, within_hours: int = 72) -> DataFrame:
     """The calls after which the same member rang again within ``within_hours``."""
     contacts = calls.where(_IS_IDENTIFIED).select("call_id", "member_number", "datetime_stamp", "app_tag", "fcr")
-    minute = f"{micros('datetime_stamp')} div {MINUTE}"
     return (
-        with_next(contacts, "member_number", ["datetime_stamp", "call_id"], block=minute)
+        with_next(contacts, "member_number", ["datetime_stamp", "call_id"])
         .transform(derive, gap=micros_between("datetime_stamp", "next.datetime_stamp"))
         .where(f"gap <= {within_hours * HOUR}")
         .selectExpr(

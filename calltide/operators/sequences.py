@@ -2,8 +2,7 @@
 
 A plain window sorts all rows of a key in one task, which a broker's member number or a shared
 login overwhelms. These operators cut each key's rows into blocks, work inside the blocks in
-parallel, and pass only a row or two per block through a window over the whole key. ``block`` is a
-SQL expression that never decreases along the order.
+parallel, and pass only a row or two per block through a window over the whole key.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from calltide.functions.expressions import derive, named, struct_of
 from calltide.operators.joins import lookup_join
+from calltide.session import materialize_measuring
 
 
 def newest(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -23,23 +23,36 @@ def newest(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     return ranked.where("_rank = 1").drop("_rank")
 
 
-def with_next(rows: DataFrame, key: str, order: Sequence[str], block: str) -> DataFrame:
-    """Add the struct ``next``: the key's following row, or null after its last."""
-    row, ordering = struct_of(rows.columns), ", ".join(order)
-    in_block = f"(PARTITION BY {key}, _block ORDER BY {ordering})"
-    # Only a block's first and last rows meet those of other blocks.
-    across_blocks = f"(PARTITION BY {key}, CASE WHEN _inside THEN _block END ORDER BY {ordering})"
+def with_next(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add the struct ``next``: the key's following row, or null after its last. ``order`` must have no ties.
+
+    The blocks are balanced ranges of all rows, so they stay even however a key's rows bunch up.
+    """
+    row, place = struct_of(rows.columns), struct_of([key, *order])
+    ranged = derive(rows.repartitionByRange(key, *order), _block="spark_partition_id()")
+    ranged, measured = materialize_measuring(ranged, n_blocks="coalesce(max(_block), 0) + 1")
+    handovers = (
+        ranged.groupBy("_block")
+        .agg(*named(ends=f"array(min_by({row}, {place}), max_by({row}, {place}))"))
+        .selectExpr("_block", "posexplode(ends) AS (side, edge)")
+        .transform(derive, _beyond=f"lead(edge) OVER (PARTITION BY edge.{key} ORDER BY _block, side)")
+        .where("side = 1")
+        .select(f"edge.{key}", "_block", "_beyond")
+    )
+    following = f"lead({row}) OVER (PARTITION BY _block, {key} ORDER BY {', '.join(order)})"
+    linked = derive(ranged.repartitionById(measured["n_blocks"], "_block"), next=following)
     return (
-        derive(rows, _block=block)
-        .transform(derive, _position=f"row_number() OVER {in_block}", _next=f"lead({row}) OVER {in_block}")
-        .transform(derive, _inside="_position > 1 AND _next IS NOT NULL")
-        .transform(derive, next=f"coalesce(_next, lead({row}) OVER {across_blocks})")
-        .drop("_block", "_position", "_next", "_inside")
+        lookup_join(linked, handovers, [key, "_block"], "left")
+        .transform(derive, next="coalesce(next, _beyond)")
+        .drop("_block", "_beyond")
     )
 
 
 def with_running_total(rows: DataFrame, key: str, order: str, block: str, amount: str = "1") -> DataFrame:
-    """Add ``running_total``, the key's sum of ``amount`` up to and including the row, and ``total``."""
+    """Add ``running_total``, the key's sum of ``amount`` up to and including the row, and ``total``.
+
+    ``block`` is a SQL expression that never decreases along the order.
+    """
     rows = derive(rows, _block=block)
     blocks = (
         rows.groupBy(key, "_block")

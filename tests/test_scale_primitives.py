@@ -52,9 +52,11 @@ def table_of(spark, positions):
     return local_frame(spark, [(key, at) for key, ats in positions.items() for at in ats], "key string, at int")
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 1000])
-def test_the_next_row_is_found_across_blocks(spark, positions, block_size):
-    linked = with_next(table_of(spark, positions), "key", ["at"], f"at div {block_size}")
+@pytest.mark.parametrize("n_blocks", ["1", "22", "160"])
+def test_the_next_row_is_found_across_blocks(spark, positions, n_blocks):
+    conf = {"spark.sql.shuffle.partitions": n_blocks, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, conf):
+        linked = with_next(table_of(spark, positions), "key", ["at"])
     expected = [(key, at, after) for key, ats in positions.items() for at, after in zip(ats, [*ats[1:], None])]
     assert_close(rows_of(linked, "key", "at", "next.at"), expected)
 
@@ -69,7 +71,8 @@ def test_running_totals_carry_across_blocks(spark, positions, block_size):
 @pytest.mark.parametrize(
     "in_blocks",
     [
-        lambda rows: with_next(rows, "key", ["id"], "id div 100"),
+        lambda rows: with_next(rows, "key", ["id"]),
+        lambda rows: with_next(rows.selectExpr("key", "key AS at", "xxhash64(id) AS id"), "key", ["at", "id"]),
         lambda rows: with_running_total(rows, "key", "id", "id div 100"),
     ],
 )
