@@ -83,8 +83,9 @@ def stream_hourly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def stream_emerging_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Watch arriving calls for topics whose negative calls surge."""
     centre = Centre(spark, folder)
-    _replay(centre, ["calls"], trends.emerging_issues, centre.table("issues"), centre.scorer)
-    return centre.read_back("issues")
+    issues = ShardedTable(centre.table("issues"), BY_CALL_WEEK)
+    _replay(centre, ["calls"], trends.emerging_issues, issues, centre.scorer)
+    return issues.read(spark)
 
 
 def stream_live_distress(spark: SparkSession, folder: str) -> DataFrame:

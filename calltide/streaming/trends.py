@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,14 +11,16 @@ from calltide.functions.clock import CALL_HOUR
 from calltide.functions.expressions import derive, named
 from calltide.operators.detector import Detector
 from calltide.operators.emergence import SurgeRule, negative_counts
+from calltide.operators.joins import join_null_safe
 from calltide.operators.scoring import Scorer
-from calltide.sources.catalog import write_table
 from calltide.sources.sharded import ShardedTable
 from calltide.streaming.runtime import Schedule, read_feed
 
 # The state here is a row per hour or topic-hour however many calls come, and each task sums its
-# own calls before the shuffle. More state partitions, or batches without data, only add commits.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "2", "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# own calls before the shuffle. Only very many topics need more partitions; the first start fixes them.
+STATE_PARTITIONS = 2
+
+_TOPIC_HOUR = ("app_tag", "call_hour")
 
 
 def hourly_anomalies(
@@ -28,6 +32,7 @@ def hourly_anomalies(
     detector: Detector,
     schedule: Schedule,
     lateness_hours: int = 4,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> list[StreamingQuery]:
     """Keep each hour's calls, anomalies and mean score current, the open hours too.
 
@@ -52,21 +57,60 @@ def hourly_anomalies(
 
     return [
         schedule.append_to(calls.where("reason IS NOT NULL"), set_aside),
-        schedule.for_each_batch(hours, target.name, write_hours, "update", SMALL_STATE),
+        schedule.for_each_batch(hours, target.name, write_hours, "update", _small_state(state_partitions)),
     ]
 
 
 def emerging_issues(
-    spark: SparkSession, folder: str, target: str, scorer: Scorer, schedule: Schedule, rule: SurgeRule = SurgeRule()
+    spark: SparkSession,
+    folder: str,
+    target: ShardedTable,
+    scorer: Scorer,
+    schedule: Schedule,
+    rule: SurgeRule = SurgeRule(),
+    state_partitions: int = STATE_PARTITIONS,
 ) -> list[StreamingQuery]:
-    """Keep the table of topic-hours whose negative calls surge.
+    """Keep the table of topic-hours whose negative calls surge, and beside it ``<target>_counts``.
 
     Calls count however late they come, and one may withdraw an issue in a later hour by raising its
-    baseline. So the rule is applied to all hourly counts after each batch; calls are scored once.
+    baseline. So a batch stores the counts that it changed, and judges those hours and the few after
+    them again. Other shards are neither read nor written, and calls are scored once.
     """
+    history = replace(target, name=f"{target.name}_counts")
+    calls = read_feed(spark, "calls", folder).where("datetime_stamp IS NOT NULL")
+    counts = negative_counts(scorer.with_sentiment(calls))
+
+    def issues_in(hours: DataFrame) -> DataFrame:
+        return rule.apply(hours).where("is_emerging").drop("is_emerging")
+
+    def write_issues(batch: DataFrame, _: int) -> None:
+        changed, shards = history.locate(batch)
+        if shards:
+            history.replace(_renewed(history.read(batch.sparkSession, shards), changed, changed), shards)
+            _, nearby = history.locate(_shifted(changed, -rule.hours, rule.hours))
+            issues = issues_in(history.read(batch.sparkSession, nearby))
+            target.merge(_shifted(changed, 0, rule.hours), lambda stored, hours: _renewed(stored, hours, issues))
+
+    history.create(counts)
+    target.create(issues_in(history.read(spark)))
+    return [schedule.for_each_batch(counts, target.name, write_issues, "update", _small_state(state_partitions))]
+
+
+def _shifted(hours: DataFrame, first: int, last: int) -> DataFrame:
+    """The topic-hours that lie from ``first`` to ``last`` hours after any of the given ones."""
+    shifts = hours.selectExpr(*_TOPIC_HOUR, f"explode(sequence({first}, {last})) AS shift")
+    return shifts.selectExpr("app_tag", "call_hour + make_dt_interval(0, shift) AS call_hour").distinct()
+
+
+def _renewed(stored: DataFrame, hours: DataFrame, current: DataFrame) -> DataFrame:
+    """``stored``, but for the given topic-hours with the rows that ``current`` has, if any."""
+    kept = join_null_safe(stored, hours, _TOPIC_HOUR, "left_anti")
+    return kept.unionByName(join_null_safe(current, hours, _TOPIC_HOUR, "left_semi"))
 
-    def write_issues(counts: DataFrame, _: int) -> None:
-        write_table(rule.apply(counts).where("is_emerging").drop("is_emerging"), target, stage=False)
 
-    counts = negative_counts(scorer.with_sentiment(read_feed(spark, "calls", folder)))
-    return [schedule.for_each_batch(counts, target, write_issues, "complete", SMALL_STATE)]
+def _small_state(n_partitions: int) -> dict[str, str]:
+    """Without a watermark, a batch that has no data would only add a commit."""
+    return {
+        "spark.sql.shuffle.partitions": str(n_partitions),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }

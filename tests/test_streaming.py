@@ -152,15 +152,38 @@ def test_an_hour_stays_open_for_exactly_the_allowed_lateness(spark, schema, site
     assert dict(rows_of(reasons)) == {"future_time": 1, "no_time": 1, "too_late": 2}
 
 
-def test_late_calls_withdraw_an_issue(spark, schema, site, scorer):
+@pytest.fixture
+def issues(schema):
+    return ShardedTable(f"{schema}.issues", BY_CALL_WEEK)
+
+
+@pytest.fixture
+def complain(spark, site, scorer, issues):
+    """Deliver some negative calls of one hour, and give the issues that then stand."""
+
     def run(hour, count):
-        site.deliver("calls", *[{"summary": "bad", "datetime_stamp": at(hour)}] * count)
-        wait_for(trends.emerging_issues(spark, site.folder("calls"), f"{schema}.issues", scorer, site.schedule))
-        site.forget_last_commit()
-        return rows_of(read_table(spark, "issues", schema))
+        site.deliver("calls", *[{"summary": "bad", "datetime_stamp": at(hour)}] * count, {"summary": "bad"})
+        wait_for(trends.emerging_issues(spark, site.folder("calls"), issues, scorer, site.schedule))
+        return rows_of(issues.read(spark))
+
+    return run
+
+
+# Hour 72 opens a new shard, so the second pair of hours lies in two.
+@pytest.mark.parametrize("hour", [12, 73])
+def test_late_calls_withdraw_an_issue(site, complain, hour):
+    assert complain(hour, count=2) == [(None, at(hour), 2, 0.0)]
+    site.forget_last_commit()
+    assert complain(hour - 4, count=5) == [(None, at(hour - 4), 5, 0.0)]
+    site.forget_last_commit()
+    assert complain(hour, count=1) == [(None, at(hour - 4), 5, 0.0), (None, at(hour), 3, 1.25)]
+
 
-    assert run(hour=12, count=2) == [(None, at(12), 2, 0.0)]
-    assert run(hour=8, count=5) == [(None, at(8), 5, 0.0)]
+def test_a_batch_leaves_the_issues_of_other_weeks_alone(spark, issues, complain):
+    complain(hour=12, count=2)
+    before = set(issues.read(spark).inputFiles())
+    assert complain(hour=1000, count=3) == [(None, at(12), 2, 0.0), (None, at(1000), 3, 0.0)]
+    assert before and before < set(issues.read(spark).inputFiles())
 
 
 def test_a_late_signal_unites_two_episodes(spark, schema, site):
