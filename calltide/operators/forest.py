@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from calltide.config import FEATURES, SEED
 from calltide.functions.expressions import compute_once, derive, named
 from calltide.models.trees import LEAF, TreeWalker, grow_trees
+from calltide.operators.joins import as_lookup
 from calltide.session import collect_bounded
 from calltide.sources.schemas import SCHEMAS
 from calltide.sources.validation import require_columns
@@ -145,7 +146,7 @@ class Forest:
 
         earned = (
             calls.select("call_id", F.posexplode(leaves(self._inputs(calls))).alias("tree_index", "leaf_no"))
-            .join(F.broadcast(self._leaf_credits(calls.sparkSession)), ["tree_index", "leaf_no"])
+            .join(as_lookup(self._leaf_credits(calls.sparkSession)), ["tree_index", "leaf_no"])
             .select("call_id", "feature", "n_splits", "credit")
         )
         nothing = calls.select("call_id", F.explode(F.lit(list(features))), F.lit(0), F.lit(0.0))
