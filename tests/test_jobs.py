@@ -292,3 +292,19 @@ def test_null_texts_and_failed_chunks_are_reported_without_failing(spark, scorer
         assert rows_of(ingestion.audit_texts(calls)) == [(None, 4, 13, 1, 1, 3, True)]
         assert rows_of(scoring.report_failures(calls, scorer), "call_id") == [(3,)]
     assert "1 calls in 1 loads" in caplog.text and "failed on 1 chunks" in caplog.text
+
+
+@pytest.mark.parametrize("stages, new_version", [({2: "Production", 7: "Archived"}, 8), ({}, 1)])
+def test_the_base_model_is_registered_above_every_version_and_scores(spark, schema, stages, new_version):
+    versions, source, target = (f"{schema}.{name}" for name in ("versions", "calls", "scored"))
+    earlier = [{"model_version": number, "stage": stage, "artifact": "tuned"} for number, stage in stages.items()]
+    write_table(frame(spark, "model_versions", earlier), versions)
+    write_table(frame(spark, "calls", [{"call_id": 1, "summary": "good, good"}, {"call_id": 2}]), source)
+    weights = local_frame(spark, [("base", "good", 500), ("tuned", "good", 2000)], SCHEMAS["model_weights"])
+
+    scoring.register_and_score(spark, versions, weights, source, target)
+    assert dict(rows_of(read_table(spark, versions), "model_version", "stage")) == stages | {new_version: "None"}
+    assert_close(
+        rows_of(read_table(spark, target), "call_id", "model_version", *SCORE_COLUMNS),
+        [(1, new_version, *[confidence(1000)] * 3, 1), (2, new_version, 0.0, None, None, 0)],
+    )

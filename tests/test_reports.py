@@ -189,3 +189,18 @@ def test_a_correction_may_bring_or_take_a_transcript(table):
         (1, "no_text", 1, 0, 0, 0, None, at(5)),
         (9, "no_call", 0, 1, 2, 1, 4, at(6)),
     ]
+
+
+def test_a_row_is_late_only_after_more_than_four_hours(spark):
+    times = [(at(8), at(12)), (at(8), at(12, seconds=0.5)), (at(13), at(12)), (None, at(12)), (at(25), at(28))]
+    calls = frame(spark, "calls", [{"datetime_stamp": began, "loaded_at": loaded} for began, loaded in times])
+    response = {"response_id": 1, "submitted_at": at(23.5), "received_at": at(24.5)}
+    surveys = frame(spark, "surveys", [response, response, response | {"response_id": 2}])
+    assert_close(
+        rows_of(audits.feed_latency({"calls": calls, "surveys": surveys})),
+        [
+            ("calls", at().date(), 3, 1, 14_400.0, 14_400.45, 14_400.5),
+            ("calls", at(25).date(), 1, 0, 10_800.0, 10_800.0, 10_800.0),
+            ("surveys", at().date(), 2, 0, 3600.0, 3600.0, 3600.0),
+        ],
+    )
