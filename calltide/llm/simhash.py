@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -12,16 +13,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltide.functions.expressions import named
+from calltide.functions.expressions import derive, named
 from calltide.llm.arrays import Ragged, bounds_of, places, slices
 from calltide.llm.components import spanning_stars
 from calltide.llm.rows import ROW_KEY, fetch, row_hash
 from calltide.llm.texts import annotate, runs
 from calltide.operators.components import connected_components
 from calltide.operators.joins import as_lookup
-from calltide.session import materialize
+from calltide.session import materialize, materialize_measuring
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
+_BLOCKS_IN_A_CROWD = 4
 _PAIRS_AT_ONCE = 1 << 20
 _SHINGLES_AT_ONCE = 1 << 16
 
@@ -88,36 +90,39 @@ class SimHash:
         The join is between distinct segments, so it has at most one match per variant, however many
         fingerprints share a segment. Those are then verified block against block, across the cluster,
         and each task emits a spanning forest instead of its pairs.
+
+        Two crowded segments are never compared. Their members are indexed again by longer segments,
+        until none is crowded, so a large group of near copies does not cost all its pairs.
         """
         cuts = np.linspace(0, 64, self.max_distance // 2 + 2).astype(int).tolist()
         masks = _longs((1 << stop) - (1 << start) for start, stop in pairwise(cuts))
-        members = fingerprints.selectExpr("fingerprint", f"posexplode({masks}) AS (part, mask)")
-        members = members.selectExpr("fingerprint", "part", "fingerprint & mask AS segment")
-        segments = members.groupBy("part", "segment").agg(*named(n_members="count(*)"))
-        segments = materialize(segments.selectExpr("*", f"int(ceil(n_members / {self.block_size})) AS n_blocks"))
-
-        variants = (
-            segments.selectExpr("part", "segment", "n_blocks", f"explode({_longs(1 << i for i in range(64))}) AS bit")
-            .where("segment & bit != 0")
-            .selectExpr("part", "segment ^ bit AS segment", "segment AS other", "n_blocks AS n_other_blocks")
-        )
-        equal = segments.where("n_members > 1").selectExpr("*", "segment AS other", "n_blocks AS n_other_blocks")
-        block_pairs = (
-            variants.join(segments, ["part", "segment"])
-            .unionByName(equal)
-            .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
-            .selectExpr("*", "explode(sequence(IF(segment = other, block, 0), n_other_blocks - 1)) AS other_block")
-        )
-
-        crowded = as_lookup(segments.where("n_blocks > 1"))
-        blocks = materialize(
-            members.join(crowded, ["part", "segment"], "left")
-            .groupBy("part", "segment", *named(block="int(pmod(xxhash64(fingerprint), coalesce(n_blocks, 1)))"))
-            .agg(*named(members="collect_list(fingerprint)"))
-        )
-        others = blocks.toDF("part", "other", "other_block", "others")
-        candidates = block_pairs.join(blocks, ["part", "segment", "block"]).join(others, others.columns[:3])
-        return candidates.select("members", "others").mapInArrow(self._verify, "a long, b long")
+        members, candidates = fingerprints.selectExpr("fingerprint", f"explode({masks}) AS mask"), []
+        # Below d^d members, indexing each d times over would cost more than the longer segments save.
+        crowd = max(_BLOCKS_IN_A_CROWD * self.block_size, self.max_distance**self.max_distance)
+        while True:
+            members = derive(members, segment="fingerprint & mask")
+            segments, measured = materialize_measuring(
+                members.groupBy("mask", "segment")
+                .agg(*named(n_members="count(*)", is_crowded=f"count(*) > {crowd}D"))
+                .transform(derive, n_blocks=f"int(ceil(n_members / {self.block_size}))"),
+                crowded_masks="collect_set(IF(is_crowded, mask, NULL))",
+            )
+            blocks = _blocks(members, segments)
+            candidates.append(_candidates(segments, blocks.drop("is_crowded")))
+            if not measured["crowded_masks"]:
+                return reduce(DataFrame.union, candidates).mapInArrow(self._verify, "a long, b long")
+            longer = ", ".join(f"{mask}L, {_longs(self._lengthened(mask))}" for mask in measured["crowded_masks"])
+            crowded = blocks.where("is_crowded").selectExpr("explode(members) AS fingerprint", "mask")
+            members = crowded.selectExpr("fingerprint", f"explode(map({longer})[mask]) AS mask").distinct()
+
+    def _lengthened(self, mask: int) -> Iterator[int]:
+        """Masks under one of which two near fingerprints differ in at most one bit, if they do under ``mask``.
+
+        Each adds one of ``max_distance`` shares of the other bits. With one difference under ``mask``
+        some share has none, and with none there some share has at most one.
+        """
+        free = [1 << i for i in range(64) if not mask >> i & 1]
+        return (mask % (1 << 64) + sum(free[share :: self.max_distance]) for share in range(self.max_distance))
 
     def _groups(self, distinct: DataFrame) -> DataFrame:
         return connected_components(self.links(distinct)).toDF("fingerprint", "component")
@@ -159,6 +164,36 @@ class SimHash:
         return Ragged(hashes, bounds_of(n_shingles))
 
 
+def _blocks(members: DataFrame, segments: DataFrame) -> DataFrame:
+    """The ``members`` of each segment, dealt by a hash into its ``n_blocks``."""
+    return materialize(
+        members.join(as_lookup(segments.where("n_blocks > 1")), ["mask", "segment"], "left")
+        .transform(derive, block="int(pmod(xxhash64(fingerprint), coalesce(n_blocks, 1)))")
+        .groupBy("mask", "segment", "block", "is_crowded")
+        .agg(*named(members="collect_list(fingerprint)"))
+    )
+
+
+def _candidates(segments: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The blocks ``members`` and ``others`` of segments that are at most one bit apart and not both crowded."""
+    as_other = ["segment AS other", "n_blocks AS n_other_blocks", "is_crowded AS is_other_crowded"]
+    variants = (
+        segments.selectExpr("*", f"explode({_longs(1 << i for i in range(64))}) AS bit")
+        .where("segment & bit != 0")
+        .selectExpr("mask", "segment ^ bit AS segment", *as_other)
+    )
+    block_pairs = (
+        variants.join(segments, ["mask", "segment"])
+        .unionByName(segments.where("n_members > 1").selectExpr("*", *as_other))
+        .where("NOT (is_crowded AND is_other_crowded)")
+        .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
+        .selectExpr("*", "explode(sequence(IF(segment = other, block, 0), n_other_blocks - 1)) AS other_block")
+    )
+    others = blocks.toDF("mask", "other", "other_block", "others")
+    paired = block_pairs.join(blocks, ["mask", "segment", "block"]).join(others, others.columns[:3])
+    return paired.select("members", "others")
+
+
 def _longs(patterns: Iterator[int]) -> str:
     """A SQL array of the signed numbers that have these 64-bit patterns."""
     return f"array({', '.join(f'{pattern - (pattern >> 63 << 64)}L' for pattern in patterns)})"

@@ -78,6 +78,25 @@ def test_links_connect_like_all_pairs_even_where_a_segment_is_crowded(spark, dis
     assert groups_of(fingerprints, links) == near_groups(fingerprints, distance)
 
 
+def test_a_crowd_loses_no_lone_link_and_is_not_compared_pair_by_pair(spark):
+    draw, patterns = random.Random(8), set()
+    for _ in range(1000):
+        one = 0x2BCDEF12 << 32 | draw.getrandbits(32)
+        patterns |= {one, one ^ sum(1 << bit for bit in draw.sample(range(33), draw.choice([3, 3, 4])))}
+    n_compared = spark.sparkContext.accumulator(0)
+
+    class Counting(SimHash):
+        def _verify(self, batches):
+            for batch in batches:
+                n_compared.add(sum(len(row["members"]) * len(row["others"]) for row in batch.to_pylist()))
+                yield from super()._verify([batch])
+
+    table = local_frame(spark, [(value,) for value in patterns], "fingerprint long")
+    assert groups_of(patterns, rows_of(Counting(block_size=8).links(table))) == near_groups(patterns)
+    # Segments that are 11, 11 and 10 bits longer leave about 26 comparisons each; all pairs would be 1,000.
+    assert 0 < n_compared.value < 30 * len(patterns)
+
+
 def test_a_hub_and_a_long_chain_each_become_one_component(spark):
     links = [(500, leaf) for leaf in range(1000)] + [(node, node + 1) for node in range(2000, 2060)] + [(7, 7)]
     components = connected_components(local_frame(spark, links, "a long, b long"))
