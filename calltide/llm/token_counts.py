@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from calltide.llm.texts import annotate
 from calltide.llm.tokenizer import BLOCK_BYTES, Tokenizer
+from calltide.operators.joins import as_lookup
+from calltide.session import materialize_measuring
 
 GROUP = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_tokens", "n_bytes")
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long, n_bytes long"
 _SCHEMAS = {"totals": _TOTALS, "entries": f"doc_id long, {_TOTALS}"}
+_SETTLED = "_settled"
 
 
 def count_tokens(docs: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
@@ -42,10 +45,17 @@ class TokenRollup:
     plus the counts of each new text. Only new texts are tokenized, and the new totals are the old
     ones plus the entries. Both are written to a fresh folder, which counts only once an empty
     marker file names it. So a failed attempt changes nothing. Allow one writer at a time.
+
+    Earlier entries are read only for the range of ids that a batch takes back, and not at all for
+    inserts. Every ``settle_every`` batches they are netted into one ledger, from which later batches
+    start; so a rollup that runs for years never has more folders than that to look through.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tokenizers: Sequence[Tokenizer]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, tokenizers: Sequence[Tokenizer], settle_every: int = 64
+    ) -> None:
         self.spark, self.folder, self.tokenizers = spark, folder.rstrip("/"), tokenizers
+        self.settle_every = settle_every
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(folder).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -72,14 +82,14 @@ class TokenRollup:
                      ELSE raise_error(concat('Unknown kind of change: ', change)) END AS change"""
         changes = changes.selectExpr("doc_id", "text", "source", "lang", checked)
         added = count_tokens(changes.where("change != 'delete'"), self.tokenizers)
-        taken_back = (
-            self._read("entries", list(committed.values()))
-            .join(changes.where("change != 'insert'").select("doc_id").distinct(), "doc_id", "left_semi")
-            .selectExpr("doc_id", *GROUP, *(f"-{name} AS {name}" for name in MEASURES))
-        )
-
-        attempt = f"{batch_id}_{uuid.uuid4().hex}"
-        _net(added.unionByName(taken_back), "doc_id", *GROUP).write.parquet(f"{self.folder}/{attempt}/entries")
+        unsettled = self._unsettled(committed)
+        taken_back = self._taken_back(changes.where("change != 'insert'"), unsettled)
+
+        is_due = len(unsettled) >= self.settle_every
+        attempt = f"{batch_id}_{uuid.uuid4().hex}{_SETTLED if is_due else ''}"
+        self._write_entries(added.unionByName(taken_back), f"{attempt}/entries")
+        if is_due:
+            self._write_entries(self._entries(unsettled).union(self._read("entries", [attempt])), f"{attempt}/ledger")
         deltas = self._read("entries", [attempt]).drop("doc_id")
         _net(self.totals().unionByName(deltas), *GROUP).write.parquet(f"{self.folder}/{attempt}/totals")
         self._files.create(self._path(f"{self.folder}/commits/{attempt}"), False).close()
@@ -98,6 +108,32 @@ class TokenRollup:
         names = [marker.getPath().getName() for marker in markers]
         return {int(name.partition("_")[0]): name for name in names}
 
+    def _unsettled(self, committed: dict[int, str]) -> list[str]:
+        """The last attempt that wrote a ledger, and those after it."""
+        attempts = [name for _, name in sorted(committed.items())]
+        return attempts[max((at for at, name in enumerate(attempts) if name.endswith(_SETTLED)), default=0) :]
+
+    def _entries(self, unsettled: Sequence[str]) -> DataFrame:
+        paths = (f"{self.folder}/{name}/{'ledger' if name.endswith(_SETTLED) else 'entries'}" for name in unsettled)
+        return self.spark.read.schema(_SCHEMAS["entries"]).parquet(*paths)
+
+    def _taken_back(self, withdrawn: DataFrame, unsettled: Sequence[str]) -> DataFrame:
+        """The earlier entries of the ``withdrawn`` ids, negated."""
+        ids = withdrawn.selectExpr("CAST(doc_id AS BIGINT)").distinct()
+        ids, span = materialize_measuring(ids, n_ids="count(doc_id)", least="min(doc_id)", greatest="max(doc_id)")
+        if not span["n_ids"]:
+            return self._entries([])
+        return (
+            self._entries(unsettled)
+            .where(F.col("doc_id").between(span["least"], span["greatest"]))
+            .join(as_lookup(ids), "doc_id", "left_semi")
+            .selectExpr("doc_id", *GROUP, *(f"-{name} AS {name}" for name in MEASURES))
+        )
+
+    def _write_entries(self, signed: DataFrame, name: str) -> None:
+        """Files are sorted by id, so that a search for a few ids skips most of their pages."""
+        _net(signed, "doc_id", *GROUP).sortWithinPartitions("doc_id").write.parquet(f"{self.folder}/{name}")
+
     def _read(self, table: str, attempts: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(_SCHEMAS[table]).parquet(*(f"{self.folder}/{name}/{table}" for name in attempts))
 

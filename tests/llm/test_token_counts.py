@@ -65,6 +65,37 @@ def test_a_batch_counts_once_across_replays_failures_and_restarts(spark, tmp_pat
     assert_close(rows_of(restarted.totals()), recount(rows, VERSIONS[:1]))
 
 
+def spoil_entries(folder, batch_id):
+    """Overwrite a batch's entries with bytes made up for the test, so that any reader of them fails."""
+    files = list(folder.glob(f"{batch_id}_*/entries/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not parquet")
+
+
+def test_inserts_read_no_earlier_entries(spark, tmp_path):
+    rows, rollup = [(i, prose(i), "en", "web", "insert") for i in range(2)], rollup_at(spark, tmp_path, VERSIONS[:1])
+    for batch_id, row in enumerate(rows):
+        rollup.commit(local_frame(spark, [row], CHANGES), batch_id)
+        spoil_entries(tmp_path, batch_id)
+    assert_close(rows_of(rollup.totals()), recount(rows, VERSIONS[:1]))
+
+
+def test_a_ledger_stands_in_for_all_entries_before_it(spark, tmp_path):
+    rollup = TokenRollup(spark, str(tmp_path), [Tokenizer.named(spark, VERSIONS[0])], settle_every=1)
+    first = [(i, prose(i), "en", "web", "insert") for i in range(4)]
+    revised = [(i, prose(i + 9), "de", "web", "revise") for i in (1, 2)]
+    for batch_id, rows in enumerate([first, revised]):
+        rollup.commit(local_frame(spark, rows, CHANGES), batch_id)
+    for batch_id in (0, 1):
+        spoil_entries(tmp_path, batch_id)
+
+    restarted = rollup_at(spark, tmp_path, VERSIONS[:1])
+    for batch_id, doc_ids in [(2, [0]), (3, [0, 2])]:
+        restarted.commit(local_frame(spark, [(i, None, None, None, "delete") for i in doc_ids], CHANGES), batch_id)
+    assert_close(rows_of(restarted.totals()), recount([revised[0], first[3]], VERSIONS[:1]))
+
+
 def test_a_stream_of_revisions_moves_documents_to_a_new_tokenizer(spark, tmp_path):
     rows = [(i, prose(i), "en", "web", "revise") for i in range(3)]
     rollup_at(spark, tmp_path / "rollup", VERSIONS[:1]).commit(local_frame(spark, rows, CHANGES), -1)
