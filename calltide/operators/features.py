@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from calltide.config import FEATURES, METRICS
 from calltide.functions.expressions import derive, named, quoted
+from calltide.operators.joins import as_lookup
 from calltide.operators.quantiles import exact_quantiles
-from calltide.session import collect_bounded
+from calltide.session import collect_bounded, local_frame
 from calltide.sources.validation import require_columns
 
 MAX_CATEGORIES = 1_000_000
@@ -101,11 +101,15 @@ def fit_categorical(calls: DataFrame, columns: Sequence[str]) -> list[Categorica
 
 
 def encode(calls: DataFrame, features: Sequence[CategoricalFeature]) -> DataFrame:
-    """Add ``<name>_vector`` per feature: its indicators, all 0 for a category not seen in fitting."""
-
-    def indicators(feature: CategoricalFeature) -> Column:
-        value = F.coalesce(calls[feature.name], F.lit(feature.mode))
-        categories = F.from_json(F.lit(json.dumps(feature.indicated)), "array<string>")
-        return F.transform(categories, lambda category: (category == value).cast("double"))
-
-    return calls.withColumns({f"{feature.name}_vector": indicators(feature) for feature in features})
+    """Add ``<name>_vector`` per feature: its indicators, all 0 for a category not seen in fitting.
+
+    A call looks up its category's place in a table, which is broadcast only if it measures small.
+    """
+    for feature in features:
+        numbered = [(category, place) for place, category in enumerate(feature.indicated, 1)]
+        places = as_lookup(local_frame(calls.sparkSession, numbered, "_category string, _place int"))
+        zeros = f"array_repeat(0D, {len(numbered)} - int(_place IS NOT NULL))"
+        indicators = f"IF(_place IS NULL, {zeros}, array_insert({zeros}, _place, 1D))"
+        calls = calls.join(places, F.coalesce(calls[feature.name], F.lit(feature.mode)) == places["_category"], "left")
+        calls = derive(calls, **{f"{feature.name}_vector": indicators}).drop(*places.columns)
+    return calls

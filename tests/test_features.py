@@ -6,7 +6,7 @@ from calltide.operators.drift import feature_drift
 from calltide.operators.features import encode, fit_categorical, fit_numeric, select_features, standardize
 from calltide.session import local_frame
 from calltide.sources.validation import MissingColumnsError
-from tests.support import assert_close, at, frame, rows_of
+from tests.support import assert_close, at, frame, physical_plan, rows_of
 
 
 def test_numeric_features_are_filled_with_the_median_and_then_scaled(spark, any_size):
@@ -35,6 +35,13 @@ def test_indicators(spark, seen, vectors):
     assert dict(rows_of(encode(local_frame(spark, [(tag,) for tag in vectors], "tag string"), fitted))) == vectors
 
 
+def test_many_categories_stay_out_of_the_plan(spark, any_size):
+    calls = spark.range(5000).selectExpr("format_string('tag%04d', id) AS tag")
+    encoded = encode(calls.where("tag = 'tag4998'"), fit_categorical(calls, ["tag"]))
+    assert rows_of(encoded, "tag_vector") == [([0.0] * 4998 + [1.0, 0.0],)]
+    assert "tag0001" not in physical_plan(encoded)
+
+
 def test_the_detector_needs_scored_calls(spark):
     with pytest.raises(MissingColumnsError, match="average_score, first_chunk_score, last_chunk_score"):
         select_features(frame(spark, "calls", []))
