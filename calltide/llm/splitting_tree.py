@@ -8,6 +8,13 @@ from calltide.functions.expressions import derive, named
 from calltide.llm.rows import uniform
 
 _LEVELS_PER_STAGE = 7
+_SOURCES_PER_POOL = 128
+# A pool stands for some sources in a draw. Its number is negative, so that it shares its luck with no source.
+_POOLS = f"""
+    transform(
+        transform(sequence(1, size(ranges), {_SOURCES_PER_POOL}), i -> slice(ranges, i, {_SOURCES_PER_POOL})),
+        (own, i) -> named_struct(
+            'source_no', -1 - i, 'n_blocks', aggregate(own, 0L, (n, r) -> n + r.n_blocks), 'ranges', own))"""
 
 
 def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
@@ -17,6 +24,9 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
     gives its left half a multivariate hypergeometric draw from them, and its right half the rest.
     Returns ``shard``, ``source_no``, ``first_block`` and ``n_blocks``; a source's ranges are disjoint
     and add up to its quota exactly.
+
+    A draw copies its counts once per source. So it is made first among pools of sources and then
+    within each pool, which has the same distribution and stays cheap for thousands of sources.
     """
     nodes = quotas.where("n_blocks > 0").agg(
         *named(
@@ -28,13 +38,15 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
     )
     left = _child("shard", "half", "wanted", "r.first_block", "n")
     right = _child("shard + half", "n_shards - half", "total - wanted", "r.first_block + n", "r.n_blocks - n")
+    by_pool = _multivariate_draw("pools", "total", "wanted", seed)
+    by_source = _multivariate_draw("pool.ranges", "pool.n_blocks", "quota", seed)
     for level in range(1, (n_shards - 1).bit_length() + 1):
         nodes = (
-            nodes.transform(derive, half="int(n_shards DIV 2)")
+            nodes.where("total > 0")
+            .transform(derive, half="int(n_shards DIV 2)", pools=_POOLS)
             .transform(derive, wanted="total DIV n_shards * half + least(half, total % n_shards)")
-            .transform(derive, drawn=_multivariate_draw(seed))
+            .transform(derive, drawn=f"flatten(zip_with(pools, {by_pool}, (pool, quota) -> {by_source}))")
             .selectExpr(f"inline(array({left}, {right}))")
-            .where("total > 0")
         )
         if level % _LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(1 << level, "shard")
@@ -48,7 +60,7 @@ def _child(shard: str, n_shards: str, total: str, first_block: str, n_blocks: st
     return f"named_struct('shard', {shard}, 'n_shards', {n_shards}, 'total', {total}, 'ranges', {ranges})"
 
 
-def _multivariate_draw(seed: int) -> str:
+def _multivariate_draw(ranges: str, total: str, wanted: str, seed: int) -> str:
     """SQL for how many blocks of each of ``ranges`` are among ``wanted`` drawn from all ``total``.
 
     Source after source, the count is hypergeometric in what the urn still holds. One pass walks the
@@ -62,8 +74,8 @@ def _multivariate_draw(seed: int) -> str:
     chance = uniform(seed, "shard", "n_shards", "r.source_no", "k")
     return f"""
         aggregate(
-            ranges,
-            named_struct('total', total, 'wanted', wanted, 'drawn', CAST(array() AS ARRAY<BIGINT>)),
+            {ranges},
+            named_struct('total', {total}, 'wanted', {wanted}, 'drawn', CAST(array() AS ARRAY<BIGINT>)),
             (urn, r) -> aggregate(
                 sequence(
                     greatest(0L, urn.wanted - {others}, floor({mean} - {reach})),
