@@ -79,7 +79,8 @@ class Mixer:
     A document's size is its number of words between ASCII white space, 0 for a null text. No target
     exceeds ``max_epochs`` times its source's size; the excess is shared again by weight. Documents
     are taken whole, at most ``max_epochs`` times, and a source's total misses its target by at most
-    half a document. A block has ``block_docs`` documents, a shard about ``shard_words`` words.
+    half a document. A block has ``block_docs`` documents, a shard about ``shard_words`` words, or
+    more where that would take over ``max_shards``.
 
     A null source is a source like any other. One with no words, or no positive weight, gives nothing.
     Repeated rows are separate documents, ids may be null, and an empty table gives an empty mix. The
@@ -92,6 +93,7 @@ class Mixer:
     block_docs: int = 8
     shard_words: int = 4_000_000
     min_shards: int = 16
+    max_shards: int = 100_000
     seed: int = SEED
 
     def mix(self, docs: DataFrame) -> Mix:
@@ -107,7 +109,7 @@ class Mixer:
         if measured["n_sources"] > MAX_SOURCES:
             raise TooLargeError(f"More than {MAX_SOURCES} sources")
         budget = self.volume * measured["n_words"]
-        n_shards = max(self.min_shards, math.ceil(budget / self.shard_words))
+        n_shards = min(max(self.min_shards, math.ceil(budget / self.shard_words)), self.max_shards)
 
         sources = as_lookup(self._with_targets(sources, budget))
         bucket_rows = min(_BUCKET_ROWS, 1 + measured["n_docs"] // _MIN_BUCKETS)

@@ -71,6 +71,13 @@ def test_a_lone_long_document_is_taken_if_that_comes_nearer(spark):
     assert taken == [[(30_000,)], [(60_000,)]]
 
 
+def test_shards_grow_rather_than_exceed_their_greatest_number(spark):
+    mixed = Mixer(in_turn(1), block_docs=1, shard_words=2, max_shards=2).mix(documents(spark, ["a b"] * 50)).documents()
+    placed = rows_of(mixed.select("doc_id", F.spark_partition_id()))
+    assert [doc_id for doc_id, _ in placed] == list(range(50))
+    assert Counter(shard for _, shard in placed) == {0: 25, 1: 25}
+
+
 def test_no_documents_give_an_empty_mix(spark):
     mix = Mixer(in_turn(1)).mix(documents(spark, []))
     assert mix.usage().isEmpty() and mix.documents().isEmpty()
@@ -87,3 +94,12 @@ def test_the_tree_splits_quotas_exactly_and_as_a_shuffle_would(spark):
     assert counts.sum(axis=1).tolist() == quotas and np.ptp(counts.sum(axis=0)) == 1
     for quota, own in zip(quotas[:3], counts):
         assert own.std() == pytest.approx(math.sqrt(quota / n_shards * (1 - quota / sum(quotas))), rel=0.15)
+
+
+def test_thousands_of_sources_are_split_as_evenly_as_a_few(spark):
+    quotas = spark.range(2000).selectExpr("int(id) AS source_no", "40L AS n_blocks")
+    counts = np.zeros((2000, 3))
+    for shard, source, _, n_blocks in rows_of(split_quotas(quotas, 3, seed=1)):
+        counts[source, shard] = n_blocks
+    assert set(counts.sum(axis=1)) == {40} and np.ptp(counts.sum(axis=0)) == 1
+    assert counts.std(axis=0) == pytest.approx(math.sqrt(40 / 3 * 2 / 3), rel=0.06)
