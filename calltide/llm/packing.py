@@ -20,6 +20,8 @@ from calltide.session import materialize_measuring
 
 CAPACITY = 4096
 END_ID = 1
+# Beyond this many groups, a task packs several in turn, so that the shuffle's blocks do not become tiny.
+MAX_TASKS = 20_000
 
 
 def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -96,8 +98,8 @@ def pack(
 
     schema = StructType().add("piece", rows.schema["piece"].dataType).add("sequence_id", "long").add("offset", "long")
     groups = rows.withColumn("group_no", F.expr(f"CAST(pmod(xxhash64(row_no), {n_groups}) AS INT)"))
-    placed = groups.repartitionById(n_groups, "group_no").groupBy("group_no").applyInArrow(place, schema)
-    return placed.select("piece.*", "sequence_id", "offset")
+    groups = groups.repartitionById(min(n_groups, MAX_TASKS), "group_no").groupBy("group_no")
+    return groups.applyInArrow(place, schema).select("piece.*", "sequence_id", "offset")
 
 
 def to_sequences(packed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from calltide.llm import plans
+from calltide.llm import packing, plans
 from calltide.llm.bins import best_fit_decreasing, fewest_bins, improve
 from calltide.llm.packing import cut_pieces, pack, to_sequences
 from calltide.llm.tokenizer import Tokenizer, WordEncoder
@@ -102,6 +102,14 @@ def test_identical_rows_are_spread_over_groups(spark):
     assert sum(sizes) == 900 and max(sizes) < 150
 
 
+def test_groups_that_share_a_task_are_packed_as_if_each_had_its_own(spark, monkeypatch):
+    pieces = spark.range(900).selectExpr("id AS doc_id", "1 + id % 50 AS length")
+    apart = rows_of(pack(pieces, capacity=64, group_pieces=100))
+    monkeypatch.setattr(packing, "MAX_TASKS", 2)
+    together = pack(pieces, capacity=64, group_pieces=100)
+    assert rows_of(together) == apart and together.selectExpr("spark_partition_id()").distinct().count() == 2
+
+
 def test_no_documents_give_no_rows_and_an_overlong_piece_is_refused(spark):
     assert plans.sequence_layout(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="length from 1 to 8"):
