@@ -8,6 +8,7 @@ Search: with Reliable and Efficient Distance Comparison Operations", 2023).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -47,20 +48,39 @@ class Vectors:
     def __len__(self) -> int:
         return len(self.ids)
 
-    def __getitem__(self, rows: slice) -> Vectors:
-        return Vectors(self.ids[rows], self.values[rows], self.norms[rows], self.directions[rows])
 
-    def tiles(self) -> list[slice]:
-        """Slices that are small enough to be multiplied with each other."""
-        return [slice(start, start + _TILE_ROWS) for start in range(0, len(self), _TILE_ROWS)]
+@dataclass(frozen=True)
+class Rotated:
+    """Vectors whose directions have been rotated and cut into column ``blocks``."""
+
+    ids: np.ndarray
+    values: np.ndarray
+    norms: np.ndarray
+    blocks: list[np.ndarray]
+
+    def __getitem__(self, rows: slice | np.ndarray) -> Rotated:
+        return Rotated(self.ids[rows], self.values[rows], self.norms[rows], [block[rows] for block in self.blocks])
+
+
+def tiles(n_rows: int) -> list[slice]:
+    """Slices that are small enough to be multiplied with each other."""
+    return [slice(start, start + _TILE_ROWS) for start in range(0, n_rows, _TILE_ROWS)]
 
 
 class Matches(NamedTuple):
     """Pairs of a query, by its row, and a candidate, by its id."""
 
-    rows: np.ndarray
-    ids: np.ndarray
-    scores: np.ndarray
+    rows: np.ndarray = np.zeros(0, np.intp)
+    ids: np.ndarray = np.zeros(0, np.int64)
+    scores: np.ndarray = np.zeros(0)
+
+
+def keep_best(parts: Sequence[Matches], k: int, floors: np.ndarray) -> Matches:
+    """Each query's ``k`` best of all ``parts``. Where it has as many, its floor is raised to the last one's score."""
+    found = Matches(*map(np.concatenate, zip(*parts)))
+    order, ranks = np.lexsort([found.ids, -found.scores, found.rows]), places(np.bincount(found.rows))
+    floors[found.rows[order[ranks == k - 1]]] = found.scores[order[ranks == k - 1]]
+    return Matches(*(column[order[ranks < k]] for column in found))
 
 
 @dataclass(frozen=True)
@@ -78,22 +98,24 @@ class DimensionScan:
         shares = [_beta_quantile(seen / 2, (n_dims - seen) / 2, 1 - miss_chance) for seen in cuts[1:-1]]
         return cls([rotation[:, start:stop].copy() for start, stop in pairwise(cuts)], [*shares, 1.0])
 
-    def nearest(self, queries: Vectors, floors: np.ndarray, candidates: Vectors, k: int) -> Matches:
+    def rotate(self, vectors: Vectors) -> Rotated:
+        """Prepare vectors for any number of scans."""
+        blocks = [vectors.directions @ rotation for rotation in self.rotations]
+        return Rotated(vectors.ids, vectors.values, vectors.norms, blocks)
+
+    def nearest(self, queries: Rotated, floors: np.ndarray, candidates: Rotated, k: int) -> Matches:
         """Each query's ``k`` best candidates, other than itself, whose exact inner product reaches its floor."""
-        best, floors = Matches(np.zeros(0, np.intp), np.zeros(0, np.int64), np.zeros(0)), floors.copy()
-        for tile in (candidates[rows] for rows in candidates.tiles()):
+        best, floors = Matches(), floors.copy()
+        for tile in (candidates[rows] for rows in tiles(len(candidates.ids))):
             rows, columns = self.survivors(queries, floors, tile)
             scores = np.empty(len(rows))
             for some in slices(np.full(len(rows), tile.values.shape[1]), _NUMBERS_AT_ONCE):
                 scores[some] = (queries.values[rows[some]] * tile.values[columns[some]]).sum(axis=1)
-            found = (column[scores >= floors[rows]] for column in (rows, tile.ids[columns], scores))
-            both = Matches(*map(np.append, best, found))
-            order, ranks = np.lexsort([both.ids, -both.scores, both.rows]), places(np.bincount(both.rows))
-            floors[both.rows[order[ranks == k - 1]]] = both.scores[order[ranks == k - 1]]
-            best = Matches(*(column[order[ranks < k]] for column in both))
+            found = Matches(*(column[scores >= floors[rows]] for column in (rows, tile.ids[columns], scores)))
+            best = keep_best([best, found], k, floors)
         return best
 
-    def survivors(self, queries: Vectors, floors: np.ndarray, candidates: Vectors) -> tuple[np.ndarray, np.ndarray]:
+    def survivors(self, queries: Rotated, floors: np.ndarray, candidates: Rotated) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the queries and candidates in the pairs that pass every test.
 
         An inner product reaches a floor if the two directions lie within a radius that the lengths decide.
@@ -101,8 +123,7 @@ class DimensionScan:
         cosines = ((floors / queries.norms)[:, None] / candidates.norms).clip(-1e9, 1e9)
         radii = (2 + _ROUNDING - 2 * cosines).astype(np.float32)
         alive, distances = queries.ids[:, None] != candidates.ids, np.zeros_like(radii)
-        for rotation, share in zip(self.rotations, self.shares):
-            left, right = queries.directions @ rotation, candidates.directions @ rotation
+        for left, right, share in zip(queries.blocks, candidates.blocks, self.shares):
             if np.count_nonzero(alive) > _SPARSE_SHARE * alive.size:
                 distances += (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
                 alive &= distances <= share * radii

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from calltide.config import SEED
 from calltide.functions.expressions import derive, named
-from calltide.llm.dimension_scan import DimensionScan, Vectors
+from calltide.llm.arrays import Ragged
+from calltide.llm.dimension_scan import DimensionScan, Matches, Vectors, keep_best, tiles
 from calltide.operators.joins import as_lookup
-from calltide.session import materialize, materialize_measuring
+from calltide.session import collect_bounded, materialize, materialize_measuring
 
 _MATCHES = "query_id long, vec_id long, score double"
 _ROWS_AT_ONCE = 4096
 _SAMPLED_ROWS_PER_LIST = 16
+_CELL_NUMBERS = 1 << 22
+_MIN_BUNDLES = 8
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -53,7 +56,9 @@ class VectorIndex:
         listed = _with_lists(rows, centroids, 1).selectExpr("vec_id", "embedding", "lists[0] AS list_no")
         return cls(materialize(listed), centroids, DimensionScan.create(measured["n_dims"], miss_chance, seed))
 
-    def search(self, queries: DataFrame, k: int, n_probes: int | None = None, cell_rows: int = 8192) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, n_probes: int | None = None, cell_rows: int | None = None
+    ) -> DataFrame:
         """Each usable query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         The score is the exact inner product in double precision, a shorter vector being padded with
@@ -62,21 +67,22 @@ class VectorIndex:
 
         A query first scans its own list. The score of its ``k``-th match there is the floor against
         which the other lists abandon candidates. One that is still short of ``k`` matches then scans
-        all remaining lists. A task meets about ``cell_rows`` queries and candidates at most.
+        all remaining lists. A task holds about ``cell_rows`` queries and candidates at most, by
+        default as many as make four million numbers.
         """
         queries = materialize(usable(queries))
         n_probes = min(n_probes or self.probes_for(queries, k), len(self.centroids))
-        cells = _Cells.of(self, k, cell_rows)
+        cells = _Cells.of(self, k, cell_rows or math.ceil(_CELL_NUMBERS / self.centroids.shape[1]))
         routed = materialize(_with_lists(queries, self.centroids, n_probes))
         unbounded = "double('-inf') AS floor"
 
-        found = cells.matches(routed.selectExpr("vec_id", "embedding", "lists[0] AS list_no", unbounded))
+        found = cells.matches(routed.selectExpr("vec_id", "embedding", "slice(lists, 1, 1) AS lists", unbounded))
         found = materialize(_best(found, k))
         floors = as_lookup(found.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score"))
         further = routed.join(floors, "vec_id", "left").selectExpr(
             "vec_id",
             "embedding",
-            f"explode(slice(lists, 2, {n_probes})) AS list_no",
+            f"slice(lists, 2, {n_probes}) AS lists",
             "coalesce(score, double('-inf')) AS floor",
         )
         found = materialize(_best(found.drop("rank").union(cells.matches(further)), k))
@@ -85,7 +91,7 @@ class VectorIndex:
         short = materialize(routed.join(satisfied, "vec_id", "left_anti"))
         if short.isEmpty():
             return found
-        remaining = f"explode(array_except(sequence(0, {len(self.centroids) - 1}), lists)) AS list_no"
+        remaining = f"array_except(sequence(0, {len(self.centroids) - 1}), lists) AS lists"
         last = cells.matches(short.selectExpr("vec_id", "embedding", remaining, unbounded))
         return _best(found.drop("rank").union(last), k)
 
@@ -112,10 +118,15 @@ class VectorIndex:
 
 @dataclass(frozen=True)
 class _Cells:
-    """The lists, cut into shards of bounded size, and the scan of shards against blocks of queries."""
+    """The lists, in bundles of bounded size, and the scan of bundles against blocks of queries.
 
-    shards: DataFrame
-    n_shards: DataFrame
+    Short lists share a bundle, to which a query travels once however many of them it probes. A list
+    that is too long for one task is a bundle by itself, and is cut into shards.
+    """
+
+    rows: DataFrame
+    bundle_of_list: list[int]
+    n_shards: list[int]
     scan: DimensionScan
     k: int
     cell_rows: int
@@ -123,41 +134,59 @@ class _Cells:
     @classmethod
     def of(cls, index: VectorIndex, k: int, cell_rows: int) -> _Cells:
         rows = materialize(_contenders(index.rows, k))
-        n_shards = as_lookup(rows.groupBy("list_no").agg(*named(n_shards=f"ceil(count(*) / {cell_rows})")))
-        shards = derive(rows.join(n_shards, "list_no"), shard="pmod(xxhash64(vec_id), n_shards)").drop("n_shards")
-        return cls(shards, n_shards, index.scan, k, cell_rows)
+        counts = collect_bounded(rows.groupBy("list_no").count(), len(index.centroids), "lists")
+        sizes = np.bincount(counts["list_no"].to_numpy(), counts["count"].to_numpy(), len(index.centroids))
+        room, bundle_of_list, fills = min(cell_rows, sizes.sum() / _MIN_BUNDLES), [], []
+        for size in sizes:
+            if not fills or fills[-1] + size > room:
+                fills.append(0)
+            fills[-1] += size
+            bundle_of_list.append(len(fills) - 1)
+        n_shards = [max(1, math.ceil(fill / cell_rows)) for fill in fills]
+        return cls(rows, bundle_of_list, n_shards, index.scan, k, cell_rows)
 
     def matches(self, probes: DataFrame) -> DataFrame:
-        """The best matches in each cell for rows of ``vec_id``, ``embedding``, ``list_no`` and ``floor``."""
-        scan, k, n_dims = self.scan, self.k, len(self.scan.rotations[0])
-
-        def scan_cell(asked: pa.Table, offered: pa.Table) -> pa.Table:
-            queries, candidates = (Vectors.of(rows, n_dims) for rows in (asked, offered.sort_by("vec_id")))
-            parts = [pa.table({"query_id": queries.ids[:0], "vec_id": queries.ids[:0], "score": np.zeros(0)})]
-            for rows in queries.tiles():
-                found = scan.nearest(queries[rows], asked["floor"][rows].to_numpy(), candidates, k)
-                parts.append(pa.table([queries.ids[rows][found.rows], found.ids, found.scores], parts[0].column_names))
-            return pa.concat_tables(parts)
-
-        n_blocks = as_lookup(probes.groupBy("list_no").agg(*named(n_blocks=f"ceil(count(*) / {self.cell_rows})")))
-        asked = probes.join(n_blocks, "list_no").join(self.n_shards, "list_no")
-        asked = asked.selectExpr(
-            "list_no AS cell_list",
-            "explode(sequence(0, n_shards - 1)) AS cell_shard",
+        """The best matches in each cell for rows of ``vec_id``, ``embedding``, ``lists`` and ``floor``."""
+        scan, k = self.scan, self.k
+        bundle_of, n_shards = (f"array({', '.join(map(str, each))})" for each in (self.bundle_of_list, self.n_shards))
+        probes = derive(probes, bundle=f"explode(array_distinct(transform(lists, n -> {bundle_of}[n])))")
+        n_blocks = as_lookup(probes.groupBy("bundle").agg(*named(n_blocks=f"ceil(count(*) / {self.cell_rows})")))
+        asked = probes.join(n_blocks, "bundle").selectExpr(
+            "bundle AS cell_bundle",
+            f"explode(sequence(0L, {n_shards}[bundle] - 1)) AS cell_shard",
             "pmod(xxhash64(vec_id), n_blocks) AS cell_block",
             "vec_id",
             "embedding",
+            f"filter(lists, n -> {bundle_of}[n] = bundle) AS lists",
             "floor",
         )
-        offered = self.shards.join(n_blocks, "list_no").selectExpr(
-            "list_no AS cell_list",
-            "shard AS cell_shard",
+        offered = derive(self.rows, bundle=f"{bundle_of}[list_no]").join(n_blocks, "bundle")
+        offered = offered.selectExpr(
+            "bundle AS cell_bundle",
+            f"pmod(xxhash64(vec_id), {n_shards}[bundle]) AS cell_shard",
             "explode(sequence(0, n_blocks - 1)) AS cell_block",
             "vec_id",
             "embedding",
+            "list_no",
         )
-        cell = ["cell_list", "cell_shard", "cell_block"]
-        return asked.groupBy(*cell).cogroup(offered.groupBy(*cell)).applyInArrow(scan_cell, _MATCHES)
+        cell = ["cell_bundle", "cell_shard", "cell_block"]
+        cells = asked.groupBy(*cell).cogroup(offered.groupBy(*cell))
+        return cells.applyInArrow(lambda queries, candidates: _scan_cell(queries, candidates, scan, k), _MATCHES)
+
+
+def _scan_cell(asked: pa.Table, offered: pa.Table, scan: DimensionScan, k: int) -> pa.Table:
+    """Scan each list for the queries that probe it. What one list yields raises the floors for the next."""
+    n_dims, offered = len(scan.rotations[0]), offered.sort_by([("list_no", "ascending"), ("vec_id", "ascending")])
+    queries, probed = scan.rotate(Vectors.of(asked, n_dims)), Ragged.of(asked["lists"].combine_chunks())
+    best, floors, owners = Matches(), asked["floor"].to_numpy().copy(), probed.owners
+    for list_no, start, size in zip(*np.unique(offered["list_no"].to_numpy(), return_index=True, return_counts=True)):
+        candidates = scan.rotate(Vectors.of(offered.slice(start, size), n_dims))
+        askers, parts = owners[probed.values == list_no], [best]
+        for rows in (askers[some] for some in tiles(len(askers))):
+            found = scan.nearest(queries[rows], floors[rows], candidates, k)
+            parts.append(found._replace(rows=rows[found.rows]))
+        best = keep_best(parts, k, floors)
+    return pa.table({"query_id": queries.ids[best.rows], "vec_id": best.ids, "score": best.scores})
 
 
 def _contenders(rows: DataFrame, k: int) -> DataFrame:
@@ -197,7 +226,7 @@ def _spherical_k_means(sample: Vectors, n_lists: int, n_steps: int = 10) -> np.n
     centroids = np.unique(sample.directions[:n_lists], axis=0).astype(np.float64)
     for _ in range(n_steps):
         sums = 1e-6 * centroids
-        for rows in sample.tiles():
+        for rows in tiles(len(sample)):
             np.add.at(sums, (sample.directions[rows] @ centroids.T).argmax(axis=1), sample.directions[rows])
         centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
     return centroids

@@ -27,6 +27,7 @@ def test_the_tests_abandon_most_candidates_early_and_hardly_a_neighbour():
     truth = brute_force(values, range(100), 10)
     floors = np.array([score for _, rank, _, score in truth if rank == 10])
     scan = DimensionScan.create(64, miss_chance=0.002, seed=1)
+    vectors = scan.rotate(vectors)
     first_half = DimensionScan(scan.rotations[:2], scan.shares[:2])
     assert len(first_half.survivors(vectors[:100], floors, vectors)[0]) < 0.5 * 100 * 3000
     survivors = set(zip(*scan.survivors(vectors[:100], floors, vectors)))
@@ -56,6 +57,15 @@ def test_small_cells_and_few_probes_still_give_every_candidate_that_is_asked_for
     assert_close(rows_of(found), brute_force(values, range(12), 70))
 
 
+def test_a_query_meets_only_the_lists_that_it_probes_although_they_share_a_bundle(spark):
+    values = np.random.default_rng(4).normal(size=(4000, 8))
+    table = local_frame(spark, list(enumerate(values.tolist())), VECTORS)
+    index = VectorIndex.build(table)
+    list_of = dict(rows_of(index.rows, "vec_id", "list_no"))
+    found = rows_of(index.search(table.where("vec_id < 200"), k=5, n_probes=1), "query_id", "vec_id")
+    assert len(found) == 200 * 5 and all(list_of[query] == list_of[match] for query, match in found)
+
+
 def test_odd_vectors_take_no_part(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     rows = [(0, [1, 2]), (0, [1, 2]), (1, [3]), (2, [-1, -1]), (2, [9, 9]), (None, [1, 1]), *enumerate(unusable, 3)]
