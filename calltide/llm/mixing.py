@@ -19,13 +19,13 @@ from calltide.functions.expressions import derive, named
 from calltide.llm.rows import ROW_KEY, fetch, row_hash, uniform
 from calltide.llm.splitting_tree import split_quotas
 from calltide.operators.joins import as_lookup, join_null_safe
-from calltide.session import TooLargeError, materialize, materialize_measuring
+from calltide.session import TooLargeError, materialize, materialize_counting, materialize_measuring
 
 MAX_SOURCES = 50_000
 _SIZE = r"bigint(coalesce(regexp_count(text, r'[^\x20\x09-\x0D]+'), 0))"
 _BUCKET_ROWS = 100_000
 _MIN_BUCKETS = 1024
-_CLOSING_DOCS = 64
+_BUCKET = ["source_no", "bucket"]
 
 # From a source's name and its number, counted from 0 by code point with null last, to its weight.
 Weights = Callable[[Column, Column], Column]
@@ -114,7 +114,9 @@ class Mixer:
         sources = as_lookup(self._with_targets(sources, budget))
         bucket_rows = min(_BUCKET_ROWS, 1 + measured["n_docs"] // _MIN_BUCKETS)
         ranked = materialize(self._ranked(_one_per_row(sized), sources, bucket_rows))
-        return Mix(docs, sources, ranked, self._draws(ranked, as_lookup(_quotas(ranked, sources)), n_shards), n_shards)
+        leading = as_lookup(_leading(ranked, sources))
+        closing = as_lookup(_closing(ranked, leading, bucket_rows))
+        return Mix(docs, sources, ranked, self._draws(ranked, leading, closing, n_shards), n_shards)
 
     def _with_targets(self, sources: DataFrame, budget: float) -> DataFrame:
         """Water-filling. The words per unit of weight are the most that capping any first few sources yields."""
@@ -138,33 +140,27 @@ class Mixer:
         The order is by a hash, whose leading digits cut any source into even buckets. Only the
         buckets' totals are summed per source.
         """
-        bucket = ["source_no", "bucket"]
         rows = (
             join_null_safe(rows, sources.select("source", "source_no", "n_docs"), ["source"])
             .transform(derive, lot=uniform(self.seed, "row_hash", "copy_no"))
             .transform(derive, bucket=f"floor(lot * ceil(n_docs / {bucket_rows}))")
         )
-        so_far = "OVER (PARTITION BY source_no ORDER BY bucket)"
-        offsets = (
-            rows.groupBy(*bucket)
-            .agg(*named(n="count(*)", words="sum(size)"))
-            .select(*bucket, *named(docs_before=f"sum(n) {so_far} - n", words_before=f"sum(words) {so_far} - words"))
-        )
         within = "OVER (PARTITION BY source_no, bucket ORDER BY lot, row_hash, doc_id, copy_no)"
         placed = named(rank=f"docs_before + row_number() {within} - 1", through=f"words_before + sum(size) {within}")
-        return rows.join(as_lookup(offsets), bucket).select(*ROW_KEY, "n_rows", "source_no", "size", *placed)
+        return rows.join(as_lookup(_offsets(rows)), _BUCKET).select(*ROW_KEY, "n_rows", "source_no", "size", *placed)
 
-    def _draws(self, ranked: DataFrame, quotas: DataFrame, n_shards: int) -> DataFrame:
-        n_blocks = f"ceil((n_epochs * n_docs + n_leading + size(closing)) / {self.block_docs})"
+    def _draws(self, ranked: DataFrame, leading: DataFrame, closing: DataFrame, n_shards: int) -> DataFrame:
+        quotas = as_lookup(_quotas(leading, closing))
+        n_blocks = f"ceil((n_epochs * n_docs + n_taken) / {self.block_docs})"
         blocks = split_quotas(quotas.select("source_no", *named(n_blocks=n_blocks)), n_shards, self.seed)
         blocks = blocks.repartition("shard", "source_no").selectExpr(
             "shard", "source_no", "explode(sequence(first_block, first_block + n_blocks - 1)) AS block"
         )
-        closing_turn = "n_leading + nullif(array_position(closing, rank), 0) - 1"
         return (
             ranked.join(quotas, "source_no")
+            .join(closing.drop("size"), ["source_no", "rank"], "left")
             .selectExpr("*", "explode(sequence(0, n_epochs)) AS epoch")
-            .transform(derive, turn=f"IF(epoch < n_epochs OR rank < n_leading, rank, {closing_turn})")
+            .transform(derive, turn="IF(epoch < n_epochs OR rank < n_leading, rank, closing_turn)")
             .where("turn IS NOT NULL")
             .transform(derive, block=f"(epoch * n_docs + turn) DIV {self.block_docs}")
             .join(as_lookup(blocks), ["source_no", "block"])
@@ -181,34 +177,76 @@ def _one_per_row(sized: DataFrame) -> DataFrame:
     return sized.where("n_rows = 1").selectExpr("*", "0L AS copy_no").union(copies)
 
 
-def _quotas(ranked: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per source, what its last, partial epoch takes: the ``n_leading`` first ranks and the ``closing`` ones.
+def _offsets(rows: DataFrame) -> DataFrame:
+    """Per bucket, the ``docs_before`` and ``words_before`` it in its source."""
+    so_far = "OVER (PARTITION BY source_no ORDER BY bucket)"
+    return (
+        rows.groupBy(*_BUCKET)
+        .agg(*named(n="count(*)", words="sum(size)"))
+        .select(*_BUCKET, *named(docs_before=f"sum(n) {so_far} - n", words_before=f"sum(words) {so_far} - words"))
+    )
+
 
-    The leading documents fit into the rest of the target. Of the next few, those that still fit close
-    the gap, and at last the smallest one that was passed over, if it comes nearer.
-    """
+def _leading(ranked: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per source, the ``n_leading`` first ranks that fit into its last, partial epoch, and the ``gap`` they leave."""
     fits = "rest > 0 AND through <= rest"
-    leading = as_lookup(
+    return (
         ranked.join(sources, "source_no")
         .groupBy("source_no", "n_docs", "n_epochs", "rest")
         .agg(*named(n_leading=f"count_if({fits})", gap=f"rest - sum(IF({fits}, size, 0))"))
     )
-    closing = """
-        aggregate(
-            following,
-            named_struct('gap', gap, 'ranks', CAST(array() AS ARRAY<BIGINT>),
-                         'spare', CAST(NULL AS STRUCT<size: BIGINT, rank: BIGINT>)),
-            (s, doc) -> IF(
-                doc.size <= s.gap,
-                named_struct('gap', s.gap - doc.size, 'ranks', array_append(s.ranks, doc.rank), 'spare', s.spare),
-                named_struct('gap', s.gap, 'ranks', s.ranks,
-                             'spare', least(s.spare, named_struct('size', doc.size, 'rank', doc.rank)))),
-            s -> IF(s.spare.size < 2 * s.gap, array_append(s.ranks, s.spare.rank), s.ranks))"""
-    closed = (
-        ranked.join(leading, "source_no")
-        .where(f"gap > 0 AND rank BETWEEN n_leading AND n_leading + {_CLOSING_DOCS}")
-        .groupBy("source_no", "gap")
-        .agg(*named(following="sort_array(collect_list(struct(rank, size)))"))
-        .select("source_no", *named(closing=closing))
+
+
+def _closing(ranked: DataFrame, leading: DataFrame, bucket_rows: int) -> DataFrame:
+    """The documents that close the gaps, each with its ``closing_turn`` in the partial epoch.
+
+    Of all later ranks, each document that has words and still fits is taken, and at last the smallest
+    one that was passed over, if it comes nearer.
+    """
+    docs = ranked.where("size > 0").select("source_no", "rank", "size")
+    fitting = as_lookup(_fitting(docs, leading, bucket_rows))
+    spare = (
+        docs.join(as_lookup(_quotas(leading, fitting)), "source_no")
+        .where("rank >= n_leading AND size < 2 * gap")
+        .join(fitting, ["source_no", "rank"], "left_anti")
+        .groupBy("source_no", "n_taken")
+        .agg(*named(spare="min(struct(size, rank))"))
+    )
+    return fitting.unionByName(spare.selectExpr("source_no", "spare.*", "n_taken AS closing_turn"))
+
+
+def _fitting(docs: DataFrame, leading: DataFrame, bucket_rows: int) -> DataFrame:
+    """Fill the gaps in rank order, passing over what does not fit, until no document is left that does.
+
+    A pass keeps the later documents that would fit by themselves, and takes them as far as their
+    running sum fits. That is at least one per open source, so the passes end.
+    """
+    within = "OVER (PARTITION BY source_no, bucket ORDER BY rank)"
+    placed = named(
+        closing_turn=f"n_taken + docs_before + row_number() {within} - 1",
+        gap_after=f"gap - (words_before + sum(size) {within})",
     )
-    return leading.join(closed, "source_no", "left").transform(derive, closing="coalesce(closing, array())")
+    reached = named(gap="min(gap_after)", next_rank="max(rank) + 1", n_taken="max(closing_turn) + 1")
+    still_fits = F.expr("source_no = open_source AND rank >= next_rank AND size <= gap")
+
+    fitting = docs.selectExpr("*", "0L AS closing_turn").limit(0)
+    gaps = leading.selectExpr("source_no", "gap", "n_leading AS next_rank", "n_leading AS n_taken")
+    docs = derive(docs, bucket=f"rank DIV {bucket_rows}")
+    while True:
+        # An inner join would cube the planner's size estimate in every pass, until planning stalls on its digits.
+        open_gaps = gaps.withColumnRenamed("source_no", "open_source")
+        docs, n_docs = materialize_counting(docs.join(open_gaps, still_fits, "left_semi"))
+        if not n_docs:
+            return fitting
+        buckets = as_lookup(_offsets(docs).join(gaps, "source_no").where("words_before < gap"))
+        taken = docs.join(buckets, _BUCKET).select("source_no", "rank", "size", *placed)
+        taken = materialize(taken.where("gap_after >= 0"))
+        fitting = fitting.unionByName(taken.drop("gap_after"))
+        gaps = as_lookup(taken.groupBy("source_no").agg(*reached))
+
+
+def _quotas(leading: DataFrame, closing: DataFrame) -> DataFrame:
+    """Per source, the ``n_taken`` leading and closing documents of its partial epoch, and the ``gap`` still left."""
+    closed = closing.groupBy("source_no").agg(*named(n_closing="count(*)", words="sum(size)"))
+    totals = named(n_taken="n_leading + coalesce(n_closing, 0)", gap="gap - coalesce(words, 0)")
+    return leading.join(closed, "source_no", "left").select("source_no", "n_docs", "n_epochs", "n_leading", *totals)

@@ -71,6 +71,44 @@ def test_a_lone_long_document_is_taken_if_that_comes_nearer(spark):
     assert taken == [[(30_000,)], [(60_000,)]]
 
 
+@pytest.mark.parametrize("share_that_fits", [0.3, 0.7])
+def test_short_documents_fill_the_gap_that_a_very_long_one_leaves(spark, share_that_fits):
+    docs = documents(spark, ["w " * 5000, *["w " * 10] * 4000])
+    long = Mixer(in_turn(1)).mix(docs).ranked.where("size = 5000").first()
+    target = long.through - 5000 * (1 - share_that_fits) + 1
+    assert target < 40_000
+
+    usage = Mixer(in_turn(1), volume=target / 45_000).mix(docs).usage().collect()
+    assert sum(row.taken for row in usage) == pytest.approx(target - 1)
+    assert {row.taken for row in usage} == {0, 10}
+
+
+def walked(sizes, gap):
+    """The ranks that one walk through all of ``sizes`` takes, and the smallest other if it comes nearer."""
+    taken, passed = [], []
+    for rank, size in enumerate(sizes):
+        if size > gap:
+            passed.append((size, rank))
+        elif size or not passed:
+            taken.append(rank)
+            gap -= size
+    return taken + [rank for size, rank in sorted(passed)[:1] if size < 2 * gap]
+
+
+def test_a_partial_epoch_takes_what_a_walk_through_all_ranks_takes(spark, any_size):
+    sizes = np.random.default_rng(1).lognormal(3, 2, 6000).astype(int).tolist()
+    docs = local_frame(spark, [(i, "w " * size, None, f"s{i % 6}") for i, size in enumerate(sizes)], DOCUMENTS)
+    mix = Mixer(in_turn(1), volume=0.4, block_docs=3).mix(docs)
+    ranked, draws = mix.ranked.orderBy("rank").collect(), mix.draws.collect()
+
+    for source_no, target in rows_of(mix.sources, "source_no", "target"):
+        ranks = walked([row.size for row in ranked if row.source_no == source_no], target)
+        own = [row for row in draws if row.source_no == source_no]
+        assert sorted(row.rank for row in own) == sorted(ranks)
+        shards = {row.rank: row.shard for row in own}
+        assert all(shards[rank] == shards[ranks[turn - turn % 3]] for turn, rank in enumerate(ranks))
+
+
 def test_shards_grow_rather_than_exceed_their_greatest_number(spark):
     mixed = Mixer(in_turn(1), block_docs=1, shard_words=2, max_shards=2).mix(documents(spark, ["a b"] * 50)).documents()
     placed = rows_of(mixed.select("doc_id", F.spark_partition_id()))
