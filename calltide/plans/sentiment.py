@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from calltide.config import SCORE_COLUMNS, SCORED_TABLE
 from calltide.functions.expressions import derive, named
 from calltide.functions.rules import IS_NEGATIVE
 from calltide.jobs import scoring as jobs
-from calltide.jobs.models import register_transformer, train_and_register
-from calltide.models.registry import Registry
+from calltide.jobs.models import register_transformer, register_version, train_and_register
+from calltide.models.registry import BASE_ARTIFACT, Registry
 from calltide.models.transformer import Transformer
 from calltide.operators import conversations, model_review
 from calltide.operators.scoring import Scorer, attach, chunk_rows, summarize_chunks
@@ -20,6 +21,8 @@ from calltide.plans.centre import Centre
 from calltide.session import materialize
 from calltide.sources.catalog import write_table
 
+log = logging.getLogger(__name__)
+
 REMARK_WIDTH = 100
 FIRST_TEST_DATE = "2025-05-09"
 
@@ -31,19 +34,30 @@ def score_calls(spark: SparkSession, folder: str) -> DataFrame:
     return centre.read_back(SCORED_TABLE).select("call_id", *SCORE_COLUMNS)
 
 
-def score_calls_with_transformer(spark: SparkSession, folder: str, model_folder: str) -> DataFrame:
-    """The same with the pretrained transformer that was exported to ``model_folder``."""
+def score_calls_with_transformer(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+    """The same with the pretrained transformer in ``model_folder``, or without one with the base word weights."""
     centre = Centre(spark, folder)
-    scorer = Scorer(Transformer.from_folder(spark, model_folder))
+    if model_folder is None:
+        log.warning("No transformer was supplied; scoring with the base word weights")
+        scorer = Scorer.of(centre.registry.base())
+    else:
+        scorer = Scorer(Transformer.from_folder(spark, model_folder))
     jobs.write_scores(spark, scorer, centre.register("calls"), centre.table(SCORED_TABLE))
     return centre.read_back(SCORED_TABLE).select("call_id", *SCORE_COLUMNS)
 
 
-def roll_out_transformer(spark: SparkSession, folder: str, model_folder: str) -> DataFrame:
-    """Register the transformer in ``model_folder``, score by that version, compare it with the last and roll back."""
+def roll_out_transformer(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+    """Register the transformer in ``model_folder``, score by that version, compare it with the last and roll back.
+
+    Without a transformer, the base word weights are registered in its place.
+    """
     centre = Centre(spark, folder)
     versions = write_table(centre["model_versions"], "model_versions", centre.schema).table
-    version = register_transformer(spark, versions, model_folder, centre.path("models"), "Pretrained transformer")
+    if model_folder is None:
+        log.warning("No transformer was supplied; rolling out the base word weights")
+        version = register_version(spark, versions, BASE_ARTIFACT, "Base word weights")
+    else:
+        version = register_transformer(spark, versions, model_folder, centre.path("models"), "Pretrained transformer")
     registry, target = Registry(centre.read_back("model_versions"), centre["model_weights"]), centre.table(SCORED_TABLE)
 
     def stored(prefix: str, *more: str) -> DataFrame:
