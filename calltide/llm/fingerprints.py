@@ -7,11 +7,13 @@ it stands (Mehlhorn, Sundar and Uhrig, "Maintaining Dynamic Sequences under Equa
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +22,7 @@ from calltide.llm.arrays import Ragged, bounds_of, opens_run, places, scramble
 from calltide.llm.texts import annotate, attach, blocks, code_points, text_of
 
 _ROOT_DIGITS = 16
+_NAME_DIGITS = 8
 # One odd multiplier for a run's length, and one for each place that a phrase can have.
 _RUN_FACTOR, *_PLACE_FACTORS = scramble(np.arange(1, 18, dtype=np.uint64)) | 1
 
@@ -114,19 +117,24 @@ class Fingerprinter:
     def compare(self, docs: DataFrame, others: Mapping[str, str]) -> DataFrame:
         """Compare ``text`` with other text columns of the same row, given as ``{name: column}``.
 
-        Adds ``fingerprint``, and per name ``<name>_fingerprint`` and their ``likeness``, ``near_<name>``.
+        Adds ``fingerprint``, and per name ``<name>_fingerprint`` and ``near_<name>``: the Jaccard
+        similarity of all phrase names of the two texts, not only of those that a fingerprint keeps.
         A text that occurs several times in a batch, in whichever column, is parsed once.
         """
         schema = "fingerprint string" + "".join(f", {name}_fingerprint string, near_{name} double" for name in others)
         fields = StructType.fromDDL(schema).names
+        whole = replace(self, sketch_size=sys.maxsize)
+
+        def sketch(encoded: pa.Array) -> pa.Array:
+            return pc.utf8_slice_codeunits(encoded, 0, _ROOT_DIGITS + _NAME_DIGITS * self.sketch_size)
 
         @F.arrow_udf(schema)
         def compared(*columns: pa.Array) -> pa.Array:
             texts = pa.chunked_array(columns).dictionary_encode()
             distinct = texts.chunk(0).dictionary
-            known = pa.concat_arrays([self._encode(distinct[rows]) for rows in blocks(distinct)])
+            known = pa.concat_arrays([whole._encode(distinct[rows]) for rows in blocks(distinct)])
             own, *rest = (known.take(column.indices) for column in texts.chunks)
-            results = [own, *(result for other in rest for result in (other, self.likeness(own, other)))]
+            results = [sketch(own), *(part for other in rest for part in (sketch(other), whole.likeness(own, other)))]
             return pa.StructArray.from_arrays(results, fields)
 
         return attach(docs, compared(text_of(), *map(text_of, others.values())), schema)
@@ -134,7 +142,8 @@ class Fingerprinter:
     def likeness(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         """The Jaccard similarity of the phrases behind two fingerprints, from 0 to 1, row by row.
 
-        It is the share of the least ``sketch_size`` names of both texts that each of them has.
+        It is the share of the least ``sketch_size`` names of both texts that each of them has. Where
+        they have more, that is an estimate, with a standard error of up to ``0.5 / sqrt(sketch_size)``.
         """
         similarities = [np.zeros(0)]
         for rows in blocks(left):

@@ -65,6 +65,20 @@ def test_likeness_of_short_texts_is_their_exact_jaccard_similarity(spark):
     assert fingerprinter.likeness(left, right) == pytest.approx(np.array([len(a & b) / len(a | b)]))
 
 
+def test_long_texts_are_compared_by_all_their_phrases(spark):
+    text = prose(1, 20_000)
+    texts = [text, f"{text[:5000]}#{text[5001:]}", prose(2, 20_000).upper() + text[9000:9300]]
+    fingerprinter, docs = Fingerprinter(), documents(spark, texts)
+    phrases = rows_of(fingerprinter.phrases(docs), "doc_id", "name")
+    names = [{name >> 32 for doc_id, name in phrases if doc_id == i} for i in range(3)]
+    pairs = local_frame(spark, [(i, text, own) for i, own in enumerate(texts)], "i int, text string, own string")
+    _, near, kept = zip(*rows_of(fingerprinter.compare(pairs, {"own": "own"}), "i", "near_own", "own_fingerprint"))
+
+    assert near == pytest.approx([len(names[0] & own) / len(names[0] | own) for own in names])
+    assert 1 == near[0] > near[1] > near[2] > 0
+    assert list(enumerate(kept)) == rows_of(fingerprinter.fingerprints(docs), "doc_id", "fingerprint")
+
+
 def test_equal_texts_and_only_those_have_equal_fingerprints(spark):
     texts = [*ODD_TEXTS, "a" * 999, "a" * 1000, "ab " * 30_001, "ab", "ba"] * 2
     fingerprinted = Fingerprinter().fingerprints(with_clashes(documents(spark, texts), "fingerprint"))
