@@ -58,9 +58,8 @@ def iforest_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iforest_predict(spark: SparkSession, folder: str) -> DataFrame:
-    """The detector in service on the drill's calls: -1 for an anomaly, 1 for the others."""
-    centre = Centre(spark, folder)
-    judged = centre.detector.flag(centre.scorer.with_scores(centre["incident_calls"]))
+    """The detector in service on every call: -1 for an anomaly, 1 for the others."""
+    judged = Centre(spark, folder).flagged("call_id")
     return judged.select("call_id", "isolation_score", "threshold", "prediction")
 
 

@@ -127,9 +127,9 @@ def attach_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_sentiment(spark: SparkSession, folder: str, batch_size: int = 250) -> DataFrame:
-    """Score the drill's calls without storing them, handing the model ``batch_size`` chunks at a time."""
+    """Score all calls without storing them, handing the model ``batch_size`` chunks at a time."""
     centre = Centre(spark, folder)
-    scored = replace(centre.scorer, batch_size=batch_size).with_scores(centre["incident_calls"])
+    scored = replace(centre.scorer, batch_size=batch_size).with_scores(centre["calls"])
     return scored.select("call_id", *SCORE_COLUMNS)
 
 

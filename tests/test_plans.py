@@ -61,6 +61,11 @@ def test_a_plan_returns_what_its_sql_states(runs, plain, name):
     assert_same_rows(rows, plain.result(name))
 
 
+@pytest.mark.parametrize("plan", [sentiment.batch_sentiment, detection.iforest_predict])
+def test_batch_scores_and_predictions_cover_every_call(spark, folder, plan):
+    assert rows_of(plan(spark, folder), "call_id") == rows_of(Centre(spark, folder)["calls"], "call_id")
+
+
 def test_scoring_is_one_pass_without_a_shuffle(spark, folder):
     plan = physical_plan(sentiment.sentiment_trajectory(spark, folder))
     assert "Exchange" not in plan and "ReadSchema: struct<call_id:bigint,summary:string>" in plan
