@@ -90,7 +90,8 @@ def merge_surveys(calls: ShardedTable, surveys: DataFrame, schema: str | None =
     calls.widen(spark, SURVEY_TRACKING)
     if shards:
         stored, known = calls.read(spark, shards), responses.read(spark, shards)
-        calls.replace(apply_responses(stored, known), shards)
+        placement = calls.placement(stored)
+        calls.replace_placed(apply_responses(placement.place(stored), known, placement.left_join), shards)
         waiting.replace(known.join(calls.read(spark, shards), "call_id", "left_anti"), shards)
 
 

@@ -90,14 +90,17 @@ def run_cycles(
     )
 
     if shards := sorted({*with_calls, *with_updates, *with_responses, *with_signals}):
+        stored = calls.read(spark, shards)
+        placement = calls.placement(stored, loaded, updates)
         current = (
-            _with_new_calls(calls.read(spark, shards), loaded)
+            _with_new_calls(stored, loaded)
             .transform(apply_updates, updates)
             .transform(fill_in_scores, scorer)
-            .transform(apply_responses, responses.read(spark, shards))
-            .transform(attach_signal_summary, signals.read(spark, shards))
+            .transform(placement.place)
+            .transform(apply_responses, responses.read(spark, shards), placement.left_join)
+            .transform(attach_signal_summary, signals.read(spark, shards), placement.left_join)
         )
-        calls.replace(detector.flag(current), shards)
+        calls.replace_placed(detector.flag(current), shards)
     _publish(spark, calls, shards, schema)
     write_table(local_frame(spark, [(until,)], _PROGRESS_DDL), progress, mode="append")
 

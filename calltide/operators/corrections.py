@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from calltide.config import POLARITY_COLUMNS, SCORE_COLUMNS, TEXT_COLUMN
 from calltide.functions.expressions import derive, named, quoted, struct_of
-from calltide.operators.joins import as_lookup, replace_rows
+from calltide.operators.joins import LeftJoin, left_join, replace_rows
 from calltide.operators.scoring import Scorer
 from calltide.operators.sequences import newest
 from calltide.sources.schemas import CALL_ATTRIBUTES
@@ -90,7 +90,7 @@ def with_survey_problem(surveys: DataFrame) -> DataFrame:
     return derive(require_columns(surveys, SURVEY_COLUMNS).distinct(), reason=reason)
 
 
-def apply_responses(calls: DataFrame, responses: DataFrame) -> DataFrame:
+def apply_responses(calls: DataFrame, responses: DataFrame, join: LeftJoin = left_join) -> DataFrame:
     """Give each call the answers of its latest response, from all its valid and distinct responses.
 
     The call's own answers are set aside, to stand in for whatever this or a later winner leaves open.
@@ -99,7 +99,7 @@ def apply_responses(calls: DataFrame, responses: DataFrame) -> DataFrame:
         *named(latest=f"max({struct_of(['submitted_at', 'response_id', *SURVEY_ANSWERS])})", n_valid="count(*)")
     )
     answered = derive(
-        calls.join(as_lookup(latest), "call_id", "left"),
+        join(calls, latest, "call_id"),
         **{f"own_{answer}": f"IF(response_id IS NULL, {answer}, own_{answer})" for answer in SURVEY_ANSWERS},
         **{f"survey_{answer}": f"latest.{answer}" for answer in SURVEY_ANSWERS},
         response_id="latest.response_id",

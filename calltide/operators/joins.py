@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from calltide.session import materialize_counting, materialize_measuring
 MAX_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 48
 
+LeftJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal ``keys``, null matching null. The key columns of the result are the left side's."""
@@ -37,6 +39,11 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if measured["n_bytes"] <= MAX_BROADCAST_BYTES else table
 
 
+def left_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """All ``rows``, beside their row of ``lookup``. They are shuffled unless that table is small."""
+    return rows.join(as_lookup(lookup), key, "left")
+
+
 def replace_rows(stored: DataFrame, rows: DataFrame, id_column: str = "call_id") -> DataFrame:
     """``stored`` with ``rows`` in place of those that have the same integer id.
 

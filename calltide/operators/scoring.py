@@ -19,7 +19,7 @@ from calltide.functions.expressions import compute_once, derive, named, quoted
 from calltide.functions.rules import polarity
 from calltide.models.classifier import PREDICTION, PREDICTION_DDL, Classifier, Predict, predict_or_fall_back
 from calltide.models.registry import LoadedModel
-from calltide.operators.joins import as_lookup
+from calltide.operators.joins import LeftJoin, left_join
 from calltide.sources.validation import require_columns
 
 
@@ -202,10 +202,16 @@ def summarize_chunks(chunks: DataFrame, keys: Sequence[str] = ("call_id",)) -> D
     )
 
 
-def attach(calls: DataFrame, summaries: DataFrame, defaults: Mapping[str, float], key: str = "call_id") -> DataFrame:
+def attach(
+    calls: DataFrame,
+    summaries: DataFrame,
+    defaults: Mapping[str, float],
+    key: str = "call_id",
+    join: LeftJoin = left_join,
+) -> DataFrame:
     """Put per-call summaries beside all calls, in place of any columns of the same name."""
     stale = [column for column in summaries.columns if column != key]
-    return calls.drop(*stale).join(as_lookup(summaries), key, "left").fillna(dict(defaults))
+    return join(calls.drop(*stale), summaries, key).fillna(dict(defaults))
 
 
 def _with_polarities(rows: DataFrame) -> DataFrame:

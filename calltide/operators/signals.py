@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from calltide.functions.clock import MINUTE, micros
 from calltide.functions.expressions import derive, named
 from calltide.functions.rules import CLEAR_POLARITY, polarity
-from calltide.operators.joins import as_lookup
+from calltide.operators.joins import LeftJoin, as_lookup, left_join
 from calltide.operators.scoring import Scorer, attach
 from calltide.operators.sequences import with_running_total
 
@@ -27,7 +27,7 @@ def usable_signals(signals: DataFrame) -> DataFrame:
     return usable.select("call_id", "seq_no", "tone", "confidence").distinct()
 
 
-def attach_signal_summary(calls: DataFrame, signals: DataFrame) -> DataFrame:
+def attach_signal_summary(calls: DataFrame, signals: DataFrame, join: LeftJoin = left_join) -> DataFrame:
     """All calls, with the count, mean, first and last confidence of their usable signals."""
     summary = (
         usable_signals(signals)
@@ -42,7 +42,7 @@ def attach_signal_summary(calls: DataFrame, signals: DataFrame) -> DataFrame:
             )
         )
     )
-    return attach(calls, summary, {"n_signals": 0, "n_negative": 0, "average_confidence": 0.0})
+    return attach(calls, summary, {"n_signals": 0, "n_negative": 0, "average_confidence": 0.0}, join=join)
 
 
 def tone_text_discrepancies(calls: DataFrame, signals: DataFrame, scorer: Scorer) -> DataFrame:

@@ -5,14 +5,16 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
+from itertools import accumulate, pairwise
+from math import ceil
 from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltide.functions.expressions import derive
-from calltide.session import materialize_measuring
+from calltide.session import materialize_measuring, settings
 from calltide.sources.catalog import (
     WriteReport,
     add_columns,
@@ -30,6 +32,8 @@ MAX_SHARDS = 65_536
 ROWS_PER_SHARD = 1_000_000
 # Beyond this many shards, a write is regrouped first so that no task opens a file in all of them.
 FEW_SHARDS = 16
+# About as many calls as one task can sort in memory, transcripts included.
+ROWS_PER_TASK = 50_000
 
 # Ids grow with time, so the rows that one delivery adds or corrects fall into few ranges.
 # Where nothing has been measured, ids are taken to be dense.
@@ -41,6 +45,26 @@ BY_CALL_WEEK = "unix_date(CAST(call_hour AS DATE)) div 7"
 _PENDING = "pending_shards"
 _LAYOUT = "shard_layout"
 _N_QUANTILES = 16
+_CODEC = "spark.sql.parquet.compression.codec"
+
+
+@dataclass(frozen=True)
+class Placement:
+    """Deals calls to ``n_tasks`` tasks by the SQL expression ``task``, a function of their id.
+
+    Calls that have been placed stay where they are through any number of joins: only the other side moves.
+    """
+
+    task: str
+    n_tasks: int
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` to their tasks, which the added column ``_task`` names."""
+        return derive(rows, _task=self.task).repartitionById(self.n_tasks, "_task")
+
+    def left_join(self, placed: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+        """All ``placed`` rows, beside their row of ``lookup``, which may be of any size."""
+        return placed.join(self.place(lookup).hint("merge"), ["_task", key], "left")
 
 
 @dataclass(frozen=True)
@@ -132,13 +156,32 @@ class ShardedTable:
 
     def replace(self, rows: DataFrame, shards: Sequence[int]) -> None:
         """Make ``rows`` the whole content of the given shards."""
-        rows = self._arranged(rows, len(shards))
-        if self.journaled:
-            write_table(rows, self._journal, stage=False)
-            set_property(rows.sparkSession, self._journal, _PENDING, ",".join(map(str, shards)))
-            self.recover(rows.sparkSession)
-        else:
-            replace_partitions(rows, self.name, "shard", shards)
+        self._write_shards(self._arranged(rows, len(shards)), shards)
+
+    def placement(self, *calls: DataFrame) -> Placement:
+        """Give each shard tasks of its own, as many as its share of these ``calls`` needs.
+
+        One shuffle then serves both the joins of a merge and its write; see ``replace_placed``.
+        """
+        shards = reduce(DataFrame.union, (rows.selectExpr(f"{self.shard} AS shard") for rows in calls))
+        sizes = dict(shards.dropna().groupBy("shard").count().take(self.n_shards))
+        needed = (ceil(sizes.get(shard, 0) / ROWS_PER_TASK) for shard in range(max(sizes, default=0) + 1))
+        starts = list(accumulate(needed, initial=0))
+        first, end = (f"get(from_json('{starts}', 'array<int>'), {self.shard} + {step})" for step in (0, 1))
+        n_tasks = max(starts[-1], 1)
+        # Rows of a shard that has no calls, such as early signals, are spread over all tasks.
+        task = f"coalesce({first} + pmod(hash(call_id), nullif({end} - {first}, 0)), pmod(hash(call_id), {n_tasks}))"
+        return Placement(task, n_tasks)
+
+    def replace_placed(self, placed: DataFrame, shards: Sequence[int]) -> None:
+        """``replace`` for calls that this table's ``placement`` has placed: they are not shuffled or sorted again.
+
+        Transcripts make up most of such a write, so it uses Zstandard unless the session names a codec.
+        """
+        spark = placed.sparkSession
+        codec = spark.conf.get(_CODEC, None) or "zstd"
+        with settings(spark, {_CODEC: codec, "spark.sql.maxConcurrentOutputFileWriters": str(FEW_SHARDS)}):
+            self._write_shards(derive(placed.drop("_task"), shard=self.shard), shards)
 
     def recover(self, spark: SparkSession) -> None:
         """Apply the journal if it is complete and not yet marked as applied."""
@@ -162,6 +205,14 @@ class ShardedTable:
         self.create(rows)
         return self.merge(rows, lambda stored, new: stored.unionByName(new).distinct())
 
+    def _write_shards(self, rows: DataFrame, shards: Sequence[int]) -> None:
+        if self.journaled:
+            write_table(rows, self._journal, stage=False)
+            set_property(rows.sparkSession, self._journal, _PENDING, ",".join(map(str, shards)))
+            self.recover(rows.sparkSession)
+        else:
+            replace_partitions(rows, self.name, "shard", shards)
+
     def _record_layout(self, spark: SparkSession) -> None:
         set_property(spark, self.name, _LAYOUT, json.dumps([self.locality, self.n_shards]))
 

@@ -85,6 +85,17 @@ def exchanged_columns(df: DataFrame) -> set[str]:
     return found
 
 
+def times_shuffled(df: DataFrame, column: str) -> int:
+    """The most shuffles that any value of a column passes through. Adaptive execution must be off."""
+
+    def count(node: Any) -> int:
+        names = {node.output().apply(i).name() for i in range(node.output().size())}
+        below = max((count(node.children().apply(i)) for i in range(node.children().size())), default=0)
+        return below + (node.nodeName() == "Exchange" and column in names)
+
+    return count(df._jdf.queryExecution().executedPlan())
+
+
 def assert_close(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows in any order, with floating-point numbers equal to about nine places."""
     actual, expected = _sorted(actual), _sorted(expected)

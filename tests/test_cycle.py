@@ -1,15 +1,19 @@
 """The four-hourly job from the feeds to the dashboard. All rows here are made up for the tests."""
 
+from functools import partial
+
 import pytest
 
 from calltide.jobs import corrections, cycle
+from calltide.operators import joins
 from calltide.operators.detector import Detector
 from calltide.operators.forest import NODES_DDL, Forest
 from calltide.operators.scoring import Scorer
-from calltide.session import local_frame
+from calltide.session import local_frame, settings
+from calltide.sources import sharded
 from calltide.sources.catalog import read_table
 from calltide.sources.validation import MissingColumnsError
-from tests.support import assert_close, at, confidence, frame, lexicon, rows_of
+from tests.support import assert_close, at, confidence, frame, lexicon, rows_of, times_shuffled
 
 ROWS = {
     "calls": [
@@ -60,3 +64,60 @@ def test_rows_count_whichever_comes_first_and_a_stopped_run_is_finished(spark, s
     feeds["surveys"] = feeds["surveys"].drop("nps")
     with pytest.raises(MissingColumnsError):
         run(None, later)
+
+
+@pytest.mark.parametrize("job", ["cycle", "surveys"])
+def test_one_shuffle_of_transcripts_serves_the_joins_and_the_write(spark, schema, scorer, monkeypatch, job):
+    ids = range(-3, 27)
+    # The last two ids have no call, and lie in shards that have none either.
+    heard_of = [*ids[::2], 55, 1070]
+    signal = {"seq_no": 0, "tone": "NEGATIVE", "confidence": 0.9, "received_at": at(1)}
+    response = {"nps": 9, "submitted_at": at(1), "received_at": at(1)}
+    rows = {
+        "calls": [{"call_id": i, "summary": f"good {i}", "nps": 5, "loaded_at": at(0)} for i in ids],
+        "call_updates": [],
+        "sentiment_signals": [{"call_id": i, **signal} for i in heard_of],
+        "surveys": [{"response_id": i, "call_id": i, **response} for i in heard_of],
+    }
+    feeds = {feed: frame(spark, feed, rows[feed]) for feed in cycle.FEEDS}
+    calls = sharded.ShardedTable(f"{schema}.{cycle.CALLS_TABLE}", "(call_id + 3) div 10 * 4", 11, journaled=True)
+    detector = Detector(Forest.from_frame(local_frame(spark, [(0, 1, "leaf", 0.0, 0.0, 256)], NODES_DDL)), 0.6)
+    if job == "cycle":
+        calls.create(detector.flag(scorer.with_sentiment(feeds["calls"])))
+        run = partial(cycle.run_cycles, feeds, None, scorer, detector, schema)
+    else:
+        calls.load(feeds["calls"])
+        run = partial(corrections.merge_surveys, calls, feeds["surveys"], schema)
+
+    shuffles, write_table = [], sharded.write_table
+
+    def watched_write(written, *args, **options):
+        if "summary" in written.columns:
+            with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+                shuffles.append(times_shuffled(written.select("*"), "summary"))
+        return write_table(written, *args, **options)
+
+    monkeypatch.setattr(sharded, "write_table", watched_write)
+    monkeypatch.setattr(sharded, "FEW_SHARDS", 2)
+    # Neither the responses nor the signals may be broadcast.
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        run()
+    assert shuffles == [1]
+    expected = [(i, f"good {i}", 9 if i in heard_of else 5) for i in ids]
+    assert rows_of(calls.read(spark), "call_id", "summary", "nps") == expected
+    if job == "cycle":
+        assert rows_of(calls.read(spark), "call_id", "n_negative") == [(i, int(i in heard_of)) for i in ids]
+
+
+def test_a_placement_splits_full_shards_and_mixes_none(spark, monkeypatch):
+    monkeypatch.setattr(sharded, "ROWS_PER_TASK", 100)
+    table = sharded.ShardedTable("calls", "call_id div 1000", 8)
+    calls = spark.range(400).union(spark.range(3000, 3010)).toDF("call_id")
+    placement = table.placement(calls)
+    tasks = placement.place(calls).selectExpr("spark_partition_id()", table.shard).distinct()
+    assert rows_of(tasks) == [(0, 0), (1, 0), (2, 0), (3, 0), (4, 3)]
+
+    strangers = spark.range(1000, 1100).union(spark.range(7000, 7100)).toDF("call_id")
+    assert placement.place(strangers).selectExpr("spark_partition_id()", table.shard).distinct().count() == 10
+    assert table.placement(calls.limit(0)).place(strangers).count() == 200
