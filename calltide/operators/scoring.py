@@ -6,8 +6,9 @@ a stream. Only cutting and the model run in Python, together in one Arrow exchan
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
@@ -159,12 +160,8 @@ def classify_chunks(
     def classify(text_batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         models = [classifier.load() for classifier in classifiers.values()]
         for texts in text_batches:
-            # A stock notice may fill much of a batch; the models see each distinct text once.
-            distinct: dict[str | None, int] = {}
-            numbers = [distinct.setdefault(text, len(distinct)) for text in texts.to_numpy(zero_copy_only=False)]
-            chunks = pa.array(map(split, distinct), pa.list_(pa.string()))
-            columns = _predict_all(models, chunks, batch_size) + ([chunks] if keep_chunks else [])
-            yield pa.StructArray.from_arrays(columns, list(fields)).take(pa.array(numbers, pa.int32()))
+            columns = _classify_batch(texts, split, models, batch_size, keep_chunks)
+            yield pa.StructArray.from_arrays(columns, list(fields))
 
     return compute_once(rows, classify(rows[text_column]))
 
@@ -222,14 +219,37 @@ def _with_polarities(rows: DataFrame) -> DataFrame:
     )
 
 
-def _predict_all(models: Sequence[Predict], chunks: pa.ListArray, batch_size: int) -> list[pa.ListArray]:
-    """Each model's predictions, nested like ``chunks``. Batches run across texts, so long ones do no harm."""
-    answers = [[pa.array([], PREDICTION)] for _ in models]
-    for start in range(0, len(chunks.values), batch_size):
-        batch = chunks.values[start : start + batch_size]
-        for answer, model in zip(answers, models):
-            answer.append(predict_or_fall_back(model, batch))
-    return [pa.ListArray.from_arrays(chunks.offsets, pa.concat_arrays(answer)) for answer in answers]
+def _classify_batch(
+    texts: pa.Array,
+    split: Callable[[str | None], list[str]],
+    models: Sequence[Predict],
+    batch_size: int,
+    keep_chunks: bool,
+) -> list[pa.ListArray]:
+    """Per text, each model's predictions and then, with ``keep_chunks``, the chunks.
+
+    Texts are cut only as the models need more chunks, so a worker never holds all of them decoded and
+    cut. The models' batches run across texts, so long ones do no harm.
+    """
+    # A stock notice may fill much of a batch; the models see each distinct text once.
+    distinct: dict[pa.Scalar, int] = {}
+    numbers = pa.array([distinct.setdefault(text, len(distinct)) for text in texts], pa.int32())
+    offsets = [0]
+
+    def cut() -> Iterator[str]:
+        for text in distinct:
+            chunks = split(text.as_py())
+            offsets.append(offsets[-1] + len(chunks))
+            yield from chunks
+
+    columns = [[pa.array([], kind)] for kind in [PREDICTION] * len(models) + [pa.string()] * keep_chunks]
+    for chunks in batched(cut(), batch_size):
+        batch = pa.array(chunks, pa.string())
+        for column, model in zip(columns, models):
+            column.append(predict_or_fall_back(model, batch))
+        if keep_chunks:
+            columns[-1].append(batch)
+    return [pa.ListArray.from_arrays(offsets, pa.concat_arrays(column)).take(numbers) for column in columns]
 
 
 def _uncut(text: str | None) -> list[str]:

@@ -1,5 +1,7 @@
 from dataclasses import replace
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException, SparkRuntimeException
 
@@ -63,6 +65,24 @@ def test_batch_size_and_partitioning_change_nothing(spark, scorer):
     assert rows_of(replace(scorer, batch_size=1).with_sentiment(calls.repartition(5))) == expected
 
 
+def test_a_worker_holds_only_the_chunks_that_the_model_is_working_on(spark):
+    def load():
+        """A model whose confidence is the number of bytes that Arrow has taken since it was loaded."""
+        before = pa.total_allocated_bytes()
+        return FunctionClassifier(lambda texts: [("NEUTRAL", pa.total_allocated_bytes() - before)] * len(texts)).load()
+
+    four_megabytes = spark.range(0, 1000, 1, 1).selectExpr("concat(id, repeat(' good', 800)) AS summary")
+    held = Scorer(SimpleNamespace(load=load), batch_size=100).chunk_predictions(four_megabytes, keys=())
+    assert 1 < held.selectExpr("max(score)").first()[0] < 1_000_000
+
+
+def test_the_model_sees_copies_in_a_batch_once(spark):
+    counting = FunctionClassifier(lambda texts: [("NEUTRAL", len(texts))] * len(texts))
+    calls = calls_of(spark, "é b", None, "c", "é b", "", None, "c").coalesce(1)
+    predictions = Scorer(counting, width=1).chunk_predictions(calls)
+    assert rows_of(predictions, "call_id", "score") == [(0, 3), (0, 3), (2, 3), (3, 3), (3, 3), (6, 3)]
+
+
 def test_scoring_again_replaces_the_columns(spark, scorer):
     once = scorer.with_scores(calls_of(spark, "GOOD, great!"))
     twice = scorer.with_scores(once)
