Pass over each feed once, for feeds_to_dashboard

Symptom: feeds_to_dashboard read 1,103,549 rows to take in 143,000 rows of feeds.
Evidence: The stage profile shows an extra scan of all feeds for the last arrival, two scans of surveys, signals deduplicated three times, and stored signals, responses and the first load copied through a journal.
Fix: Read each feed once and note its last arrival on the way, drop copies once, and append rows that replace nothing instead of journaling them; merge_surveys shares this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1799 -> 1527 s, shuffle 5.16 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 4.82 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 185 -> 171 MB; at 6 GB of input CPU 7285 -> 5635 s, shuffle 31.02 -> 27.54 GB, spill 0.00 -> 0.00 GB, read 34.01 -> 29.16 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 828 -> 862 MB; with hot keys, at 1 GB of input CPU 1924 -> 1453 s, shuffle 5.16 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 4.82 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 185 -> 171 MB.

@@ -27,7 +27,7 @@ from calltide.operators.dashboards import HOURLY_KEYS, hourly_figures
 from calltide.operators.distributions import with_call_hour
 from calltide.operators.joins import as_lookup, join_null_safe
 from calltide.operators.scoring import Scorer
-from calltide.session import collect_bounded, run_together
+from calltide.session import collect_bounded, materialize, run_together
 from calltide.sources.catalog import qualified
 from calltide.sources.sharded import BY_RESPONSE_RANGE, ShardedTable
 
@@ -99,7 +99,8 @@ def store_responses(calls: ShardedTable, surveys: DataFrame, schema: str | None)
     """Quarantine invalid responses and keep the others, sharded like ``calls``; give their table and shards."""
     responses = replace(calls, name=qualified(RESPONSES_TABLE, schema))
     quarantine = replace(calls, name=qualified(INVALID_TABLE, schema), locality=BY_RESPONSE_RANGE)
-    checked = with_survey_problem(surveys)
+    # One read serves both tables, and ``add_once`` drops the copies.
+    checked = materialize(with_survey_problem(surveys, drop_copies=False))
     shards, _ = run_together(
         surveys.sparkSession,
         partial(responses.add_once, checked.where("reason IS NULL").drop("reason")),

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from calltide.functions.clock import CALL_HOUR, floor_hours
@@ -73,8 +73,10 @@ def run_cycles(
     for feed in FEEDS:
         require_columns(feeds[feed], StructType.fromDDL(SCHEMAS[feed]).names)
     since = read_or_empty(spark, progress, _PROGRESS_DDL).selectExpr("max(loaded_until)").first()[0]
-    until = _last_cycle_end(feeds, until)
-    due = {feed: _arrived(feeds[feed], ARRIVAL_TIME[feed], since, until) for feed in FEEDS}
+    # A resumed run over closed feeds takes all that is left, and learns where that ends while reading it.
+    until = None if since and until is None else _last_cycle_end(feeds, until)
+    ends = {feed: Observation() for feed in FEEDS}
+    due = {feed: _arrived(feeds[feed], ARRIVAL_TIME[feed], since, until, ends[feed]) for feed in FEEDS}
 
     calls = ShardedTable.fitted_to(qualified(CALLS_TABLE, schema), feeds["calls"], journaled=True)
     signals = replace(calls, name=qualified(SIGNALS_TABLE, schema))
@@ -84,21 +86,22 @@ def run_cycles(
     (loaded, with_calls), (updates, with_updates), (responses, with_responses), with_signals = run_together(
         spark,
         partial(calls.locate, due["calls"]),
-        partial(calls.locate, winning_updates(due["call_updates"])),
+        partial(calls.locate, due["call_updates"]),
         partial(store_responses, calls, due["surveys"], schema),
-        partial(signals.add_once, usable_signals(due["sentiment_signals"])),
+        partial(signals.add_once, usable_signals(due["sentiment_signals"], drop_copies=False)),
     )
+    until = until or max(filter(None, (end.get["cycle_end"] for end in ends.values())), default=since)
 
     if shards := sorted({*with_calls, *with_updates, *with_responses, *with_signals}):
         stored = calls.read(spark, shards)
         placement = calls.placement(stored, loaded, updates)
         current = (
             _with_new_calls(stored, loaded)
-            .transform(apply_updates, updates)
+            .transform(apply_updates, winning_updates(updates))
             .transform(fill_in_scores, scorer)
             .transform(placement.place)
             .transform(apply_responses, responses.read(spark, shards), placement.left_join)
-            .transform(attach_signal_summary, signals.read(spark, shards), placement.left_join)
+            .transform(attach_signal_summary, signals.read(spark, shards), placement.left_join, drop_copies=False)
         )
         calls.replace_placed(detector.flag(current), shards)
     _publish(spark, calls, shards, schema)
@@ -109,12 +112,23 @@ def _last_cycle_end(feeds: Mapping[str, DataFrame], until: datetime.datetime | N
     if until is not None:
         return until.replace(hour=until.hour - until.hour % CYCLE_HOURS, minute=0, second=0, microsecond=0)
     arrivals = reduce(DataFrame.union, (feeds[feed].selectExpr(f"{ARRIVAL_TIME[feed]} AS at") for feed in FEEDS))
-    return arrivals.selectExpr(f"{floor_hours('max(at)', CYCLE_HOURS)} + INTERVAL {CYCLE_HOURS} HOURS").first()[0]
+    return arrivals.selectExpr(_cycle_end("max(at)")).first()[0]
 
 
-def _arrived(rows: DataFrame, at: str, since: datetime.datetime | None, until: datetime.datetime | None) -> DataFrame:
+def _cycle_end(time: str) -> str:
+    return f"{floor_hours(time, CYCLE_HOURS)} + INTERVAL {CYCLE_HOURS} HOURS"
+
+
+def _arrived(
+    rows: DataFrame, at: str, since: datetime.datetime | None, until: datetime.datetime | None, end: Observation
+) -> DataFrame:
+    """The rows that are due. Reading them gives ``end`` the ``cycle_end`` of the latest.
+
+    Materialize them before any shuffle: Spark discards what was observed below one that turns out empty.
+    """
     rows = rows.where(f"{at} >= TIMESTAMP_NTZ '{since}'") if since else rows
-    return rows.where(f"{at} < TIMESTAMP_NTZ '{until}'") if until else rows
+    rows = rows.where(f"{at} < TIMESTAMP_NTZ '{until}'") if until else rows
+    return rows.observe(end, *named(cycle_end=_cycle_end(f"max({at})")))
 
 
 def _with_new_calls(stored: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -81,13 +81,14 @@ def fill_in_scores(calls: DataFrame, scorer: Scorer) -> DataFrame:
     return calls.where("num_chunks IS NOT NULL").union(scored.select(*calls.columns))
 
 
-def with_survey_problem(surveys: DataFrame) -> DataFrame:
-    """Each response once, with the ``reason`` why it is invalid, or null."""
+def with_survey_problem(surveys: DataFrame, drop_copies: bool = True) -> DataFrame:
+    """The responses and the ``reason`` why each is invalid, or null; with ``drop_copies``, each once."""
     reason = """CASE WHEN call_id IS NULL THEN 'no_call_id'
                      WHEN fcr NOT IN (0, 1) THEN 'bad_fcr'
                      WHEN nps NOT BETWEEN 1 AND 10 THEN 'bad_nps'
                      WHEN ncr NOT BETWEEN 1 AND 10 THEN 'bad_ncr' END"""
-    return derive(require_columns(surveys, SURVEY_COLUMNS).distinct(), reason=reason)
+    require_columns(surveys, SURVEY_COLUMNS)
+    return derive(surveys.distinct() if drop_copies else surveys, reason=reason)
 
 
 def apply_responses(calls: DataFrame, responses: DataFrame, join: LeftJoin = left_join) -> DataFrame:

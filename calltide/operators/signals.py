@@ -21,16 +21,22 @@ SIGNAL_TRACKING = {
 }
 
 
-def usable_signals(signals: DataFrame) -> DataFrame:
-    """The signals with a known tone and a confidence from 0 to 1, copies counted once."""
+def usable_signals(signals: DataFrame, drop_copies: bool = True) -> DataFrame:
+    """The signals with a known tone and a confidence from 0 to 1; with ``drop_copies``, each once."""
     usable = signals.where("tone IN ('POSITIVE', 'NEGATIVE', 'NEUTRAL') AND confidence BETWEEN 0 AND 1")
-    return usable.select("call_id", "seq_no", "tone", "confidence").distinct()
+    usable = usable.select("call_id", "seq_no", "tone", "confidence")
+    return usable.distinct() if drop_copies else usable
 
 
-def attach_signal_summary(calls: DataFrame, signals: DataFrame, join: LeftJoin = left_join) -> DataFrame:
-    """All calls, with the count, mean, first and last confidence of their usable signals."""
+def attach_signal_summary(
+    calls: DataFrame, signals: DataFrame, join: LeftJoin = left_join, drop_copies: bool = True
+) -> DataFrame:
+    """All calls, with the count, mean, first and last confidence of their usable signals.
+
+    For signals that are known to have no copies, turning ``drop_copies`` off saves a shuffle.
+    """
     summary = (
-        usable_signals(signals)
+        usable_signals(signals, drop_copies)
         .groupBy("call_id")
         .agg(
             *named(

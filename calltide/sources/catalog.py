@@ -146,6 +146,12 @@ def add_columns(spark: SparkSession, table: str, columns: Mapping[str, str]) ->
         spark.sql(f"ALTER TABLE {_identifier(table)} ADD COLUMNS ({', '.join(missing)})")
 
 
+def add_partitions(spark: SparkSession, table: str, column: str, values: Sequence[object]) -> None:
+    """Enter partitions in the catalog, unless they are there. Files in any other partition are not read."""
+    if partitions := [f"PARTITION ({quoted(column)} = {_literal(str(value))})" for value in values]:
+        spark.sql(f"ALTER TABLE {_identifier(table)} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+
 def stored_format(spark: SparkSession, table: str) -> str:
     """The format in which the catalog finds a table to be stored, in lower case."""
     return _details(spark, table)["Provider"].lower()

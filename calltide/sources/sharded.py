@@ -13,11 +13,12 @@ from statistics import median
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calltide.functions.expressions import derive
+from calltide.functions.expressions import derive, named, quoted
 from calltide.session import materialize_measuring, settings
 from calltide.sources.catalog import (
     WriteReport,
     add_columns,
+    add_partitions,
     create_table,
     get_property,
     partition_columns,
@@ -143,10 +144,12 @@ class ShardedTable:
         self._record_layout(rows.sparkSession)
         return report
 
-    def read(self, spark: SparkSession, shards: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given shards, or of all."""
-        rows = read_table(spark, self.name)
-        return (rows if shards is None else rows.where(F.col("shard").isin(*shards))).drop("shard")
+    def read(self, spark: SparkSession, shards: Sequence[int | None] | None = None) -> DataFrame:
+        """The rows of the given shards, or of all. Rows with a null key lie in the shard None."""
+        rows, shard = read_table(spark, self.name), F.col("shard")
+        if shards is not None:
+            rows = rows.where(shard.isin(*shards) | shard.isNull() if None in shards else shard.isin(*shards))
+        return rows.drop("shard")
 
     def locate(self, changes: DataFrame) -> tuple[DataFrame, list[int]]:
         """Begin a merge: materialize ``changes`` and list the shards, at most ``n_shards``, in which they fall."""
@@ -177,11 +180,13 @@ class ShardedTable:
         """``replace`` for calls that this table's ``placement`` has placed: they are not shuffled or sorted again.
 
         Transcripts make up most of such a write, so it uses Zstandard unless the session names a codec.
+        A table without files has nothing to lose, and is filled without the journal.
         """
         spark = placed.sparkSession
         codec = spark.conf.get(_CODEC, None) or "zstd"
+        write = self._write_shards if self.read(spark).inputFiles() else self._add_to_shards
         with settings(spark, {_CODEC: codec, "spark.sql.maxConcurrentOutputFileWriters": str(FEW_SHARDS)}):
-            self._write_shards(derive(placed.drop("_task"), shard=self.shard), shards)
+            write(derive(placed.drop("_task"), shard=self.shard), shards)
 
     def recover(self, spark: SparkSession) -> None:
         """Apply the journal if it is complete and not yet marked as applied."""
@@ -193,17 +198,31 @@ class ShardedTable:
         """Add ``rows``, which fall into the given shards."""
         write_table(self._arranged(rows, len(shards)), self.name, mode="append", partition_by=["shard"])
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
-        """Replace the shards that ``changes`` touch with ``combine(stored, changes)``, and list them."""
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], append: bool = False
+    ) -> list[int]:
+        """Replace the shards that ``changes`` touch with ``combine(stored, changes)``, and list them.
+
+        With ``append``, those rows are added to the shards instead, which rewrites no file and needs no
+        journal. They are regrouped first, so that frequent merges do not pile up small files.
+        """
         changes, shards = self.locate(changes)
-        if shards:
+        if shards and append:
+            added = combine(self.read(changes.sparkSession, [*shards, None]), changes)
+            self._add_to_shards(derive(added, shard=self.shard).hint("rebalance", "shard"), shards)
+        elif shards:
             self.replace(combine(self.read(changes.sparkSession, shards), changes), shards)
         return shards
 
     def add_once(self, rows: DataFrame) -> list[int]:
         """Add those ``rows`` that are not stored yet, creating the table if need be, and list their shards."""
         self.create(rows)
-        return self.merge(rows, lambda stored, new: stored.unionByName(new).distinct())
+        return self.merge(rows, _not_stored, append=True)
+
+    def _add_to_shards(self, rows: DataFrame, shards: Sequence[int]) -> None:
+        # Spark enters a new partition only after writing it. A rerun must see the files of a write that died before.
+        add_partitions(rows.sparkSession, self.name, "shard", shards)
+        write_table(rows, self.name, mode="append", partition_by=["shard"])
 
     def _write_shards(self, rows: DataFrame, shards: Sequence[int]) -> None:
         if self.journaled:
@@ -223,3 +242,10 @@ class ShardedTable:
     def _arranged(self, rows: DataFrame, n_touched: int) -> DataFrame:
         rows = derive(rows, shard=self.shard)
         return rows.hint("rebalance", "shard") if n_touched > FEW_SHARDS else rows
+
+
+def _not_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The same rows as ``new.subtract(stored)``, from one shuffle instead of a join and then a second."""
+    rows = derive(stored, _stored="true").unionByName(derive(new, _stored="false"))
+    seen = rows.groupBy(*map(quoted, stored.columns)).agg(*named(_stored="bool_or(_stored)"))
+    return seen.where("NOT _stored").drop("_stored")

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from calltide.session import settings
+from calltide.session import local_frame, settings
 from calltide.sources import catalog, sharded
 from calltide.sources.catalog import (
     WriteRefusedError,
@@ -152,6 +152,34 @@ def test_one_late_row_leaves_most_files_of_a_fitted_table_untouched(spark, schem
     assert len(before & set(read_table(spark, table.name).inputFiles())) >= 0.75 * len(before)
 
 
+def test_adding_rows_rewrites_no_file_and_doubles_no_row_even_with_nulls(spark, schema):
+    table = ShardedTable(f"{schema}.notes", "id div 10", journaled=True)
+    first, second = [(None, "a"), (1, None), (1, "a")], [(1, "b"), (25, "")]
+    assert table.add_once(local_frame(spark, first * 2, "id long, note string")) == [0]
+    files = set(table.read(spark).inputFiles())
+
+    for rows in (first + second * 2, first + second, []):
+        table.add_once(local_frame(spark, rows, "id long, note string"))
+        assert rows_of(table.read(spark)) == first + second
+    assert files < set(table.read(spark).inputFiles())
+    assert [found.name for found in spark.catalog.listTables(schema)] == ["notes"]
+
+
+def test_rows_whose_files_arrived_before_a_write_died_are_not_added_again(spark, schema, monkeypatch):
+    table = ShardedTable(f"{schema}.ids", "id div 10")
+
+    def write_some_files_and_die(rows, name, **options):
+        folder = f"{spark.catalog.getDatabase(schema).locationUri}/ids"
+        rows.where("id % 2 = 0").write.parquet(folder, mode="append", partitionBy="shard")
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(sharded, "write_table", write_some_files_and_die)
+        table.add_once(spark.range(20))
+    table.add_once(spark.range(20))
+    assert rows_of(table.read(spark)) == [(i,) for i in range(20)]
+
+
 def test_an_overwrite_writes_its_rows_once_and_keeps_the_properties(spark, table, monkeypatch):
     set_property(spark, table, "steward", "it's \\ me")
     monkeypatch.setattr(catalog, "_staged", None)

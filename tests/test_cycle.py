@@ -36,6 +36,12 @@ ROWS = {
 }
 
 
+@pytest.fixture
+def detector(spark):
+    """A detector that flags nothing."""
+    return Detector(Forest.from_frame(local_frame(spark, [(0, 1, "leaf", 0.0, 0.0, 256)], NODES_DDL)), 0.6)
+
+
 def test_rows_count_whichever_comes_first_and_a_stopped_run_is_finished(spark, schema, scorer, monkeypatch):
     nodes = [(0, 1, "nps", 1.5, 7.0, 256), (0, 2, "leaf", 0.0, 0.0, 1), (0, 3, "leaf", 0.0, 0.0, 255)]
     detector = Detector(Forest.from_frame(local_frame(spark, nodes, NODES_DDL)), threshold=0.6)
@@ -110,6 +116,70 @@ def test_one_shuffle_of_transcripts_serves_the_joins_and_the_write(spark, schema
         assert rows_of(calls.read(spark), "call_id", "n_negative") == [(i, int(i in heard_of)) for i in ids]
 
 
+def test_a_first_load_needs_no_journal_and_is_finished_after_a_stop(spark, schema, scorer, detector, monkeypatch):
+    feeds = {feed: frame(spark, feed, rows) for feed, rows in ROWS.items()}
+    write_table = sharded.write_table
+
+    def write_one_call_and_die(rows, *args, **options):
+        if "summary" not in rows.columns:
+            return write_table(rows, *args, **options)
+        write_table(rows.where("call_id = 1"), *args, **options)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(sharded, "write_table", write_one_call_and_die)
+        cycle.run_cycles(feeds, None, scorer, detector, schema)
+    assert not [table for table in spark.catalog.listTables(schema) if table.name.endswith("_journal")]
+
+    cycle.run_cycles(feeds, None, scorer, detector, schema)
+    calls = rows_of(read_table(spark, cycle.CALLS_TABLE, schema), "call_id", "summary", "nps", "n_responses")
+    assert calls == [(1, "good", 7, 0), (2, "awful", None, 1), (3, "great", None, 0)]
+
+
+def test_a_resumed_run_reads_each_feed_once(spark, schema, scorer, detector):
+    feeds = {feed: frame(spark, feed, rows) for feed, rows in ROWS.items()}
+    cycle.run_cycles(feeds, at(0), scorer, detector, schema)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    counted = {feed: rows.mapInArrow(count, rows.schema) for feed, rows in feeds.items()}
+    cycle.run_cycles(counted, None, scorer, detector, schema)
+    assert n_read.value == sum(map(len, ROWS.values()))
+    assert rows_of(read_table(spark, cycle.PROGRESS_TABLE, schema)) == [(at(0),), (at(12),)]
+
+
+def test_copies_across_runs_count_once_and_discarded_rows_move_the_progress(spark, schema, scorer, detector, tmp_path):
+    signal = {"call_id": 1, "seq_no": 0, "tone": "NEGATIVE", "confidence": 0.9}
+    signals = [signal, signal | {"seq_no": None}, signal | {"call_id": None}]
+    responses = [{"response_id": 1, "call_id": 1, "nps": 9}, {"response_id": 2}]
+
+    def sent(rows, *times):
+        return [row | {"received_at": time} for row in rows for time in times]
+
+    rows = {
+        "calls": [{"call_id": 1, "loaded_at": at(0)}, *[{"call_id": 2, "loaded_at": at(5)}] * 2, {"call_id": 3}],
+        "call_updates": [],
+        "sentiment_signals": sent(signals, at(1), at(1), at(5), None) + sent([signal | {"tone": None}], at(13)),
+        "surveys": sent(responses, at(1), at(1), None),
+    }
+    for feed in cycle.FEEDS:
+        frame(spark, feed, rows[feed]).write.parquet(str(tmp_path / feed))
+    feeds = {feed: spark.read.parquet(str(tmp_path / feed)) for feed in cycle.FEEDS}
+    for until in (at(4), None, None):
+        cycle.run_cycles(feeds, until, scorer, detector, schema)
+
+    stored = partial(read_table, spark, schema=schema)
+    calls = rows_of(stored(cycle.CALLS_TABLE), "call_id", "num_chunks", "n_responses", "n_negative")
+    assert calls == [(1, 0, 1, 2), (2, 0, 0, 0), (2, 0, 0, 0)]
+    assert rows_of(stored(cycle.SIGNALS_TABLE), "call_id", "seq_no") == [(None, 0), (1, None), (1, 0)]
+    assert rows_of(stored(corrections.INVALID_TABLE), "response_id", "reason") == [(2, "no_call_id")]
+    assert rows_of(stored(cycle.PROGRESS_TABLE)) == [(at(4),), (at(16),), (at(16),)]
+
+
 def test_a_placement_splits_full_shards_and_mixes_none(spark, monkeypatch):
     monkeypatch.setattr(sharded, "ROWS_PER_TASK", 100)
     table = sharded.ShardedTable("calls", "call_id div 1000", 8)
