Free shuffled transcripts once written, for feeds_to_dashboard

Symptom: On 250,000 calls (0.10 GB), feeds_to_dashboard was stopped when it reached 0.72 GB of disk.
Evidence: Its two runs shuffle 107 and 203 MB of transcripts, and Spark keeps such files until the driver happens to collect its garbage.
Fix: Have Spark delete the shuffle files of the call table's write when that write ends; merge_surveys shares this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1799 -> 1527 s, shuffle 5.16 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 4.82 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 185 -> 171 MB; at 6 GB of input CPU 7285 -> 5635 s, shuffle 31.02 -> 27.54 GB, spill 0.00 -> 0.00 GB, read 34.01 -> 29.16 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 828 -> 862 MB; with hot keys, at 1 GB of input CPU 1924 -> 1453 s, shuffle 5.16 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 4.82 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 185 -> 171 MB.

@@ -180,12 +180,17 @@ class ShardedTable:
         """``replace`` for calls that this table's ``placement`` has placed: they are not shuffled or sorted again.
 
         Transcripts make up most of such a write, so it uses Zstandard unless the session names a codec.
+        Their shuffle files are freed when it ends, not whenever the driver next collects its garbage.
         A table without files has nothing to lose, and is filled without the journal.
         """
         spark = placed.sparkSession
-        codec = spark.conf.get(_CODEC, None) or "zstd"
+        conf = {
+            _CODEC: spark.conf.get(_CODEC, None) or "zstd",
+            "spark.sql.maxConcurrentOutputFileWriters": str(FEW_SHARDS),
+            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        }
         write = self._write_shards if self.read(spark).inputFiles() else self._add_to_shards
-        with settings(spark, {_CODEC: codec, "spark.sql.maxConcurrentOutputFileWriters": str(FEW_SHARDS)}):
+        with settings(spark, conf):
             write(derive(placed.drop("_task"), shard=self.shard), shards)
 
     def recover(self, spark: SparkSession) -> None:

@@ -1,6 +1,8 @@
 """The four-hourly job from the feeds to the dashboard. All rows here are made up for the tests."""
 
+import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -158,7 +160,7 @@ def test_copies_across_runs_count_once_and_discarded_rows_move_the_progress(spar
     responses = [{"response_id": 1, "call_id": 1, "nps": 9}, {"response_id": 2}]
 
     def sent(rows, *times):
-        return [row | {"received_at": time} for row in rows for time in times]
+        return [row | {"received_at": when} for row in rows for when in times]
 
     rows = {
         "calls": [{"call_id": 1, "loaded_at": at(0)}, *[{"call_id": 2, "loaded_at": at(5)}] * 2, {"call_id": 3}],
@@ -180,6 +182,27 @@ def test_copies_across_runs_count_once_and_discarded_rows_move_the_progress(spar
     assert rows_of(stored(cycle.PROGRESS_TABLE)) == [(at(4),), (at(16),), (at(16),)]
 
 
+def test_shuffled_transcripts_leave_the_disk_once_they_are_written(spark, schema):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(str(folder)).glob("*/shuffle_*.data")}
+
+    table = sharded.ShardedTable(f"{schema}.calls", journaled=True)
+    calls = spark.range(20).selectExpr("id AS call_id", "'good' AS summary")
+    table.create(calls)
+    placement = table.placement(calls)
+    for _ in ("first load", "through the journal"):
+        before = shuffle_files()
+        table.replace_placed(placement.place(calls), [0])
+        # Spark deletes them in the background.
+        for _ in range(50):
+            if shuffle_files() - before:
+                time.sleep(0.1)
+        assert not shuffle_files() - before
+    assert rows_of(table.read(spark)) == rows_of(calls)
+
+
 def test_a_placement_splits_full_shards_and_mixes_none(spark, monkeypatch):
     monkeypatch.setattr(sharded, "ROWS_PER_TASK", 100)
     table = sharded.ShardedTable("calls", "call_id div 1000", 8)
