@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from calltide.config import SCORE_COLUMNS, SCORED_TABLE
 from calltide.jobs.scoring import roll_back, score_table
 from calltide.plans.centre import Centre
-from calltide.sources.catalog import stored_format
+from calltide.sources.catalog import read_table, stored_format, write_table
 from calltide.sources.sharded import BY_CALL_WEEK, ShardedTable
 from calltide.streaming import alerts, live_calls, monitor, scoring, trends
 from calltide.streaming.runtime import Schedule, replay
@@ -36,8 +36,9 @@ def sink_table_format(spark: SparkSession, folder: str, table_format: str = "orc
     """Overwrite, replace in place and stream into tables of a chosen format, and read each back."""
     centre, jobs = Centre(spark, folder), ("score_calls", "rollback_scores", "stream_ingest_score")
     source, (scored, rolled_back, streamed) = centre.register("calls"), map(centre.table, jobs)
-    for target in (scored, rolled_back):
-        score_table(spark, centre.registry, source, target, table_format=table_format)
+    score_table(spark, centre.registry, source, scored, table_format=table_format)
+    # The rollback starts from those same scores, in a table of its own.
+    write_table(read_table(spark, scored), rolled_back, table_format=table_format)
     roll_back(spark, centre.registry, rolled_back, table_format)
     _replay(centre, ["calls"], partial(scoring.ingest_and_score, table_format=table_format), streamed, centre.scorer)
 
