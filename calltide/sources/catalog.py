Keep a killed append from doubling rows, for feeds_to_dashboard

Symptom: If the application was killed while appending to a sharded table, the rerun could store some rows twice.
Evidence: Appends share one working folder; in a test that leaves a finished task's files there, the next append published them with its own.
Fix: Give each such append a working folder of its own; merge_surveys shares this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1799 -> 1527 s, shuffle 5.16 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 4.82 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 185 -> 171 MB; at 6 GB of input CPU 7285 -> 5635 s, shuffle 31.02 -> 27.54 GB, spill 0.00 -> 0.00 GB, read 34.01 -> 29.16 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 828 -> 862 MB; with hot keys, at 1 GB of input CPU 1924 -> 1453 s, shuffle 5.16 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 4.82 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 185 -> 171 MB.

@@ -152,6 +152,15 @@ def add_partitions(spark: SparkSession, table: str, column: str, values: Sequenc
         spark.sql(f"ALTER TABLE {_identifier(table)} ADD IF NOT EXISTS {' '.join(partitions)}")
 
 
+def renew_working_folder(spark: SparkSession, table: str) -> None:
+    """Keep the next append from publishing the files that a killed one left in the table's working folder.
+
+    Hadoop names that folder after an attempt number, which Spark leaves at 0 unless the table's options have one.
+    """
+    attempt = f"'mapreduce.job.application.attempt.id' = '{uuid.uuid4().int % 2**31}'"
+    spark.sql(f"ALTER TABLE {_identifier(table)} SET SERDEPROPERTIES ({attempt})")
+
+
 def stored_format(spark: SparkSession, table: str) -> str:
     """The format in which the catalog finds a table to be stored, in lower case."""
     return _details(spark, table)["Provider"].lower()

@@ -23,6 +23,7 @@ from calltide.sources.catalog import (
     get_property,
     partition_columns,
     read_table,
+    renew_working_folder,
     replace_partitions,
     set_property,
     write_table,
@@ -227,6 +228,7 @@ class ShardedTable:
     def _add_to_shards(self, rows: DataFrame, shards: Sequence[int]) -> None:
         # Spark enters a new partition only after writing it. A rerun must see the files of a write that died before.
         add_partitions(rows.sparkSession, self.name, "shard", shards)
+        renew_working_folder(rows.sparkSession, self.name)
         write_table(rows, self.name, mode="append", partition_by=["shard"])
 
     def _write_shards(self, rows: DataFrame, shards: Sequence[int]) -> None:

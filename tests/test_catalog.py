@@ -165,11 +165,12 @@ def test_adding_rows_rewrites_no_file_and_doubles_no_row_even_with_nulls(spark,
     assert [found.name for found in spark.catalog.listTables(schema)] == ["notes"]
 
 
-def test_rows_whose_files_arrived_before_a_write_died_are_not_added_again(spark, schema, monkeypatch):
+@pytest.mark.parametrize("left_in", ["ids", "ids/_temporary/0/task_20250505000000_0001_m_000000"])
+def test_rows_whose_files_arrived_before_a_write_died_are_not_added_again(spark, schema, monkeypatch, left_in):
     table = ShardedTable(f"{schema}.ids", "id div 10")
 
     def write_some_files_and_die(rows, name, **options):
-        folder = f"{spark.catalog.getDatabase(schema).locationUri}/ids"
+        folder = f"{spark.catalog.getDatabase(schema).locationUri}/{left_in}"
         rows.where("id % 2 = 0").write.parquet(folder, mode="append", partitionBy="shard")
         raise ConnectionError
 
